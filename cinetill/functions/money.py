@@ -1,5 +1,7 @@
 """Money arithmetic. Amounts are decimals, rounded to cents with halves away from zero."""
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,8 @@ TAX_RATE = "decimal(5,2)"
 CART_TAX_PERCENT = 15
 LOYALTY_PERCENT = 5
 
+_HUNDREDTH = Decimal("0.01")
+
 # A few units in a double's last place, which keeps exact halves from rounding towards zero.
 _HALF_GUARD = 1 + 2e-15
 
@@ -22,7 +26,7 @@ def to_money(amount: Column) -> Column:
 
 def percent_of(amount: Column, percent: Column) -> Column:
     """Take a percentage of an amount exactly, then round it to cents."""
-    return to_money(amount * percent * F.lit("0.01").cast("decimal(2,2)"))
+    return to_money(amount * percent * F.lit(_HUNDREDTH))
 
 
 def with_tax(net: Column, tax_percent: Column) -> Column:
@@ -40,13 +44,17 @@ def in_cents(amount: Column) -> Column:
     return (amount * 100).cast("bigint")
 
 
+def from_cents(cents: Column) -> Column:
+    """Express whole cents as an amount; null if it overflows."""
+    return (cents * F.lit(_HUNDREDTH)).try_cast(MONEY)
+
+
 def points_earned(total: Column) -> Column:
     """Give the loyalty points that paying a total earns, rounded half up."""
-    return F.floor(total * LOYALTY_PERCENT + F.lit("0.5").cast("decimal(1,1)")).cast("bigint")
+    return F.floor(total * LOYALTY_PERCENT + F.lit(Decimal("0.5"))).cast("bigint")
 
 
 def deflated(price: Column, years: Column, rate: float) -> Column:
     """Give the price of ``years`` ago under yearly inflation; null if it overflows."""
     cents = F.try_divide(in_cents(price) * _HALF_GUARD, F.pow(F.lit(1 + rate), years))
-    whole_cents = (cents + F.signum(cents) / 2).try_cast("bigint")
-    return (whole_cents * F.lit("0.01").cast("decimal(2,2)")).try_cast(MONEY)
+    return from_cents((cents + F.signum(cents) / 2).try_cast("bigint"))

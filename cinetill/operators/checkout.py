@@ -74,7 +74,7 @@ def authorize_checkouts(
         .join(filled.select("orderid", F.lit(True).alias("filled")).distinct(), "orderid", "left")
     )
     cost = in_cents(F.col("totalamount"))
-    remaining = F.when(_uses_points(), F.col("loyalty")).otherwise(F.col("balance")) - cost
+    remaining = F.when(uses_points(), F.col("loyalty")).otherwise(F.col("balance")) - cost
     reason = (
         F.when(F.col("orderid").isNull(), "no_cart")
         .when(F.col("filled").isNull(), "empty")
@@ -172,12 +172,13 @@ def charge_customers(
     )
 
 
-def _uses_points() -> Column:
+def uses_points() -> Column:
+    """Tell whether a request's ``pay_method`` spends loyalty points."""
     return F.col("pay_method").eqNullSafe(USE_POINTS)
 
 
 def _funds_after(cost: Column, earned: Column) -> dict[str, Column]:
-    from_points = F.when(_uses_points(), cost).otherwise(0)
+    from_points = F.when(uses_points(), cost).otherwise(0)
     return {
         "balance": F.col("balance") - (cost - from_points),
         "loyalty": F.col("loyalty") - from_points + earned,

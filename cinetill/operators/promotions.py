@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.functions.events import latest_per
@@ -38,6 +38,20 @@ def latest_promotions(events: DataFrame, customers: DataFrame) -> DataFrame:
     return latest.join(customers, "customerid", "left_semi")
 
 
+def discounted_price() -> Column:
+    """Take ``promo`` percent off a line's list price; a line that is not listed keeps its price."""
+    at_list_price = line_price(F.col("list_price"), F.col("quantity"))
+    discounted = percent_of(at_list_price, 100 - F.col("promo").cast("int"))
+    return F.when(F.col("listed"), discounted).otherwise(F.col("price"))
+
+
+def discount_lines(promoted: DataFrame, lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Reprice the lines of the given orders, each by its order's ``promo``."""
+    own_lines = lookup(lines, promoted.select("orderid", "promo"), "orderid")
+    listed = lookup(own_lines, list_prices(products), "prod_id", "left")
+    return listed.withColumn("price", discounted_price()).select(lines.columns)
+
+
 def apply_promotions(
     promos: DataFrame,
     orders: DataFrame,
@@ -55,15 +69,8 @@ def apply_promotions(
     promos = promos.select("customerid", promo.alias("promo"))
     is_cart = F.col("status").isNull()
     promoted = materialize(lookup(orders if legacy else orders.where(is_cart), promos, "customerid"))
-
-    percent_paid = 100 - F.col("promo").cast("int") * (100 if legacy else 1)
-    discounted = percent_of(line_price(F.col("list_price"), F.col("quantity")), percent_paid)
-    own_lines = lookup(lines, promoted.select("orderid", "promo"), "orderid")
-    repriced = materialize(
-        lookup(own_lines, list_prices(products), "prod_id", "left")
-        .withColumn("price", F.when(F.col("listed"), discounted).otherwise(F.col("price")))
-        .select(lines.columns)
-    )
+    percent_off = F.col("promo").cast("int") * (100 if legacy else 1)
+    repriced = materialize(discount_lines(promoted.withColumn("promo", percent_off), lines, products))
     carts = (
         retotal_orders(promoted.where(is_cart), repriced)
         .where("line_count > 0")

@@ -48,6 +48,6 @@ def salted_join(spread: DataFrame, copied: DataFrame, on: Keys, salts: int = 16)
     return spread.join(copied, [*key_list(on), "_salt"]).drop("_salt")
 
 
-def union_all(tables: Iterable[DataFrame]) -> DataFrame:
-    """Stack tables that have the same columns."""
-    return reduce(lambda left, right: left.unionByName(right), tables)
+def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Stack tables by column name; with ``fill_missing``, a column that one lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, fill_missing), tables)
