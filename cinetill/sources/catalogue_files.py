@@ -11,7 +11,7 @@ from cinetill.plans.lineage import materialize
 # The type of a file's array "peliculas". The texts whose type is checked are first read as
 # variants, because Spark would silently turn a number or an object into a string.
 ENTRIES_TYPE = """array<struct<
-    id: bigint, titulo: {text}, director: {text}, precio: bigint, anno: int,
+    {id}: bigint, titulo: {text}, director: {text}, precio: bigint, anno: int,
     categoria: array<{text}>,
     poster: string, duracion: string, descripcion_resumen: string, descripcion_extra: string,
     actores: array<struct<nombre: {text}, personaje: {text}, foto: string>>
@@ -44,8 +44,8 @@ def read_catalogue(spark: SparkSession, path: str) -> ImportedCatalogue:
 def parse_catalogues(files: DataFrame, file_id: str) -> ImportedCatalogue:
     """Parse each ``text``. A file that is not JSON or has a mistyped field is set aside whole."""
     text = F.col("text")
-    schema = f"peliculas {ENTRIES_TYPE.format(text='variant')}, {_MISFIT} string"
-    plain_entries = F.col("document.peliculas").cast(ENTRIES_TYPE.format(text="string"))
+    schema = f"peliculas {ENTRIES_TYPE.format(id='id', text='variant')}, {_MISFIT} string"
+    plain_entries = F.col("document.peliculas").cast(ENTRIES_TYPE.format(id="entry_id", text="string"))
     reason = (
         F.when(~_is_one_json_value(text), "not_json")
         .when(F.col("document").isNull() | F.col("document")[_MISFIT].isNotNull(), "wrong_shape")
@@ -64,7 +64,7 @@ def parse_catalogues(files: DataFrame, file_id: str) -> ImportedCatalogue:
     )
     entries = _numbered(parsed, "entries", "entry_no", file_id)
     return ImportedCatalogue(
-        entries=entries.drop("actores").withColumnRenamed("id", "entry_id"),
+        entries=entries.drop("actores"),
         cast=_numbered(entries, "actores", "cast_no", file_id, "entry_no"),
         quarantined=parsed.where(~sound).select(file_id, "reason", "text"),
     )

@@ -6,6 +6,7 @@ All names, passwords, card numbers and broken files here are made up for the tes
 import json
 from datetime import date
 from decimal import Decimal
+from itertools import cycle
 from random import Random
 
 from tests.support import minute
@@ -31,7 +32,7 @@ def messy_tables(seed: int) -> dict[str, list]:
         "products": [draw.product(key) for key in range(-1, 24)],
         "inventory": [draw.stock(key) for key in range(1, 26)],
         "movies": [draw.movie(key) for key in range(-1, 60)],
-        "people": [(key, draw.pick(NAMES)) for key in range(-1, 20)],
+        "people": list(zip(range(-1, 20), cycle([*NAMES, None]))),
         "credits": draw.with_copies([draw.credit() for _ in range(380)]),
         "movie_attributes": list(dict.fromkeys(draw.attribute() for _ in range(330))),
         "store_requests": draw.events(900, draw.request),
