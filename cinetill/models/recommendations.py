@@ -12,18 +12,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.operators.sales import sold_movies
-from cinetill.plans.joins import lookup
+from cinetill.plans.joins import lookup, union_all
 from cinetill.plans.lineage import materialize
 from cinetill.plans.ordering import BlockWindow, number_rows
 from cinetill.plans.ranking import top_k
 
-# The segment number of the overall ranking.
-_EVERYONE = 0
-
 # Log-likelihoods are summed as whole millionths, so the order of rows cannot change a result.
 _PRECISION = 1_000_000
 
-# How many ranks one task looks up for a customer.
+# A longer run of ranks is split over several tasks.
 _RANKS_PER_TASK = 10_000
 
 
@@ -51,16 +48,14 @@ def recommend_movies(
     for _ in range(passes):
         members = materialize(_reassign(purchases, members, segments))
 
-    charts = _charts(purchases, members, overall)
-    sizes = F.lit(_smoothed_sizes(members, segments))
-    candidates = (
-        lookup(_ranks_to_try(members, k), charts, ["chart", "rank"])
-        .groupBy("customerid", "movieid")
-        .agg(F.max(F.col("weight") / sizes[F.col("segment") - 1]).alias("score"))
-        .join(purchases, ["customerid", "movieid"], "left_anti")
+    # Someone who bought n movies finds k others within the first n + k ranks of their chart.
+    members = members.withColumn("depth", F.col("bought") + k)
+    tried = lookup(_ranks(members), _charts(purchases, members, overall), ["segment", "rank"])
+    unbought = tried.join(purchases, ["customerid", "movieid"], "left_anti")
+    size = F.lit(_smoothed_sizes(members, segments))[F.col("segment") - 1]
+    return top_k(unbought, "customerid", ["rank"], k).select(
+        "customerid", "place", "movieid", (F.col("weight") / size).alias("score")
     )
-    best = top_k(candidates, "customerid", [F.desc("score"), "movieid"], k)
-    return best.select("customerid", "place", "movieid", "score")
 
 
 def _seed_segments(purchases: DataFrame, overall: DataFrame, segments: int) -> DataFrame:
@@ -108,28 +103,24 @@ def _reassign(purchases: DataFrame, members: DataFrame, segments: int) -> DataFr
 
 
 def _charts(purchases: DataFrame, members: DataFrame, overall: DataFrame) -> DataFrame:
-    """Rank the movies that each segment bought, and all movies for everyone."""
-    counts = lookup(purchases, members, "customerid").groupBy("segment", "movieid").count()
-    weighted = counts.join(overall, "movieid").select(
-        F.col("segment").alias("chart"), "movieid", (F.col("count") + F.col("prior")).alias("weight")
+    """Rank each segment's movies: those it bought, and the overall best to the depth it needs."""
+    bought = lookup(purchases, members, "customerid").withColumn("buyers", F.lit(1))
+    depths = members.groupBy("segment").agg(F.max("depth").alias("depth"))
+    popular = _ranks(depths).join(overall, "rank").withColumn("buyers", F.lit(0))
+    weighted = (
+        union_all(part.select("segment", "movieid", "buyers") for part in (bought, popular))
+        .groupBy("segment", "movieid")
+        .agg(F.sum("buyers").alias("buyers"))
+        .join(overall, "movieid")
+        .select("segment", "movieid", (F.col("buyers") + F.col("prior")).alias("weight"))
     )
-    by_weight = BlockWindow(["chart"], [F.desc("weight"), "movieid"])
-    everyone = overall.withColumn("chart", F.lit(_EVERYONE)).withColumnRenamed("prior", "weight")
-    return by_weight.running_total(weighted, F.lit(1), "rank").unionByName(everyone)
-
+    by_weight = BlockWindow(["segment"], [F.desc("weight"), "movieid"])
+    return by_weight.running_total(weighted, F.lit(1), "rank")
 
-def _ranks_to_try(members: DataFrame, k: int) -> DataFrame:
-    """List the chart ranks that must hold a customer's best unbought movies.
 
-    Someone who bought n movies finds ``k`` others within the first n + ``k`` ranks of a chart.
-    """
-    depth = F.col("bought") + k
-    first = F.explode(F.sequence(F.lit(1), depth, F.lit(_RANKS_PER_TASK)))
-    last = F.least(F.col("first") + _RANKS_PER_TASK - 1, depth)
-    return (
-        members.withColumn("first", first)
-        .repartition("customerid", "first")
-        .withColumn("rank", F.explode(F.sequence("first", last)))
-        .withColumn("chart", F.explode(F.array("segment", F.lit(_EVERYONE))))
-        .select("customerid", "segment", "chart", "rank")
-    )
+def _ranks(rows: DataFrame) -> DataFrame:
+    """Repeat each row with every ``rank`` from 1 to its ``depth``."""
+    first = F.explode(F.sequence(F.lit(1), "depth", F.lit(_RANKS_PER_TASK)))
+    last = F.least(F.col("first") + _RANKS_PER_TASK - 1, "depth")
+    runs = rows.withColumn("first", first).repartition(*rows.columns, "first")
+    return runs.withColumn("rank", F.explode(F.sequence("first", last))).drop("first")

@@ -58,8 +58,9 @@ def purchase_history(
         "quantity",
         line_price(F.col("price"), F.col("quantity")).alias("amount"),
     )
+    titled = lookup(lines.drop("price"), _titled(products, movies), "prod_id")
     nested = (
-        lookup(lines.drop("price"), _titled(products, movies), "prod_id")
+        lookup(titled, past.select("orderid"), "orderid")
         .groupBy("orderid")
         .agg(F.sort_array(F.collect_list(item)).alias("order_lines"))
     )

@@ -23,7 +23,10 @@ RECORDS_PER_FILE = 5_000_000
 _BYTES = "ISO-8859-1"
 
 # No single-byte encoding has this character, so it can stand in for a backslash during unescaping.
-_BACKSLASH_STAND_IN = ""
+_BACKSLASH_STAND_IN = "\N{FULLWIDTH REVERSE SOLIDUS}"
+
+# Most texts are printable ASCII without backslashes, and pass through unchanged.
+_NOT_PLAIN = r"[^ -\[\]-~]"
 
 
 @dataclass(frozen=True)
@@ -71,30 +74,42 @@ def bulk_load(spark: SparkSession, path: str, schema: str, encoding: str = LATIN
 def _written(field: StructField, encoding: str) -> Column:
     text = F.col(field.name).cast("string")
     if isinstance(field.dataType, StringType):
-        alphabet = "".join(f"\\x{{{ord(character):x}}}" for character in _alphabet(encoding))
-        as_bytes, as_text = _differences(encoding)
-        text = F.translate(F.regexp_replace(text, f"[^{alphabet}]", "?"), as_text, as_bytes)
-        for character, escape in {"\\": "\\\\", **ESCAPES}.items():
-            text = F.replace(text, F.lit(character), F.lit(escape))
+        text = F.when(text.rlike(_NOT_PLAIN), _escaped(text, encoding)).otherwise(text)
     return F.coalesce(text, F.lit(NULL))
 
 
 def _read(text: Column, field: StructField, encoding: str) -> Column:
-    text = F.when(text != NULL, text)
-    if not isinstance(field.dataType, StringType):
-        return text.try_cast(field.dataType)
+    if isinstance(field.dataType, StringType):
+        value = F.when(text.rlike(_NOT_PLAIN), _unescaped(text, encoding)).otherwise(text)
+    else:
+        value = text.try_cast(field.dataType)
+    return F.when(text != NULL, value)
+
+
+def _escaped(text: Column, encoding: str) -> Column:
+    as_bytes, as_text = _differences(encoding)
+    lacking = rf"[^\x00-\xff{_code_points(as_text)}]" + "".join(
+        f"|{_code_points(character)}" for character in as_bytes if character not in as_text
+    )
+    text = F.translate(F.regexp_replace(text, lacking, "?"), as_text, as_bytes)
+    for character, escape in {"\\": "\\\\", **ESCAPES}.items():
+        text = F.replace(text, F.lit(character), F.lit(escape))
+    return text
+
+
+def _unescaped(text: Column, encoding: str) -> Column:
     for character, escape in {_BACKSLASH_STAND_IN: "\\\\", **ESCAPES}.items():
         text = F.replace(text, F.lit(escape), F.lit(character))
     as_bytes, as_text = _differences(encoding)
     return F.translate(text, as_bytes + _BACKSLASH_STAND_IN, as_text + "\\")
 
 
-def _alphabet(encoding: str) -> str:
-    return bytes(range(256)).decode(encoding)
+def _code_points(characters: str) -> str:
+    return "".join(rf"\x{{{ord(character):x}}}" for character in characters)
 
 
 def _differences(encoding: str) -> tuple[str, str]:
     """Return the Latin-1 characters whose bytes mean something else, and what they mean."""
-    changed = {chr(byte): meaning for byte, meaning in enumerate(_alphabet(encoding))}
-    changed = {plain: meaning for plain, meaning in changed.items() if plain != meaning}
+    meanings = bytes(range(256)).decode(encoding)
+    changed = {chr(byte): meaning for byte, meaning in enumerate(meanings) if chr(byte) != meaning}
     return "".join(changed), "".join(changed.values())

@@ -57,7 +57,7 @@ def read_stream(shop: Snapshot, name: str, files_per_batch: int = 0) -> DataFram
         raise ValueError(f"Rows of {name} were changed in place, so it cannot be read as a stream.")
     # As a glob, the path may name a single file as well as a folder.
     names = ",".join(posixpath.basename(folder) for folder in table.folders)
-    reader = shop.spark.readStream.format(table.format).schema(table.schema)
+    reader = shop.spark.readStream.format(table.format).schema(shop[name].schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(f"{posixpath.dirname(table.folders[0])}/{{{names}}}")
