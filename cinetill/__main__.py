@@ -21,7 +21,9 @@ def build_parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job).splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=inspect.getdoc(job))
         command.set_defaults(job=job)
-        command.add_argument("--report-dir", help="save the job's report here instead of showing it")
+        command.add_argument(
+            "--report-dir", help="save the job's report here instead of showing it"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             _add_parameter(command, parameter)
     return parser

@@ -21,7 +21,7 @@ def actor_genre_counts(spark: SparkSession, data_dir: str, *, more_than: int = 4
 
 
 def top_actors(spark: SparkSession, data_dir: str, *, genre: str | None = None) -> DataFrame:
-    """List the regulars of one genre or all, busiest first, with debut films and their directors."""
+    """List the regulars of one genre or all, busiest first, with debut films and directors."""
     report = actors.top_actors(*load_tables(spark, data_dir).read(*CAST_TABLES), genre)
     return report.drop("year_text").orderBy("genre", F.desc("num"), "actorid", "movieid")
 

@@ -26,6 +26,6 @@ def sql_table_functions(
     year1: int = 2014,
     year2: int = 2021,
 ) -> DataFrame:
-    """Show for each search hit the years it sold best and the genre's regulars who debuted in it."""
+    """Count for each search hit the years it sold best and the regulars who debuted in it."""
     register_sql_functions(load_tables(spark, data_dir))
     return spark.sql(MOVIE_HONOURS, {"text": text, "genre": genre, "year1": year1, "year2": year2})

@@ -30,7 +30,9 @@ def charge_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Debit all orders with the status "Paid" from money or points, and credit loyalty points."""
     shop = load_tables(spark, data_dir)
     paid = paid_orders(shop["shop_orders"])
-    charged = materialize(checkout.charge_customers(paid, shop["customers"], shop["store_requests"]))
+    charged = materialize(
+        checkout.charge_customers(paid, shop["customers"], shop["store_requests"])
+    )
     funds = Update(charged.select("customerid", "balance", "loyalty"), "customerid")
     shop.branch(out_dir).publish({"customers": funds})
     return charged

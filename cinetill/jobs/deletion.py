@@ -54,7 +54,7 @@ def cascade_delete_products(
     deleted = deletion.cascade_delete(shop, {"products": of_edition})
     blocked = alerted_products(targeted, shop["inventory"]).withColumn("reason", F.lit("alert"))
     shop.branch(out_dir).publish(deleted.kept | {"blocked_products": blocked})
-    return deletion.deleted_per_product(targeted, deleted)
+    return deletion.deleted_per_product(targeted, shop["inventory"], shop["orderdetail"])
 
 
 def cascade_delete_catalogue(

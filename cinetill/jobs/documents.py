@@ -17,8 +17,12 @@ from cinetill.sources.store import load_tables
 # The storefront's showcase shelves, each a filter on movie documents.
 SHELVES = {
     "sci_fi": partial(documents.docs_by_genre_years, genre="Sci-Fi", first=1994, last=1998),
-    "drama_the": partial(documents.docs_by_title_pattern, genre="Drama", year=1998, regex=r", The\z"),
-    "duo": partial(documents.docs_with_all_actors, names=["Quolathar, Ysmerra", "Drovenix, Talbrin"]),
+    "drama_the": partial(
+        documents.docs_by_title_pattern, genre="Drama", year=1998, regex=r", The\z"
+    ),
+    "duo": partial(
+        documents.docs_with_all_actors, names=["Quolathar, Ysmerra", "Drovenix, Talbrin"]
+    ),
 }
 
 

@@ -37,12 +37,14 @@ def backfill_order_prices(
     *,
     as_of_year: int = BOOKS_DATE.year,
 ) -> DataFrame:
-    """Merge and reprice all order lines, fill the missing order amounts, and publish both tables."""
+    """Merge and reprice all order lines, fill the missing amounts, and publish both tables."""
     shop = load_tables(spark, data_dir)
     old_orders = shop["shop_orders"]
     merged = pricing.merge_duplicate_lines(shop["orderdetail"])
     repriced = pricing.reprice_lines(merged, old_orders, shop["products"], as_of_year)
-    draft = shop.branch(out_dir).stage({"orderdetail": repriced.select(*LINE_KEY, "price", "quantity")})
+    draft = shop.branch(out_dir).stage(
+        {"orderdetail": repriced.select(*LINE_KEY, "price", "quantity")}
+    )
     filled = materialize(pricing.fill_order_amounts(old_orders, draft["orderdetail"]))
     draft.publish({"shop_orders": filled.select(old_orders.columns)})
     return filled.select("orderid", "line_count", "netamount", "totalamount", "filled")

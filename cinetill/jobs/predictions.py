@@ -1,4 +1,4 @@
-"""Jobs that learn from the shop's past. Their defaults hold recent data back, to be judged on it."""
+"""Jobs that learn from the shop's past. By default, recent data is held back as a test."""
 
 from datetime import date
 
@@ -48,4 +48,6 @@ def predict_missing_genres(
     known = attribute_values(shop["movie_attributes"], "genre")
     labels = materialize(lookup(known, movies.where("not held_out"), "movieid", "left_semi"))
     targets = movies.join(labels.select("movieid").distinct(), "movieid", "left_anti")
-    return genres.predict_genres(targets, labels, genres.movie_clues(shop["movies"], shop["credits"]))
+    return genres.predict_genres(
+        targets, labels, genres.movie_clues(shop["movies"], shop["credits"])
+    )

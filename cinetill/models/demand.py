@@ -77,7 +77,9 @@ def _best_model(history: DataFrame, totals: Mapping[int, Row]) -> DemandModel:
         return CANDIDATES[0]
 
     def error(model: DemandModel) -> Column:
-        return sum(F.abs(model.forecast(q, totals[q]["units"], totals) - _units_in(q)) for q in tested)
+        return sum(
+            F.abs(model.forecast(q, totals[q]["units"], totals) - _units_in(q)) for q in tested
+        )
 
     per_product = history.groupBy("prod_id").agg(F.array(*map(error, CANDIDATES)).alias("errors"))
     errors = per_product.select([F.sum(F.col("errors")[i]) for i in range(len(CANDIDATES))]).first()

@@ -103,7 +103,9 @@ def linked_accounts(customers: DataFrame) -> DataFrame:
     card = F.when(F.col("creditcard").rlike("[^0]"), F.col("creditcard"))
     identifier = ["field", "value"]
     holders = (
-        customers.select(F.col("customerid").alias("high"), card.alias("card"), email.alias("email"))
+        customers.select(
+            F.col("customerid").alias("high"), card.alias("card"), email.alias("email")
+        )
         .unpivot("high", ["card", "email"], *identifier)
         .where("value != ''")
     )

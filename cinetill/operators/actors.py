@@ -1,4 +1,4 @@
-"""Who plays in what: each genre's regulars and their debuts, co-stars, and degrees of separation."""
+"""Who plays in what: each genre's regulars and debuts, co-stars, and degrees of separation."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +52,9 @@ def top_actors(
     )
     films = movies.select("movieid", F.col("movietitle").alias("film"), "year_text")
     directors = lookup(credited(credits, "director"), _names(people, "director"), "directorid")
+    key = ["genre", "actorid", "movieid", "directorid"]
     return lookup(debuts, lookup(directors, films, "movieid"), "movieid").select(
-        "genre", "actorid", "movieid", "directorid", "actor", "num", "debut", "film", "director",
-        "year_text",
+        *key, "actor", "num", "debut", "film", "director", "year_text"
     )
 
 

@@ -32,12 +32,15 @@ class CartEdits:
         """State the edits as changes to the lines and to the amounts of their carts."""
         written = self.lines.where("written").select(*LINE_KEY, "price", "quantity")
         new_lines = Upsert(written, LINE_KEY, remove_when=F.col("quantity") == 0)
-        carts = retotal_orders(
-            matching(orders, written, "orderid"),
-            new_lines.applied_to(matching(saved_lines, written, "orderid")),
-        )
-        amounts = carts.select("orderid", "netamount", "totalamount")
-        return {"orderdetail": new_lines, "shop_orders": Update(amounts, "orderid")}
+        amounts = amounts_after(new_lines, orders, saved_lines)
+        return {"orderdetail": new_lines, "shop_orders": amounts}
+
+
+def amounts_after(new_lines: Upsert, orders: DataFrame, saved_lines: DataFrame) -> Update:
+    """Total the orders whose lines change afresh, from their lines as they will then be."""
+    lines = new_lines.applied_to(matching(saved_lines, new_lines.rows, "orderid"))
+    totalled = retotal_orders(matching(orders, new_lines.rows, "orderid"), lines)
+    return Update(totalled.select("orderid", "netamount", "totalamount"), "orderid")
 
 
 def offers(products: DataFrame, inventory: DataFrame) -> DataFrame:

@@ -58,17 +58,23 @@ def deleted_per_customer(deletion: Deletion) -> DataFrame:
     return customers.join(per_customer, "customerid", "left").fillna(0)
 
 
-def deleted_per_product(targeted: DataFrame, deletion: Deletion) -> DataFrame:
-    """Count the rows that went with each targeted product, or show that it was ``blocked``."""
-    tables = {"targeted": targeted} | deletion.removed
-    rows = union_all(
-        tables[name].select("prod_id", F.lit(name).alias("table"))
-        for name in ("targeted", "products", "inventory", "orderdetail")
-    )
-    return rows.groupBy("prod_id").agg(
-        F.bool_and(F.col("table") != "products").alias("blocked"),
-        F.count_if(F.col("table") == "inventory").alias("inventory_deleted"),
-        F.count_if(F.col("table") == "orderdetail").alias("lines_deleted"),
+def deleted_per_product(targeted: DataFrame, inventory: DataFrame, lines: DataFrame) -> DataFrame:
+    """Count the rows that go with each targeted product, or show that an alert ``blocked`` it."""
+    records = inventory.select("prod_id", "empty_date", F.lit(1).alias("records"))
+    blocked = F.col("empty_date").isNotNull()
+
+    def unless_blocked(count: str) -> Column:
+        return F.coalesce(F.when(~blocked, F.col(count)), F.lit(0)).cast("bigint")
+
+    return (
+        targeted.join(records, "prod_id", "left")
+        .join(lines.groupBy("prod_id").count(), "prod_id", "left")
+        .select(
+            "prod_id",
+            blocked.alias("blocked"),
+            unless_blocked("records").alias("inventory_deleted"),
+            unless_blocked("count").alias("lines_deleted"),
+        )
     )
 
 

@@ -11,12 +11,14 @@ YEARLY_INFLATION = 0.02
 
 
 def list_prices(products: DataFrame) -> DataFrame:
-    """Select each product's ``list_price``; after an outer join, ``listed`` shows that it exists."""
-    return products.select("prod_id", F.col("price").alias("list_price"), F.lit(True).alias("listed"))
+    """Select each product's ``list_price``, and ``listed`` to show in joins that it exists."""
+    return products.select(
+        "prod_id", F.col("price").alias("list_price"), F.lit(True).alias("listed")
+    )
 
 
 def merge_duplicate_lines(lines: DataFrame) -> DataFrame:
-    """Collapse lines to one per order and product, with summed quantity and unweighted mean price."""
+    """Collapse lines to one per order and product, with summed quantity and plain mean price."""
     # avg() keeps only six decimals, which can tip the rounding of a long run of copies.
     mean_price = to_money(F.try_divide(F.sum("price"), F.count("price")))
     return lines.groupBy(*LINE_KEY).agg(
@@ -41,7 +43,8 @@ def reprice_lines(
     ages = orders.select(
         "orderid", (as_of_year - F.year("orderdate")).alias("age"), F.lit(True).alias("ordered")
     )
-    joined = lookup(lookup(lines, ages, "orderid", "left"), list_prices(products), "prod_id", "left")
+    dated = lookup(lines, ages, "orderid", "left")
+    joined = lookup(dated, list_prices(products), "prod_id", "left")
     repriced = F.col("ordered").isNotNull() & F.col("listed").isNotNull()
     historical = line_price(deflated(F.col("list_price"), F.col("age"), rate), F.col("quantity"))
     return joined.select(

@@ -16,7 +16,7 @@ from cinetill.sources.changes import Change, Update, Upsert
 
 @dataclass(frozen=True)
 class Repricing:
-    """The ``promos`` that were applied, the ``lines`` they repriced and the retotalled ``carts``."""
+    """The applied ``promos``, the ``lines`` they repriced and the retotalled ``carts``."""
 
     promos: DataFrame
     lines: DataFrame
@@ -68,9 +68,10 @@ def apply_promotions(
     promo = F.col("promo") if legacy else F.coalesce("promo", F.lit(0)).cast("smallint")
     promos = promos.select("customerid", promo.alias("promo"))
     is_cart = F.col("status").isNull()
-    promoted = materialize(lookup(orders if legacy else orders.where(is_cart), promos, "customerid"))
-    percent_off = F.col("promo").cast("int") * (100 if legacy else 1)
-    repriced = materialize(discount_lines(promoted.withColumn("promo", percent_off), lines, products))
+    affected = orders if legacy else orders.where(is_cart)
+    promoted = materialize(lookup(affected, promos, "customerid"))
+    in_percent = promoted.withColumn("promo", F.col("promo") * (100 if legacy else 1))
+    repriced = materialize(discount_lines(in_percent, lines, products))
     carts = (
         retotal_orders(promoted.where(is_cart), repriced)
         .where("line_count > 0")

@@ -6,21 +6,27 @@ would refuse too many. Each pass decides the orders whose fate is already certai
 * an order that needs more of a product than is left is refused;
 * an order that fits even if all undecided orders before it are served is served.
 
-The earliest undecided order is always one of the two, and the outcome is exactly that of serving
-orders one at a time.
+That settles most orders in a few passes, but few of a long chain in which each waits for the one
+before. So when a pass gains little, or little is left, one task decides a bounded number of the
+earliest claims. The outcome is exactly that of serving orders one at a time.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetill.functions.events import EVENT_ORDER
+from cinetill.functions.events import EVENT_ORDER, turn
 from cinetill.plans.joins import lookup, matching, union_all, without
 from cinetill.plans.lineage import materialize
 from cinetill.plans.ordering import BlockWindow
 
-# Once no more claims than this are contested, one task decides them sooner than further passes.
+# The most claims that are ever decided by a single task.
 SERIAL_LIMIT = 20_000
 
+# A pass has gained little if it leaves more than this share of the claims undecided.
+_STALLED = 0.95
+
 
 def refused_orders(claims: DataFrame, serial_limit: int = SERIAL_LIMIT) -> DataFrame:
     """Return the ``orderid`` of each order that stock cannot cover when its turn comes.
@@ -28,13 +34,19 @@ def refused_orders(claims: DataFrame, serial_limit: int = SERIAL_LIMIT) -> DataF
     ``claims`` has one row per ``orderid`` and ``prod_id``, with a positive ``quantity``, the
     product's non-null ``stock``, and the order's turn as ``ts`` and ``event_id``.
     """
-    refused = []
+    refused, undecided = [], math.inf
     while True:
         oversized = claims.where("quantity > stock").select("orderid").distinct()
         refused.append(oversized)
         claims = materialize(_contested(lookup(claims, oversized, "orderid", "left_anti")))
-        if claims.count() <= serial_limit:
+        before, undecided = undecided, claims.count()
+        if undecided <= serial_limit:
             return union_all([*refused, _refused_in_turn(claims)])
+        if undecided > _STALLED * before and serial_limit:
+            earliest = _earliest_orders(claims, serial_limit)
+            refused.append(materialize(_refused_in_turn(earliest)))
+            served = without(earliest, refused[-1], "orderid")
+            claims = materialize(_after_serving(without(claims, earliest, "orderid"), served))
         claims = materialize(_still_waiting(claims))
 
 
@@ -48,17 +60,24 @@ def _still_waiting(claims: DataFrame) -> DataFrame:
     """Serve the orders that are sure to fit, and return the others' claims on what is left."""
     queue = BlockWindow(["prod_id"], EVENT_ORDER).running_total(claims, F.col("quantity"), "demand")
     waiting = materialize(queue.where("demand > stock").select("orderid").distinct())
-    served = without(claims, waiting, "orderid")
+    return _after_serving(matching(claims, waiting, "orderid"), without(claims, waiting, "orderid"))
+
+
+def _after_serving(claims: DataFrame, served: DataFrame) -> DataFrame:
+    """Lower the stock that claims see by what the served claims take."""
     taken = served.groupBy("prod_id").agg(F.sum("quantity").alias("taken"))
-    return (
-        lookup(matching(claims, waiting, "orderid"), taken, "prod_id", "left")
-        .withColumn("stock", F.col("stock") - F.coalesce("taken", F.lit(0)))
-        .drop("taken")
-    )
+    left = F.col("stock") - F.coalesce("taken", F.lit(0))
+    return lookup(claims, taken, "prod_id", "left").withColumn("stock", left).drop("taken")
+
+
+def _earliest_orders(claims: DataFrame, limit: int) -> DataFrame:
+    """Take at most ``limit`` of the first claims, leaving out an order that this might cut."""
+    first = materialize(claims.orderBy(*EVENT_ORDER).limit(limit))
+    return without(first, first.agg(F.max_by("orderid", turn()).alias("orderid")), "orderid")
 
 
 def _refused_in_turn(claims: DataFrame) -> DataFrame:
-    """Decide the last contested claims, whose number the caller has checked, in one task."""
+    """Decide the earliest claims, whose number the caller has bounded, in one task."""
 
     def decide(_, rows):
         left = dict(zip(rows["prod_id"], rows["stock"]))

@@ -30,12 +30,14 @@ def lookup(facts: DataFrame, keyed: DataFrame, on: Keys, how: str = "inner") ->
 
 def matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """Keep the rows whose key occurs in ``others``; both sides may repeat keys."""
-    return lookup(rows, others.select(key_list(on)).distinct(), on, "left_semi").select(rows.columns)
+    keys = others.select(key_list(on)).distinct()
+    return lookup(rows, keys, on, "left_semi").select(rows.columns)
 
 
 def without(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """Keep the rows whose key is null or does not occur in ``others``."""
-    return lookup(rows, others.select(key_list(on)).distinct(), on, "left_anti").select(rows.columns)
+    keys = others.select(key_list(on)).distinct()
+    return lookup(rows, keys, on, "left_anti").select(rows.columns)
 
 
 def salted_join(spread: DataFrame, copied: DataFrame, on: Keys, salts: int = 16) -> DataFrame:

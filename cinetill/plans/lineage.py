@@ -43,7 +43,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """
     spark = spark or rows.sparkSession
     path = fresh_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     _made_here.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 

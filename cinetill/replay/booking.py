@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.functions.money import from_cents
+from cinetill.operators.cart_edits import amounts_after
 from cinetill.operators.carts import empty_carts
 from cinetill.operators.checkout import sell_stock
 from cinetill.operators.orders import PAID
-from cinetill.operators.pricing import retotal_orders
 from cinetill.operators.promotions import discount_lines
 from cinetill.operators.signups import register_customers
-from cinetill.plans.joins import lookup, matching, union_all, without
+from cinetill.plans.joins import lookup, matching, without
 from cinetill.plans.lineage import materialize
 from cinetill.plans.ordering import assign_ids
 from cinetill.replay.period import replay_period
@@ -28,13 +28,17 @@ def book_period(steps: DataFrame, account_events: DataFrame, shop: Tables) -> di
     signups = steps.where("kind = 'signup'").drop("customerid", "amount")
     forms = matching(account_events, signups, "event_id")
     registered = register_customers(forms, shop["customers"], shop["shop_orders"])
-    welcomed = registered.accounts.select("event_id", "customerid", F.col("balance").alias("amount"))
+    welcomed = registered.accounts.select(
+        "event_id", "customerid", F.col("balance").alias("amount")
+    )
     accepted = steps.where("kind != 'signup'").unionByName(signups.join(welcomed, "event_id"))
     replayed = replay_period(accepted, shop)
 
     times = steps.select("turn", "ts")
     outcomes = _of(replayed.records, "step", "turn", "customerid", "outcome").unionByName(
-        signups.join(registered.rejected, "event_id").select("turn", F.col("reason").alias("outcome")),
+        signups.join(registered.rejected, "event_id").select(
+            "turn", F.col("reason").alias("outcome")
+        ),
         allowMissingColumns=True,
     )
     log = steps.select("turn", *STEP_KEY, "ts", "kind", "prod_id").join(outcomes, "turn")
@@ -60,33 +64,37 @@ def _account_changes(records: DataFrame, customers: DataFrame) -> Upsert:
 
 
 def _cart_changes(records: DataFrame, times: DataFrame, shop: Tables) -> dict[str, Change]:
+    """Number the new carts in the order they were opened, and state what happened to all carts."""
     orders, lines = shop["shop_orders"], shop["orderdetail"]
     opened = _of(records, "cart", "customerid", "turn", "opened").join(times, "turn")
     opened = assign_ids(opened, orders, "orderid", ["turn"])
+    new_ids = opened.select("opened", F.col("orderid").alias("new_id"))
     records = lookup(
-        records, opened.select("opened", F.col("orderid").alias("new_id")), "opened", "left"
-    ).withColumn("orderid", F.coalesce("orderid", "new_id"))
-    payments = _of(records, "payment", "orderid", "promo")
+        records.where("record in ('payment', 'line', 'account')"), new_ids, "opened", "left"
+    )
+    records = materialize(records.withColumn("orderid", F.coalesce("orderid", "new_id")))
+
+    new_lines = Upsert(materialize(_changed_lines(records, shop)), LINE_KEY, F.col(REMOVED))
+    paid = _of(records, "payment", "orderid").withColumn("status", F.lit(PAID))
+    touched = new_lines.rows.select("orderid").union(paid.select("orderid"))
+    carts = matching(orders, touched, "orderid").unionByName(empty_carts(opened, F.col("ts")))
+    carts = materialize(Update(paid, "orderid").applied_to(carts))
+    carts = amounts_after(new_lines, carts, lines).applied_to(carts)
+    return {"orderdetail": new_lines, "shop_orders": Upsert(materialize(carts), "orderid")}
 
+
+def _changed_lines(records: DataFrame, shop: Tables) -> DataFrame:
+    """Gather the lines that the tills wrote, and the other lines that promotions repriced."""
     # A paid cart keeps the promotion of its day; carts that are still open have the last one.
-    unpaid = without(orders.where(F.col("status").isNull()), payments, "orderid")
+    payments = _of(records, "payment", "orderid", "promo")
+    unpaid = without(shop["shop_orders"].where(F.col("status").isNull()), payments, "orderid")
     last_promos = lookup(unpaid, _of(records, "account", "customerid", "promo"), "customerid")
     promoted = payments.union(last_promos.select("orderid", "promo")).dropna()
+    discounted = discount_lines(promoted, shop["orderdetail"], shop["products"])
     written = _of(records, "line", *LINE_KEY, "quantity", "price").withColumns(
         {"price": from_cents(F.col("price")), REMOVED: F.col("quantity") == 0}
     )
-    discounted = without(discount_lines(promoted, lines, shop["products"]), written, LINE_KEY)
-    changed = materialize(written.unionByName(discounted, allowMissingColumns=True))
-    new_lines = Upsert(changed, LINE_KEY, remove_when=F.col(REMOVED))
-
-    touched = union_all(table.select("orderid") for table in (changed, payments))
-    carts = matching(orders, touched, "orderid").unionByName(empty_carts(opened, F.col("ts")))
-    amounts = retotal_orders(
-        matching(carts, changed, "orderid"), new_lines.applied_to(matching(lines, changed, "orderid"))
-    )
-    carts = Update(amounts.select("orderid", "netamount", "totalamount"), "orderid").applied_to(carts)
-    carts = Update(payments.select("orderid", F.lit(PAID).alias("status")), "orderid").applied_to(carts)
-    return {"orderdetail": new_lines, "shop_orders": Upsert(materialize(carts), "orderid")}
+    return written.unionByName(without(discounted, written, LINE_KEY), allowMissingColumns=True)
 
 
 def _of(records: DataFrame, record: str, *columns: str) -> DataFrame:

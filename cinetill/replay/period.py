@@ -54,15 +54,24 @@ def replay_period(steps: DataFrame, shop: Tables) -> ReplayedPeriod:
     records, believed = materialize(_run_tills(entries)), None
     while True:
         sales = _sales(records, claims)
-        news = materialize(_stock_news(sales, claims, shop["inventory"]))
-        differences = news if believed is None else news.union(believed)
-        misled = differences.groupBy(news.columns).count().where("count = 1")
-        misled = materialize(misled.select("customerid").distinct())
-        if misled.isEmpty():
+        news = materialize(_compared(_stock_news(sales, claims, shop["inventory"]), believed))
+        mistaken = news.where("holds != was_believed")
+        if mistaken.isEmpty():
             return ReplayedPeriod(records, sales)
-        corrected = matching(union_all([entries, news], fill_missing=True), misled, "customerid")
-        kept = without(records, misled, "customerid")
-        records, believed = materialize(kept.unionByName(_run_tills(corrected))), news
+        believed = news.where("holds").drop("holds", "was_believed")
+        informed = union_all([entries, believed], fill_missing=True)
+        replayed = _run_tills(matching(informed, mistaken, "customerid"))
+        records = materialize(without(records, mistaken, "customerid").unionByName(replayed))
+
+
+def _compared(news: DataFrame, believed: DataFrame | None) -> DataFrame:
+    """Mark whether each piece of news ``holds`` now, and whether it ``was_believed`` before."""
+    both = news.withColumn("is_new", F.lit(True))
+    if believed is not None:
+        both = both.unionByName(believed.withColumn("is_new", F.lit(False)))
+    return both.groupBy(news.columns).agg(
+        F.bool_or("is_new").alias("holds"), F.bool_or(~F.col("is_new")).alias("was_believed")
+    )
 
 
 def _reachable_carts(orders: DataFrame, visitors: DataFrame) -> DataFrame:
@@ -116,7 +125,9 @@ def _opening_entries(
     stock = (
         claims.withColumn("prod_id", F.when(~is_rest, F.col("prod_id")))
         .groupBy(*_ITEM)
-        .agg(F.min(F.when(is_rest, covered.cast("int")).otherwise(F.col("stock"))).alias("quantity"))
+        .agg(
+            F.min(F.when(is_rest, covered.cast("int")).otherwise(F.col("stock"))).alias("quantity")
+        )
     )
     kinds = {
         "account": accounts,
@@ -136,6 +147,7 @@ def _saved_items(carts: DataFrame, edited: DataFrame, shop: Tables) -> DataFrame
     lines = lookup(lines, list_prices(shop["products"]), "prod_id", "left")
     promo, stored = F.col("promo"), F.col("promo").isNull()
     price = F.when(stored, F.col("price")).otherwise(discounted_price())
+    under_promo = F.when(~stored & F.col("cents").isNotNull(), F.struct(promo, "cents"))
     quantity = F.when(F.col("prod_id").isNull(), 1).otherwise(F.max("quantity"))
     return (
         lookup(lines, edited, ["customerid", "prod_id"], "left")
@@ -150,9 +162,7 @@ def _saved_items(carts: DataFrame, edited: DataFrame, shop: Tables) -> DataFrame
         .agg(
             quantity.alias("quantity"),
             F.max(F.when(stored, F.col("cents"))).alias("amount"),
-            F.map_from_entries(F.collect_list(F.when(~stored, F.struct(promo, "cents")))).alias(
-                "discounted"
-            ),
+            F.map_from_entries(F.collect_list(under_promo)).alias("discounted"),
         )
     )
 
@@ -169,8 +179,9 @@ def _step_entries(steps: DataFrame) -> DataFrame:
 def _run_tills(entries: DataFrame) -> DataFrame:
     # Within a turn, a cart comes before its lines, and news of a sale after that sale.
     order = ["customerid", "turn", F.col("kind") == "stock", "orderid", F.col("kind") == "saved"]
-    by_customer = entries.repartition("customerid").sortWithinPartitions(order)
-    return by_customer.mapInArrow(till.run_tills, from_arrow_schema(till.RECORD_SCHEMA))
+    by_customer = entries.select(*till.Entry._fields).repartition("customerid")
+    in_order = by_customer.sortWithinPartitions(order)
+    return in_order.mapInArrow(till.run_tills, from_arrow_schema(till.RECORD_SCHEMA))
 
 
 def _sales(records: DataFrame, claims: DataFrame) -> DataFrame:

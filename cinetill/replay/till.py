@@ -5,9 +5,9 @@ cart the next edit goes to. All amounts are whole cents.
 """
 
 from collections import Counter, deque
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, groupby
-from operator import itemgetter
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,12 +23,36 @@ RECORD_SCHEMA = pa.schema(
 _AS_PRICED = "as priced"
 
 
+class Entry(NamedTuple):
+    """An event, or a fact that a till must know; its ``kind`` says which other fields are set.
+
+    The facts are an "account", a "cart" and its "saved" items, all at turn 0, and the "stock" of
+    an item from some turn on. ``amount`` is the balance, total, price or top-up in question, and
+    ``tax`` is in hundredths of a percent.
+    """
+
+    customerid: int
+    turn: int
+    kind: str
+    orderid: int | None
+    prod_id: int | None
+    quantity: int | None
+    amount: int | None
+    loyalty: int | None
+    tax: int | None
+    promo: int | None
+    promos: Sequence[int] | None
+    discounted: Sequence[tuple[int, int]] | None
+    listed: bool | None
+    use_points: bool | None
+
+
 class Line(NamedTuple):
     """A cart line with its price when written, at ``turn``, and its price under each promotion."""
 
     quantity: int
     price: int | None
-    discounted: dict[int, int | None]
+    discounted: dict[int, int]
     turn: int = 0
 
 
@@ -61,7 +85,8 @@ class Cart:
 
     def retotal(self) -> None:
         known = self.tax is not None and (self.priced[_AS_PRICED] or not self.lines)
-        self.total = _divided(self.cents[_AS_PRICED] * (10_000 + self.tax), 10_000) if known else None
+        net = self.cents[_AS_PRICED]
+        self.total = _divided(net * (10_000 + self.tax), 10_000) if known else None
 
     def written_lines(self) -> Iterator[dict]:
         for product in self.written:
@@ -80,63 +105,76 @@ class Till:
         self.balance = self.loyalty = self.last_promo = None
         self.promos, self.carts, self.left, self.records = [], deque(), {}, []
 
-    def account(self, entry: dict) -> None:
-        self.balance, self.loyalty, self.promos = entry["amount"], entry["loyalty"], entry["promos"]
+    def run(self, entries: Iterable[Entry]) -> list[dict]:
+        """Return the records of all entries, then the cart in use and the account as they stand."""
+        for entry in entries:
+            if outcome := getattr(self, entry.kind)(entry):
+                self.records.append({"record": "step", "turn": entry.turn, "outcome": outcome})
+        if self.carts:
+            self.records.extend(self.carts[0].written_lines())
+        if self.balance is not None:
+            funds = {"balance": self.balance, "loyalty": self.loyalty}
+            self.records.append({"record": "account", "promo": self.last_promo, **funds})
+        return self.records
 
-    def cart(self, entry: dict) -> None:
-        self.carts.append(Cart({"orderid": entry["orderid"]}, entry["tax"], entry["amount"]))
+    def account(self, entry: Entry) -> None:
+        self.balance, self.loyalty = entry.amount, entry.loyalty
+        self.promos = [int(promo) for promo in entry.promos]
 
-    def saved(self, entry: dict) -> None:
-        line = Line(entry["quantity"], entry["amount"], dict(entry["discounted"]))
+    def cart(self, entry: Entry) -> None:
+        self.carts.append(Cart({"orderid": entry.orderid}, entry.tax, entry.amount))
+
+    def saved(self, entry: Entry) -> None:
+        line = Line(entry.quantity, entry.amount, dict(entry.discounted))
         self.carts[-1].put(_item(entry), line)
 
-    def stock(self, entry: dict) -> None:
-        self.left[_item(entry)] = entry["quantity"]
+    def stock(self, entry: Entry) -> None:
+        self.left[_item(entry)] = entry.quantity
 
-    def signup(self, entry: dict) -> str:
-        self.balance, self.loyalty = entry["amount"], 0
-        self._open_cart(entry["turn"])
+    def signup(self, entry: Entry) -> str:
+        self.balance, self.loyalty = entry.amount, 0
+        self._open_cart(entry.turn)
         return "applied"
 
-    def top_up(self, entry: dict) -> str:
+    def top_up(self, entry: Entry) -> str:
         if self.balance is None:
             return "unknown_customer"
-        self.balance += max(entry["amount"] or 0, 0)
+        self.balance += max(entry.amount or 0, 0)
         return "applied"
 
-    def promo(self, entry: dict) -> str:
+    def promo(self, entry: Entry) -> str:
         if self.balance is None:
             return "unknown_customer"
-        self.last_promo = entry["promo"]
+        self.last_promo = entry.promo
         if self.carts:
-            self.carts[0].promote(self.last_promo, entry["turn"])
+            self.carts[0].promote(self.last_promo, entry.turn)
         return "applied"
 
-    def edit(self, entry: dict) -> str:
+    def edit(self, entry: Entry) -> str:
         if not self.carts:
             return "no_cart"
-        if not entry["listed"]:
+        if not entry.listed:
             return "unknown_product"
-        cart, product = self.carts[0], entry["prod_id"]
+        cart, product = self.carts[0], entry.prod_id
         held = cart.lines[product].quantity if product in cart.lines else 0
-        quantity = held + 1 if entry["kind"] == "add" else entry["quantity"]
-        if entry["kind"] == "set" and (quantity is None or quantity < 0 or not held):
+        quantity = held + 1 if entry.kind == "add" else entry.quantity
+        if entry.kind == "set" and (quantity is None or quantity < 0 or not held):
             return "ignored"
         if self._short(product, quantity):
             return "no_stock"
-        price = None if entry["amount"] is None else entry["amount"] * quantity
+        price = None if entry.amount is None else entry.amount * quantity
         discounted = {p: _divided(price * (100 - p), 100) for p in self.promos if price is not None}
-        cart.put(product, Line(quantity, price, discounted, entry["turn"]) if quantity else None)
+        cart.put(product, Line(quantity, price, discounted, entry.turn) if quantity else None)
         cart.written.add(product)
         cart.retotal()
         return "applied"
 
     add = set = login = edit
 
-    def checkout(self, entry: dict) -> str:
+    def checkout(self, entry: Entry) -> str:
         if self.balance is None or not self.carts:
             return "no_cart"
-        cart, funds = self.carts[0], self.loyalty if entry["use_points"] else self.balance
+        cart, funds = self.carts[0], self.loyalty if entry.use_points else self.balance
         if not any(line.quantity and item in self.left for item, line in cart.lines.items()):
             return "empty"
         if cart.total is None or cart.total > funds:
@@ -146,20 +184,11 @@ class Till:
         self._pay(self.carts.popleft(), entry)
         return "paid"
 
-    def close(self) -> list[dict]:
-        """Return all records, ending with the cart in use and the account as they now stand."""
-        if self.carts:
-            self.records.extend(self.carts[0].written_lines())
-        if self.balance is not None:
-            funds = {"balance": self.balance, "loyalty": self.loyalty}
-            self.records.append({"record": "account", "promo": self.last_promo, **funds})
-        return self.records
-
-    def _pay(self, cart: Cart, entry: dict) -> None:
-        from_points = cart.total if entry["use_points"] else 0
+    def _pay(self, cart: Cart, entry: Entry) -> None:
+        from_points = cart.total if entry.use_points else 0
         self.balance -= cart.total - from_points
         self.loyalty += (cart.total * LOYALTY_PERCENT + 50) // 100 - from_points
-        payment = {"turn": entry["turn"], **cart.name}
+        payment = {"turn": entry.turn, **cart.name}
         self.records.append({"record": "payment", "promo": cart.promo, **payment})
         self.records.extend(cart.written_lines())
         self.records.extend(
@@ -167,8 +196,8 @@ class Till:
             for item, line in cart.lines.items()
             if line.quantity and isinstance(item, int)
         )
-        self._open_cart(entry["turn"])
-        self.carts[0].promote(self.last_promo, entry["turn"])
+        self._open_cart(entry.turn)
+        self.carts[0].promote(self.last_promo, entry.turn)
 
     def _open_cart(self, turn: int) -> None:
         self.carts.append(Cart({"opened": turn}))
@@ -180,23 +209,23 @@ class Till:
 
 def run_tills(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn a partition's entries, sorted by customer and turn, into records."""
-    entries = (entry for batch in batches for entry in batch.to_pylist())
-
-    def records() -> Iterator[dict]:
-        for customerid, own in groupby(entries, itemgetter("customerid")):
-            till = Till()
-            for entry in own:
-                if outcome := getattr(till, entry["kind"])(entry):
-                    till.records.append({"record": "step", "turn": entry["turn"], "outcome": outcome})
-            yield from ({"customerid": customerid, **record} for record in till.close())
-
-    for chunk in batched(records(), 10_000):
+    entries = (
+        Entry(*values)
+        for batch in batches
+        for values in batch.to_pandas(integer_object_nulls=True).itertuples(index=False)
+    )
+    records = (
+        {"customerid": customerid, **record}
+        for customerid, own in groupby(entries, attrgetter("customerid"))
+        for record in Till().run(own)
+    )
+    for chunk in batched(records, 10_000):
         yield pa.RecordBatch.from_pylist(list(chunk), RECORD_SCHEMA)
 
 
-def _item(entry: dict):
+def _item(entry: Entry):
     """Name a product by its id, and the unedited rest of a saved cart by that cart."""
-    return ("rest", entry["orderid"]) if entry["prod_id"] is None else entry["prod_id"]
+    return ("rest", entry.orderid) if entry.prod_id is None else entry.prod_id
 
 
 def _divided(amount: int, divisor: int) -> int:

@@ -45,7 +45,9 @@ def parse_catalogues(files: DataFrame, file_id: str) -> ImportedCatalogue:
     """Parse each ``text``. A file that is not JSON or has a mistyped field is set aside whole."""
     text = F.col("text")
     schema = f"peliculas {ENTRIES_TYPE.format(id='id', text='variant')}, {_MISFIT} string"
-    plain_entries = F.col("document.peliculas").cast(ENTRIES_TYPE.format(id="entry_id", text="string"))
+    plain_entries = F.col("document.peliculas").cast(
+        ENTRIES_TYPE.format(id="entry_id", text="string")
+    )
     reason = (
         F.when(~_is_one_json_value(text), "not_json")
         .when(F.col("document").isNull() | F.col("document")[_MISFIT].isNotNull(), "wrong_shape")

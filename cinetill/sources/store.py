@@ -21,7 +21,7 @@ from cinetill.plans.lineage import fresh_folder
 from cinetill.schemas import SCHEMAS
 from cinetill.session import split_skewed_joins
 from cinetill.sources import files
-from cinetill.sources.changes import REMOVED, Append, Change, Replace, Upsert
+from cinetill.sources.changes import REMOVED, Append, Change, Replace
 
 # A table is rewritten as a whole once readers would have to merge more patches than this.
 MAX_PATCHES = 8

@@ -61,11 +61,15 @@ def settlements(requests: DataFrame, opening_orders: DataFrame) -> StoreStream:
     def step(batch: DataFrame, store: Snapshot):
         lines = store["orderdetail"]
         unpaid = without(lines, store["payments"], "orderid") if "payments" in store else lines
-        settled = settle_orders(batch, store["customers"], opening_orders, unpaid, store["inventory"])
+        settled = settle_orders(
+            batch, store["customers"], opening_orders, unpaid, store["inventory"]
+        )
         counts = settled.inventory.select("prod_id", "paid_orders")
         return settled.changes(store["shop_orders"]) | {
             "payments": Append(settled.payments),
-            "product_payments": added_to(store, "product_payments", counts, "prod_id", "paid_orders"),
+            "product_payments": added_to(
+                store, "product_payments", counts, "prod_id", "paid_orders"
+            ),
             "rejected_checkouts": Append(settled.rejected),
         }
 

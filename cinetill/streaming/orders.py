@@ -22,7 +22,9 @@ def order_totals(changes: DataFrame) -> StoreStream:
         totals = materialize(apply_line_changes(checked, store["shop_orders"]))
         return {
             "shop_orders": Update(totals.select("orderid", "netamount", "totalamount"), "orderid"),
-            "order_totals": added_to(store, "order_totals", totals, "orderid", "applied", "rejected"),
+            "order_totals": added_to(
+                store, "order_totals", totals, "orderid", "applied", "rejected"
+            ),
             "rejected_line_changes": Append(checked.where("reason is not null")),
         }
 
@@ -63,6 +65,8 @@ def movie_sales(lines: DataFrame) -> StoreStream:
 
     def step(batch: DataFrame, store: Snapshot):
         sales = yearly_movie_sales(store["shop_orders"], batch, store["products"], store["movies"])
-        return {"yearly_sales": added_to(store, "yearly_sales", sales, ["year", "movieid"], "sales")}
+        return {
+            "yearly_sales": added_to(store, "yearly_sales", sales, ["year", "movieid"], "sales")
+        }
 
     return StoreStream("movie_sales", lines.select("orderid", "prod_id", "quantity"), step)

@@ -18,7 +18,7 @@ from cinetill.sources.store import Snapshot, open_store
 
 @dataclass(frozen=True)
 class StoreStream:
-    """A stream of ``rows``, and the ``step`` that turns a batch and the stored tables into changes."""
+    """A stream of ``rows``, and the ``step`` that turns each batch into changes to a store."""
 
     name: str
     rows: DataFrame

@@ -45,7 +45,7 @@ def empty_shop(spark, tmp_path_factory) -> str:
 
 @pytest.fixture
 def make_shop(spark, tmp_path):
-    """Write a shop from rows given as dictionaries; missing columns are null, missing tables empty."""
+    """Write a shop from the rows of its tables; missing columns are null, missing tables empty."""
     return lambda **tables: write_shop(tmp_path / "shop", **tables)
 
 

@@ -17,8 +17,12 @@ SUFFIXES = [" (1998)", ", The (1998)", " (1998/I)", " (1998) (TV)", " (????)", "
 YEARS = ["1998", "1998", "1994-1996", "1998-", "1949", "1949-1951", "2015", "0000", "", "c. 1998"]
 NAMES = ["Drovenix, Talbrin", "Quolathar, Ysmerra", "Ærø, Ana", "ｚed, Zoe", "🎬, Clip", ""]
 TEXTS = ["1 Elm St", "", " ", "NULL", "\\N", 'tab\t"q"\r\nend\\', "€ ¤ Šœ 🎬?", "🎬" * 50, "y" * 51]
-EMAILS = ["ann@mail.org", "ANN@mail.org", "a.b@mail.org", "É@mail.org", "é@mail.org", "b@c.de\n", ""]
-SEARCHES = ["lord", "R_NG", "100%", "%", "_", "", "up\\d", "ÉTÉ", "o_l", "(199_)", "l%g", "🎬 ", "zzz"]
+EMAILS = [
+    "ann@mail.org", "ANN@mail.org", "a.b@mail.org", "É@mail.org", "é@mail.org", "b@c.de\n", ""
+]
+SEARCHES = [
+    "lord", "R_NG", "100%", "%", "_", "", "up\\d", "ÉTÉ", "o_l", "(199_)", "l%g", "🎬 ", "zzz"
+]
 GENRE_LISTS = [[], [None], ["Drama"], ["Dr%", "Short"], ["Sci_Fi", None], ["drama"], [""], ["_%"]]
 
 
@@ -71,7 +75,9 @@ class _Draw(Random):
 
     def form(self) -> dict:
         return {
-            "username": self.mostly(f"member{self.randrange(70)}", ["abc12", "Member1", "member1\n"]),
+            "username": self.mostly(
+                f"member{self.randrange(70)}", ["abc12", "Member1", "member1\n"]
+            ),
             "email": self.mostly(f"m{self.randrange(50)}@mail.org", EMAILS),
             "address1": self.mostly("1 Elm St", TEXTS),
             "creditcard": self.mostly(f"{self.randrange(50):016d}", ["0000", "", "1" * 15]),
@@ -92,7 +98,9 @@ class _Draw(Random):
         day = date(self.choice([2013, 2016, 2016, 2020, 2021, 2022]), 4, self.choice([1, 30]))
         status = self.maybe(self.choice(["Paid", "Paid", "Shipped", "paid", "", "cart"]), 0.4)
         tax = self.pick(["15", "15", "7.25", "0"])
-        return key, self.maybe(day), self.maybe(self.key(30)), self.money(), tax, self.money(), status
+        return key, self.maybe(day), self.maybe(
+            self.key(30)
+        ), self.money(), tax, self.money(), status
 
     def line(self) -> tuple:
         return self.key(130), self.key(24), self.money(), self.pick([1, 1, 1, 2, 3, 0, -1])

@@ -1,4 +1,4 @@
-"""A shop in plain Python that takes events one at a time, to check the distributed replay against."""
+"""A shop in plain Python that takes events one at a time, to check the replay against."""
 
 import math
 import re
@@ -61,7 +61,10 @@ class SerialShop:
             "password": r"(?s:.*)",
         }
         if (
-            all(form[f] is not None and re.fullmatch(p, form[f], re.ASCII) for f, p in formats.items())
+            all(
+                form[f] is not None and re.fullmatch(p, form[f], re.ASCII)
+                for f, p in formats.items()
+            )
             and form["password"] == form["confirmation"]
             and all(c["username"] != form["username"] for c in self.customers.values())
         ):
@@ -74,7 +77,9 @@ class SerialShop:
     def open_cart(self, customerid, ts):
         key, zero = max(self.orders, default=0) + 1, Decimal("0.00")
         amounts = {"netamount": zero, "tax": Decimal("15.00"), "totalamount": zero}
-        self.orders[key] = {"orderid": key, "orderdate": ts.date(), "customerid": customerid} | amounts
+        self.orders[key] = {
+            "orderid": key, "orderdate": ts.date(), "customerid": customerid
+        } | amounts
         self.carts[customerid].append(self.orders[key])
 
     def guest_edit(self, event):
@@ -119,7 +124,9 @@ class SerialShop:
             self.lines[key] = [line for line in self.lines[key] if line["prod_id"] != product]
             if quantity:
                 line = {"orderid": key, "prod_id": product, "quantity": quantity}
-                self.lines[key].append(line | {"price": None if price is None else price * quantity})
+                self.lines[key].append(
+                    line | {"price": None if price is None else price * quantity}
+                )
             self.retotal(cart)
 
     def retotal(self, cart):

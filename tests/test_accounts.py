@@ -41,9 +41,13 @@ def test_the_first_broken_rule_is_named_and_invalid_forms_reserve_no_name(spark,
 
 
 def test_registering_appends_accounts_and_carts_and_a_rerun_adds_nobody(spark, make_shop, out_dir):
-    shop = make_shop(account_events=feed({}, {}, {"username": "another"}, **FORM), shop_orders=[(40,)])
+    shop = make_shop(
+        account_events=feed({}, {}, {"username": "another"}, **FORM), shop_orders=[(40,)]
+    )
     new = accounts.register_customers(spark, shop, out_dir)
-    assert bag(load_tables(spark, out_dir)["rejected_signups"], "event_id", "reason") == bag([(2, "taken")])
+    assert bag(
+        load_tables(spark, out_dir)["rejected_signups"], "event_id", "reason"
+    ) == bag([(2, "taken")])
     assert accounts.register_customers(spark, out_dir, out_dir).isEmpty()
 
     stored = load_tables(spark, out_dir)
@@ -71,13 +75,21 @@ def test_reshaping_keeps_the_password_but_no_personal_data(spark, messy_shop, ou
     assert set(columns) == {"customerid", *PROFILE_FIELDS, "password", "promo"}
 
 
-def test_profile_changes_leave_other_columns_alone_and_a_rerun_changes_nothing(spark, messy_shop, out_dir):
+def test_profile_changes_leave_other_columns_alone_and_a_rerun_changes_nothing(
+    spark, messy_shop, out_dir
+):
     first = bag(accounts.update_customers(spark, messy_shop, out_dir))
     assert bag(accounts.update_customers(spark, out_dir, out_dir)) == first
     before, after = (load_tables(spark, path) for path in (messy_shop, out_dir))
-    assert bag(after["customers"].drop(*PROFILE_FIELDS)) == bag(before["customers"].drop(*PROFILE_FIELDS))
-    incomplete = before["account_events"].where("kind = 'profile' and (balance is null or loyalty is null)")
-    assert bag(after["rejected_profile_changes"], "event_id") == bag(incomplete.distinct(), "event_id")
+    assert bag(after["customers"].drop(*PROFILE_FIELDS)) == bag(
+        before["customers"].drop(*PROFILE_FIELDS)
+    )
+    incomplete = before["account_events"].where(
+        "kind = 'profile' and (balance is null or loyalty is null)"
+    )
+    assert bag(after["rejected_profile_changes"], "event_id") == bag(
+        incomplete.distinct(), "event_id"
+    )
 
 
 def test_a_negative_top_up_takes_nothing_away(spark, make_shop, out_dir):

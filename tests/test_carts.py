@@ -22,22 +22,36 @@ def set_to(prod_id: int, quantity: int) -> dict:
 
 
 def test_edits_insert_update_and_delete_lines_and_retotal_the_cart(spark, make_shop, out_dir):
-    requests = feed(add(1), add(1), set_to(2, 0), set_to(3, 4), add(4), set_to(5, 9), session_id=1, customerid=7)
+    requests = feed(
+        add(1), add(1), set_to(2, 0), set_to(3, 4), add(4), set_to(5, 9), session_id=1, customerid=7
+    )
     shop = make_shop(
         store_requests=requests,
         shop_orders=[CART],
-        orderdetail=[(1, 1, "9.00", 1), (1, 1, "9.00", 1), (1, 2, "9.00", 1), (1, 5, "0.50", 1), (8, 1, "9.00", 1)],
+        orderdetail=[
+            (1, 1, "9.00", 1),
+            (1, 1, "9.00", 1),
+            (1, 2, "9.00", 1),
+            (1, 5, "0.50", 1),
+            (8, 1, "9.00", 1),
+        ],
         products=PRODUCTS,
         inventory=[(1, 3), (5, 8)],
     )
     carts.edit_saved_carts(spark, shop, out_dir)
     stored = load_tables(spark, out_dir)
-    assert bag(stored["orderdetail"]) == bag([(1, 1, "6.00", 3), (1, 4, "2.00", 1), (1, 5, "0.50", 1), (8, 1, "9.00", 1)])
+    assert bag(stored["orderdetail"]) == bag(
+        [(1, 1, "6.00", 3), (1, 4, "2.00", 1), (1, 5, "0.50", 1), (8, 1, "9.00", 1)]
+    )
     assert bag(stored["shop_orders"], "netamount", "totalamount") == bag([("8.50", "9.78")])
-    assert bag(stored["rejected_cart_edits"], "event_id", "reason") == bag([(2, "no_stock"), (6, "no_stock")])
+    assert bag(stored["rejected_cart_edits"], "event_id", "reason") == bag(
+        [(2, "no_stock"), (6, "no_stock")]
+    )
 
 
-def test_a_long_history_spread_over_tasks_equals_stepping_through_it(spark, make_shop, many_partitions):
+def test_a_long_history_spread_over_tasks_equals_stepping_through_it(
+    spark, make_shop, many_partitions
+):
     draw = Random(1)
     stock, saved = {1: 6, 2: 0, 3: None, 4: 2, 5: -1}, {1: 9, 2: 2, 5: 1}
     edits = [
@@ -61,11 +75,15 @@ def test_a_long_history_spread_over_tasks_equals_stepping_through_it(spark, make
         inventory=stock.items(),
     )
     result = carts.edit_saved_carts(spark, shop)
-    assert bag(result, "prod_id", "quantity", "rejected") == bag((p, quantities[p], rejected[p]) for p in range(1, 7))
+    assert bag(result, "prod_id", "quantity", "rejected") == bag(
+        (p, quantities[p], rejected[p]) for p in range(1, 7)
+    )
 
 
 def test_a_guests_set_overwrites_and_an_alert_freezes_the_line(spark, make_shop):
-    requests = feed(add(1), add(1), set_to(1, 5), add(1), add(2), add(2), set_to(3, -4), session_id=1)
+    requests = feed(
+        add(1), add(1), set_to(1, 5), add(1), add(2), add(2), set_to(3, -4), session_id=1
+    )
     shop = make_shop(store_requests=requests[::-1] + requests, inventory=[(2, 9, 0, minute(6))])
     assert bag(carts.replay_guest_carts(spark, shop)) == bag([(1, 1, 6), (1, 2, 1)])
 
@@ -77,7 +95,9 @@ def test_a_quote_is_exact_unless_asked_to_drop_the_cents(frame):
         frame(SCHEMAS["inventory"], [(2, 0, 0, minute(0))]),
     )
     assert bag(guest_cart_quote(price_guest_lines(*tables))) == bag([(1, 2, "25.98", "29.88")])
-    assert bag(guest_cart_quote(price_guest_lines(*tables, legacy=True)), "total") == bag([("27.60",)])
+    assert (
+        bag(guest_cart_quote(price_guest_lines(*tables, legacy=True)), "total") == bag([("27.60",)])
+    )
 
 
 def test_the_guest_quantity_replaces_the_saved_one_also_on_a_rerun(spark, make_shop, out_dir):
@@ -92,9 +112,13 @@ def test_the_guest_quantity_replaces_the_saved_one_also_on_a_rerun(spark, make_s
     for source in (shop, out_dir):
         carts.merge_guest_carts(spark, source, out_dir)
         stored = load_tables(spark, out_dir)
-        assert bag(stored["orderdetail"]) == bag([(1, 1, "2.00", 1), (1, 2, "2.00", 1), (1, 3, "1.00", 1)])
+        assert bag(stored["orderdetail"]) == bag(
+            [(1, 1, "2.00", 1), (1, 2, "2.00", 1), (1, 3, "1.00", 1)]
+        )
         assert bag(stored["shop_orders"], "netamount", "totalamount") == bag([("5.00", "5.75")])
-        assert bag(stored["rejected_guest_lines"], "prod_id", "reason") == bag([(3, "no_stock"), (99, "unknown_product")])
+        assert bag(stored["rejected_guest_lines"], "prod_id", "reason") == bag(
+            [(3, "no_stock"), (99, "unknown_product")]
+        )
 
 
 def test_new_carts_are_appended_once(spark, messy_shop, out_dir):

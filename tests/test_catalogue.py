@@ -54,11 +54,18 @@ def test_a_search_finds_the_same_from_python_and_from_sql(spark, make_shop, text
         spark,
         make_shop(
             movies=[(1, "Ring (1990)"), (2, "Spring\\Fall"), (3, "Ring without genre"), (4, None)],
-            movie_attributes=[(1, "genre", "Drama"), (2, "genre", "War"), (3, "country", "Drama"), (4, "genre", "War")],
+            movie_attributes=[
+                (1, "genre", "Drama"),
+                (2, "genre", "War"),
+                (3, "country", "Drama"),
+                (4, "genre", "War"),
+            ],
         ),
     )
     register_sql_functions(shop)
-    in_sql = spark.sql("SELECT * FROM search_movies(:text, :genres)", {"text": text, "genres": genres or None})
+    in_sql = spark.sql(
+        "SELECT * FROM search_movies(:text, :genres)", {"text": text, "genres": genres or None}
+    )
     in_python = search.search_movies(shop["movies"], shop["movie_attributes"], text, genres)
     assert bag(in_python, "movieid") == bag(in_sql, "movieid") == bag(zip(found))
 
@@ -75,11 +82,19 @@ def test_top_actors_list_every_debut_film_and_director(spark, make_shop, out_dir
         + [(1, 8, "director"), (1, 9, "director"), (2, 8, "director")],
     )
     report = actors.top_actors(spark, shop, genre="Drama").select("actor", "num", "debut", "film")
-    assert report.collect() == [("W", 6, 1990, "Film 2"), *[("X", 5, 1990, "Film 1")] * 2, ("X", 5, 1990, "Film 2")]
+    assert report.collect() == [
+        ("W", 6, 1990, "Film 2"), *[("X", 5, 1990, "Film 1")] * 2, ("X", 5, 1990, "Film 2")
+    ]
 
     page = actors.top_actors_page(spark, shop, out_dir, n=3)
     assert json.loads(page.where("place = 3").first().payload) == {
-        "actor": "X", "director": None, "film": "Film 1", "year": "1990", "movieid": 1, "num": 5, "debut": 1990,
+        "actor": "X",
+        "director": None,
+        "film": "Film 1",
+        "year": "1990",
+        "movieid": 1,
+        "num": 5,
+        "debut": 1990,
     }
     stored = load_tables(spark, out_dir)["top_actor_pages"]
     assert bag(stored, "genre", "place", "movieid") == bag(page, "genre", "place", "movieid")
@@ -87,7 +102,10 @@ def test_top_actors_list_every_debut_film_and_director(spark, make_shop, out_dir
 
 
 def test_having_all_genres_is_one_way_and_half_of_them_counts_as_related(frame):
-    movies = frame(GENRE_SETS, [(1, 2000, ["a", "b"]), (2, 2001, ["a", "b", "c"]), (3, None, ["a"]), (4, 2003, [])])
+    movies = frame(
+        GENRE_SETS,
+        [(1, 2000, ["a", "b"]), (2, 2001, ["a", "b", "c"]), (3, None, ["a"]), (4, 2003, [])],
+    )
     lists = related.with_related_lists(movies, "year")
     assert bag(lists, "movieid", "most_related_movies.year", "related_movies.year") == bag(
         [(1, [2001], [None]), (2, [], [2000]), (3, [2001, 2000], []), (4, [], [])]
@@ -98,7 +116,11 @@ def test_related_movies_equal_comparing_all_pairs_also_for_very_many_genres(fram
     draw = Random(1)
     sizes = [*draw.choices([0, 1, 2, 2, 3, 4], k=150), 8, 9, 9, 12, 40]
     movies = [
-        (key, draw.choice([None, 0, 1998, 1999, 2000]), sorted(map(str, draw.sample(range(size + 3), size))))
+        (
+            key,
+            draw.choice([None, 0, 1998, 1999, 2000]),
+            sorted(map(str, draw.sample(range(size + 3), size))),
+        )
         for key, size in enumerate(sizes)
     ]
     with_all, with_some = [], []

@@ -25,7 +25,9 @@ def test_a_refused_order_leaves_its_stock_to_a_later_one(spark, make_shop, out_d
         inventory=[(1, 5, 10, None), (2, 1, None, minute(-60))],
     )
     outcomes = checkout.settle_orders(spark, shop, out_dir).orderBy("event_id").collect()
-    assert [row.outcome for row in outcomes] == ["paid", "no_stock", "paid", "empty", "no_funds", "no_cart"]
+    assert [row.outcome for row in outcomes] == [
+        "paid", "no_stock", "paid", "empty", "no_funds", "no_cart"
+    ]
 
     stored = load_tables(spark, out_dir)
     assert stored.version == 1
@@ -33,7 +35,7 @@ def test_a_refused_order_leaves_its_stock_to_a_later_one(spark, make_shop, out_d
     assert bag(stored["customers"], "customerid", "balance", "loyalty") == bag(
         [(1, 3850, 58), (2, 5000, 0), (3, 0, 58), (4, 1149, 9999)]
     )
-    assert bag(stored["shop_orders"], "orderid", "orderdate", "customerid", "totalamount", "status") == bag(
+    assert bag(stored["shop_orders"].drop("netamount", "tax")) == bag(
         [
             (1, opened, 1, "11.50", "Paid"),
             (2, opened, 2, "11.50", None),
@@ -54,7 +56,9 @@ def test_a_customer_is_charged_once_unless_older_books_are_reproduced(spark, mak
         shop_orders=[(1, None, 1, None, None, "11.50", "Paid")],
     )
     checkout.charge_customers(spark, shop, out_dir)
-    assert bag(load_tables(spark, out_dir)["customers"], "balance", "loyalty") == bag([(3850, 58), (7, 0)])
+    assert bag(load_tables(spark, out_dir)["customers"], "balance", "loyalty") == bag(
+        [(3850, 58), (7, 0)]
+    )
     tables = load_tables(spark, shop).read("shop_orders", "customers", "store_requests")
     assert charge_customers(*tables, legacy=True).first().balance == 3839
 
@@ -63,14 +67,27 @@ def test_booking_keeps_the_sum_of_stock_and_units_sold(spark, messy_shop, out_di
     inventory.consume_inventory(spark, messy_shop, out_dir)
     before, after = (load_tables(spark, path)["inventory"] for path in (messy_shop, out_dir))
     kept = ["prod_id", "bigint(stock) + units_sold", "empty_date"]
-    assert bag(before) != bag(after) and bag(before.selectExpr(kept).collect()) == bag(after.selectExpr(kept).collect())
+    assert bag(before) != bag(after) and bag(before.selectExpr(kept).collect()) == bag(
+        after.selectExpr(kept).collect()
+    )
 
 
-def test_only_reaching_exactly_zero_raises_an_alert_and_the_first_one_stays(spark, make_shop, out_dir):
+def test_only_reaching_exactly_zero_raises_an_alert_and_the_first_one_stays(
+    spark, make_shop, out_dir
+):
     shop = make_shop(
-        shop_orders=[{"orderid": 1, "status": "Paid"}, {"orderid": 2, "orderdate": date(2021, 1, 1), "status": "Paid"}],
-        orderdetail=[(order, product, None, order + 1) for order in (1, 2) for product in (1, 2, 3)],
+        shop_orders=[
+            {"orderid": 1, "status": "Paid"},
+            {"orderid": 2, "orderdate": date(2021, 1, 1), "status": "Paid"},
+        ],
+        orderdetail=[
+            (order, product, None, order + 1) for order in (1, 2) for product in (1, 2, 3)
+        ],
         inventory=[(1, 3), (2, 2), (3, 5, 0, minute(-60))],
     )
-    assert bag(inventory.stockout_alerts(spark, shop, out_dir)) == bag([(1, minute(0), 2), (3, minute(-60), None)])
-    assert bag(load_tables(spark, out_dir)["inventory"], "empty_date") == bag(zip([minute(0), None, minute(-60)]))
+    assert bag(inventory.stockout_alerts(spark, shop, out_dir)) == bag(
+        [(1, minute(0), 2), (3, minute(-60), None)]
+    )
+    assert bag(load_tables(spark, out_dir)["inventory"], "empty_date") == bag(
+        zip([minute(0), None, minute(-60)])
+    )

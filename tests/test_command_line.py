@@ -13,7 +13,10 @@ def test_the_help_lists_every_job():
 
 
 def test_a_report_is_shown(make_shop, capsys):
-    shop = make_shop(movies=[(1, "Tide"), (2, "Tidings")], movie_attributes=[(1, "genre", "War"), (2, "genre", "Short")])
+    shop = make_shop(
+        movies=[(1, "Tide"), (2, "Tidings")],
+        movie_attributes=[(1, "genre", "War"), (2, "genre", "Short")],
+    )
     main(["search_page", shop, "--text", "tid", "--genres", "War", "Drama", "--n", "5"])
     shown = capsys.readouterr().out
     assert "Tide" in shown and "Tidings" not in shown

@@ -33,7 +33,9 @@ def test_deleting_a_city_reports_its_rows_and_a_second_run_finds_none(spark, mak
         (deletion.cascade_delete_catalogue, {"movies", "people", "credits", "movie_attributes"}),
     ],
 )
-def test_a_cascade_only_removes_rows_and_makes_no_new_orphans(spark, messy_shop, out_dir, job, shrunk):
+def test_a_cascade_only_removes_rows_and_makes_no_new_orphans(
+    spark, messy_shop, out_dir, job, shrunk
+):
     job(spark, messy_shop, out_dir)
     before, after = load_tables(spark, messy_shop), load_tables(spark, out_dir)
     for name in STATE_TABLES:
@@ -47,7 +49,9 @@ def test_a_cascade_only_removes_rows_and_makes_no_new_orphans(spark, messy_shop,
 def test_blocked_products_stay_and_are_stored_with_their_reason(spark, sample_shop, out_dir):
     report = deletion.cascade_delete_products(spark, sample_shop, out_dir)
     stored, blocked = load_tables(spark, out_dir), bag(report.where("blocked"), "prod_id")
-    assert blocked and blocked == bag(stored["blocked_products"].where("reason = 'alert'"), "prod_id")
+    assert blocked and blocked == bag(
+        stored["blocked_products"].where("reason = 'alert'"), "prod_id"
+    )
     assert blocked == bag(stored["products"].where("description = 'Ex-rental'"), "prod_id")
 
 
@@ -55,11 +59,16 @@ def test_the_audit_stores_the_orphans_of_every_key(spark, messy_shop, out_dir):
     quality.orphan_rows(spark, messy_shop, out_dir)
     stored = load_tables(spark, out_dir)
     for child, column, parent, _ in FOREIGN_KEYS:
-        orphans = run_sql(messy_shop, f"FROM {child} ANTI JOIN {parent} USING ({column}) WHERE {column} IS NOT NULL")
+        orphans = run_sql(
+            messy_shop,
+            f"FROM {child} ANTI JOIN {parent} USING ({column}) WHERE {column} IS NOT NULL",
+        )
         assert bag(stored[f"orphans_{child}_{column}"].drop("reason")) == bag(orphans.fetchall())
 
 
-def test_a_stopped_migration_shows_nothing_and_resumes_where_it_was(spark, messy_shop, out_dir, monkeypatch):
+def test_a_stopped_migration_shows_nothing_and_resumes_where_it_was(
+    spark, messy_shop, out_dir, monkeypatch
+):
     def stop(*_):
         raise OSError("stopped")
 
@@ -74,7 +83,9 @@ def test_a_stopped_migration_shows_nothing_and_resumes_where_it_was(spark, messy
 
     raw, clean = load_tables(spark, messy_shop), load_tables(spark, out_dir)
     assert missing_ids(clean, [key for key in FOREIGN_KEYS if key.enforced]).isEmpty()
-    assert all(out_dir in path for name in migration.CLEAN_TABLES for path in clean[name].inputFiles())
+    assert all(
+        out_dir in path for name in migration.CLEAN_TABLES for path in clean[name].inputFiles()
+    )
     assert "city" not in clean["customers"].columns and "end_year" in clean["movies"].columns
     key = ["orderid", "prod_id"]
     kept, set_aside = clean.read("orderdetail", "quarantined_orderdetail")

@@ -30,7 +30,8 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, sample_shop, al
         sample_shop,
         """SELECT customerid, movieid, year(orderdate)
            FROM shop_orders JOIN orderdetail USING (orderid) JOIN products USING (prod_id)
-           WHERE quantity > 0 AND COLUMNS(['status', 'customerid', 'movieid', 'orderdate']) IS NOT NULL""",
+           WHERE quantity > 0
+             AND COLUMNS(['status', 'customerid', 'movieid', 'orderdate']) IS NOT NULL""",
     ).fetchall():
         (earlier if year < 2021 else later)[customer].add(movie)
     buyers = Counter(movie for movies in earlier.values() for movie in movies)
@@ -51,13 +52,17 @@ def test_recommendations_hit_more_often_than_best_sellers(spark, sample_shop, al
         assert [row.place for row in own] == list(range(1, 11))
         assert [row.score for row in own] == sorted((row.score for row in own), reverse=True)
 
-    without_future = altered("shop_orders", lambda orders: orders.where("year(orderdate) < 2021").repartition(3))
+    without_future = altered(
+        "shop_orders", lambda orders: orders.where("year(orderdate) < 2021").repartition(3)
+    )
     assert bag(predictions.recommend_movies(spark, without_future)) == bag(rows)
 
 
 def test_a_customer_gets_all_candidates_when_there_are_few(frame):
     bought = {1: range(14), 2: range(11), 3: [13], 4: [20]}
-    purchases = frame("customerid bigint, movieid bigint", [(c, m) for c in bought for m in bought[c]])
+    purchases = frame(
+        "customerid bigint, movieid bigint", [(c, m) for c in bought for m in bought[c]]
+    )
     rows = recommend_movies(purchases, segments=3, passes=1).collect()
     assert Counter(row.customerid for row in rows) == {1: 1, 2: 4, 3: 10, 4: 10}
     assert {row.movieid for row in rows if row.customerid == 2} == {11, 12, 13, 20}
@@ -67,10 +72,12 @@ def test_the_forecast_errs_less_than_repeating_the_last_quarter(spark, sample_sh
     truth = run_sql(
         sample_shop,
         """SELECT prod_id, any_value(stock),
-                  coalesce(sum(quantity) FILTER (orderdate BETWEEN '2021-06-01' AND '2021-08-31'), 0),
-                  coalesce(sum(quantity) FILTER (orderdate BETWEEN '2021-09-01' AND '2021-11-30'), 0)
+                  coalesce(sum(quantity) FILTER (day BETWEEN '2021-06-01' AND '2021-08-31'), 0),
+                  coalesce(sum(quantity) FILTER (day BETWEEN '2021-09-01' AND '2021-11-30'), 0)
            FROM products LEFT JOIN inventory USING (prod_id) LEFT JOIN (
-               FROM orderdetail JOIN shop_orders USING (orderid) WHERE status IS NOT NULL AND quantity > 0
+               SELECT prod_id, quantity, orderdate AS day
+               FROM orderdetail JOIN shop_orders USING (orderid)
+               WHERE status IS NOT NULL AND quantity > 0
            ) USING (prod_id)
            GROUP BY prod_id ORDER BY prod_id""",
     ).fetchall()
@@ -82,31 +89,45 @@ def test_the_forecast_errs_less_than_repeating_the_last_quarter(spark, sample_sh
         error += abs(row.forecast - actual)
     assert error < 0.9 * sum(abs(last - actual) for _, _, last, actual in truth)
 
-    without_future = altered("shop_orders", lambda orders: orders.where("orderdate < '2021-09-01'").repartition(3))
+    without_future = altered(
+        "shop_orders", lambda orders: orders.where("orderdate < '2021-09-01'").repartition(3)
+    )
     assert bag(predictions.forecast_product_demand(spark, without_future)) == bag(rows)
 
 
 def test_the_forecast_follows_a_season_that_earlier_years_show(spark, make_shop):
     months = [(2020, 7, 10), (2020, 10, 30), (2021, 7, 20)]
     shop = make_shop(
-        shop_orders=[{"orderid": n, "orderdate": date(y, m, 1), "status": "Paid"} for n, (y, m, _) in enumerate(months)],
-        orderdetail=[(n, 1, None, units) for n, (_, _, units) in enumerate(months)] + [(2, 1, None, -5), (2, 9, None, 4)],
+        shop_orders=[
+            {"orderid": n, "orderdate": date(y, m, 1), "status": "Paid"}
+            for n, (y, m, _) in enumerate(months)
+        ],
+        orderdetail=[(n, 1, None, units) for n, (_, _, units) in enumerate(months)]
+        + [(2, 1, None, -5), (2, 9, None, 4)],
         products=[(1,), (2,)],
         inventory=[(1, 40), (2, -1)],
     )
     seasonal, unsold = predictions.forecast_product_demand(spark, shop).orderBy("prod_id").collect()
-    assert seasonal.last_units == 20 and seasonal.forecast == pytest.approx(60, abs=2) and seasonal.at_risk
+    assert seasonal.last_units == 20 and seasonal.forecast == pytest.approx(
+        60, abs=2
+    ) and seasonal.at_risk
     assert tuple(unsold) == (2, 0, 0.0, True)
 
 
 def test_genre_suggestions_beat_the_commonest_genre_on_held_out_movies(spark, sample_shop, altered):
     genres = defaultdict(set)
-    for movie, genre in run_sql(sample_shop, "SELECT movieid, attr_value FROM movie_attributes WHERE kind = 'genre'").fetchall():
+    for movie, genre in run_sql(
+        sample_shop, "SELECT movieid, attr_value FROM movie_attributes WHERE kind = 'genre'"
+    ).fetchall():
         genres[movie].add(genre)
-    years = dict(run_sql(sample_shop, "SELECT movieid, coalesce(year_text, '') FROM movies").fetchall())
+    years = dict(
+        run_sql(sample_shop, "SELECT movieid, coalesce(year_text, '') FROM movies").fetchall()
+    )
     held_out = {movie for movie, year in years.items() if year.startswith("201")}
     rows = predictions.predict_missing_genres(spark, sample_shop).collect()
-    assert bag(row[:2] for row in rows) == bag((m, m in held_out) for m in held_out | years.keys() - genres.keys())
+    assert bag(row[:2] for row in rows) == bag(
+        (m, m in held_out) for m in held_out | years.keys() - genres.keys()
+    )
 
     judged = [row for row in rows if row.movieid in genres]
     accuracy = sum(row.genre in genres[row.movieid] for row in judged) / len(judged)
@@ -117,12 +138,22 @@ def test_genre_suggestions_beat_the_commonest_genre_on_held_out_movies(spark, sa
 
 
 def test_without_any_training_genre_the_suggestion_is_null(spark, make_shop):
-    shop = make_shop(movies=[(1, None, None), (2, "Tide", "2015")], movie_attributes=[(2, "genre", "Drama"), (9, "genre", "War")])
-    assert bag(predictions.predict_missing_genres(spark, shop)) == bag([(1, False, None), (2, True, None)])
+    shop = make_shop(
+        movies=[(1, None, None), (2, "Tide", "2015")],
+        movie_attributes=[(2, "genre", "Drama"), (9, "genre", "War")],
+    )
+    assert bag(predictions.predict_missing_genres(spark, shop)) == bag(
+        [(1, False, None), (2, True, None)]
+    )
 
 
 @pytest.mark.parametrize(
-    "job", [predictions.recommend_movies, predictions.forecast_product_demand, predictions.predict_missing_genres]
+    "job",
+    [
+        predictions.recommend_movies,
+        predictions.forecast_product_demand,
+        predictions.predict_missing_genres,
+    ],
 )
 def test_models_cope_with_messy_and_empty_shops(spark, messy_shop, empty_shop, job):
     rows = job(spark, messy_shop).collect()

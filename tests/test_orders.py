@@ -15,7 +15,9 @@ from tests.support import bag, feed
 
 
 def test_merged_lines_have_the_unweighted_mean_price(frame):
-    lines = [(1, 1, "10.00", 1), (1, 1, "30.00", 3), (1, 1), (2, 1, "-0.01", 1), (2, 1, "0.00"), (3, 1)]
+    lines = [
+        (1, 1, "10.00", 1), (1, 1, "30.00", 3), (1, 1), (2, 1, "-0.01", 1), (2, 1, "0.00"), (3, 1)
+    ]
     assert bag(pricing.merge_duplicate_lines(frame(SCHEMAS["orderdetail"], lines))) == bag(
         [(1, 1, "20.00", 4, 3), (2, 1, "-0.01", 1, 2), (3, 1, None, None, 1)]
     )
@@ -27,9 +29,15 @@ def test_a_mean_just_below_half_a_cent_is_rounded_down(frame):
 
 
 def test_deflated_prices_equal_exact_fractions_even_on_halves(frame):
-    cases = [(Decimal(cents) / 100, years) for cents in [*range(-1300, 1300), 10**9 + 25] for years in range(-3, 9)]
+    cases = [
+        (Decimal(cents) / 100, years)
+        for cents in [*range(-1300, 1300), 10**9 + 25]
+        for years in range(-3, 9)
+    ]
     prices = frame("price decimal(18,2), years int", cases)
-    for price, years, result in prices.select("*", deflated(F.col("price"), F.col("years"), 0.02)).collect():
+    for price, years, result in prices.select(
+        "*", deflated(F.col("price"), F.col("years"), 0.02)
+    ).collect():
         exact = Fraction(price) * 100 / Fraction(51, 50) ** years
         assert result * 100 == int(exact + Fraction(1 if exact > 0 else -1, 2))
 
@@ -49,13 +57,23 @@ def test_backfilling_its_own_output_changes_nothing(spark, messy_shop, out_dir):
     orders.backfill_order_prices(spark, out_dir, out_dir)
     twice = load_tables(spark, out_dir)
     amounts = ["orderid", "netamount", "totalamount"]
-    assert bag(report, *amounts) == bag(once["shop_orders"], *amounts) == bag(twice["shop_orders"], *amounts)
+    assert bag(report, *amounts) == bag(once["shop_orders"], *amounts) == bag(
+        twice["shop_orders"], *amounts
+    )
     assert twice.version == 2 and bag(twice["orderdetail"]) == bag(once["orderdetail"])
 
 
 def test_line_changes_round_tax_one_by_one_and_store_their_rejections(spark, make_shop, out_dir):
     inserts = feed(
-        {}, {}, {}, {"new_quantity": 3}, kind="insert", orderid=1, prod_id=1, new_price="0.10", new_quantity=2
+        {},
+        {},
+        {},
+        {"new_quantity": 3},
+        kind="insert",
+        orderid=1,
+        prod_id=1,
+        new_price="0.10",
+        new_quantity=2,
     )
     shop = make_shop(
         order_changes=inserts + inserts,
@@ -77,7 +95,9 @@ def test_promotions_touch_only_carts_and_never_compound(spark, make_shop, out_di
         products=[(1, 1, "20.00")],
     )
     for source in (shop, out_dir):
-        assert bag(orders.apply_promotions(spark, source, out_dir)) == bag([(1, 1, 10, 1, "36.00", "41.40")])
+        assert bag(orders.apply_promotions(spark, source, out_dir)) == bag(
+            [(1, 1, 10, 1, "36.00", "41.40")]
+        )
         stored = load_tables(spark, out_dir)
         assert bag(stored["orderdetail"]) == bag([(1, 1, "36.00", 2), (2, 1, "5.00", 1)])
         assert bag(stored["shop_orders"], "totalamount") == bag([("41.40",), ("5.75",)])
@@ -90,7 +110,15 @@ def test_promotions_touch_only_carts_and_never_compound(spark, make_shop, out_di
 
 
 def test_the_last_status_change_wins_even_if_it_reopens_the_order(spark, make_shop, out_dir):
-    changes = feed({"new_status": "Shipped"}, {}, {"orderid": 9, "new_status": "Paid"}, kind="status", orderid=1)
+    changes = feed(
+        {"new_status": "Shipped"},
+        {},
+        {"orderid": 9, "new_status": "Paid"},
+        kind="status",
+        orderid=1,
+    )
     paid = [(key, date(2020, 1, 1), 7, "1.00", "15.00", "1.15", "Paid") for key in (1, 2)]
-    orders.set_order_status(spark, make_shop(order_changes=changes[::-1], shop_orders=paid), out_dir)
+    orders.set_order_status(
+        spark, make_shop(order_changes=changes[::-1], shop_orders=paid), out_dir
+    )
     assert bag(load_tables(spark, out_dir)["shop_orders"]) == bag([(*paid[0][:-1], None), paid[1]])

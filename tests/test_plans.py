@@ -6,11 +6,13 @@ from itertools import accumulate, combinations, pairwise, permutations
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import functions as F
 
+from cinetill.plans import allocation
 from cinetill.plans.allocation import refused_orders
 from cinetill.plans.graphs import connected_components, distances
 from cinetill.plans.joins import lookup, matching, salted_join, without
@@ -24,7 +26,9 @@ from tests.support import bag, minute, plan_of, settings
 pytestmark = pytest.mark.usefixtures("many_partitions")
 
 MEMBERSHIPS = "group bigint, item bigint"
-CLAIMS = "orderid bigint, ts timestamp_ntz, event_id bigint, prod_id bigint, quantity bigint, stock int"
+CLAIMS = (
+    "orderid bigint, ts timestamp_ntz, event_id bigint, prod_id bigint, quantity bigint, stock int"
+)
 
 
 def test_a_hot_group_spans_blocks_and_its_running_figures_carry_over(frame):
@@ -33,11 +37,15 @@ def test_a_hot_group_spans_blocks_and_its_running_figures_carry_over(frame):
     window = BlockWindow(["key"], ["position"])
     blocks = window.cut(frame("key int, position int, value int", rows))
     value = F.col("value")
-    result = window.preceding(blocks, sums={"total": value}, maxima={"peak": value * 3 - F.col("position") % 7})
+    result = window.preceding(
+        blocks, sums={"total": value}, maxima={"peak": value * 3 - F.col("position") % 7}
+    )
 
     def expected(key, position):
         earlier = [(n, v) for k, n, v in rows if k == key and n < position]
-        return position, sum(v for _, v in earlier), max((v * 3 - n % 7 for n, v in earlier), default=None)
+        return position, sum(v for _, v in earlier), max(
+            (v * 3 - n % 7 for n, v in earlier), default=None
+        )
 
     assert blocks.where("key = 5").select(BLOCK).distinct().count() >= 4
     assert bag(result, "position", "total", "peak") == bag(expected(k, n) for k, n, _ in rows)
@@ -60,7 +68,9 @@ def test_rows_are_numbered_without_gaps_or_a_single_partition(frame):
 
 @pytest.mark.parametrize(("existing", "first"), [([], 1), ([3, 40], 41), ([-9], -8)])
 def test_new_ids_follow_the_greatest_existing_one(frame, existing, first):
-    new = assign_ids(frame("name string", zip("bca")), frame("id bigint", zip(existing)), "id", ["name"])
+    new = assign_ids(
+        frame("name string", zip("bca")), frame("id bigint", zip(existing)), "id", ["name"]
+    )
     assert bag(new, "id", "name") == bag(enumerate("abc", start=first))
 
 
@@ -74,7 +84,8 @@ def test_top_k_is_exact_below_and_above_the_limit_of_sparks_own_trimming(spark,
 
 def test_a_hot_key_is_split_even_when_the_other_side_was_just_aggregated(spark):
     facts = spark.range(60_000, numPartitions=12).select(
-        F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"), F.hash("id").alias("load")
+        F.when(F.col("id") % 3 > 0, 0).otherwise(F.col("id")).alias("key"),
+        F.hash("id").alias("load"),
     )
     small_scale = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -130,7 +141,9 @@ def test_closest_partners_equal_those_of_pairing_every_group(frame, k):
     expected = [
         (item, place, partner, shared)
         for item, counts in partners.items()
-        for place, (partner, shared) in enumerate(sorted(counts.items(), key=lambda c: (-c[1], c[0])), 1)
+        for place, (partner, shared) in enumerate(
+            sorted(counts.items(), key=lambda c: (-c[1], c[0])), 1
+        )
         if place <= k
     ]
     result = closest_partners(frame(MEMBERSHIPS, as_rows(groups)), k, tile_size=4)
@@ -138,7 +151,9 @@ def test_closest_partners_equal_those_of_pairing_every_group(frame, k):
 
 
 def test_a_giant_group_is_never_paired_up(spark, frame):
-    giant = spark.range(200_000).select(F.lit(0).cast("bigint").alias("group"), F.col("id").alias("item"))
+    giant = spark.range(200_000).select(
+        F.lit(0).cast("bigint").alias("group"), F.col("id").alias("item")
+    )
     memberships = giant.union(frame(MEMBERSHIPS, [(1, 7), (1, 9), (2, 7), (2, -1)]))
     assert bag(repeated_pairs(memberships)) == bag([(7, 9, 2, 0)])
     partners = closest_partners(memberships, 2).where("item = 7")
@@ -156,7 +171,9 @@ def test_components_join_long_shuffled_chains_and_hubs(frame):
 @pytest.mark.parametrize(("length", "serial_limit"), [(5, 0), (300, 1000)])
 def test_distances_take_the_shortest_chain_of_any_length(frame, length, serial_limit):
     groups = {n: {n, n + 1} for n in range(length)} | {-1: {0, 2, -7}, -2: {-8, -9}}
-    found = distances(frame(MEMBERSHIPS, as_rows(groups)), frame("item bigint", [(0,)]), serial_limit)
+    found = distances(
+        frame(MEMBERSHIPS, as_rows(groups)), frame("item bigint", [(0,)]), serial_limit
+    )
     assert bag(found) == bag([(0, 0), (1, 1), (-7, 1), *((n, n - 1) for n in range(2, length + 1))])
 
 
@@ -165,7 +182,11 @@ def test_allocation_equals_serving_orders_one_at_a_time(frame, serial_limit):
     draw = Random(6)
     stock = {0: 45} | {product: draw.randrange(-1, 14) for product in range(1, 16)}
     orders = [
-        (minute(draw.randrange(30)), order, {draw.choice([0, draw.randrange(16)]): draw.randrange(1, 5) for _ in range(3)})
+        (
+            minute(draw.randrange(30)),
+            order,
+            {draw.choice([0, draw.randrange(16)]): draw.randrange(1, 5) for _ in range(3)},
+        )
         for order in range(90)
     ]
     left, refused = dict(stock), []
@@ -178,6 +199,14 @@ def test_allocation_equals_serving_orders_one_at_a_time(frame, serial_limit):
     assert bag(refused_orders(frame(CLAIMS, claims), serial_limit)) == bag(refused)
 
 
+def test_a_long_chain_of_rival_orders_needs_few_passes(frame, monkeypatch):
+    passes = Mock(wraps=allocation._still_waiting)
+    monkeypatch.setattr(allocation, "_still_waiting", passes)
+    claims = [(n, minute(0), n, product, 1, 1) for n in range(300) for product in (n, n + 1)]
+    refused = refused_orders(frame(CLAIMS, claims), serial_limit=202)
+    assert bag(refused) == bag(zip(range(1, 300, 2))) and passes.call_count <= 4
+
+
 def test_pattern_join_equals_trying_every_pattern_on_every_text(frame):
     draw = Random(7)
     texts = ["".join(draw.choices("aab\\\n🎬%", k=draw.randrange(16))) for _ in range(80)]

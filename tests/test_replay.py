@@ -46,7 +46,9 @@ def test_a_replay_resumes_after_a_stop_and_repeats_nothing(spark, messy_shop, ou
     replay_storefront(spark, messy_shop, out_dir)
     assert_same_as_serial(spark, messy_shop, out_dir)
     log = load_tables(spark, out_dir)["replay_log"]
-    steps = storefront_steps(*load_tables(spark, messy_shop).read("store_requests", "account_events", "inventory"))
+    steps = storefront_steps(
+        *load_tables(spark, messy_shop).read("store_requests", "account_events", "inventory")
+    )
     assert bag(log, "feed", "event_id", "line") == bag(steps, "feed", "event_id", "line")
 
 

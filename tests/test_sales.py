@@ -13,7 +13,7 @@ from tests.support import bag, plan_of
 
 @pytest.fixture
 def shop(make_shop) -> str:
-    """A sells 2 + 3 in two editions and B sells 5 in 2020; C has 9 in a cart and sells 7 in 2019."""
+    """In 2020, A sells 2 + 3 in two editions, B sells 5 and C has 9 in a cart."""
     return make_shop(
         customers=[{"customerid": 1, "city": "oslo"}, {"customerid": 2, "city": "oslo"}],
         movies=[(1, "A"), (2, "B"), (3, "C")],
@@ -24,7 +24,9 @@ def shop(make_shop) -> str:
             (3, date(2019, 12, 31), 1, None, None, None, "Shipped"),
             (4, None, 1, None, None, None, "Shipped"),
         ],
-        orderdetail=[(1, 11, None, 3), (1, 10, None, 2), (1, 20, None, 5), (2, 30, None, 9), (3, 30, None, 7)],
+        orderdetail=[
+            (1, 11, None, 3), (1, 10, None, 2), (1, 20, None, 5), (2, 30, None, 9), (3, 30, None, 7)
+        ],
     )
 
 
@@ -45,7 +47,9 @@ def test_history_is_newest_first_and_values_lines_at_list_prices(spark, shop):
 
 def test_a_named_city_without_customers_has_a_footprint_of_zeros(spark, shop):
     tables = load_tables(spark, shop).read("customers", "shop_orders", "orderdetail")
-    assert bag(city_footprint(*tables, ["oslo", "Oslo"])) == bag([("oslo", 2, 4, 5), ("Oslo", 0, 0, 0)])
+    assert bag(city_footprint(*tables, ["oslo", "Oslo"])) == bag(
+        [("oslo", 2, 4, 5), ("Oslo", 0, 0, 0)]
+    )
 
 
 def test_sql_users_get_best_sellers_and_month_keys(spark, shop):
@@ -55,6 +59,14 @@ def test_sql_users_get_best_sellers_and_month_keys(spark, shop):
 
 
 def test_date_filters_reach_the_scan_and_unused_columns_are_not_read(spark, shop):
-    best_sellers, cities = plan_of(sales.top_sales(spark, shop)), plan_of(sales.distinct_cities(spark, shop))
-    assert "GreaterThanOrEqual(orderdate,2014-01-01)" in best_sellers and "catalogue" not in best_sellers
-    assert "LessThanOrEqual(orderdate,2016-04-30)" in cities and "EqualTo(creditcardtype,VISA)" in cities
+    best_sellers, cities = plan_of(sales.top_sales(spark, shop)), plan_of(
+        sales.distinct_cities(spark, shop)
+    )
+    assert (
+        "GreaterThanOrEqual(orderdate,2014-01-01)" in best_sellers
+        and "catalogue" not in best_sellers
+    )
+    assert (
+        "LessThanOrEqual(orderdate,2016-04-30)" in cities
+        and "EqualTo(creditcardtype,VISA)" in cities
+    )

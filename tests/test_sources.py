@@ -54,12 +54,18 @@ def test_restoring_sets_misfits_aside_and_a_rerun_adds_no_rows(spark, tmp_path,
 @pytest.fixture
 def database(spark) -> str:
     """The URL of an empty database inside Spark's own process."""
-    spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    spark._jvm.java.lang.System.setProperty(
+        "derby.stream.error.method", "java.io.Writer.nullWriter"
+    )
     return f"jdbc:derby:memory:test{uuid4().hex};create=true"
 
 
-def test_a_database_snapshot_keeps_rows_and_types_and_reads_in_parallel(spark, frame, database, out_dir):
-    rows = [(n * n - 9, "é\n🎬", "1.10", date(2020, 2, 29), datetime(2021, 12, 1, 3)) for n in range(40)]
+def test_a_database_snapshot_keeps_rows_and_types_and_reads_in_parallel(
+    spark, frame, database, out_dir
+):
+    rows = [
+        (n * n - 9, "é\n🎬", "1.10", date(2020, 2, 29), datetime(2021, 12, 1, 3)) for n in range(40)
+    ]
     tables = {
         "mixed": frame(MIXED, [*rows, rows[0], (None,)]),
         "keyless": frame("name string", [("a",), ("",), (None,)]),
@@ -77,7 +83,9 @@ def test_a_database_snapshot_keeps_rows_and_types_and_reads_in_parallel(spark, f
 
 def test_catalogue_files_become_entries_and_cast_members(spark, tmp_path):
     cast = [{"nombre": "Ana \"A\" Ño", "personaje": None, "foto": "a.png"}, {"nombre": "Bo"}]
-    entries = [{"id": 4, "titulo": "Tide", "categoria": ["B", "A", "B"], "actores": cast}, {"id": 4}]
+    entries = [
+        {"id": 4, "titulo": "Tide", "categoria": ["B", "A", "B"], "actores": cast}, {"id": 4}
+    ]
     (tmp_path / "films.json").write_text(json.dumps({"peliculas": entries}, indent=2))
     imported = read_catalogue(spark, str(tmp_path))
     rows = entries_with_cast(imported.entries, imported.cast, "file")

@@ -19,7 +19,8 @@ def test_monthly_reach_is_close_to_the_exact_counts(spark, shop):
     exact = run_sql(
         shop,
         """SELECT strftime(orderdate, '%Y%m') AS month, grouping(creditcardtype) = 1,
-                  coalesce(creditcardtype, 'ALL'), count(*), count(DISTINCT city), count(DISTINCT customerid)
+                  coalesce(creditcardtype, 'ALL'), count(*),
+                  count(DISTINCT city), count(DISTINCT customerid)
            FROM shop_orders JOIN customers USING (customerid)
            WHERE orderdate IS NOT NULL AND creditcardtype IS NOT NULL
            GROUP BY month, ROLLUP (creditcardtype)""",
@@ -44,12 +45,16 @@ def test_percentiles_are_real_amounts_of_nearly_the_right_rank(spark, shop):
         for row in own:
             rank, slack = row.n * row.pct / 100, row.n / 1000 + 1
             assert row.n == len(amounts) and row.amount in amounts
-            assert bisect_left(amounts, row.amount) - slack <= rank <= bisect_right(amounts, row.amount) + slack
+            assert bisect_left(amounts, row.amount) - slack <= rank <= bisect_right(
+                amounts, row.amount
+            ) + slack
 
 
 def assert_common_values(rows, counts: dict[int, int]) -> None:
     total = sum(counts.values())
-    assert {key for key, n in counts.items() if n >= 0.002 * total} <= {row.common_id for row in rows}
+    assert {key for key, n in counts.items() if n >= 0.002 * total} <= {
+        row.common_id for row in rows
+    }
     for row in rows:
         assert row.n == total and counts[row.common_id] >= 0.001 * total
         assert abs(row.count_estimate - counts[row.common_id]) <= 0.001 * total
@@ -59,8 +64,12 @@ def test_common_values_include_all_frequent_ids_and_no_rare_one(spark, shop):
     rows = quality.approx_common_values(spark, shop).collect()
     for label in ("orderdetail.prod_id", "shop_orders.customerid", "credits.personid"):
         table, column = label.split(".")
-        counts = run_sql(shop, f"SELECT {column}, count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY 1")
-        assert_common_values([row for row in rows if row.column_name == label], dict(counts.fetchall()))
+        counts = run_sql(
+            shop, f"SELECT {column}, count(*) FROM {table} WHERE {column} IS NOT NULL GROUP BY 1"
+        )
+        assert_common_values(
+            [row for row in rows if row.column_name == label], dict(counts.fetchall())
+        )
 
 
 def test_common_values_hold_when_the_sketches_overflow(spark):

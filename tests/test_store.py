@@ -60,13 +60,17 @@ def test_a_branch_copies_changed_tables_and_shares_the_others(spark, make_shop,
 def test_a_change_may_add_a_column_or_widen_a_type(spark, frame, out_dir):
     store = open_store(spark, out_dir).publish({"a": frame("key int, n int", [(1, 1), (2, 2)])})
     wider = frame("key int, n bigint, note string", [(1, 2**40, "big")])
-    assert bag(store.publish({"a": Update(wider, "key")})["a"]) == bag([(1, 2**40, "big"), (2, 2, None)])
+    assert bag(store.publish({"a": Update(wider, "key")})["a"]) == bag(
+        [(1, 2**40, "big"), (2, 2, None)]
+    )
 
 
 def test_patches_and_their_compaction_equal_changing_a_dictionary(spark, frame, out_dir):
     draw = Random(1)
     expected = {key: ["start"] for key in range(6)}
-    store = open_store(spark, out_dir).publish({"t": frame(PAIRS, [(k, "start") for k in expected])})
+    store = open_store(spark, out_dir).publish(
+        {"t": frame(PAIRS, [(k, "start") for k in expected])}
+    )
     patch_counts = []
     for step in range(MAX_PATCHES + 3):
         replaced, removed = draw.sample(range(9), 2)

@@ -58,11 +58,23 @@ def test_stream_ends_with_the_rows_of_its_sql(run_with_stops, job, table):
 @pytest.mark.parametrize(
     ("job", "table", "batch_job", "written"),
     [
-        (streams.stream_order_totals, "order_changes", orders.apply_line_changes, ["shop_orders", "rejected_line_changes"]),
-        (streams.stream_promotions, "account_events", orders.apply_promotions, ["shop_orders", "orderdetail", "customers"]),
+        (
+            streams.stream_order_totals,
+            "order_changes",
+            orders.apply_line_changes,
+            ["shop_orders", "rejected_line_changes"],
+        ),
+        (
+            streams.stream_promotions,
+            "account_events",
+            orders.apply_promotions,
+            ["shop_orders", "orderdetail", "customers"],
+        ),
     ],
 )
-def test_stream_stores_what_its_batch_job_does(spark, run_with_stops, out_dir, job, table, batch_job, written):
+def test_stream_stores_what_its_batch_job_does(
+    spark, run_with_stops, out_dir, job, table, batch_job, written
+):
     shop, report = run_with_stops(job, table)
     assert bag(report) == bag(batch_job(spark, shop, f"{out_dir}-batch"))
     streamed, batch = load_tables(spark, out_dir), load_tables(spark, f"{out_dir}-batch")
@@ -94,7 +106,10 @@ def test_new_carts_get_consecutive_ids_across_stops(spark, run_with_stops, out_d
 
 def test_a_running_stream_takes_late_events_and_removes_emptied_lines(spark, make_shop, out_dir):
     add, set_five, add_again, remove = feed(
-        {"kind": "add"}, {"kind": "set", "quantity": 5}, {"kind": "add"}, {"kind": "set", "quantity": 0},
+        {"kind": "add"},
+        {"kind": "set", "quantity": 5},
+        {"kind": "add"},
+        {"kind": "set", "quantity": 0},
         session_id=1, prod_id=2,
     )
     folder = make_shop(store_requests=[add, add_again])
@@ -104,6 +119,8 @@ def test_a_running_stream_takes_late_events_and_removes_emptied_lines(spark, mak
         for arrival, quantities in [([add], [2]), ([set_five], [6]), ([remove], [])]:
             add_file(folder, "store_requests", arrival)
             query.processAllAvailable()
-            assert bag(load_tables(spark, out_dir)["guest_cart_lines"], "quantity") == bag(zip(quantities))
+            assert bag(load_tables(spark, out_dir)["guest_cart_lines"], "quantity") == bag(
+                zip(quantities)
+            )
     finally:
         query.stop()
