@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cinetill.jobs.catalogue import CATALOGUE_TABLES
 from cinetill.operators import documents
-from cinetill.operators.catalogue import movies_from, newest
+from cinetill.operators.catalogue import movies_from, newest, rows_of
 from cinetill.plans.joins import union_all
 from cinetill.plans.lineage import materialize
 from cinetill.sources.documents import write_documents
@@ -38,7 +38,7 @@ def export_movie_documents(
     shop = load_tables(spark, data_dir)
     movies, attributes, credits, people = shop.read(*CATALOGUE_TABLES)
     chosen = materialize(newest(movies_from(movies, attributes, country), n))
-    nested = documents.movie_documents(chosen, attributes, credits, people)
+    nested = documents.movie_documents(chosen, *rows_of(chosen, attributes, credits), people)
     return write_documents(shop.branch(out_dir), "newest_documents", nested)
 
 
@@ -61,7 +61,7 @@ def query_movie_documents(
     shop = load_tables(spark, data_dir)
     movies, attributes, credits, people = shop.read(*CATALOGUE_TABLES)
     chosen = movies_from(movies, attributes, country)
-    nested = documents.plain_documents(chosen, attributes, credits, people)
+    nested = documents.plain_documents(chosen, *rows_of(chosen, attributes, credits), people)
     stored = write_documents(shop.branch(out_dir), "country_documents", nested)
     shown = ["movieid", "title", "year", "genres", "actors"]
     return union_all(

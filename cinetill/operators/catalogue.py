@@ -61,27 +61,25 @@ def movie_attribute_lists(
 ) -> DataFrame:
     """Add sorted lists to movies: ``genres``, and ``<role>s`` with the names credited in a role.
 
-    Without ``repeats`` a name is listed once. Genres and credits are stacked rather than joined,
-    so no list multiplies another, and equal names travel as one counted row.
+    Without ``repeats`` a name is listed once. Genres and names are gathered before they meet the
+    movies, so no list multiplies another. For a small selection of movies, narrow the attributes
+    and credits first with ``rows_of``.
     """
-    wanted = movies.select("movieid")
-    genres = attributes.where(F.col("kind") == "genre").withColumnRenamed("attr_value", "name")
-    credited = lookup(credits.where(F.col("kind").isin(*roles)), wanted, "movieid", "left_semi")
-    named = people.select("personid", F.col("person_name").alias("name")).dropna()
-    entry = ["movieid", "kind", "name"]
-    names = (
-        lookup(genres, wanted, "movieid", "left_semi")
-        .select(entry)
-        .unionByName(lookup(credited, named, "personid").select(entry))
-        .groupBy(entry)
-        .agg(F.count("*").cast("int").alias("times"))
-    )
-    lists = {"genres": _name_list("genre", repeats=False)}
-    lists |= {f"{role}s": _name_list(role, repeats) for role in roles}
-    per_movie = names.groupBy("movieid").agg(*(value.alias(name) for name, value in lists.items()))
-    return movies.join(per_movie, "movieid", "left").withColumns(
-        {name: F.coalesce(name, F.array()) for name in lists}
-    )
+    gather = F.collect_list if repeats else F.collect_set
+
+    def names(role: str) -> Column:
+        return F.sort_array(gather(F.when(F.col("kind") == role, F.col("person_name"))))
+
+    credited = lookup(credits.where(F.col("kind").isin(*roles)), people, "personid")
+    casts = credited.groupBy("movieid").agg(*(names(role).alias(f"{role}s") for role in roles))
+    listed = movies.join(genre_sets(attributes), "movieid", "left").join(casts, "movieid", "left")
+    lists = ["genres", *(f"{role}s" for role in roles)]
+    return listed.withColumns({name: F.coalesce(name, F.array()) for name in lists})
+
+
+def rows_of(movies: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+    """Narrow tables to the rows that belong to the given movies."""
+    return [lookup(table, movies.select("movieid"), "movieid", "left_semi") for table in tables]
 
 
 def movie_cards(
@@ -136,11 +134,3 @@ def _dated(movies: DataFrame) -> DataFrame:
 def _latest_first() -> list[Column]:
     # Years compare as text, so the series "1998-2000" counts as newer than the film "1998".
     return [F.desc("year_text"), F.asc("movieid")]
-
-
-def _name_list(kind: str, repeats: bool) -> Column:
-    of_kind = F.when(F.col("kind") == kind, F.struct("name", "times"))
-    entries = F.sort_array(F.collect_list(of_kind))
-    if not repeats:
-        return entries["name"]
-    return F.flatten(F.transform(entries, lambda e: F.array_repeat(e["name"], e["times"])))

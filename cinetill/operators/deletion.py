@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from cinetill.operators.inventory import unalerted_products
 from cinetill.plans.joins import matching, union_all, without
+from cinetill.plans.lineage import materialize
 from cinetill.schemas import FOREIGN_KEYS, PRIMARY_KEYS, STATE_TABLES
 from cinetill.sources.store import Tables
 
 
 @dataclass(frozen=True)
 class Deletion:
-    """The ``kept`` and the ``removed`` rows of each table that a deletion can reach."""
+    """For each table that a deletion reaches, the ``kept`` rows and the ids of the ``removed``."""
 
     kept: dict[str, DataFrame]
     removed: dict[str, DataFrame]
@@ -26,22 +27,25 @@ def cascade_delete(tables: Tables, targets: Mapping[str, Column | DataFrame]) ->
     A target is a condition on a table's rows, or a DataFrame that holds their primary keys. Rows
     that were orphans already stay. So does a product under a stock-out alert, with all its rows.
     """
+    keys = [key for key in FOREIGN_KEYS if key.enforced]
     kept, removed = {}, {}
     for name in STATE_TABLES:
         causes = [
-            (removed[key.parent], key.column)
-            for key in FOREIGN_KEYS
-            if key.child == name and key.enforced and key.parent in removed
+            (removed[k.parent], k.column) for k in keys if k.child == name and k.parent in removed
         ]
         if name in targets:
-            causes.insert(0, (_permitted(tables, name, targets[name]), PRIMARY_KEYS.get(name)))
+            causes.append((_permitted(tables, name, targets[name]), PRIMARY_KEYS.get(name)))
         if not causes:
             continue
         rows, parts = tables[name], []
         for cause, column in causes:
             rows, gone = _split(rows, cause, column)
             parts.append(gone)
-        kept[name], removed[name] = rows, union_all(parts)
+        ids = dict.fromkeys(key.column for key in keys if name in (key.child, key.parent))
+        kept[name], removed[name] = rows, union_all(parts).select(*ids)
+        # Once Spark knows how few ids were removed, it need not shuffle the much larger children.
+        if any(key.parent == name for key in keys):
+            removed[name] = materialize(removed[name])
     return Deletion(kept, removed)
 
 

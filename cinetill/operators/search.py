@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.functions.patterns import fits, occurs_in
-from cinetill.operators.catalogue import genre_sets, movie_cards
+from cinetill.operators.catalogue import genre_sets, movie_cards, rows_of
 from cinetill.plans.joins import lookup, matching, salted_join
 from cinetill.plans.lineage import materialize
 from cinetill.plans.pattern_join import pattern_join
@@ -39,8 +39,8 @@ def search_page(
     n: int = 1000,
 ) -> DataFrame:
     """Return the first ``n`` hits of a search, in id order, as listing cards."""
-    hits = search_movies(movies, attributes, text, genres).orderBy("movieid").limit(n)
-    return movie_cards(materialize(hits), attributes, credits, people)
+    hits = materialize(search_movies(movies, attributes, text, genres).orderBy("movieid").limit(n))
+    return movie_cards(hits, *rows_of(hits, attributes, credits), people)
 
 
 def answer_searches(requests: DataFrame, movies: DataFrame, attributes: DataFrame) -> DataFrame:

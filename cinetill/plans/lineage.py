@@ -22,11 +22,12 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out and get a temporary folder.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
+        return f"{configured.rstrip('/')}/cinetill-{context.applicationId}"
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if configured is None and not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="cinetill-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="cinetill-"))
     return context.getCheckpointDir()
 
 

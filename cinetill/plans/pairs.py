@@ -1,6 +1,12 @@
-"""Exact co-occurrence counts that do not pair up the members of the largest groups.
+"""Exact co-occurrence counts that do not pair up the members of a giant group.
 
-Both functions take memberships: distinct, non-null ``(group, item)`` rows.
+Both public functions take memberships: distinct, non-null ``(group, item)`` rows.
+
+A group of at most one tile costs a bounded amount of work per member. For larger groups there is a
+prefix filter: each item stays away from the largest one that it is in. Of the groups that two
+items share, only the largest can be left out in this way, so any two that share several still
+meet, and one lookup restores their count. A giant group, being the largest of all its members,
+yields no candidates at all. What remains of other large groups is spread over tasks in tiles.
 """
 
 from pyspark.sql import DataFrame
@@ -10,99 +16,93 @@ from cinetill.plans.joins import lookup
 from cinetill.plans.lineage import materialize
 from cinetill.plans.ranking import top_k
 
-# The expected number of members on each side of one unit of pairing work.
-TILE_SIZE = 128
+# The expected number of members on each side of one unit of work.
+TILE_SIZE = 64
 
 
 def repeated_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Find the items ``a < b`` that share at least two groups: ``shared`` and ``first_group``.
-
-    This is a prefix filter. Of the groups that two items share, only the largest can be either
-    item's largest group, so the pair still meets if each item stays away from its own largest.
-    A giant group, being the largest of all its members, then yields no candidates at all. One
-    lookup per candidate restores the group that was left out.
-    """
-    sized = lookup(memberships, _shared_groups(memberships), "group")
-    largest = sized.groupBy("item").agg(F.max(F.struct("size", "group")).alias("largest"))
-    prefixes = lookup(sized, largest, "item").where(F.col("group") != F.col("largest.group"))
-    members = materialize(prefixes.select("group", F.struct("item", "largest").alias("member")))
-
-    # The smaller of the two left-out groups is the only one that can hold the other item too.
-    candidates = (
-        _meetings(members, tile_size)
-        .groupBy(
-            F.least("x.item", "y.item").alias("a"),
-            F.greatest("x.item", "y.item").alias("b"),
-            F.least("x.largest", "y.largest")["group"].alias("left_out"),
-            F.greatest(
-                F.struct("x.largest", "x.item"), F.struct("y.largest", "y.item")
-            )["item"].alias("item"),
-        )
-        .agg(F.count("*").alias("met"), F.min("group").alias("first_met"))
-    )
-    restored = memberships.withColumn("left_out", F.col("group"))
-    return (
-        lookup(candidates, restored, ["left_out", "item"], "left")
-        .select(
-            "a",
-            "b",
-            (F.col("met") + F.col("group").isNotNull().cast("int")).alias("shared"),
-            F.least("first_met", "group").alias("first_group"),
-        )
-        .where("shared >= 2")
-    )
+    """Find the items ``a < b`` that share at least two groups: ``shared`` and ``first_group``."""
+    in_large = _in_large_groups(memberships, tile_size)
+    return _counted_pairs(memberships, in_large, tile_size).where("shared >= 2")
 
 
 def closest_partners(memberships: DataFrame, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Rank each item's ``k`` best partners by ``shared`` groups, ties going to the lower id.
 
-    Partners that share several groups come from ``repeated_pairs``. Places left over go to the
-    lowest ids among the rest, and those are among the ``k + 1`` lowest of some shared group.
+    The partners that the prefix filter skips share just one large group with the item. They can
+    only win a place by their id, so the ``k + 1`` lowest ids of each large group stand for all.
     """
     ranking = [F.desc("shared"), "partner"]
+    in_large = _in_large_groups(memberships, tile_size)
     both_ways = F.array(
         F.struct(F.col("a").alias("item"), F.col("b").alias("partner")),
         F.struct(F.col("b").alias("item"), F.col("a").alias("partner")),
     )
-    repeated = repeated_pairs(memberships, tile_size).select(F.inline(both_ways), "shared")
-    repeated = materialize(top_k(repeated, "item", ranking, k))
-
-    satisfied = repeated.where(F.col("place") == k).select("item")
-    lowest = top_k(memberships, "group", ["item"], k + 1)
-    fillers = (
-        lookup(
-            lookup(memberships, satisfied, "item", "left_anti"),
-            lowest.select("group", F.col("item").alias("partner")),
-            "group",
-        )
-        .where("item != partner")
-        .select("item", "partner", F.lit(1).alias("shared"))
+    counted = _counted_pairs(memberships, in_large, tile_size).select(F.inline(both_ways), "shared")
+    lowest = top_k(in_large, "group", ["item"], k + 1).select(
+        "group", F.col("item").alias("partner")
     )
-    partners = repeated.drop("place").unionByName(fillers).groupBy("item", "partner")
-    return top_k(partners.agg(F.max("shared").alias("shared")), "item", ranking, k)
+    skipped = lookup(in_large, lowest, "group").where("item != partner")
+    partners = (
+        top_k(counted, "item", ranking, k)
+        .drop("place")
+        .union(skipped.select("item", "partner", F.lit(1)))
+        .groupBy("item", "partner")
+        .agg(F.max("shared").alias("shared"))
+    )
+    return top_k(partners, "item", ranking, k)
+
+
+def _in_large_groups(memberships: DataFrame, tile_size: int) -> DataFrame:
+    """Select the memberships of groups that exceed a tile, with the ``size`` of the group."""
+    sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))
+    return materialize(lookup(memberships, sizes.where(F.col("size") > tile_size), "group"))
 
 
-def _shared_groups(members: DataFrame) -> DataFrame:
-    return members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+def _counted_pairs(memberships: DataFrame, in_large: DataFrame, tile_size: int) -> DataFrame:
+    """Count all the groups shared by each pair of items that the prefix filter lets meet."""
+    largest = in_large.groupBy("item").agg(F.max(F.struct("size", "group")).alias("largest"))
 
+    def attending(rows: DataFrame) -> DataFrame:
+        stays_away = F.col("group").eqNullSafe(F.col("largest.group"))
+        return lookup(rows, largest, "item", "left").where(~stays_away)
 
-def _meetings(members: DataFrame, tile_size: int) -> DataFrame:
-    """Bring the members ``x`` and ``y`` of a group together, one pair of tiles at a time."""
-    tiles = F.ceil(F.col("size") / tile_size)
-    tile, other = F.col("tile"), F.col("other_tile")
-    cells = (
-        lookup(members, _shared_groups(members), "group")
-        .withColumn("tile", F.pmod(F.xxhash64("member.item"), tiles))
-        .withColumn("other_tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
-        .groupBy("group", F.least(tile, other).alias("low"), F.greatest(tile, other).alias("high"))
+    tiles = attending(in_large).groupBy("group").agg(
+        F.ceil(F.count("*") / tile_size).alias("tiles")
+    )
+    members = lookup(attending(memberships), tiles, "group", "left").fillna({"tiles": 1})
+
+    # The smaller of the two left-out groups is the only one that can hold the other item too.
+    x, y = F.col("x"), F.col("y")
+    x_smaller = x["largest"] <= y["largest"]
+    left_out = F.when(x_smaller, x["largest"]["group"]).when(~x_smaller, y["largest"]["group"])
+    candidates = (
+        _meetings(members)
+        .groupBy(
+            F.least(x["item"], y["item"]).alias("a"),
+            F.greatest(x["item"], y["item"]).alias("b"),
+        )
         .agg(
-            F.collect_list(F.when(tile <= other, F.col("member"))).alias("xs"),
-            F.collect_list(F.when(tile >= other, F.col("member"))).alias("ys"),
+            F.count("*").alias("met"),
+            F.min("group").alias("first_met"),
+            F.min(left_out).alias("left_out"),
+            F.min(F.when(x_smaller, y["item"]).otherwise(x["item"])).alias("item"),
         )
     )
-    return (
-        cells.withColumn("x", F.explode("xs"))
-        .withColumn("y", F.explode("ys"))
-        .where("low < high or x.item < y.item")
-        .select("group", "x", "y")
+    restored = in_large.select("group", "item", F.col("group").alias("left_out"))
+    return lookup(candidates, restored, ["left_out", "item"], "left").select(
+        "a",
+        "b",
+        (F.col("met") + F.col("group").isNotNull().cast("int")).alias("shared"),
+        F.least("first_met", "group").alias("first_group"),
     )
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Bring the members ``x`` and ``y`` of a group together, one pair of its tiles at a time."""
+    tile, member = F.pmod(F.xxhash64("item"), "tiles"), F.struct("item", "largest")
+    from_own_on = F.explode(F.sequence(tile, F.col("tiles") - 1))
+    up_to_own = F.explode(F.sequence(F.lit(0), tile))
+    xs = members.select("group", member.alias("x"), tile.alias("low"), from_own_on.alias("high"))
+    ys = members.select("group", member.alias("y"), up_to_own.alias("low"), tile.alias("high"))
+    return xs.join(ys, ["group", "low", "high"]).where("low < high or x.item < y.item")
