@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 def fits(text: Column, pattern: Column) -> Column:
     """Tell whether the whole text fits the pattern."""
-    return F.when(_has_wildcard(pattern), _like(text, pattern)).otherwise(text == pattern)
+    return F.when(_has_wildcard(pattern), _matches(text, pattern)).otherwise(text == pattern)
 
 
 def occurs_in(text: Column, pattern: Column) -> Column:
     """Tell whether some stretch of the text fits the pattern."""
-    anywhere = F.concat(F.lit("%"), pattern, F.lit("%"))
-    return F.when(_has_wildcard(pattern), _like(text, anywhere)).otherwise(text.contains(pattern))
+    anywhere = _matches(text, F.concat(F.lit("%"), pattern, F.lit("%")))
+    return F.when(_has_wildcard(pattern), anywhere).otherwise(text.contains(pattern))
 
 
 def literal_runs(pattern: Column) -> Column:
@@ -21,11 +21,15 @@ def literal_runs(pattern: Column) -> Column:
 
 
 def _has_wildcard(pattern: Column) -> Column:
-    # LIKE compiles a regular expression for each row's pattern, so plain text goes around it.
+    # A regular expression is compiled for each row's pattern, so plain text goes around that.
     return pattern.contains("%") | pattern.contains("_")
 
 
-def _like(text: Column, pattern: Column) -> Column:
-    # Merging runs of % changes no match and avoids needless backtracking.
-    merged = F.regexp_replace(pattern, "%+", "%")
-    return F.like(text, F.replace(merged, F.lit("\\"), F.lit("\\\\")))
+def _matches(text: Column, pattern: Column) -> Column:
+    """Match like SQL's LIKE, whose backtracking a visitor could stall with a dozen ``%``.
+
+    Each stretch after a ``%`` is an atomic group: its earliest match is always as good as any.
+    """
+    literal = F.regexp_replace(pattern, r"[\\.\[\]{}()*+?^$|]", r"\\$0")
+    stretches = F.regexp_replace(F.translate(literal, "_", "."), "%+", ")(?>.*?")
+    return F.regexp_like(text, F.concat(F.lit(r"(?s)\A(?>"), stretches, F.lit(r"\z)")))

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,9 +51,9 @@ def migrate_store(
 ) -> DataFrame:
     """Clean the raw shop in stages, and report the rows and amounts of the clean tables.
 
-    Finished stages are noted in ``out_dir/migration``, so a second call resumes after a stop, and
-    ``out_dir`` itself shows nothing until all are done. Rows whose parent is missing, or was
-    itself set aside, go to ``quarantined_<table>`` with their reason.
+    Finished stages are kept in a subfolder of ``out_dir``, so a call with the same input files and
+    parameters resumes after a stop, and ``out_dir`` itself shows nothing until all are done. Rows
+    whose parent is missing, or was itself set aside, go to ``quarantined_<table>`` with a reason.
     """
     stages = {
         "reshape": partial(_reshape, seed=seed),
@@ -64,7 +65,7 @@ def migrate_store(
         "fill_amounts": _fill_amounts,
     }
     clean = load_tables(spark, data_dir).branch(out_dir)
-    work = clean.resume(f"{clean.root}/migration")
+    work = clean.resume(f"{clean.root}/migration-{_fingerprint(clean, as_of_year, seed)}")
     for name, stage in stages.items():
         if name not in work.progress:
             with temporary_results(spark):
@@ -73,6 +74,12 @@ def migrate_store(
     return union_all(_summary(name, clean[name]) for name in CLEAN_TABLES)
 
 
+def _fingerprint(raw: Snapshot, *parameters: int) -> str:
+    """Name a migration after its input, so that stages from another one are never reused."""
+    inputs = [sorted(raw[name].inputFiles()) for name in STATE_TABLES]
+    return sha256(repr((inputs, parameters)).encode()).hexdigest()[:16]
+
+
 def _reshape(shop: Snapshot, seed: int) -> dict[str, DataFrame]:
     return {
         "customers": seed_balances(reshape_customers(shop["customers"]), seed=seed),

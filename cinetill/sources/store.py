@@ -23,8 +23,9 @@ from cinetill.session import split_skewed_joins
 from cinetill.sources import files
 from cinetill.sources.changes import REMOVED, Append, Change, Replace
 
-# A table is rewritten as a whole once readers would have to merge more patches than this.
+# A table is rewritten as a whole once readers would have to merge or list more parts than this.
 MAX_PATCHES = 8
+MAX_FOLDERS = 256
 
 
 @dataclass(frozen=True)
@@ -41,6 +42,19 @@ class TableFiles:
         return replace(self, folders=[*map(move, self.folders)], patches=[*map(move, self.patches)])
 
 
+@dataclass(frozen=True)
+class _Plan:
+    """What to write to a new folder, and where the table lies as a ``result``."""
+
+    content: Replace
+    folder: str
+    result: TableFiles
+
+    def write(self) -> None:
+        writer = self.content.rows.write.partitionBy(*self.content.partition_by)
+        writer.option("ignoreNullFields", False).save(self.folder, self.content.format)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a set of tables. ``snapshot[name]`` reads a table.
@@ -86,9 +100,9 @@ class Snapshot:
         A DataFrame replaces its table. The first change to a table that lies outside the store
         copies it in; after that, appends, upserts and updates write only their own rows.
         """
-        planned = {name: self._plan(name, change) for name, change in changes.items()}
-        files.run_together(self.spark, [write for _, write in planned.values()])
-        written = {name: table for name, (table, _) in planned.items()}
+        plans = {name: self._plan(name, change) for name, change in changes.items()}
+        files.run_together(self.spark, [plan.write for plan in plans.values()])
+        written = {name: plan.result for name, plan in plans.items()}
         return replace(self, tables={**self.tables, **written})
 
     def publish(self, changes: Mapping[str, Change], **progress: Any) -> "Snapshot":
@@ -99,30 +113,24 @@ class Snapshot:
         _write_manifest(published)
         return published
 
-    def _plan(self, name: str, change: Change) -> tuple[TableFiles, Callable[[], None]]:
-        """Return where a table will lie after a change, and the write that gets it there."""
+    def _plan(self, name: str, change: Change) -> _Plan:
+        """Decide how to write a change: as an addition to the table's files, or as a new table."""
         folder = f"{self.root}/tables/{name}/{uuid4().hex}"
         if isinstance(change, DataFrame):
             change = Replace(change)
-        if isinstance(change, Replace):
-            schema = change.rows.schema.toNullable().toDDL()
-            return TableFiles(schema, [folder], change.format), _writer(change, folder)
-
-        current = self[name] if name in self else change.rows.limit(0)
-        merged = change.applied_to(current)
-        if name in self and self._owns(self.tables[name]) and merged.dtypes == current.dtypes:
-            table = self.tables[name]
-            if isinstance(change, Append):
-                if not table.patches:
-                    added = Replace(change.applied_to(current.limit(0)), table.format)
-                    return replace(table, folders=[*table.folders, folder]), _writer(added, folder)
-            elif len(table.patches) < MAX_PATCHES and table.key in ([], key_list(change.key)):
-                patched = replace(table, key=key_list(change.key), patches=[*table.patches, folder])
-                return patched, _writer(Replace(change.as_patch(current)), folder)
-        return self._plan(name, merged)
-
-    def _owns(self, table: TableFiles) -> bool:
-        return all(folder.startswith(f"{self.root}/") for folder in table.folders)
+        if not isinstance(change, Replace):
+            current = self[name] if name in self else change.rows.limit(0)
+            merged = change.applied_to(current)
+            can_extend = self._owns(name) and merged.dtypes == current.dtypes
+            if can_extend and (plan := _extension(self.tables[name], current, change, folder)):
+                return plan
+            change = Replace(merged)
+        schema = change.rows.schema.toNullable().toDDL()
+        return _Plan(change, folder, TableFiles(schema, [folder], change.format))
+
+    def _owns(self, name: str) -> bool:
+        inside = f"{self.root}/"
+        return name in self and all(path.startswith(inside) for path in self.tables[name].folders)
 
     def _patched(self, rows: DataFrame, table: TableFiles) -> DataFrame:
         reader = self.spark.read.schema(f"{table.schema}, {REMOVED} boolean")
@@ -160,12 +168,18 @@ def open_store(spark: SparkSession, path: str | None, version: int | None = None
     return _read_manifest(spark, root, version) if version else Snapshot(spark, root, {})
 
 
-def _writer(table: Replace, folder: str) -> Callable[[], None]:
-    def write() -> None:
-        writer = table.rows.write.format(table.format).partitionBy(*table.partition_by)
-        writer.option("ignoreNullFields", False).save(folder)
-
-    return write
+def _extension(table: TableFiles, rows: DataFrame, change: Change, folder: str) -> _Plan | None:
+    """Plan to write only a change's own rows, unless the table is due to be rewritten."""
+    if isinstance(change, Append):
+        if table.patches or len(table.folders) >= MAX_FOLDERS:
+            return None
+        added = Replace(change.applied_to(rows.limit(0)), table.format)
+        return _Plan(added, folder, replace(table, folders=[*table.folders, folder]))
+    key = key_list(change.key)
+    if table.patches and (table.key != key or len(table.patches) >= MAX_PATCHES):
+        return None
+    patch = Replace(change.as_patch(rows))
+    return _Plan(patch, folder, replace(table, key=key, patches=[*table.patches, folder]))
 
 
 def _manifest_path(root: str, version: int) -> str:

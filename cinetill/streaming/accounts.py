@@ -7,7 +7,7 @@ from cinetill.functions.events import EVENT_ORDER
 from cinetill.operators.accounts import balance_events, replay_balances
 from cinetill.sources.changes import Append, Upsert
 from cinetill.sources.store import Snapshot
-from cinetill.streaming.runner import StoreStream, once_each
+from cinetill.streaming.runner import StoreStream
 from cinetill.streaming.state import with_history
 
 
@@ -27,4 +27,4 @@ def account_balances(events: DataFrame) -> StoreStream:
 
     relevant = events.where(F.col("kind").isin("top_up", "profile"))
     columns = [*EVENT_ORDER, "kind", "customerid", "balance", "loyalty", "amount"]
-    return StoreStream("account_balances", once_each(relevant.select(columns)), step)
+    return StoreStream("account_balances", relevant.select(columns), step, drop_redelivered=True)

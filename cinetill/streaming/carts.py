@@ -18,7 +18,7 @@ from cinetill.plans.joins import without
 from cinetill.plans.lineage import materialize
 from cinetill.sources.changes import Append, Upsert
 from cinetill.sources.store import Snapshot
-from cinetill.streaming.runner import StoreStream, once_each
+from cinetill.streaming.runner import StoreStream
 from cinetill.streaming.state import added_to, with_history
 
 
@@ -35,7 +35,7 @@ def guest_carts(requests: DataFrame) -> StoreStream:
 
     edits = requests.where(F.col("kind").isin(*CART_EDIT_KINDS) & F.col("customerid").isNull())
     columns = [*EVENT_ORDER, *GUEST_LINE_KEY, "customerid", "kind", "quantity"]
-    return StoreStream("guest_carts", once_each(edits.select(columns)), step)
+    return StoreStream("guest_carts", edits.select(columns), step, drop_redelivered=True)
 
 
 def new_carts(customers: DataFrame, as_of: date | None = None) -> StoreStream:
@@ -75,4 +75,4 @@ def settlements(requests: DataFrame, opening_orders: DataFrame) -> StoreStream:
 
     checkouts = requests.where(F.col("kind") == "checkout")
     columns = [*EVENT_ORDER, "kind", "customerid", "pay_method"]
-    return StoreStream("settlements", once_each(checkouts.select(columns)), step)
+    return StoreStream("settlements", checkouts.select(columns), step, drop_redelivered=True)

@@ -10,7 +10,7 @@ from cinetill.operators.sales import yearly_movie_sales
 from cinetill.plans.lineage import materialize
 from cinetill.sources.changes import Append, Update, Upsert
 from cinetill.sources.store import Snapshot
-from cinetill.streaming.runner import StoreStream, once_each
+from cinetill.streaming.runner import StoreStream
 from cinetill.streaming.state import added_to
 
 
@@ -29,7 +29,7 @@ def order_totals(changes: DataFrame) -> StoreStream:
         }
 
     line_changes = changes.where(F.col("kind").isin(*LINE_CHANGE_KINDS))
-    return StoreStream("order_totals", once_each(line_changes), step)
+    return StoreStream("order_totals", line_changes, step, drop_redelivered=True)
 
 
 def promotions(events: DataFrame) -> StoreStream:

@@ -1,40 +1,43 @@
-"""Running a stream into a store so that every micro-batch takes effect exactly once.
+"""Running a stream into a store so that everything in it takes effect exactly once.
 
-Spark repeats a micro-batch after a failure. The batch's number is therefore published in the same
-atomic step as the tables that it changes, and a batch that the store already has is skipped.
+Spark repeats a micro-batch after a failure, and feeds repeat events. The batch's number and the
+ids of its events are therefore published in the same atomic step as the tables that it changes,
+and whatever the store already has is skipped.
 """
 
 import posixpath
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from cinetill.functions.events import EVENT_ORDER
 from cinetill.plans.lineage import materialize, temporary_results
-from cinetill.sources.changes import Change
+from cinetill.sources.changes import Append, Change
 from cinetill.sources.store import Snapshot, open_store
+from cinetill.streaming.state import unseen
 
 
 @dataclass(frozen=True)
 class StoreStream:
-    """A stream of ``rows``, and the ``step`` that turns each batch into changes to a store."""
+    """A stream of ``rows``, and the ``step`` that turns each batch into changes to a store.
+
+    With ``drop_redelivered``, the step sees each event once, however late a copy of it comes.
+    """
 
     name: str
     rows: DataFrame
-    step: Callable[[DataFrame, Snapshot], Mapping[str, Change]]
+    step: Callable[[DataFrame, Snapshot], dict[str, Change]]
+    drop_redelivered: bool = False
 
     def start(self, store: Snapshot, **trigger) -> StreamingQuery:
         """Start or resume the stream; ``trigger`` goes to ``DataStreamWriter.trigger``."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
             nonlocal store
-            with temporary_results(store.spark):
-                # Even a repeated batch is read, for Spark to commit the stream's own state. Read
-                # back in the main session, it is planned with adaptive execution and true sizes.
-                rows = materialize(batch, store.spark)
-                if number > store.progress.get(self.name, -1):
-                    store = store.publish(self.step(rows, store), **{self.name: number})
+            if number > store.progress.get(self.name, -1):
+                store = self._apply(batch, number, store)
 
         writer = self.rows.writeStream.foreachBatch(on_batch)
         writer = writer.option("checkpointLocation", f"{store.root}/streams/{self.name}")
@@ -46,8 +49,20 @@ class StoreStream:
         latest = open_store(store.spark, store.root)
         if self.name in latest.progress:
             return latest
-        nothing = store.spark.createDataFrame([], self.rows.schema)
-        return store.publish(self.step(nothing, store), **{self.name: -1})
+        # Not a single file has arrived yet; an empty batch creates the stream's tables.
+        return self._apply(store.spark.createDataFrame([], self.rows.schema), -1, store)
+
+    def _apply(self, batch: DataFrame, number: int, store: Snapshot) -> Snapshot:
+        ledger = f"{self.name}_seen"
+        with temporary_results(store.spark):
+            # The source is read once, and the step is planned with the batch's true size.
+            rows = materialize(batch.distinct() if self.drop_redelivered else batch, store.spark)
+            if ledger in store:
+                rows = materialize(unseen(rows, store[ledger]))
+            changes = self.step(rows, store)
+            if self.drop_redelivered:
+                changes[ledger] = Append(rows.select(*EVENT_ORDER))
+            return store.publish(changes, **{self.name: number})
 
 
 def read_stream(shop: Snapshot, name: str, files_per_batch: int = 0) -> DataFrame:
@@ -61,11 +76,3 @@ def read_stream(shop: Snapshot, name: str, files_per_batch: int = 0) -> DataFram
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.load(f"{posixpath.dirname(table.folders[0])}/{{{names}}}")
-
-
-def once_each(events: DataFrame) -> DataFrame:
-    """Drop redelivered events, however late they come.
-
-    There is no watermark, so Spark keeps one id per event; use its RocksDB state store for that.
-    """
-    return events.dropDuplicates(["event_id"])

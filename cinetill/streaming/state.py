@@ -3,11 +3,22 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetill.plans.joins import Keys, key_list, matching
+from cinetill.plans.joins import Keys, key_list, matching, without
 from cinetill.sources.changes import Upsert
 from cinetill.sources.store import Snapshot
 
 
+def unseen(events: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Drop the events that a ledger of ``(ts, event_id)`` already lists.
+
+    A copy has the time of its original, so the ledger's older files are skipped unread. That does
+    the work of a watermark without ever forgetting an id.
+    """
+    oldest = events.agg(F.min("ts").cast("string")).first()[0]
+    recent = ledger.where(F.col("ts") >= F.lit(oldest).cast("timestamp_ntz"))
+    return without(events, matching(recent, events, "event_id"), "event_id")
+
+
 def added_to(store: Snapshot, name: str, rows: DataFrame, key: Keys, *counters: str) -> Upsert:
     """Upsert rows, one per key, whose ``counters`` add to the stored ones instead of replacing."""
     if name not in store:

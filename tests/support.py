@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cinetill.schemas import SCHEMAS
@@ -67,6 +67,11 @@ def run_sql(shop: str, statement: str) -> duckdb.DuckDBPyRelation:
     return database.sql(statement)
 
 
+def spark_schema(result: duckdb.DuckDBPyRelation) -> StructType:
+    """Express the columns of a DuckDB result in Spark's types."""
+    return from_arrow_schema(pa.table(result.limit(0)).schema, prefer_timestamp_ntz=True)
+
+
 def bag(rows: DataFrame | Iterable, *columns: str) -> Counter:
     """Turn rows into a multiset of tuples, so that they compare in any order."""
     if isinstance(rows, DataFrame):

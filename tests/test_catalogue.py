@@ -70,6 +70,12 @@ def test_a_search_finds_the_same_from_python_and_from_sql(spark, make_shop, text
     assert bag(in_python, "movieid") == bag(in_sql, "movieid") == bag(zip(found))
 
 
+def test_a_search_full_of_wildcards_does_not_stall(frame):
+    movies = frame(SCHEMAS["movies"], [(1, "a" * 2000), (2, "a" * 2000 + "b.")])
+    genres = frame(SCHEMAS["movie_attributes"], [(1, "genre", "War"), (2, "genre", "War")])
+    assert bag(search.search_movies(movies, genres, "a%" * 30 + "_."), "movieid") == bag([(2,)])
+
+
 def test_top_actors_list_every_debut_film_and_director(spark, make_shop, out_dir):
     # X has two debuts, with two directors and one. Y has too few movies, Z's debut no director.
     roles = {1: [1, 1, 2, 3, 4, 5], 2: [1, 2, 3, 4], 3: [0, 1, 2, 3, 4], 4: [2, 3, 4, 5, 6, 7]}

@@ -209,8 +209,8 @@ def test_a_long_chain_of_rival_orders_needs_few_passes(frame, monkeypatch):
 
 def test_pattern_join_equals_trying_every_pattern_on_every_text(frame):
     draw = Random(7)
-    texts = ["".join(draw.choices("aab\\\n🎬%", k=draw.randrange(16))) for _ in range(80)]
-    patterns = {"".join(draw.choices("aab\\🎬%_", k=draw.randrange(7))) for _ in range(150)}
+    texts = ["".join(draw.choices("aaab\\\n🎬%.($", k=draw.randrange(16))) for _ in range(80)]
+    patterns = {"".join(draw.choices("aaab\\🎬%%__.($", k=draw.randrange(7))) for _ in range(150)}
     patterns |= {text[1:11] for text in texts[:20]}
 
     def occurs(pattern, text):

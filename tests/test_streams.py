@@ -1,7 +1,7 @@
 """Streams end with the batch result however their input is split, repeated or interrupted."""
 
 import pytest
-from pyspark.errors import StreamingQueryException
+from pyspark.errors import AnalysisException, StreamingQueryException
 
 from cinetill.jobs import checkout, expected_sql, orders, streams
 from cinetill.sources.store import Snapshot, load_tables
@@ -104,6 +104,14 @@ def test_new_carts_get_consecutive_ids_across_stops(spark, run_with_stops, out_d
     assert bag(after) == bag(before) + bag(report, *before.columns)
 
 
+def test_a_feed_without_files_gives_empty_tables_and_a_missing_one_an_error(spark, tmp_path):
+    add_file(tmp_path, "inventory", [])
+    with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+        streams.stream_guest_carts(spark, str(tmp_path))
+    (tmp_path / "store_requests.parquet").mkdir()
+    assert streams.stream_guest_carts(spark, str(tmp_path)).isEmpty()
+
+
 def test_a_running_stream_takes_late_events_and_removes_emptied_lines(spark, make_shop, out_dir):
     add, set_five, add_again, remove = feed(
         {"kind": "add"},
