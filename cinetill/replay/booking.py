@@ -67,7 +67,9 @@ def _cart_changes(records: DataFrame, times: DataFrame, shop: Tables) -> dict[st
     """Number the new carts in the order they were opened, and state what happened to all carts."""
     orders, lines = shop["shop_orders"], shop["orderdetail"]
     opened = _of(records, "cart", "customerid", "turn", "opened").join(times, "turn")
-    opened = assign_ids(opened, orders, "orderid", ["turn"])
+    # A new cart must be empty, so it skips the ids that lines of unknown orders carry.
+    in_use = orders.select("orderid").union(lines.select("orderid"))
+    opened = assign_ids(opened, in_use, "orderid", ["turn"])
     new_ids = opened.select("opened", F.col("orderid").alias("new_id"))
     records = lookup(
         records.where("record in ('payment', 'line', 'account')"), new_ids, "opened", "left"

@@ -5,6 +5,7 @@ import re
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 from hashlib import md5
+from itertools import count
 
 from cinetill.sources.store import Snapshot
 
@@ -28,6 +29,7 @@ class SerialShop:
         for _, order in sorted(self.orders.items()):
             if order["status"] is None:
                 self.carts[order["customerid"]].append(order)
+        self.order_ids = count(max([*self.orders, *self.lines], default=0) + 1)
         self.guests, self.signed_in, self.payments = defaultdict(dict), set(), 0
         feeds = ("account_events", "store_requests")
         self.events = {(e["ts"], name, e["event_id"]): e for name in feeds for e in rows(name)}
@@ -75,7 +77,7 @@ class SerialShop:
             self.open_cart(key, form["ts"])
 
     def open_cart(self, customerid, ts):
-        key, zero = max(self.orders, default=0) + 1, Decimal("0.00")
+        key, zero = next(self.order_ids), Decimal("0.00")
         amounts = {"netamount": zero, "tax": Decimal("15.00"), "totalamount": zero}
         self.orders[key] = {
             "orderid": key, "orderdate": ts.date(), "customerid": customerid

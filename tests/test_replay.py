@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cinetill.jobs.replay import replay_storefront
 from cinetill.replay.timeline import periods, storefront_steps
 from cinetill.sources.store import Snapshot, load_tables
+from tests.messy_shop import messy_tables
 from tests.serial_shop import SerialShop
 from tests.support import bag, minute
 
@@ -31,7 +32,19 @@ def test_a_month_of_events_replays_like_one_event_at_a_time(spark, sample_shop,
     assert bag(accounts, *funds) == bag(load_tables(spark, out_dir)["customers"], *funds)
 
 
-def test_a_replay_resumes_after_a_stop_and_repeats_nothing(spark, messy_shop, out_dir, monkeypatch):
+@pytest.fixture
+def busy_shop(make_shop) -> str:
+    """A messy shop with stock and money enough for second carts, and lines of unknown orders."""
+    tables = messy_tables(seed=11)
+    tables["inventory"] = [
+        (p, stock and stock * 4, *rest) for p, stock, *rest in tables["inventory"]
+    ]
+    tables["customers"] = [c | {"balance": c["balance"] + 9000} for c in tables["customers"]]
+    tables["orderdetail"] += [(orderid, 1, "5.00", 1) for orderid in range(130, 140)]
+    return make_shop(**tables)
+
+
+def test_a_replay_resumes_after_a_stop_and_repeats_nothing(spark, busy_shop, out_dir, monkeypatch):
     publish = Snapshot.publish
 
     def publish_and_stop(*args, **kwargs):
@@ -40,14 +53,14 @@ def test_a_replay_resumes_after_a_stop_and_repeats_nothing(spark, messy_shop, ou
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Snapshot, "publish", publish_and_stop)
-        replay_storefront(spark, messy_shop, out_dir, until=minute(25))
+        replay_storefront(spark, busy_shop, out_dir, until=minute(25))
     assert load_tables(spark, out_dir)["replay_log"].agg(F.max("ts")).first()[0] == minute(24)
 
-    replay_storefront(spark, messy_shop, out_dir)
-    assert_same_as_serial(spark, messy_shop, out_dir)
+    replay_storefront(spark, busy_shop, out_dir)
+    assert_same_as_serial(spark, busy_shop, out_dir)
     log = load_tables(spark, out_dir)["replay_log"]
     steps = storefront_steps(
-        *load_tables(spark, messy_shop).read("store_requests", "account_events", "inventory")
+        *load_tables(spark, busy_shop).read("store_requests", "account_events", "inventory")
     )
     assert bag(log, "feed", "event_id", "line") == bag(steps, "feed", "event_id", "line")
 
@@ -59,3 +72,7 @@ def test_periods_cover_all_steps_in_order_and_bound_the_busiest_customer(spark,
     assert len(cut) > 2
     assert all(sum(step.customerid == 1 for step in period) <= 30 for period in cut)
     assert [step.turn for period in cut for step in period] == list(range(1, steps.count() + 1))
+
+
+def test_a_shop_without_events_or_accounts_replays_to_nothing(spark, empty_shop):
+    assert replay_storefront(spark, empty_shop).isEmpty()
