@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cinetill.functions.money import MONEY_SUM
 from cinetill.jobs import BOOKS_DATE
 from cinetill.operators import audits, dimensions, pricing
-from cinetill.operators.accounts import reshape_customers, seed_balances
+from cinetill.operators.accounts import PERSONAL_COLUMNS, reshape_customers, seed_balances
 from cinetill.operators.actors import merge_duplicate_credits
 from cinetill.operators.catalogue import split_year_range
 from cinetill.operators.dimensions import ATTRIBUTE_TABLES
@@ -48,15 +48,17 @@ def migrate_store(
     *,
     as_of_year: int = BOOKS_DATE.year,
     seed: int = 0,
+    drop_columns: Sequence[str] = PERSONAL_COLUMNS,
 ) -> DataFrame:
     """Clean the raw shop in stages, and report the rows and amounts of the clean tables.
 
     Finished stages are kept in a subfolder of ``out_dir``, so a call with the same input files and
     parameters resumes after a stop, and ``out_dir`` itself shows nothing until all are done. Rows
     whose parent is missing, or was itself set aside, go to ``quarantined_<table>`` with a reason.
+    Leave ``city`` and ``creditcardtype`` out of ``drop_columns`` if later jobs select by them.
     """
     stages = {
-        "reshape": partial(_reshape, seed=seed),
+        "reshape": partial(_reshape, seed=seed, drop_columns=drop_columns),
         "enforce_keys": partial(
             _enforce_keys, children=["shop_orders", "inventory", "credits", "movie_attributes"]
         ),
@@ -65,7 +67,8 @@ def migrate_store(
         "fill_amounts": _fill_amounts,
     }
     clean = load_tables(spark, data_dir).branch(out_dir)
-    work = clean.resume(f"{clean.root}/migration-{_fingerprint(clean, as_of_year, seed)}")
+    fingerprint = _fingerprint(clean, as_of_year, seed, *drop_columns)
+    work = clean.resume(f"{clean.root}/migration-{fingerprint}")
     for name, stage in stages.items():
         if name not in work.progress:
             with temporary_results(spark):
@@ -74,15 +77,15 @@ def migrate_store(
     return union_all(_summary(name, clean[name]) for name in CLEAN_TABLES)
 
 
-def _fingerprint(raw: Snapshot, *parameters: int) -> str:
+def _fingerprint(raw: Snapshot, *parameters: int | str) -> str:
     """Name a migration after its input, so that stages from another one are never reused."""
     inputs = [sorted(raw[name].inputFiles()) for name in STATE_TABLES]
     return sha256(repr((inputs, parameters)).encode()).hexdigest()[:16]
 
 
-def _reshape(shop: Snapshot, seed: int) -> dict[str, DataFrame]:
+def _reshape(shop: Snapshot, seed: int, drop_columns: Sequence[str]) -> dict[str, DataFrame]:
     return {
-        "customers": seed_balances(reshape_customers(shop["customers"]), seed=seed),
+        "customers": seed_balances(reshape_customers(shop["customers"], drop_columns), seed=seed),
         "movies": split_year_range(shop["movies"]),
         "people": shop["people"],
         "products": shop["products"],

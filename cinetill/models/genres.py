@@ -7,6 +7,7 @@ of having to fit on one machine.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetill.models.scores import log_score
 from cinetill.plans.joins import lookup
 from cinetill.plans.lineage import materialize
 from cinetill.plans.ranking import top_k
@@ -14,9 +15,6 @@ from cinetill.plans.ranking import top_k
 # Each clue counts as if it had also been seen in this many movies of average genres.
 SMOOTHING = 8
 
-# Log-odds are summed as whole millionths, so the order of rows cannot change a result.
-_PRECISION = 1_000_000
-
 
 def movie_clues(movies: DataFrame, credits: DataFrame) -> DataFrame:
     """List each movie's distinct clues: its credited people and the words of its title."""
@@ -41,8 +39,8 @@ def predict_genres(targets: DataFrame, labels: DataFrame, clues: DataFrame) -> D
     evidence = lookup(seen, frequencies, "genre").select(
         "clue",
         "genre",
-        _log_odds(prior).alias("log_prior"),
-        _log_odds(1 + F.col("count") / (SMOOTHING * prior)).alias("support"),
+        log_score(prior).alias("log_prior"),
+        log_score(1 + F.col("count") / (SMOOTHING * prior)).alias("support"),
     )
     scores = (
         lookup(lookup(clues, targets, "movieid", "left_semi"), evidence, "clue")
@@ -51,7 +49,3 @@ def predict_genres(targets: DataFrame, labels: DataFrame, clues: DataFrame) -> D
     )
     best = top_k(scores, "movieid", [F.desc("score"), "genre"], 1).select("movieid", "genre")
     return targets.join(best, "movieid", "left").withColumn("genre", F.coalesce("genre", fallback))
-
-
-def _log_odds(odds: Column) -> Column:
-    return (F.log(odds) * _PRECISION).cast("bigint")

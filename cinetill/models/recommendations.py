@@ -11,15 +11,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cinetill.models.scores import log_score
 from cinetill.operators.sales import sold_movies
 from cinetill.plans.joins import lookup, union_all
 from cinetill.plans.lineage import materialize
 from cinetill.plans.ordering import BlockWindow, number_rows
 from cinetill.plans.ranking import top_k
 
-# Log-likelihoods are summed as whole millionths, so the order of rows cannot change a result.
-_PRECISION = 1_000_000
-
 # A longer run of ranks is split over several tasks.
 _RANKS_PER_TASK = 10_000
 
@@ -80,26 +78,36 @@ def _smoothed_sizes(members: DataFrame, segments: int) -> list[float]:
 
 def _reassign(purchases: DataFrame, members: DataFrame, segments: int) -> DataFrame:
     """Move each customer to the segment whose other members make their purchases likeliest."""
-    numbers = range(1, segments + 1)
-    sizes = dict(zip(numbers, _smoothed_sizes(members, segments)))
     assigned = lookup(purchases, members.select("customerid", "segment"), "customerid")
-    tastes = assigned.groupBy("movieid").agg(
-        (F.count("*") / segments).alias("prior"),
-        F.array(*(F.count_if(F.col("segment") == s) for s in numbers)).alias("buyers"),
+    own, prior = F.col("segment") - 1, F.col("prior")
+    tastes = (
+        assigned.groupBy("movieid")
+        .agg(
+            (F.count("*") / segments).alias("prior"),
+            F.array(*(F.count_if(own == index) for index in range(segments))).alias("buyers"),
+        )
+        .withColumn("appeal", F.transform("buyers", lambda buyers: log_score(buyers + prior)))
+    )
+    # A customer's own purchase is no evidence for the segment that they are already in.
+    own_effect = F.col("appeal")[own] - log_score(F.col("buyers")[own] - 1 + prior)
+    evidence = (
+        lookup(assigned, tastes, "movieid")
+        .groupBy("customerid", "segment")
+        .agg(
+            F.count("*").alias("bought"),
+            F.sum(own_effect).alias("own_effect"),
+            F.array(*(F.sum(F.col("appeal")[index]) for index in range(segments))).alias("appeal"),
+        )
     )
+    sizes = F.lit(_smoothed_sizes(members, segments))
 
-    def fit(segment: int) -> Column:
-        others = F.col("buyers")[segment - 1] - (F.col("segment") == segment).cast("int")
-        likelihood = (others + F.col("prior")) / sizes[segment]
-        return F.sum((F.log(likelihood) * _PRECISION).cast("bigint"))
+    def fit(appeal: Column, index: Column) -> Column:
+        earned = appeal - F.when(index == own, F.col("own_effect")).otherwise(0)
+        return earned - F.col("bought") * log_score(sizes[index])
 
     best = F.array_position("fits", F.array_max("fits")).cast("int")
-    return (
-        lookup(assigned, tastes, "movieid")
-        .groupBy("customerid")
-        .agg(F.count("*").alias("bought"), F.array(*map(fit, numbers)).alias("fits"))
-        .select("customerid", "bought", best.alias("segment"))
-    )
+    fitted = evidence.withColumn("fits", F.transform("appeal", fit))
+    return fitted.select("customerid", "bought", best.alias("segment"))
 
 
 def _charts(purchases: DataFrame, members: DataFrame, overall: DataFrame) -> DataFrame:

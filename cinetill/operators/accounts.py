@@ -1,5 +1,6 @@
 """Customer accounts: profiles, balances, and accounts that belong together."""
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -38,7 +39,7 @@ def customer_profiles(customers: DataFrame, keys: DataFrame, by: str) -> DataFra
     return matching(customers.select("customerid", *PROFILE_FIELDS), keys, by)
 
 
-def reshape_customers(customers: DataFrame, drop: tuple[str, ...] = PERSONAL_COLUMNS) -> DataFrame:
+def reshape_customers(customers: DataFrame, drop: Sequence[str] = PERSONAL_COLUMNS) -> DataFrame:
     """Drop personal columns, and start every account without money, points or a promotion."""
     zero = F.lit(0).cast("bigint")
     fresh = {"balance": zero, "loyalty": zero, "promo": F.lit(None).cast("smallint")}

@@ -28,20 +28,18 @@ def book_period(steps: DataFrame, account_events: DataFrame, shop: Tables) -> di
     signups = steps.where("kind = 'signup'").drop("customerid", "amount")
     forms = matching(account_events, signups, "event_id")
     registered = register_customers(forms, shop["customers"], shop["shop_orders"])
-    welcomed = registered.accounts.select(
-        "event_id", "customerid", F.col("balance").alias("amount")
+    welcome = F.col("balance").alias("amount")
+    welcomed = signups.join(
+        registered.accounts.select("event_id", "customerid", welcome), "event_id"
     )
-    accepted = steps.where("kind != 'signup'").unionByName(signups.join(welcomed, "event_id"))
-    replayed = replay_period(accepted, shop)
+    replayed = replay_period(steps.where("kind != 'signup'").unionByName(welcomed), shop)
 
-    times = steps.select("turn", "ts")
-    outcomes = _of(replayed.records, "step", "turn", "customerid", "outcome").unionByName(
-        signups.join(registered.rejected, "event_id").select(
-            "turn", F.col("reason").alias("outcome")
-        ),
-        allowMissingColumns=True,
-    )
+    turned_away = signups.join(registered.rejected, "event_id").selectExpr("turn", "reason outcome")
+    outcomes = _of(replayed.records, "step", "turn", "customerid", "outcome")
+    outcomes = outcomes.unionByName(turned_away, allowMissingColumns=True)
     log = steps.select("turn", *STEP_KEY, "ts", "kind", "prod_id").join(outcomes, "turn")
+
+    times = steps.select("turn", "ts")
     stock = sell_stock(lookup(replayed.sales, times, "turn"), shop["inventory"])
     customers = registered.changes()["customers"].applied_to(shop["customers"])
     return {

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from cinetill.functions.money import in_cents
+from cinetill.operators.cart_edits import offers
 from cinetill.operators.checkout import uses_points
 from cinetill.operators.inventory import ordered_quantities
 from cinetill.operators.pricing import list_prices
@@ -35,7 +36,9 @@ class ReplayedPeriod:
 
 def replay_period(steps: DataFrame, shop: Tables) -> ReplayedPeriod:
     """Replay steps that all have a ``customerid`` and a ``turn`` against the shop's tables."""
-    steps = materialize(lookup(steps, list_prices(shop["products"]), "prod_id", "left"))
+    steps = materialize(
+        lookup(steps, offers(shop["products"], shop["inventory"]), "prod_id", "left")
+    )
     visitors = steps.groupBy("customerid").agg(
         F.collect_set(F.when(F.col("kind") == "promo", F.col("promo"))).alias("promos"),
         F.count_if(F.col("kind") == "checkout").alias("checkouts"),
@@ -82,8 +85,9 @@ def _reachable_carts(orders: DataFrame, visitors: DataFrame) -> DataFrame:
 
 
 def _edited_products(steps: DataFrame) -> DataFrame:
-    """Find the products that each customer edits, and the most units that the edits can ask for."""
-    asked = F.greatest(F.max("quantity"), F.lit(0)) + F.count_if(F.col("kind") == "add")
+    """Find the products that each customer edits, and the most units that the edits can reach."""
+    attainable = F.when(F.expr("stock is null or quantity <= stock"), F.col("quantity"))
+    asked = F.greatest(F.max(attainable), F.lit(0)) + F.count_if(F.col("kind") == "add")
     edits = steps.where("listed and kind in ('add', 'set', 'login')")
     return edits.groupBy("customerid", "prod_id").agg(asked.alias("asked"))
 
@@ -121,13 +125,12 @@ def _opening_entries(
         in_cents(F.col("totalamount")).alias("amount"),
     )
     # The rest of a cart counts as one unit of one item, in stock while all its lines are.
-    is_rest, covered = F.col("orderid").isNotNull(), ~F.expr("quantity > stock").eqNullSafe(True)
+    is_rest = F.col("orderid").isNotNull()
+    covered = F.expr("stock is null or quantity <= stock").cast("int")
     stock = (
         claims.withColumn("prod_id", F.when(~is_rest, F.col("prod_id")))
         .groupBy(*_ITEM)
-        .agg(
-            F.min(F.when(is_rest, covered.cast("int")).otherwise(F.col("stock"))).alias("quantity")
-        )
+        .agg(F.min(F.when(is_rest, covered).otherwise(F.col("stock"))).alias("quantity"))
     )
     kinds = {
         "account": accounts,

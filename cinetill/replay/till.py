@@ -14,13 +14,23 @@ import pyarrow as pa
 
 from cinetill.functions.money import CART_TAX_PERCENT, LOYALTY_PERCENT
 
-# A cart goes by its ``orderid`` or, if it is new, by the turn at which it was ``opened``.
+# What a till reports. ``record`` is one of:
+#   step     the ``outcome`` of the event at a ``turn``
+#   cart     a new cart, which until it has an ``orderid`` goes by the turn it was ``opened`` at
+#   line     the last ``quantity`` and ``price`` written for a product in a cart
+#   payment  a paid cart, with the ``promo`` that it had
+#   sale     the ``quantity`` of an edited product that a payment took
+#   account  the closing ``balance`` and ``loyalty``, and the last ``promo``
 _NUMBERS = "customerid turn orderid opened prod_id quantity price balance loyalty promo".split()
 RECORD_SCHEMA = pa.schema(
     [("record", pa.string()), ("outcome", pa.string()), *((name, pa.int64()) for name in _NUMBERS)]
 )
 
-_AS_PRICED = "as priced"
+# Stands in a cart's sums, next to the promotions, for the prices that its lines have right now.
+_CURRENT = "current"
+
+# An edited product goes by its id, and all the unedited lines of a cart by ("rest", orderid).
+Item = int | tuple[str, int]
 
 
 class Entry(NamedTuple):
@@ -61,16 +71,20 @@ class Cart:
 
     def __init__(self, name: dict, tax: int | None = CART_TAX_PERCENT * 100, total: int | None = 0):
         self.name, self.tax, self.total = name, tax, total
-        self.lines, self.written = {}, set()
-        self.promo, self.promo_turn = None, 0
+        self.lines: dict[Item, Line] = {}
+        self.written: set[int] = set()
+        self.promo: int | None = None
+        self.promo_turn = 0
+        # Per promotion, the sum of the lines' prices and the number of lines that have one.
         self.cents, self.priced = Counter(), Counter()
 
     def price_of(self, line: Line) -> int | None:
         return line.discounted.get(self.promo) if line.turn < self.promo_turn else line.price
 
-    def put(self, item, line: Line | None) -> None:
+    def put(self, item: Item, line: Line | None) -> None:
+        """Replace an item's line, or with None remove it."""
         for sign, counted in ((-1, self.lines.pop(item, None)), (1, line)):
-            prices = {**counted.discounted, _AS_PRICED: self.price_of(counted)} if counted else {}
+            prices = {**counted.discounted, _CURRENT: self.price_of(counted)} if counted else {}
             for promo, price in prices.items():
                 self.cents[promo] += sign * (price or 0)
                 self.priced[promo] += sign * (price is not None)
@@ -80,12 +94,12 @@ class Cart:
     def promote(self, promo: int | None, turn: int) -> None:
         if promo is not None and self.lines:
             self.promo, self.promo_turn = promo, turn
-            self.cents[_AS_PRICED], self.priced[_AS_PRICED] = self.cents[promo], self.priced[promo]
+            self.cents[_CURRENT], self.priced[_CURRENT] = self.cents[promo], self.priced[promo]
             self.retotal()
 
     def retotal(self) -> None:
-        known = self.tax is not None and (self.priced[_AS_PRICED] or not self.lines)
-        net = self.cents[_AS_PRICED]
+        known = self.tax is not None and (self.priced[_CURRENT] or not self.lines)
+        net = self.cents[_CURRENT]
         self.total = _divided(net * (10_000 + self.tax), 10_000) if known else None
 
     def written_lines(self) -> Iterator[dict]:
@@ -102,8 +116,12 @@ class Till:
     """
 
     def __init__(self):
+        # Funds are None for an id that has no account, or none yet.
         self.balance = self.loyalty = self.last_promo = None
-        self.promos, self.carts, self.left, self.records = [], deque(), {}, []
+        self.promos: list[int] = []
+        self.carts: deque[Cart] = deque()
+        self.stock_left: dict[Item, int | None] = {}
+        self.records: list[dict] = []
 
     def run(self, entries: Iterable[Entry]) -> list[dict]:
         """Return the records of all entries, then the cart in use and the account as they stand."""
@@ -129,7 +147,7 @@ class Till:
         self.carts[-1].put(_item(entry), line)
 
     def stock(self, entry: Entry) -> None:
-        self.left[_item(entry)] = entry.quantity
+        self.stock_left[_item(entry)] = entry.quantity
 
     def signup(self, entry: Entry) -> str:
         self.balance, self.loyalty = entry.amount, 0
@@ -175,7 +193,7 @@ class Till:
         if self.balance is None or not self.carts:
             return "no_cart"
         cart, funds = self.carts[0], self.loyalty if entry.use_points else self.balance
-        if not any(line.quantity and item in self.left for item, line in cart.lines.items()):
+        if not any(line.quantity and item in self.stock_left for item, line in cart.lines.items()):
             return "empty"
         if cart.total is None or cart.total > funds:
             return "no_funds"
@@ -203,8 +221,9 @@ class Till:
         self.carts.append(Cart({"opened": turn}))
         self.records.append({"record": "cart", "turn": turn, "opened": turn})
 
-    def _short(self, item, quantity: int) -> bool:
-        return quantity > 0 and self.left.get(item) is not None and quantity > self.left[item]
+    def _short(self, item: Item, quantity: int) -> bool:
+        stock = self.stock_left.get(item)
+        return stock is not None and quantity > max(stock, 0)
 
 
 def run_tills(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,8 +242,7 @@ def run_tills(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(list(chunk), RECORD_SCHEMA)
 
 
-def _item(entry: Entry):
-    """Name a product by its id, and the unedited rest of a saved cart by that cart."""
+def _item(entry: Entry) -> Item:
     return ("rest", entry.orderid) if entry.prod_id is None else entry.prod_id
 
 

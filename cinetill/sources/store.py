@@ -35,6 +35,7 @@ class TableFiles:
     schema: str
     folders: list[str]
     format: str = "parquet"
+    partition_by: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
 
@@ -118,19 +119,19 @@ class Snapshot:
         folder = f"{self.root}/tables/{name}/{uuid4().hex}"
         if isinstance(change, DataFrame):
             change = Replace(change)
-        if not isinstance(change, Replace):
-            current = self[name] if name in self else change.rows.limit(0)
+        elif name not in self and not isinstance(change, Replace):
+            change = Replace(change.applied_to(change.rows.limit(0)))
+        elif not isinstance(change, Replace):
+            table, current = self.tables[name], self[name]
             merged = change.applied_to(current)
-            can_extend = self._owns(name) and merged.dtypes == current.dtypes
-            if can_extend and (plan := _extension(self.tables[name], current, change, folder)):
+            is_own = all(path.startswith(f"{self.root}/") for path in table.folders)
+            can_extend = is_own and not table.partition_by and merged.dtypes == current.dtypes
+            if can_extend and (plan := _extension(table, current, change, folder)):
                 return plan
-            change = Replace(merged)
+            change = Replace(merged, table.format, table.partition_by)
         schema = change.rows.schema.toNullable().toDDL()
-        return _Plan(change, folder, TableFiles(schema, [folder], change.format))
-
-    def _owns(self, name: str) -> bool:
-        inside = f"{self.root}/"
-        return name in self and all(path.startswith(inside) for path in self.tables[name].folders)
+        result = TableFiles(schema, [folder], change.format, list(change.partition_by))
+        return _Plan(change, folder, result)
 
     def _patched(self, rows: DataFrame, table: TableFiles) -> DataFrame:
         reader = self.spark.read.schema(f"{table.schema}, {REMOVED} boolean")

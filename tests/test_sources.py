@@ -4,9 +4,11 @@ import gzip
 import json
 from datetime import date, datetime
 from decimal import Decimal
+from random import Random
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinetill.jobs.storage import restore_dump, snapshot_database, write_order_layout
 from cinetill.sources import layout
@@ -60,7 +62,7 @@ def database(spark) -> str:
     return f"jdbc:derby:memory:test{uuid4().hex};create=true"
 
 
-def test_a_database_snapshot_keeps_rows_and_types_and_reads_in_parallel(
+def test_a_database_snapshot_keeps_rows_and_types(
     spark, frame, database, out_dir
 ):
     rows = [
@@ -78,7 +80,19 @@ def test_a_database_snapshot_keeps_rows_and_types_and_reads_in_parallel(
     for name, table in tables.items():
         assert stored[name].dtypes == table.dtypes and bag(stored[name]) == bag(table)
     assert totals.where("column_name = 'amount'").first()["amount"] == Decimal("45.10")
-    assert read_database_table(spark, database, "mixed", 4).rdd.getNumPartitions() == 4
+
+
+def test_a_database_table_with_a_hot_key_is_read_in_even_shares(spark, frame, database):
+    draw = Random(1)
+    keys = [*range(-200, 200), *[7] * 400, None, 10**15]
+    lines = frame(
+        "orderid bigint, prod_id int",
+        [(key, draw.randrange(-500, 500)) for key in keys] + [(7, None)],
+    )
+    lines.write.jdbc(database, "lines")
+    read = read_database_table(spark, database, "lines", connections=8)
+    shares = read.groupBy(F.spark_partition_id()).count().collect()
+    assert bag(read) == bag(lines) and max(row["count"] for row in shares) < len(keys) / 4
 
 
 def test_catalogue_files_become_entries_and_cast_members(spark, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from cinetill.sources.changes import Append, Update, Upsert
+from cinetill.sources.changes import Append, Replace, Update, Upsert
 from cinetill.sources.store import MAX_PATCHES, load_tables, open_store
 from tests.support import bag
 
@@ -65,6 +65,21 @@ def test_a_change_may_add_a_column_or_widen_a_type(spark, frame, out_dir):
     )
 
 
+def test_appends_keep_a_tables_layout_and_are_merged_when_they_pile_up(
+    spark, frame, out_dir, monkeypatch
+):
+    monkeypatch.setattr("cinetill.sources.store.MAX_FOLDERS", 2)
+    row = frame(PAIRS, [(1, "x")])
+    store = open_store(spark, out_dir).publish(
+        {"flat": row, "split": Replace(row, "json", ["value"])}
+    )
+    for folders in (2, 1):
+        store = store.publish({"flat": Append(row), "split": Append(row)})
+        assert len(store.tables["flat"].folders) == folders
+    assert bag(store["flat"]) == bag(store["split"]) == bag([(1, "x")] * 3)
+    assert all("/value=x/" in path and ".json" in path for path in store["split"].inputFiles())
+
+
 def test_patches_and_their_compaction_equal_changing_a_dictionary(spark, frame, out_dir):
     draw = Random(1)
     expected = {key: ["start"] for key in range(6)}
