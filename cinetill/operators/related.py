@@ -10,10 +10,10 @@ The input has the columns ``movieid``, ``year`` and ``genres``, a sorted list wi
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetill.plans.joins import lookup, salted_join
+from cinetill.plans.joins import lookup, salted_join, union_all
 from cinetill.plans.lineage import materialize
 from cinetill.plans.ranking import top_k
 
@@ -52,33 +52,29 @@ def with_related_lists(movies: DataFrame, *fields: str, k: int = 10) -> DataFram
 def _related_lists(
     movies: DataFrame, k: int, related: Overlap, fields: tuple[str, ...] = ("year",)
 ) -> DataFrame:
-    """Add both lists, each holding ``(lacking, movie)`` with the number of genres not shared."""
+    """Add both lists, each holding ``(movie, lacking)`` with the number of genres not shared."""
     # One more than k is kept throughout, since a movie turns up in its own set's first list.
-    sets = materialize(_newest_per_set(movies, k + 1, fields))
+    newest = materialize(_newest_per_set(movies, k + 1, fields))
+    sets = newest.where("movie.movieid = set_id").select("set_id", "genres", "movie.age")
     narrow = sets.where(F.size("genres") <= NARROW_SET)
     wide = sets.where(F.size("genres") > NARROW_SET)
     pairs = _meet_by_subset(narrow, k + 1, related)
     if not wide.isEmpty():
-        pairs = pairs.unionByName(_meet_by_genre(wide, sets, related))
-        pairs = pairs.unionByName(_meet_by_genre(narrow, wide, related))
-
-    lacking = F.col("lacking")
-    pairs = pairs.withColumn("has_all", lacking == 0)
-    entries = F.transform("newest", lambda movie: F.struct(lacking, movie.alias("movie")))
-
-    def best(chosen: Column, n: int) -> Column:
-        return F.slice(F.sort_array(F.flatten(F.collect_list(F.when(chosen, entries)))), 1, n)
-
-    def newest_first(left: Column, right: Column) -> Column:
-        return F.when(left["movie"] < right["movie"], -1).otherwise(1)
-
-    per_set = (
-        top_k(pairs, ["genres", "has_all"], [lacking, F.col("newest")[0]], k + 1)
-        .groupBy("genres")
-        .agg(
-            best(F.col("has_all"), k + 1).alias("with_all"),
-            F.array_sort(best(~F.col("has_all"), k), newest_first).alias("with_some"),
-        )
+        by_genre = [_meet_by_genre(wide, sets, related), _meet_by_genre(narrow, wide, related)]
+        pairs = union_all([pairs, *by_genre])
+
+    has_all, one_list = F.col("has_all"), ["genres", "has_all"]
+    pairs = pairs.withColumn("has_all", F.col("lacking") == 0)
+    best_sets = top_k(pairs, one_list, ["lacking", "age", "set_id"], k + 1)
+    candidates = lookup(best_sets, newest.select("set_id", "movie"), "set_id")
+    picked = top_k(candidates, one_list, ["lacking", "movie.age", "movie.movieid"], k + 1)
+
+    def newest_first(chosen: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(chosen, F.struct("movie", "lacking"))))
+
+    per_set = picked.groupBy("genres").agg(
+        newest_first(has_all).alias("with_all"),
+        newest_first(~has_all & (F.col("place") <= k)).alias("with_some"),
     )
     others = F.filter("with_all", lambda entry: entry["movie"]["movieid"] != F.col("movieid"))
     return lookup(movies, per_set, "genres", "left").select(
@@ -89,17 +85,18 @@ def _related_lists(
 
 
 def _newest_per_set(movies: DataFrame, n: int, fields: tuple[str, ...]) -> DataFrame:
-    """List each genre set's ``n`` newest movies, as structs that sort newest first."""
+    """Keep each genre set's ``n`` newest movies. The id of the very newest is the ``set_id``."""
     age = F.coalesce(-F.col("year"), F.lit(1)).alias("age")
-    ranked = movies.where(F.size("genres") > 0).select(
+    order = ["movie.age", "movie.movieid"]
+    described = movies.where(F.size("genres") > 0).select(
         "genres", F.struct(age, "movieid", *fields).alias("movie")
     )
-    newest = top_k(ranked, "genres", ["movie.age", "movie.movieid"], n).groupBy("genres")
-    return newest.agg(F.sort_array(F.collect_list("movie")).alias("newest"))
+    set_id = F.first("movie.movieid").over(Window.partitionBy("genres").orderBy("place"))
+    return top_k(described, "genres", order, n).select("genres", "movie", set_id.alias("set_id"))
 
 
 def _meet_by_subset(sets: DataFrame, n: int, related: Overlap) -> DataFrame:
-    """Find, for each set, a few other sets that include its ``n`` best neighbours.
+    """Give each set's ``genres`` a few other sets that include its ``n`` best neighbours.
 
     For each subset that is large enough, a set asks for the newest sets that hold the subset but
     not one of its remaining genres. The exclusion keeps sets with all its genres from crowding
@@ -110,38 +107,30 @@ def _meet_by_subset(sets: DataFrame, n: int, related: Overlap) -> DataFrame:
         "subset", F.filter("genres", lambda _, index: F.getbit("mask", index) == 1)
     )
     question = ["subset", "excluded"]
-    asked = subsets.where(related(F.size("subset"), F.size("genres"))).select(
+    asked = subsets.where(related(F.bit_count("mask"), F.size("genres"))).select(
         "genres", "subset", F.slice(F.array_except("genres", "subset"), 1, 1).alias("excluded")
     )
-    offers = subsets.select("subset", F.col("genres").alias("other"), "newest")
+    offers = subsets.select("subset", F.col("genres").alias("other"), "age", "set_id")
     answers = salted_join(offers, asked.select(question).distinct(), "subset").where(
         ~F.arrays_overlap("other", "excluded")
     )
-    return (
-        lookup(asked, top_k(answers, question, [F.col("newest")[0]], n), question)
-        .select("genres", F.size(F.array_except("genres", "other")).alias("lacking"), "newest")
-        .distinct()
-    )
+    lacking = F.size(F.array_except("genres", "other")).alias("lacking")
+    best = top_k(answers, question, ["age", "set_id"], n)
+    return lookup(asked, best, question).select("genres", lacking, "age", "set_id").distinct()
 
 
 def _meet_by_genre(sets: DataFrame, others: DataFrame, related: Overlap) -> DataFrame:
-    """Find related sets by counting common genres. A set goes by the id of its newest movie."""
-    set_id = F.col("newest")[0]["movieid"]
-    genre = F.explode("genres").alias("genre")
+    """Give each set's ``genres`` all related sets among ``others``, by counting common genres."""
+    genre, own_id = F.explode("genres").alias("genre"), F.col("set_id").alias("own_id")
     shared = (
-        salted_join(
-            others.select(set_id.alias("other_id"), genre),
-            sets.select(set_id.alias("set_id"), genre),
-            "genre",
-        )
-        .groupBy("set_id", "other_id")
+        salted_join(others.select("age", "set_id", genre), sets.select(own_id, genre), "genre")
+        .groupBy("own_id", "age", "set_id")
         .agg(F.count("*").cast("int").alias("shared"))
     )
-    close = lookup(shared, sets.select(set_id.alias("set_id"), "genres"), "set_id").where(
-        related(F.col("shared"), F.size("genres"))
-    )
-    return lookup(close, others.select(set_id.alias("other_id"), "newest"), "other_id").select(
-        "genres", (F.size("genres") - F.col("shared")).alias("lacking"), "newest"
+    return (
+        lookup(shared, sets.select(own_id, "genres"), "own_id")
+        .where(related(F.col("shared"), F.size("genres")))
+        .select("genres", (F.size("genres") - F.col("shared")).alias("lacking"), "age", "set_id")
     )
 
 

@@ -44,10 +44,11 @@ def salted_join(spread: DataFrame, copied: DataFrame, on: Keys, salts: int = 16)
     """Inner-join two tables that both repeat keys, sharing each key among ``salts`` tasks.
 
     Adaptive execution judges skew by input size, so it misses keys whose output is what is large.
+    For the same reason neither side is broadcast, which would leave the work to the other's tasks.
     """
     spread = spread.withColumn("_salt", F.pmod(F.hash(*spread.columns), F.lit(salts)))
     copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return spread.join(copied, [*key_list(on), "_salt"]).drop("_salt")
+    return spread.join(copied.hint("merge"), [*key_list(on), "_salt"]).drop("_salt")
 
 
 def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:

@@ -4,6 +4,8 @@ A text can only contain a pattern if it contains each of the pattern's literal s
 pattern is therefore joined to the texts on its rarest gram, and only those texts are checked.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,15 +19,12 @@ GRAM_SIZES = (0, 1, 2, 4, 8)
 
 def pattern_join(patterns: DataFrame, texts: DataFrame, text_id: str) -> DataFrame:
     """Pair each distinct ``pattern`` with every row of ``texts`` whose ``text`` contains it."""
-    sizes = F.lit(list(GRAM_SIZES))
     runs = literal_runs(F.col("pattern"))
     longest_run = F.array_max(F.transform(runs, lambda run: F.length(run)))
-    pattern_grams = patterns.withColumn(
-        "size", F.array_max(F.filter(sizes, lambda size: size <= longest_run))
-    ).select("pattern", _each(F.transform(runs, lambda run: _grams(run, F.col("size")))))
-    text_grams = texts.select(
-        text_id, _each(F.transform(sizes, lambda size: _grams(F.col("text"), size)))
-    )
+    best_size = F.array_max(F.filter(F.lit(list(GRAM_SIZES)), lambda size: size <= longest_run))
+    pattern_runs = patterns.select("pattern", best_size.alias("size"), F.explode(runs).alias("run"))
+    pattern_grams = pattern_runs.select("pattern", _grams(F.col("run"), [F.col("size")]))
+    text_grams = texts.select(text_id, _grams(F.col("text"), map(F.lit, GRAM_SIZES)))
 
     postings = materialize(matching(text_grams, pattern_grams, "gram"))
     rarest = (
@@ -37,12 +36,8 @@ def pattern_join(patterns: DataFrame, texts: DataFrame, text_id: str) -> DataFra
     return lookup(candidates, texts, text_id).where(occurs_in(F.col("text"), F.col("pattern")))
 
 
-def _grams(text: Column, size: Column) -> Column:
-    """List a text's substrings of one size, or nothing if it is shorter."""
-    starts = F.sequence(F.lit(1), F.when(size == 0, 1).otherwise(F.length(text) - size + 1))
-    grams = F.transform(starts, lambda start: text.substr(start, size))
-    return F.when(F.length(text) >= size, grams).otherwise(F.array())
-
-
-def _each(gram_lists: Column) -> Column:
-    return F.explode(F.array_distinct(F.flatten(gram_lists))).alias("gram")
+def _grams(text: Column, sizes: Iterable[Column]) -> Column:
+    """Give one row per distinct substring of the given sizes, in time linear in the text."""
+    lookaheads = [F.format_string("(?s)(?=(.{%d}))", size) for size in sizes]
+    grams = F.concat(*(F.regexp_extract_all(text, lookahead) for lookahead in lookaheads))
+    return F.explode(F.array_distinct(grams)).alias("gram")

@@ -224,6 +224,12 @@ def test_pattern_join_equals_trying_every_pattern_on_every_text(frame):
     assert bag(joined, "pattern", "id") == bag(expected)
 
 
+def test_a_pattern_is_found_at_the_end_of_a_very_long_text(frame):
+    texts = frame("id int, text string", [(1, "lorem ipsum " * 50_000 + "the 🎬 end")])
+    joined = pattern_join(frame("pattern string", zip(["m the 🎬 end", "end_"])), texts, "id")
+    assert bag(joined, "pattern") == bag([("m the 🎬 end",)])
+
+
 def test_temporary_results_remove_only_what_their_block_made(spark):
     def location(table):
         return Path(urlparse(table.inputFiles()[0]).path)
