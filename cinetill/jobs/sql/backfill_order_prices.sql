@@ -7,7 +7,8 @@ WITH merged AS (
     SELECT o.orderid, netamount, tax, totalamount, count(l.prod_id) AS line_count,
            sum(if(p.prod_id IS NULL,
                   sign(cents) * ((2 * abs(cents) + prices) // (2 * prices))::BIGINT * 0.01,
-                  quantity * round((p.price / pow(1.02, 2021 - year(orderdate)))::DECIMAL(24, 11), 2)
+                  quantity * round((p.price / pow(1.02, 2021 - year(orderdate)))::DECIMAL(24, 11),
+                      2)
            )) AS net,
            line_count > 0 AND (netamount IS NULL OR totalamount IS NULL) AS filled
     FROM shop_orders o

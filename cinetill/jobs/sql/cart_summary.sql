@@ -4,7 +4,8 @@ WITH carts AS (
     QUALIFY orderid = min(orderid) OVER (PARTITION BY customerid)
 ), shown AS (
     SELECT orderid, prod_id, quantity
-    FROM orderdetail JOIN products USING (prod_id) JOIN inventory USING (prod_id) JOIN movies USING (movieid)
+    FROM orderdetail JOIN products USING (prod_id) JOIN inventory USING (prod_id)
+    JOIN movies USING (movieid)
 )
 SELECT customerid, orderid, orderdate, count(DISTINCT prod_id) AS distinct_items,
        coalesce(sum(quantity), 0)::BIGINT AS units, totalamount

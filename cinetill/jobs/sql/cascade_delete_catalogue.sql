@@ -10,7 +10,8 @@ WITH old_movies AS (
     UNION ALL
     SELECT 'credits', movieid IN (FROM old_movies) OR personid IN (FROM named) FROM credits
     UNION ALL
-    SELECT 'movie_attributes', movieid IN (FROM old_movies) OR (kind = 'genre' AND attr_value = 'Short')
+    SELECT 'movie_attributes',
+           movieid IN (FROM old_movies) OR (kind = 'genre' AND attr_value = 'Short')
     FROM movie_attributes
 )
 SELECT t.table_name, count(m.table_name) AS rows_before, count(*) FILTER (gone) AS deleted,

@@ -5,7 +5,8 @@ UNION ALL
 SELECT 'actor_key', personid || '|' || movieid, count(*)
 FROM credits WHERE kind = 'actor' GROUP BY personid, movieid HAVING count(*) > 1
 UNION ALL
-SELECT 'username_key', username, count(*) FROM customers GROUP BY username HAVING count(username) > 1
+SELECT 'username_key', username, count(*)
+FROM customers GROUP BY username HAVING count(username) > 1
 UNION ALL
 SELECT 'username_null', customerid::VARCHAR, 1 FROM customers WHERE username IS NULL
 UNION ALL

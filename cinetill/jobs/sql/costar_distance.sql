@@ -8,4 +8,5 @@ WITH RECURSIVE casts AS (
     FROM reached r JOIN casts a USING (personid) JOIN casts b USING (movieid)
     WHERE b.personid NOT IN (SELECT personid FROM recurring.reached)
 )
-SELECT personid, distance FROM (SELECT DISTINCT personid FROM casts) LEFT JOIN reached USING (personid)
+SELECT personid, distance
+FROM (SELECT DISTINCT personid FROM casts) LEFT JOIN reached USING (personid)

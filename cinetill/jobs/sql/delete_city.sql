@@ -6,7 +6,8 @@ WITH residents AS (
     UNION ALL
     SELECT 'shop_orders', customerid IN (FROM residents) FROM shop_orders
     UNION ALL
-    SELECT 'orderdetail', orderid IN (SELECT orderid FROM shop_orders JOIN residents USING (customerid))
+    SELECT 'orderdetail',
+           orderid IN (SELECT orderid FROM shop_orders JOIN residents USING (customerid))
     FROM orderdetail
 )
 SELECT t.table_name, count(m.table_name) AS rows_before, count(*) FILTER (gone) AS deleted,

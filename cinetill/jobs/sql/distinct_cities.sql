@@ -2,4 +2,5 @@
 SELECT count(DISTINCT city) AS cities
 FROM customers
 WHERE creditcardtype = 'VISA'
-  AND customerid IN (SELECT customerid FROM shop_orders WHERE strftime(orderdate, '%Y%m') = '201604')
+  AND customerid
+      IN (SELECT customerid FROM shop_orders WHERE strftime(orderdate, '%Y%m') = '201604')

@@ -2,7 +2,8 @@
 WITH chosen AS (
     SELECT * FROM movies
     WHERE regexp_matches(year_text, '^[0-9]{4}')
-      AND movieid IN (SELECT movieid FROM movie_attributes WHERE kind = 'country' AND attr_value = 'UK')
+      AND movieid IN (SELECT movieid
+          FROM movie_attributes WHERE kind = 'country' AND attr_value = 'UK')
     ORDER BY year_text DESC, movieid
     LIMIT 400
 ), genre_lists AS (

@@ -16,7 +16,8 @@ WITH files AS (
       AND NOT regexp_full_match(node.type, field.type || '|NULL')
 ), entries AS (
     SELECT movieid, unnest(list) AS entry, generate_subscripts(list, 1)::INT AS entry_no
-    FROM (SELECT movieid, document -> '$.peliculas[*]' AS list FROM files ANTI JOIN mistyped USING (movieid))
+    FROM (SELECT movieid, document -> '$.peliculas[*]' AS list
+         FROM files ANTI JOIN mistyped USING (movieid))
 ), members AS (
     SELECT movieid, entry_no, unnest(list) AS member, generate_subscripts(list, 1)::INT AS cast_no
     FROM (SELECT movieid, entry_no, entry -> '$.actores[*]' AS list FROM entries)

@@ -1,6 +1,7 @@
 -- Groups of accounts, found by following every chain of shared cards and emails.
 WITH RECURSIVE holders AS (
-    SELECT customerid, 'card ' || creditcard AS identifier FROM customers WHERE trim(creditcard, '0') <> ''
+    SELECT customerid, 'card ' || creditcard AS identifier
+    FROM customers WHERE trim(creditcard, '0') <> ''
     UNION ALL
     SELECT customerid,
            'email ' || translate(email, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')

@@ -36,7 +36,8 @@ WITH cells AS (
            sum(try_cast(value AS DECIMAL(18, 2))) AS amount
     FROM cells GROUP BY ALL
 )
-SELECT table_name, column_name, coalesce(row_count, 0) AS row_count, coalesce(null_count, 0) AS null_count,
+SELECT table_name, column_name, coalesce(row_count, 0) AS row_count,
+       coalesce(null_count, 0) AS null_count,
        if(column_type = 'VARCHAR', coalesce(chars, 0), NULL)::BIGINT AS chars,
        if(column_type = 'VARCHAR', coalesce(marks, 0), NULL)::BIGINT AS marks,
        if(column_type LIKE 'DECIMAL%', coalesce(amount, 0), NULL)::DECIMAL(28, 2) AS amount

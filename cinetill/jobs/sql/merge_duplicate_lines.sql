@@ -5,6 +5,7 @@ WITH merged AS (
     FROM orderdetail GROUP BY ALL
 )
 SELECT orderid, prod_id,
-       (sign(cents) * ((2 * abs(cents) + prices) // (2 * prices))::BIGINT * 0.01)::DECIMAL(18, 2) AS price,
+       (sign(cents) * ((2 * abs(cents) + prices) // (2 * prices))::BIGINT * 0.01)::DECIMAL(18, 2)
+           AS price,
        quantity, merged_rows
 FROM merged

@@ -17,10 +17,12 @@ WITH logins AS (
     SELECT session_id, prod_id, sum(units)::BIGINT AS quantity
     FROM edits WHERE later_sets = 0 GROUP BY ALL HAVING quantity > 0
 ), carts AS (
-    SELECT customerid, min(orderid) AS orderid FROM shop_orders WHERE status IS NULL GROUP BY customerid
+    SELECT customerid, min(orderid) AS orderid
+    FROM shop_orders WHERE status IS NULL GROUP BY customerid
 )
 SELECT c.orderid, i.prod_id, session_id, quantity, (quantity * price)::DECIMAL(18, 2) AS price,
-       NOT EXISTS (FROM orderdetail l WHERE l.orderid = c.orderid AND l.prod_id = i.prod_id) AS inserted
+       NOT EXISTS (FROM orderdetail l WHERE l.orderid = c.orderid AND l.prod_id = i.prod_id)
+           AS inserted
 FROM items i
 JOIN logins USING (session_id)
 JOIN carts c USING (customerid)

@@ -12,7 +12,8 @@ WITH genres AS (
 )
 SELECT movieid,
        (row_number() OVER (
-           PARTITION BY movieid ORDER BY related_year DESC NULLS LAST, related_movieid))::INT AS place,
+           PARTITION BY movieid
+           ORDER BY related_year DESC NULLS LAST, related_movieid))::INT AS place,
        related_movieid, related_year
 FROM pairs
 QUALIFY place <= 10

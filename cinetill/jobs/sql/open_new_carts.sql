@@ -4,4 +4,5 @@ SELECT customerid,
            AS orderid,
        DATE '2021-12-01' AS orderdate, 0::DECIMAL(18, 2) AS netamount, 15::DECIMAL(5, 2) AS tax,
        0::DECIMAL(18, 2) AS totalamount, NULL::VARCHAR AS status
-FROM customers ANTI JOIN (SELECT customerid FROM shop_orders WHERE status IS NULL) USING (customerid)
+FROM customers
+ANTI JOIN (SELECT customerid FROM shop_orders WHERE status IS NULL) USING (customerid)

@@ -12,7 +12,8 @@ WITH genre_lists AS (
            try_cast(regexp_extract(year_text, '^[0-9]{4}') AS SMALLINT) AS year,
            coalesce(genres, []) AS genres, coalesce(actors, []) AS actors
     FROM movies LEFT JOIN genre_lists USING (movieid) LEFT JOIN names USING (movieid)
-    WHERE movieid IN (SELECT movieid FROM movie_attributes WHERE kind = 'country' AND attr_value = 'UK')
+    WHERE movieid
+        IN (SELECT movieid FROM movie_attributes WHERE kind = 'country' AND attr_value = 'UK')
 )
 SELECT 'sci_fi' AS shelf, * FROM docs
 WHERE list_contains(genres, 'Sci-Fi') AND year BETWEEN 1994 AND 1998

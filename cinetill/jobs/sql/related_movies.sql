@@ -12,10 +12,12 @@ WITH genres AS (
 ), picked AS (
     SELECT * FROM pairs
     QUALIFY row_number() OVER (
-        PARTITION BY movieid ORDER BY shared DESC, related_year DESC NULLS LAST, related_movieid) <= 10
+        PARTITION BY movieid
+        ORDER BY shared DESC, related_year DESC NULLS LAST, related_movieid) <= 10
 )
 SELECT movieid,
        (row_number() OVER (
-           PARTITION BY movieid ORDER BY related_year DESC NULLS LAST, related_movieid))::INT AS place,
+           PARTITION BY movieid
+           ORDER BY related_year DESC NULLS LAST, related_movieid))::INT AS place,
        related_movieid, related_year, shared
 FROM picked

@@ -5,7 +5,8 @@ WITH searches AS (
     FROM store_requests WHERE kind = 'search'
 ), by_title AS (
     SELECT pattern, movieid
-    FROM (SELECT DISTINCT pattern FROM searches), (SELECT movieid, lower(movietitle) AS title FROM movies)
+    FROM (SELECT DISTINCT pattern FROM searches),
+         (SELECT movieid, lower(movietitle) AS title FROM movies)
     WHERE title LIKE '%' || pattern || '%'
 ), by_genre AS (
     SELECT DISTINCT wanted, movieid

@@ -13,7 +13,8 @@ WITH RECURSIVE carts AS (
     SELECT event_id, ts, carts.*, coalesce(pay_method = 'use_points', false) AS points,
            CASE WHEN orderid IS NULL THEN 'no_cart'
                 WHEN orderid NOT IN (SELECT orderid FROM claims) THEN 'empty'
-                WHEN coalesce(cost > if(points, loyalty, balance), true) THEN 'no_funds' END AS reason
+                WHEN coalesce(cost > if(points, loyalty, balance), true) THEN 'no_funds' END
+                    AS reason
     FROM (SELECT DISTINCT * FROM store_requests WHERE kind = 'checkout') r
     LEFT JOIN carts ON carts.customerid = r.customerid
 ), queue AS MATERIALIZED (
@@ -31,13 +32,15 @@ WITH RECURSIVE carts AS (
         JOIN queue q ON q.step = d.step + 1
         JOIN claims c ON c.orderid = q.orderid
         LEFT JOIN (
-            SELECT orderid, prod_id, quantity FROM recurring.decided JOIN claims USING (orderid) WHERE paid
+            SELECT orderid, prod_id, quantity
+            FROM recurring.decided JOIN claims USING (orderid) WHERE paid
         ) sold ON sold.prod_id = c.prod_id
         GROUP BY q.step, q.orderid, c.prod_id, c.quantity, c.stock
     )
     GROUP BY step, orderid
 ), payments AS (
-    SELECT q.orderid, q.ts AS paid_ts, q.event_id AS paid_by FROM decided JOIN queue q USING (step) WHERE paid
+    SELECT q.orderid, q.ts AS paid_ts, q.event_id AS paid_by
+    FROM decided JOIN queue q USING (step) WHERE paid
 )
 SELECT event_id, orderid,
        CASE WHEN event_id = paid_by THEN 'paid'

@@ -1,13 +1,15 @@
 -- For each movie with an "a" in its title: years as best seller, and drama regulars it launched.
 WITH sold AS (
     SELECT year(orderdate) AS year, movieid, sum(quantity) AS sales
-    FROM shop_orders JOIN orderdetail USING (orderid) JOIN products USING (prod_id) JOIN movies USING (movieid)
+    FROM shop_orders JOIN orderdetail USING (orderid) JOIN products USING (prod_id)
+    JOIN movies USING (movieid)
     WHERE status IS NOT NULL AND year(orderdate) BETWEEN 2014 AND 2021
     GROUP BY ALL
 ), wins AS (
     SELECT movieid FROM sold QUALIFY sales = max(sales) OVER (PARTITION BY year)
 ), roles AS (
-    SELECT DISTINCT personid, movieid, try_cast(regexp_extract(year_text, '^[0-9]{4}') AS INT) AS year
+    SELECT DISTINCT personid, movieid,
+           try_cast(regexp_extract(year_text, '^[0-9]{4}') AS INT) AS year
     FROM credits c
     JOIN people USING (personid)
     JOIN movies USING (movieid)
@@ -19,7 +21,8 @@ WITH sold AS (
     QUALIFY count(*) OVER career > 4 AND year = min(year) OVER career
 ), directed_debuts AS (
     SELECT movieid FROM debuts
-    WHERE movieid IN (SELECT movieid FROM credits JOIN people USING (personid) WHERE kind = 'director')
+    WHERE movieid
+        IN (SELECT movieid FROM credits JOIN people USING (personid) WHERE kind = 'director')
 )
 SELECT movieid, movietitle,
        (SELECT count(*) FROM wins w WHERE w.movieid = m.movieid) AS years_won,

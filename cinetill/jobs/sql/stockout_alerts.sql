@@ -1,7 +1,8 @@
 -- The stored alerts, and those raised by the paid order that leaves a stock at exactly 0.
 WITH booked AS (
     SELECT prod_id, orderid,
-           sum(sum(quantity)) OVER (PARTITION BY prod_id ORDER BY orderdate NULLS LAST, orderid) AS units
+           sum(sum(quantity)) OVER (PARTITION BY prod_id ORDER BY orderdate NULLS LAST, orderid)
+               AS units
     FROM shop_orders JOIN orderdetail USING (orderid)
     WHERE status = 'Paid' AND quantity > 0
     GROUP BY prod_id, orderid, orderdate
