@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.functions.titles import start_year
-from cinetill.operators.catalogue import attribute_values
+from cinetill.operators.catalogue import genre_sets
 from cinetill.plans.graphs import distances
 from cinetill.plans.joins import lookup
 from cinetill.plans.lineage import materialize
@@ -45,11 +45,9 @@ def top_actors(
     if genre is not None:
         attributes = attributes.where(F.col("attr_value") == genre)
     roles = _roles(credits, movies, attributes)
-    debuts = lookup(
-        roles.withColumnRenamed("year", "debut"),
-        _regulars(roles, people, more_than),
-        ["genre", "actorid", "debut"],
-    )
+    regulars = _regulars(roles, people, more_than)
+    same_year = lookup(roles.withColumnRenamed("year", "debut"), regulars, ["actorid", "debut"])
+    debuts = same_year.where(F.array_contains("genres", F.col("genre")))
     films = movies.select("movieid", F.col("movietitle").alias("film"), "year_text")
     directors = lookup(credited(credits, "director"), _names(people, "director"), "directorid")
     key = ["genre", "actorid", "movieid", "directorid"]
@@ -107,14 +105,14 @@ def _names(people: DataFrame, role: str) -> DataFrame:
 
 
 def _roles(credits: DataFrame, movies: DataFrame, attributes: DataFrame) -> DataFrame:
-    """One row per actor, existing movie and genre of that movie, with the movie's year."""
+    """One row per actor and existing movie that has genres, with its ``year`` and ``genres``."""
     years = movies.select("movieid", start_year(F.col("year_text")).cast("int").alias("year"))
-    genres = lookup(attribute_values(attributes, "genre"), years, "movieid")
-    return lookup(credited(credits, "actor"), genres, "movieid")
+    return lookup(
+        credited(credits, "actor"), years.join(genre_sets(attributes), "movieid"), "movieid"
+    )
 
 
 def _regulars(roles: DataFrame, people: DataFrame, more_than: int) -> DataFrame:
-    counts = roles.groupBy("genre", "actorid").agg(
-        F.count("*").alias("num"), F.min("year").alias("debut")
-    )
+    by_genre = roles.withColumn("genre", F.explode("genres")).groupBy("genre", "actorid")
+    counts = by_genre.agg(F.count("*").alias("num"), F.min("year").alias("debut"))
     return lookup(counts.where(F.col("num") > more_than), _names(people, "actor"), "actorid")

@@ -14,7 +14,7 @@ from cinetill.operators.guest_carts import (
     fold_guest_edits,
     guest_edits,
 )
-from cinetill.plans.joins import without
+from cinetill.plans.joins import matching, without
 from cinetill.plans.lineage import materialize
 from cinetill.sources.changes import Append, Upsert
 from cinetill.sources.store import Snapshot
@@ -26,7 +26,7 @@ def guest_carts(requests: DataFrame) -> StoreStream:
     """Keep ``guest_cart_lines`` current, whatever order requests arrive in."""
 
     def step(batch: DataFrame, store: Snapshot):
-        edits = materialize(guest_edits(batch, store["inventory"]))
+        edits = materialize(guest_edits(batch, matching(store["inventory"], batch, "prod_id")))
         lines = fold_guest_edits(with_history(store, "guest_cart_edits", edits, GUEST_LINE_KEY))
         return {
             "guest_cart_edits": Append(edits),
@@ -59,11 +59,14 @@ def settlements(requests: DataFrame, opening_orders: DataFrame) -> StoreStream:
     """
 
     def step(batch: DataFrame, store: Snapshot):
+        customers = matching(store["customers"], batch, "customerid")
+        carts = materialize(matching(opening_orders.where("status is null"), batch, "customerid"))
         lines = store["orderdetail"]
-        unpaid = without(lines, store["payments"], "orderid") if "payments" in store else lines
-        settled = settle_orders(
-            batch, store["customers"], opening_orders, unpaid, store["inventory"]
-        )
+        if "payments" in store:
+            # Without its lines, a cart that an earlier batch paid is refused as empty.
+            paid = materialize(matching(store["payments"], carts, "orderid"))
+            lines = without(lines, paid, "orderid")
+        settled = settle_orders(batch, customers, carts, lines, store["inventory"])
         counts = settled.inventory.select("prod_id", "paid_orders")
         return settled.changes(store["shop_orders"]) | {
             "payments": Append(settled.payments),

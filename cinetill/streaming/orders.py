@@ -7,6 +7,7 @@ from cinetill.functions.events import turn
 from cinetill.operators.orders import LINE_CHANGE_KINDS, apply_line_changes, check_line_changes
 from cinetill.operators.promotions import apply_promotions, latest_promotions
 from cinetill.operators.sales import yearly_movie_sales
+from cinetill.plans.joins import matching
 from cinetill.plans.lineage import materialize
 from cinetill.sources.changes import Append, Update, Upsert
 from cinetill.sources.store import Snapshot
@@ -18,7 +19,7 @@ def order_totals(changes: DataFrame) -> StoreStream:
     """Apply line changes to ``shop_orders``, and count them per order in ``order_totals``."""
 
     def step(batch: DataFrame, store: Snapshot):
-        checked = check_line_changes(batch, store["inventory"])
+        checked = check_line_changes(batch, matching(store["inventory"], batch, "prod_id"))
         totals = materialize(apply_line_changes(checked, store["shop_orders"]))
         return {
             "shop_orders": Update(totals.select("orderid", "netamount", "totalamount"), "orderid"),
@@ -40,9 +41,10 @@ def promotions(events: DataFrame) -> StoreStream:
     """
 
     def step(batch: DataFrame, store: Snapshot):
-        promos = latest_promotions(batch, store["customers"])
+        promos = latest_promotions(batch, matching(store["customers"], batch, "customerid"))
         if "promotions" in store:
-            in_force = store["promotions"].select("customerid", turn().alias("in_force"))
+            in_force = matching(store["promotions"], batch, "customerid")
+            in_force = in_force.select("customerid", turn().alias("in_force"))
             is_newer = F.col("in_force").isNull() | (turn() > F.col("in_force"))
             promos = promos.join(in_force, "customerid", "left").where(is_newer).drop("in_force")
         promos = materialize(promos)

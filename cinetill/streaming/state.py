@@ -1,9 +1,14 @@
-"""Carrying figures and histories from one micro-batch to the next in stored tables."""
+"""Carrying figures and histories from one micro-batch to the next in stored tables.
+
+Stored tables are narrowed to a batch's keys with ``matching`` before any outer join. Spark then
+sends the small batch to the table, instead of shuffling the whole table for every batch.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.plans.joins import Keys, key_list, matching, without
+from cinetill.plans.lineage import materialize
 from cinetill.sources.changes import Upsert
 from cinetill.sources.store import Snapshot
 
@@ -23,7 +28,10 @@ def added_to(store: Snapshot, name: str, rows: DataFrame, key: Keys, *counters:
     """Upsert rows, one per key, whose ``counters`` add to the stored ones instead of replacing."""
     if name not in store:
         return Upsert(rows, key)
-    stored = store[name].select(*key_list(key), F.struct(*counters).alias("_stored"))
+    rows = materialize(rows)
+    stored = matching(store[name], rows, key).select(
+        *key_list(key), F.struct(*counters).alias("_stored")
+    )
     sums = {c: F.col(c) + F.coalesce(F.col("_stored")[c], F.lit(0)) for c in counters}
     return Upsert(rows.join(stored, key_list(key), "left").withColumns(sums).drop("_stored"), key)
 
