@@ -12,6 +12,11 @@ from cinetill.session import build_session
 
 _READERS = {str: str, int: int, date: date.fromisoformat, datetime: datetime.fromisoformat}
 
+_HELP = {
+    "data_dir": "a store, or a folder of <table>.parquet",
+    "out_dir": "the store to publish to; default: a new folder under spark.checkpoint.dir",
+}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """Offer each job as a command, with an option for each of its plain parameters."""
@@ -47,14 +52,14 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
     several = get_origin(kind) is Sequence
     reader: Callable[[str], Any] | None = _READERS.get(get_args(kind)[0] if several else kind)
     if parameter.default is parameter.empty:
-        command.add_argument(parameter.name)
+        command.add_argument(parameter.name, help=_HELP.get(parameter.name))
     elif reader:
         command.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=reader,
             nargs="*" if several else None,
             default=parameter.default,
-            help="default: %(default)s",
+            help=_HELP.get(parameter.name, "default: %(default)s"),
         )
 
 

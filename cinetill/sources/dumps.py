@@ -9,7 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, DecimalType, StringType, StructField, StructType
 
 LATIN_9 = "iso-8859-15"
 
@@ -28,6 +28,8 @@ _BACKSLASH_STAND_IN = "\N{FULLWIDTH REVERSE SOLIDUS}"
 # Most texts are printable ASCII without backslashes, and pass through unchanged.
 _NOT_PLAIN = r"[^ -\[\]-~]"
 
+_WHOLE_DATE = r"\A[+-]?[0-9]{4,}-[0-9]{2}-[0-9]{2}\z"
+
 
 @dataclass(frozen=True)
 class LoadedDump:
@@ -81,9 +83,13 @@ def _written(field: StructField, encoding: str) -> Column:
 def _read(text: Column, field: StructField, encoding: str) -> Column:
     if isinstance(field.dataType, StringType):
         value = F.when(text.rlike(_NOT_PLAIN), _unescaped(text, encoding)).otherwise(text)
-    else:
-        value = text.try_cast(field.dataType)
-    return F.when(text != NULL, value)
+        return F.when(text != NULL, value)
+    # A cast would quietly round away extra decimals, and complete or cut short a date.
+    if isinstance(field.dataType, DecimalType):
+        text = F.when(~text.rlike(rf"\.[0-9]{{{field.dataType.scale}}}0*[1-9]|[eE]"), text)
+    elif isinstance(field.dataType, DateType):
+        text = F.when(text.rlike(_WHOLE_DATE), text)
+    return text.try_cast(field.dataType)
 
 
 def _escaped(text: Column, encoding: str) -> Column:

@@ -53,6 +53,17 @@ def test_restoring_sets_misfits_aside_and_a_rerun_adds_no_rows(spark, tmp_path,
     )
 
 
+def test_values_that_a_cast_would_alter_do_not_fit(spark, tmp_path):
+    # All records but the first are spoiled on purpose.
+    records = [
+        "1.500\t2021-01-02", "1.505\t2021-01-02", "1\t2021", "1\t2021-01-02 noon", "1\t2021-02-30"
+    ]
+    (tmp_path / "0.gz").write_bytes(gzip.compress("\n".join(records).encode()))
+    loaded = bulk_load(spark, str(tmp_path), "price decimal(18,2), day date")
+    assert bag(loaded.rows) == bag([("1.50", date(2021, 1, 2))])
+    assert bag(loaded.rejected, "reason") == bag(zip(["bad_price", *["bad_day"] * 3]))
+
+
 @pytest.fixture
 def database(spark) -> str:
     """The URL of an empty database inside Spark's own process."""
