@@ -40,7 +40,8 @@ class DemandModel(NamedTuple):
         earlier = {q: row[self.measure] for q, row in sorted(totals.items()) if q > quarter}
         whole = sum(amount * self.decay ** (q - quarter) for q, amount in earlier.items())
         expected = F.try_divide(own, F.lit(whole)) * shop_units
-        return F.round(F.greatest(expected - self.discount, F.lit(0.0)), 3)
+        # Rounding to thousandths hides the last bits, which depend on the order of summing.
+        return F.rint(F.greatest(expected - self.discount, F.lit(0.0)) * 1000) / 1000
 
 
 CANDIDATES = [DemandModel(*m) for m in product(("lines", "units"), (0.4, 0.6, 0.8), (0, 0.75, 1.5))]
@@ -49,7 +50,7 @@ CANDIDATES = [DemandModel(*m) for m in product(("lines", "units"), (0.4, 0.6, 0.
 def quarterly_sales(orders: DataFrame, lines: DataFrame, start: date) -> DataFrame:
     """Count each product's units and order lines per three months before the month of ``start``."""
     first_day = start.replace(day=1)
-    months = F.months_between(F.lit(first_day), F.trunc("orderdate", "month"))
+    months = (start.year - F.year("orderdate")) * 12 + start.month - F.month("orderdate")
     return (
         sold_lines(orders.where(F.col("orderdate") < first_day), lines)
         .groupBy("prod_id", F.floor((months - 1) / 3).alias("quarter"))
