@@ -19,6 +19,9 @@ from cinetill.plans.ranking import top_k
 # The expected number of members on each side of one unit of work.
 TILE_SIZE = 64
 
+# Ranking treats this many of the largest groups as giants; any more are counted like other groups.
+MAX_GIANTS = 5
+
 
 def repeated_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Find the items ``a < b`` that share at least two groups: ``shared`` and ``first_group``."""
@@ -29,30 +32,62 @@ def repeated_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFr
 def closest_partners(memberships: DataFrame, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Rank each item's ``k`` best partners by ``shared`` groups, ties going to the lower id.
 
-    The partners that the prefix filter skips share just one large group with the item. They can
-    only win a place by their id, so the ``k + 1`` lowest ids of each large group stand for all.
+    Only ``k`` partners are wanted, so even the overlap of several giant groups is not paired up:
+    those groups become bits of a mask per item. Partners that never meet can then share only
+    giants and one more large group, and ``_lowest_ids`` finds the few of them that matter.
     """
-    ranking = [F.desc("shared"), "partner"]
     in_large = _in_large_groups(memberships, tile_size)
-    both_ways = F.array(
-        F.struct(F.col("a").alias("item"), F.col("b").alias("partner")),
-        F.struct(F.col("b").alias("item"), F.col("a").alias("partner")),
-    )
-    counted = _counted_pairs(memberships, in_large, tile_size).select(F.inline(both_ways), "shared")
-    lowest = top_k(in_large, "group", ["item"], k + 1).select(
-        "group", F.col("item").alias("partner")
+    giants = _giant_groups(in_large, tile_size**2)
+    is_giant = F.col("group").isin(giants)
+    bit = F.pow(F.lit(2), F.array_position(F.lit(giants).cast("array<bigint>"), F.col("group")) - 1)
+    masks = in_large.where(is_giant).groupBy("item").agg(F.sum(bit).cast("int").alias("mask"))
+    memberships, in_large = memberships.where(~is_giant), in_large.where(~is_giant)
+
+    counted = _counted_pairs(memberships, in_large, tile_size)
+    for side in "ab":
+        counted = lookup(counted, masks.toDF(side, f"mask_{side}"), side, "left")
+    both_ways = counted.selectExpr(
+        "stack(2, a, b, b, a) as (item, partner)",
+        "shared + nvl(bit_count(mask_a & mask_b), 0) as shared",
     )
-    skipped = lookup(in_large, lowest, "group").where("item != partner")
+    ranking = [F.desc("shared"), "partner"]
     partners = (
-        top_k(counted, "item", ranking, k)
+        top_k(both_ways, "item", ranking, k)
         .drop("place")
-        .union(skipped.select("item", "partner", F.lit(1)))
+        .unionByName(_lowest_ids(in_large, masks, k))
         .groupBy("item", "partner")
         .agg(F.max("shared").alias("shared"))
     )
     return top_k(partners, "item", ranking, k)
 
 
+def _giant_groups(in_large: DataFrame, above: int) -> list[int]:
+    sizes = in_large.where(F.col("size") > above).select("group", "size").distinct()
+    return [row["group"] for row in sizes.orderBy(F.desc("size"), "group").take(MAX_GIANTS)]
+
+
+def _lowest_ids(in_large: DataFrame, masks: DataFrame, k: int) -> DataFrame:
+    """Offer each item the ``k`` lowest other ids in every circle that it is in.
+
+    A circle is the items that are in certain giants and at most one other large group. Partners
+    that share no more than that differ only by id, so no others among them can win a place.
+    """
+    with_group = lookup(in_large, masks, "item", "left").fillna({"mask": 0})
+    giants_only = masks.selectExpr("item", "mask", "0 as group", "0 as shared")
+    circle = ["group", "giants", "shared"]
+    members = (
+        with_group.selectExpr("item", "mask", "group", "1 as shared")
+        .union(giants_only)
+        .withColumn("giants", F.explode(F.sequence(F.lit(0), "mask")))
+        .where("giants & mask = giants")
+        .withColumn("shared", F.col("shared") + F.bit_count("giants"))
+        .where("shared > 0")
+    )
+    lowest = top_k(members, circle, ["item"], k + 1).select(*circle, F.col("item").alias("partner"))
+    offered = lookup(members, lowest, circle).where("item != partner")
+    return offered.select("item", "partner", "shared")
+
+
 def _in_large_groups(memberships: DataFrame, tile_size: int) -> DataFrame:
     """Select the memberships of groups that exceed a tile, with the ``size`` of the group."""
     sizes = memberships.groupBy("group").agg(F.count("*").alias("size"))

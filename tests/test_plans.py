@@ -112,9 +112,9 @@ def test_salting_changes_no_row_of_a_join(frame):
 
 
 def random_groups(seed: int) -> dict[int, set[int]]:
-    """Draw small groups, along with two that hold most items."""
+    """Draw small groups, along with more giants than ranking has bits for."""
     draw = Random(seed)
-    sizes = [50, 35, 1, *(draw.randrange(2, 7) for _ in range(40))]
+    sizes = [50, 35, 25, 20, 18, 17, 17, 1, *(draw.randrange(2, 7) for _ in range(40))]
     draw.shuffle(sizes)
     return {group: set(draw.sample(range(-5, 55), size)) for group, size in enumerate(sizes)}
 
@@ -160,6 +160,14 @@ def test_a_giant_group_is_never_paired_up(spark, frame):
     assert bag(partners, "partner", "shared") == bag([(9, 2), (-1, 1)])
 
 
+def test_ranking_does_not_pair_up_the_overlap_of_giant_groups(spark):
+    multiples = spark.range(300_000).selectExpr("explode(array(1L, 2L, 3L)) as group", "id as item")
+    partners = closest_partners(multiples.where("item % group = 0"), 2).where("item in (6, 9, 11)")
+    assert bag(partners, "item", "partner", "shared") == bag(
+        [(6, 0, 3), (6, 12, 3), (9, 0, 2), (9, 3, 2), (11, 0, 1), (11, 1, 1)]
+    )
+
+
 def test_components_join_long_shuffled_chains_and_hubs(frame):
     chain = Random(5).sample(range(100, 400), 300)
     edges = [*pairwise(chain), *((99, leaf) for leaf in range(50, 99)), (2, 1), (1, 2)]
