@@ -7,7 +7,7 @@ WITH carts AS (
     FROM shop_orders JOIN customers USING (customerid)
     WHERE status IS NULL
     QUALIFY orderid = min(orderid) OVER (PARTITION BY customerid)
-), judged AS (
+), decided AS (
     SELECT event_id, orderid, cost,
            if(pay_method = 'use_points', loyalty, balance) - cost AS remaining,
            CASE WHEN orderid IS NULL THEN 'no_cart'
@@ -16,4 +16,4 @@ WITH carts AS (
     FROM (SELECT DISTINCT * FROM store_requests WHERE kind = 'checkout')
     LEFT JOIN carts USING (customerid)
 )
-SELECT event_id, orderid, reason IS NULL AS approved, reason, cost, remaining FROM judged
+SELECT event_id, orderid, reason IS NULL AS approved, reason, cost, remaining FROM decided

@@ -9,7 +9,7 @@ WITH forms AS (
                 WHEN regexp_full_match(creditcard, '\d{16}') IS NOT TRUE THEN 'card'
                 WHEN (password = confirmation) IS NOT TRUE THEN 'password' END AS fault
     FROM account_events WHERE kind = 'signup'
-), judged AS (
+), decided AS (
     SELECT event_id, username,
            CASE WHEN NOT named THEN 'username'
                 WHEN username IN (SELECT username FROM customers) THEN 'taken'
@@ -20,4 +20,4 @@ WITH forms AS (
         PARTITION BY username ORDER BY ts, event_id
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-SELECT event_id, username, reason IS NULL AS valid, reason FROM judged
+SELECT event_id, username, reason IS NULL AS valid, reason FROM decided

@@ -7,6 +7,7 @@ shop. How a product's share is measured is learned by testing candidate models o
 from collections.abc import Mapping
 from datetime import date
 from itertools import product
+from statistics import median
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
@@ -88,11 +89,22 @@ def _best_model(history: DataFrame, totals: Mapping[int, Row]) -> DemandModel:
 
 
 def _next_shop_units(totals: Mapping[int, Row]) -> float:
-    """Scale the last quarter's units by how the same change of season went in earlier years."""
+    """Scale recent quarters by how the coming season compared with theirs in earlier years.
+
+    Medians over the years and over the quarters keep one bulk order from bending the result.
+    """
     units = {quarter: row["units"] for quarter, row in totals.items()}
-    before = [quarter for quarter in units if quarter % 4 == 0 and quarter - 1 in units]
-    season = sum(units[q - 1] for q in before) / sum(units[q] for q in before) if before else 1.0
-    return units.get(0, 0) * season
+    estimates = []
+    for recent in units.keys() & range(3):
+        years_back = range(4, max(units) + 1, 4)
+        ratios = [
+            units[NEXT_QUARTER + back] / units[recent + back]
+            for back in years_back
+            if {NEXT_QUARTER + back, recent + back} <= units.keys()
+        ]
+        if ratios:
+            estimates.append(units[recent] * median(ratios))
+    return median(estimates) if estimates else units.get(0, 0)
 
 
 def _units_in(quarter: int) -> Column:

@@ -65,9 +65,9 @@ def edit_saved_carts(
     carts = open_carts(orders)
     saved = ordered_quantities(carts, lines).withColumnRenamed("quantity", "saved")
     edits = lookup(lookup(edits, carts, "customerid"), offers(products, inventory), "prod_id")
-    judged = materialize(_judge(lookup(edits, saved, LINE_KEY, "left").fillna({"saved": 0})))
+    decided = materialize(_decide(lookup(edits, saved, LINE_KEY, "left").fillna({"saved": 0})))
 
-    final = judged.groupBy(*LINE_KEY, "list_price").agg(
+    final = decided.groupBy(*LINE_KEY, "list_price").agg(
         F.max(F.struct(*EVENT_ORDER, "after"))["after"].alias("quantity"),
         F.count("reason").alias("rejected"),
         F.bool_or("written").alias("written"),
@@ -75,7 +75,7 @@ def edit_saved_carts(
     price = line_price(F.col("list_price"), F.col("quantity")).alias("price")
     return CartEdits(
         lines=materialize(final.select(*LINE_KEY, "quantity", price, "rejected", "written")),
-        rejected=judged.where("reason is not null").select(
+        rejected=decided.where("reason is not null").select(
             *EVENT_ORDER, "customerid", *LINE_KEY, "kind", "quantity", "reason"
         ),
     )
@@ -97,10 +97,10 @@ def merge_guest_carts(
     reason = F.when(F.col("listed").isNull(), "unknown_product").when(
         F.col("quantity") > F.col("stock"), "no_stock"
     )
-    judged = materialize(
+    decided = materialize(
         lookup(moving, offers(products, inventory), "prod_id", "left").withColumn("reason", reason)
     )
-    accepted = judged.where("reason is null")
+    accepted = decided.where("reason is null")
     winners = latest_per(accepted, LINE_KEY, "session_id", "quantity", "list_price")
     replaced = matching(lines.select(*LINE_KEY), accepted, LINE_KEY).distinct()
     merged = winners.join(replaced.withColumn("replaced", F.lit(True)), list(LINE_KEY), "left")
@@ -114,13 +114,13 @@ def merge_guest_carts(
     )
     return CartEdits(
         lines=materialize(merged),
-        rejected=judged.where("reason is not null").select(
+        rejected=decided.where("reason is not null").select(
             "session_id", "customerid", *LINE_KEY, "quantity", "reason"
         ),
     )
 
 
-def _judge(edits: DataFrame) -> DataFrame:
+def _decide(edits: DataFrame) -> DataFrame:
     """Give each edit the line's quantity ``after`` it, a rejection ``reason`` and ``written``.
 
     A line's history is not stepped through, because one line may hold most of the edits. Whether

@@ -60,7 +60,7 @@ def authorize_checkouts(
     lines: DataFrame,
     inventory: DataFrame,
 ) -> DataFrame:
-    """Judge each checkout request alone, giving its ``cost`` and the funds ``remaining``.
+    """Check each checkout request alone, giving its ``cost`` and the funds ``remaining``.
 
     ``reason`` is "no_cart", "empty" (nothing in it has a stock record), "no_funds" or null.
     """

@@ -43,7 +43,7 @@ def without(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
 def salted_join(spread: DataFrame, copied: DataFrame, on: Keys, salts: int = 16) -> DataFrame:
     """Inner-join two tables that both repeat keys, sharing each key among ``salts`` tasks.
 
-    Adaptive execution judges skew by input size, so it misses keys whose output is what is large.
+    Adaptive execution detects skew by input size, so it misses keys whose output is what is large.
     For the same reason neither side is broadcast, which would leave the work to the other's tasks.
     """
     spread = spread.withColumn("_salt", F.pmod(F.hash(*spread.columns), F.lit(salts)))

@@ -114,6 +114,20 @@ def test_the_forecast_follows_a_season_that_earlier_years_show(spark, make_shop)
     assert tuple(unsold) == (2, 0, 0.0, True)
 
 
+@pytest.mark.parametrize("bulk_month", [date(2021, 7, 1), date(2019, 10, 1)])
+def test_one_bulk_order_does_not_bend_the_forecast(spark, make_shop, bulk_month):
+    days = [date(year, month, 1) for year in range(2017, 2022) for month in (1, 4, 7, 10)]
+    shop = make_shop(
+        shop_orders=[
+            {"orderid": n, "orderdate": day, "status": "Paid"} for n, day in enumerate(days)
+        ],
+        orderdetail=[(n, 1, None, 9000 if day == bulk_month else 50) for n, day in enumerate(days)],
+        products=[(1,)],
+    )
+    forecast = predictions.forecast_product_demand(spark, shop).first().forecast
+    assert forecast == pytest.approx(50, abs=2)
+
+
 def test_genre_suggestions_beat_the_commonest_genre_on_held_out_movies(spark, sample_shop, altered):
     genres = defaultdict(set)
     for movie, genre in run_sql(
@@ -129,9 +143,9 @@ def test_genre_suggestions_beat_the_commonest_genre_on_held_out_movies(spark, sa
         (m, m in held_out) for m in held_out | years.keys() - genres.keys()
     )
 
-    judged = [row for row in rows if row.movieid in genres]
-    accuracy = sum(row.genre in genres[row.movieid] for row in judged) / len(judged)
-    assert accuracy > 0.4 + sum("Drama" in genres[row.movieid] for row in judged) / len(judged)
+    scored = [row for row in rows if row.movieid in genres]
+    accuracy = sum(row.genre in genres[row.movieid] for row in scored) / len(scored)
+    assert accuracy > 0.4 + sum("Drama" in genres[row.movieid] for row in scored) / len(scored)
 
     blind = altered("movie_attributes", lambda table: table.where(~F.col("movieid").isin(held_out)))
     assert bag(predictions.predict_missing_genres(spark, blind)) == bag(rows)
