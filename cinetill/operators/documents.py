@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from cinetill.operators.catalogue import clean_titles, movie_attribute_lists
 from cinetill.operators.related import with_related_lists
-from cinetill.plans.lineage import materialize
 
 
 def plain_documents(
@@ -21,7 +20,7 @@ def movie_documents(
     movies: DataFrame, attributes: DataFrame, credits: DataFrame, people: DataFrame, k: int = 10
 ) -> DataFrame:
     """Build documents with two lists of ``k`` related movies, drawn from the given movies only."""
-    documents = materialize(plain_documents(movies, attributes, credits, people))
+    documents = plain_documents(movies, attributes, credits, people)
     return with_related_lists(documents, "title", "year", k=k)
 
 

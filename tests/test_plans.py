@@ -255,3 +255,9 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_the_configured_shared_folder_wins_over_a_local_one():
+    context = SimpleNamespace(applicationId="app-7", getCheckpointDir=lambda: "file:/tmp/mine")
+    session = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///work/"})
+    assert shared_folder(session) == "hdfs:///work/cinetill-app-7"
