@@ -1,53 +1,51 @@
 """Connected components and distances, as repeated joins over edge tables.
 
 Neighbours are only ever aggregated or looked up, never gathered into lists, so a node may have
-any degree. Each pass is stored, which keeps plans short and bounds the cost of a lost executor.
+any degree. Each pass is stored in place of the one before, which keeps plans short and bounds the
+cost of a lost executor.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.plans.joins import lookup, union_all
-from cinetill.plans.lineage import materialize
-
-# Once no more rows than this are unexplored, one task ends the search sooner than further passes.
-SERIAL_LIMIT = 20_000
+from cinetill.plans.lineage import discard, materialize, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Map each ``node`` to ``root``, the lowest node of its component; roots get no row.
+    """Map each ``node`` to ``root``, the lowest node of its component; roots get no row."""
+    return component_stars(links).select(F.col("high").alias("node"), F.col("low").alias("root"))
+
+
+def component_stars(links: DataFrame) -> DataFrame:
+    """Rewire links until each leads from a node straight to the lowest node of its component.
 
     ``links`` has the columns ``high`` and ``low``, with ``high > low``. Alternating large-star and
-    small-star steps (Kiveris et al., 2014) turn every component into a star, roughly halving the
-    length of chains with each pass.
+    small-star steps (Kiveris et al., 2014) roughly halve the length of chains with each pass.
     """
-    links = materialize(links.distinct())
+    links = materialize(links.select("high", "low").distinct())
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
+        links = supersede(_small_star(_large_star(links)), links)
+    return links
 
 
-def distances(
-    memberships: DataFrame, start: DataFrame, serial_limit: int = SERIAL_LIMIT
-) -> DataFrame:
+def distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
     """Give each ``item`` that can be reached from the ``start`` items its least ``distance``.
 
     ``memberships`` are distinct ``(group, item)`` rows, and items in one group are one step apart.
     The search goes from items to groups and back, so members are never paired with each other,
     and each pass drops the groups that it has been through.
     """
+    unexplored = memberships.select("group", "item")
     frontier = materialize(start.select("item"))
     levels = []
     while not frontier.isEmpty():
-        distance = len(levels)
-        levels.append(frontier.withColumn("distance", F.lit(distance)))
-        if distance and memberships.count() <= serial_limit:
-            levels.append(_last_levels(memberships, levels[-1]))
-            break
-        entered = lookup(memberships, frontier, "item", "left_semi").select("group").distinct()
-        met = lookup(memberships, entered, "group", "left_semi").select("item").distinct()
+        levels.append(frontier.withColumn("distance", F.lit(len(levels))))
+        entered = lookup(unexplored, frontier, "item", "left_semi").select("group").distinct()
+        met = lookup(unexplored, entered, "group", "left_semi").select("item").distinct()
         frontier = materialize(met.join(frontier, "item", "left_anti"))
-        memberships = materialize(lookup(memberships, entered, "group", "left_anti"))
+        unexplored = supersede(lookup(unexplored, entered, "group", "left_anti"), unexplored)
+    discard(unexplored)
     return union_all(levels or [frontier.withColumn("distance", F.lit(0))])
 
 
@@ -71,19 +69,3 @@ def _only_stars(links: DataFrame) -> bool:
     ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
     nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("links"))
     return nodes.where("is_high = 1 and links > 1").isEmpty()
-
-
-def _last_levels(memberships: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Follow the thin chains that remain, whose size the caller has checked, in one task."""
-
-    def search(_, rows):
-        level = rows["distance"].max()
-        unreached = rows["distance"].isna()
-        while (entered := rows.loc[rows["distance"] == level, "group"]).size:
-            level += 1
-            met = rows.loc[rows["group"].isin(entered) & rows["distance"].isna(), "item"]
-            rows.loc[rows["item"].isin(met), "distance"] = level
-        return rows.loc[unreached, ["item", "distance"]].dropna().drop_duplicates()
-
-    marked = memberships.join(frontier, "item", "left")
-    return marked.groupBy(F.lit(True)).applyInPandas(search, frontier.schema)

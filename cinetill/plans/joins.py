@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetill.session import split_skewed_joins
+
 Keys = str | Sequence[str]
 
 
@@ -24,6 +26,7 @@ def lookup(facts: DataFrame, keyed: DataFrame, on: Keys, how: str = "inner") ->
     a shuffle, which a side that was just grouped or joined by the key does not. Restating its key
     as ``greatest(key, key)`` hides that partitioning, so the split is always possible.
     """
+    split_skewed_joins(facts.sparkSession)
     keys = key_list(on)
     return facts.join(keyed.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 

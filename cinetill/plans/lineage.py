@@ -1,25 +1,31 @@
 """Intermediate results that are computed once and outlive the executors that made them."""
 
+import atexit
 import re
+import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetill.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_here: ContextVar[list[str]] = ContextVar("made_here")
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """Return the application's own folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out and get a temporary folder.
+    Only a single-machine session may leave the setting out. It gets a temporary folder, which is
+    removed when the program ends.
     """
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_SETTING, None):
@@ -27,7 +33,9 @@ def shared_folder(spark: SparkSession) -> str:
     if context.getCheckpointDir() is None:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="cinetill-"))
+        folder = tempfile.mkdtemp(prefix="cinetill-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -40,27 +48,65 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Write rows to shared storage and read them back, in their own session or in ``spark``.
 
     Unlike an RDD checkpoint, Parquet lets later steps prune columns and see the true size, on
-    which Spark bases its choice between broadcasting and shuffling.
+    which Spark bases its choice between broadcasting and shuffling. The shuffle files behind the
+    rows are released at once, since nothing depends on them any more.
     """
     spark = spark or rows.sparkSession
     path = fresh_folder(spark, "rows")
-    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     _made_here.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with _releasing_shuffles(rows.sparkSession):
+        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _folders[stored] = path
+    return stored
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove the files of tables that ``materialize`` returned; any other table is left alone."""
+    for table in tables:
+        if path := _folders.pop(table, None):
+            _remove(table.sparkSession, path)
+
+
+def supersede(rows: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Materialize rows, then discard the stored tables that only served to compute them."""
+    stored = materialize(rows)
+    discard(*sources)
+    return stored
 
 
 @contextmanager
-def temporary_results(spark: SparkSession) -> Iterator[None]:
+def temporary_results(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the folders that ``materialize`` makes within the block once the block ends.
 
-    Jobs that run for long use this around each step, after which its results are published.
+    The block is given a function that materializes rows that are to outlive it.
     """
-    made = []
+    made, outside = [], _made_here.get([])
+
+    def keep(rows: DataFrame) -> DataFrame:
+        stored = materialize(rows)
+        outside.append(made.pop())
+        return stored
+
     token = _made_here.set(made)
     try:
-        yield
+        yield keep
     finally:
         _made_here.reset(token)
         for path in made:
-            system, folder = locate(spark, path)
-            system.delete(folder, True)
+            _remove(spark, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
+    system, folder = locate(spark, path)
+    system.delete(folder, True)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -16,7 +16,7 @@ from cinetill.plans import allocation
 from cinetill.plans.allocation import refused_orders
 from cinetill.plans.graphs import connected_components, distances
 from cinetill.plans.joins import lookup, matching, salted_join, without
-from cinetill.plans.lineage import materialize, shared_folder, temporary_results
+from cinetill.plans.lineage import discard, materialize, shared_folder, temporary_results
 from cinetill.plans.ordering import BLOCK, BlockWindow, assign_ids, number_rows
 from cinetill.plans.pairs import closest_partners, repeated_pairs
 from cinetill.plans.pattern_join import pattern_join
@@ -176,12 +176,10 @@ def test_components_join_long_shuffled_chains_and_hubs(frame):
     assert bag(connected_components(links)) == bag(expected)
 
 
-@pytest.mark.parametrize(("length", "serial_limit"), [(5, 0), (300, 1000)])
-def test_distances_take_the_shortest_chain_of_any_length(frame, length, serial_limit):
+@pytest.mark.parametrize("length", [5, 24])
+def test_distances_take_the_shortest_chain_of_any_length(frame, length):
     groups = {n: {n, n + 1} for n in range(length)} | {-1: {0, 2, -7}, -2: {-8, -9}}
-    found = distances(
-        frame(MEMBERSHIPS, as_rows(groups)), frame("item bigint", [(0,)]), serial_limit
-    )
+    found = distances(frame(MEMBERSHIPS, as_rows(groups)), frame("item bigint", [(0,)]))
     assert bag(found) == bag([(0, 0), (1, 1), (-7, 1), *((n, n - 1) for n in range(2, length + 1))])
 
 
@@ -238,18 +236,26 @@ def test_a_pattern_is_found_at_the_end_of_a_very_long_text(frame):
     assert bag(joined, "pattern") == bag([("m the 🎬 end",)])
 
 
-def test_temporary_results_remove_only_what_their_block_made(spark):
-    def location(table):
-        return Path(urlparse(table.inputFiles()[0]).path)
+def location(table) -> Path:
+    return Path(urlparse(table.inputFiles()[0]).path)
+
 
+def test_temporary_results_remove_only_what_their_block_made(spark):
     kept = location(materialize(spark.range(3)))
-    with temporary_results(spark):
-        passing = location(materialize(spark.range(3)))
+    with temporary_results(spark) as keep:
+        passing, result = location(materialize(spark.range(3))), location(keep(spark.range(3)))
         assert passing.exists()
-    assert kept.exists() and not passing.exists()
+    assert kept.exists() and result.exists() and not passing.exists()
     assert kept.is_relative_to(urlparse(shared_folder(spark)).path)
 
 
+def test_only_tables_that_were_materialized_can_be_discarded(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given, own = spark.read.parquet(str(tmp_path / "given")), materialize(spark.range(3))
+    discard(given, own)
+    assert location(given).exists() and not location(own).exists()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
