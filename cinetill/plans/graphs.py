@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.plans.joins import lookup, union_all
-from cinetill.plans.lineage import discard, materialize, supersede
+from cinetill.plans.lineage import discard, materialize, sized_like, supersede
 
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` to ``root``, the lowest node of its component; roots get no row."""
-    return component_stars(links).select(F.col("high").alias("node"), F.col("low").alias("root"))
+    return component_stars(links.select("high", "low").distinct()).toDF("node", "root")
 
 
 def component_stars(links: DataFrame) -> DataFrame:
@@ -23,9 +23,9 @@ def component_stars(links: DataFrame) -> DataFrame:
     ``links`` has the columns ``high`` and ``low``, with ``high > low``. Alternating large-star and
     small-star steps (Kiveris et al., 2014) roughly halve the length of chains with each pass.
     """
-    links = materialize(links.select("high", "low").distinct())
+    links = materialize(links)
     while not _only_stars(links):
-        links = supersede(_small_star(_large_star(links)), links)
+        links = supersede(sized_like(_small_star(_large_star(links)), links), links)
     return links
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetill.sources.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_here: ContextVar[list[str]] = ContextVar("made_here")
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -48,14 +47,12 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     """Write rows to shared storage and read them back, in their own session or in ``spark``.
 
     Unlike an RDD checkpoint, Parquet lets later steps prune columns and see the true size, on
-    which Spark bases its choice between broadcasting and shuffling. The shuffle files behind the
-    rows are released at once, since nothing depends on them any more.
+    which Spark bases its choice between broadcasting and shuffling.
     """
     spark = spark or rows.sparkSession
     path = fresh_folder(spark, "rows")
     _made_here.get([]).append(path)
-    with _releasing_shuffles(rows.sparkSession):
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folders[stored] = path
     return stored
@@ -75,6 +72,15 @@ def supersede(rows: DataFrame, *sources: DataFrame) -> DataFrame:
     return stored
 
 
+def sized_like(rows: DataFrame, scan: DataFrame) -> DataFrame:
+    """Finish rows in about as many tasks, and so files, as a plain scan of their size takes.
+
+    The tables of a loop are often far smaller than the job's shuffle partitions were chosen for.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(scan.rdd.getNumPartitions(), cores))
+
+
 @contextmanager
 def temporary_results(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Remove the folders that ``materialize`` makes within the block once the block ends.
@@ -100,13 +106,3 @@ def temporary_results(spark: SparkSession) -> Iterator[Callable[[DataFrame], Dat
 def _remove(spark: SparkSession, path: str) -> None:
     system, folder = locate(spark, path)
     system.delete(folder, True)
-
-
-@contextmanager
-def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -13,7 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetill.plans.lineage import materialize
+from cinetill.plans.lineage import materialize, sized_like
 
 BLOCK = "_block"
 
@@ -85,14 +85,20 @@ class BlockWindow:
         return totals.withColumn(name, F.col(name) + value).drop(BLOCK)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
-    """Number a whole table from 1 with a single range shuffle. ``order`` must have no ties."""
+def number_rows(
+    rows: DataFrame, order: Sequence[Column | str], name: str, like: DataFrame | None = None
+) -> DataFrame:
+    """Number a whole table from 1 with a single range shuffle. ``order`` must have no ties.
+
+    ``like`` is a stored table of about the same size, if one is known; see ``sized_like``.
+    """
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
-    blocks = materialize(
+    blocks = (
         rows.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumns({BLOCK: F.spark_partition_id(), name: position})
     )
+    blocks = materialize(blocks if like is None else sized_like(blocks, like))
     sizes = dict(blocks.groupBy(BLOCK).count().collect())
     starts = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=1)
     first_number = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[F.col(BLOCK)]
