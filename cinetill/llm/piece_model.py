@@ -19,6 +19,8 @@ _CHARACTER_MAP, _DUMMY_PREFIX, _TRIM_SPACES, _ESCAPE_SPACES = 2, 3, 4, 5
 _UNIGRAM, _BPE = 1, 2
 # The sizes of protobuf's fixed-width wire types.
 _FIXED_BYTES = {1: 8, 5: 4}
+# Where to break a text that spells the name of a byte piece, which must not be read as that byte.
+_BYTE_NAME = r"<(?=0x[0-9A-F]{2}>)"
 
 
 class Kind(IntEnum):
@@ -76,15 +78,19 @@ class PieceModel:
         names = [f" {p.kind.name} {p.text}" if p.kind in hidden else p.text for p in self.pieces]
         unknown = [piece.kind for piece in self.pieces].index(Kind.UNKNOWN)
         fallback = bool(self._trainer.get(_BYTE_FALLBACK))
+        marking = [pre_tokenizers.Metaspace(MARKER, "never", split=False)]
         if self._algorithm == _UNIGRAM:
-            model = models.Unigram(list(zip(names, self._unigram_scores())), unknown, fallback)
+            scored = [(name, piece.score) for name, piece in zip(names, self.pieces)]
+            model = models.Unigram(scored, unknown, fallback)
+            if fallback:
+                marking.append(pre_tokenizers.Split(Regex(_BYTE_NAME), "merged_with_previous"))
         else:
             ids = {name: number for number, name in enumerate(names)}
             model = models.BPE(
                 ids, self._merges(), unk_token=names[unknown], fuse_unk=True, byte_fallback=fallback
             )
         tokenizer = Tokenizer(model)
-        tokenizer.pre_tokenizer = pre_tokenizers.Metaspace(MARKER, "never", split=False)
+        tokenizer.pre_tokenizer = pre_tokenizers.Sequence(marking)
         whole = [piece.text for piece in self.pieces if piece.kind == Kind.USER_DEFINED]
         tokenizer.add_tokens([AddedToken(text, normalized=False) for text in whole])
         unknown_surface = self._trainer.get(_UNKNOWN_SURFACE, " ⁇ ".encode()).decode()
@@ -99,11 +105,6 @@ class PieceModel:
         )
         return tokenizer
 
-    def _unigram_scores(self) -> list[float]:
-        """Score byte pieces so low that spelling out a name like ``<0x41>`` always beats them."""
-        last_resort = 7 * (min(piece.score for piece in self.pieces) - 1)
-        return [last_resort if piece.kind == Kind.BYTE else piece.score for piece in self.pieces]
-
     def _merges(self) -> list[tuple[str, str]]:
         """List every way to join two pieces into a third, best score first.
 
@@ -116,6 +117,12 @@ class PieceModel:
         return sorted(merges, key=lambda pair: (-scores[pair[0] + pair[1]], -len(pair[0])))
 
 
+def without_normaliser(file: bytes) -> bytes:
+    """Switch a model file's normaliser off; in protobuf, later fields override earlier ones."""
+    rules = bytes([_CHARACTER_MAP << 3 | 2, 0, _DUMMY_PREFIX << 3, 0, _TRIM_SPACES << 3, 0])
+    return file + bytes([_NORMALISER << 3 | 2, len(rules)]) + rules
+
+
 def _piece(fields: dict) -> Piece:
     (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))
     return Piece(fields[_TEXT].decode(), score, Kind(fields.get(_KIND, Kind.NORMAL)))

@@ -21,9 +21,9 @@ from cinetill.llm.arrays import Ragged
 TOKEN = np.dtype("<u4")
 CHUNK_BYTES = 8 << 20
 
-_MEMO_BYTES = 96 << 20
+_MEMO_BYTES = 80 << 20
+_WORDS_PER_CALL = 8192
 _WORDS_PER_INPUT = 256
-_INPUTS_PER_CALL = 32
 
 # Texts are cut before a space unless a neighbour might be white space too: an ASCII one, the last
 # byte of the SentencePiece marker before it, or a first byte of a Unicode space after it.
@@ -57,10 +57,11 @@ class WordMemo:
         entries = np.full(len(words), -1)
         entries[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         if (new := np.flatnonzero(entries < 0)).size:
-            results = self._translate(words.take(new))
+            unknown, calls = words.take(new), range(0, len(new), _WORDS_PER_CALL)
+            results = [self._translate(unknown.slice(at, _WORDS_PER_CALL)) for at in calls]
             entries[new] = len(self._words) + np.arange(len(new))
-            self._words = pa.concat_arrays([self._words, words.take(new)])
-            self._results = pa.concat_arrays([self._results, results])
+            self._words = pa.concat_arrays([self._words, unknown])
+            self._results = pa.concat_arrays([self._results, *results])
         return self._results.take(entries)
 
 
@@ -84,21 +85,18 @@ class Encoder:
 
     def __call__(self, strings: pa.Array) -> Ragged:
         texts = Ragged.of_texts(strings)
-        return self._memo(texts, _word_starts(texts) if self._by_word else texts.bounds).view(TOKEN)
+        return self._memo(texts, word_starts(texts) if self._by_word else texts.bounds).view(TOKEN)
 
     def _encode(self, words: pa.Array) -> pa.Array:
-        ids, counts = [], []
-        inputs = batched(words.view(pa.string()).to_numpy(zero_copy_only=False), _WORDS_PER_INPUT)
-        for call in batched(inputs, _INPUTS_PER_CALL):
-            encoded = self._tokenizer.encode_batch(
-                call, is_pretokenized=True, add_special_tokens=False
-            )
-            ids.append(np.fromiter(chain.from_iterable(one.ids for one in encoded), TOKEN))
-            counts += [
-                np.bincount(np.array(one.word_ids, np.int64), minlength=len(given))
-                for one, given in zip(encoded, call)
-            ]
-        return Ragged.of_lengths(np.concatenate(ids), np.concatenate(counts)).to_binaries()
+        strings = words.view(pa.string()).to_numpy(zero_copy_only=False)
+        inputs = list(batched(strings, _WORDS_PER_INPUT))
+        found = self._tokenizer.encode_batch(inputs, is_pretokenized=True, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(encoding.ids for encoding in found), TOKEN)
+        counts = [
+            np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(given))
+            for encoding, given in zip(found, inputs)
+        ]
+        return Ragged.of_lengths(ids, np.concatenate(counts)).to_binaries()
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -146,7 +144,8 @@ def document_encoder(
     return encode
 
 
-def _word_starts(texts: Ragged) -> np.ndarray:
+def word_starts(texts: Ragged) -> np.ndarray:
+    """Find the spaces before which texts can be cut without changing their tokens."""
     data = texts.values
     is_inner_space = np.append(data == 0x20, False)
     is_inner_space[texts.bounds] = is_inner_space[texts.bounds - 1] = False
