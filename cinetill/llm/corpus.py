@@ -1,17 +1,35 @@
-"""Opening document tables, and telling their rows apart when ids are missing or repeated."""
+"""Opening and storing tables, and telling documents apart when ids are missing or repeated."""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetill.plans.lineage import supersede
+
 # The characters that separate words, as the inside of a regular expression's character class.
 BLANKS = r"\x20\x09-\x0D"
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Open ``<name>.parquet`` of a data folder."""
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def store(rows: DataFrame, *sources: DataFrame) -> DataFrame:
+    """Write rows to shared storage, then free their stored ``sources`` and their shuffle files.
+
+    Spark would keep those files, which can be as large as the corpus, until a garbage collection.
+    """
+    settings = rows.sparkSession.conf
+    before = settings.get(_SHUFFLE_CLEANUP)
+    settings.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        return supersede(rows, *sources)
+    finally:
+        settings.set(_SHUFFLE_CLEANUP, before)
+
+
 def doc_id() -> Column:
     """A document's id as a long."""
     return F.col("doc_id").cast("long").alias("doc_id")

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetill.llm import corpus
-from cinetill.plans.lineage import materialize
 
 
 def find_copies(
@@ -37,7 +36,7 @@ def find_copies(
 def drop_copies(documents: DataFrame, salts: int | None = None) -> DataFrame:
     """Keep exactly one row of each group of ``find_copies``, unchanged and with all its columns."""
     winners = _grouped_rows(documents, salts, F.xxhash64).where("key = winner").select("key")
-    return corpus.keep_rows(documents, materialize(winners.distinct()))
+    return corpus.keep_rows(documents, corpus.store(winners.distinct()))
 
 
 def _grouped_rows(

@@ -4,9 +4,9 @@ Documents with equal sets become one node. Nodes that share a band meet in its b
 sketches are compared; only pairs that pass have their texts fetched and their full sets compared.
 
 Buckets are cut into blocks, and their pairs are never listed. First each node is only linked to
-the most similar lower node that it meets, which joins a large group of near copies in linear
-work. After that only pairs across components can still matter. All of those are swept, in tiles of
-two blocks, so no candidate is lost to the blocking.
+one lower node: the lowest that is surely similar, or else the most similar. That joins a large
+group of near copies in linear work. After that only pairs across components can still matter. All
+of those are swept, in tiles of two blocks, so no candidate is lost to the blocking.
 """
 
 import math
@@ -21,7 +21,7 @@ from cinetill.llm import arrays, corpus, sketches
 from cinetill.llm.sketches import Similarity
 from cinetill.plans.graphs import component_stars
 from cinetill.plans.joins import lookup, matching
-from cinetill.plans.lineage import materialize, supersede, temporary_results
+from cinetill.plans.lineage import materialize, sized_like, supersede, temporary_results
 from cinetill.plans.ordering import number_rows
 
 BLOCK_SIZE = 512
@@ -67,13 +67,14 @@ def _grouped_rows(documents: DataFrame, similarity: Similarity, block_size: int)
         rows = materialize(signed.select("key", "signature.*"))
         first = F.min(F.struct("key", "n_shingles", "sketch", "bands")).alias("first")
         sets = rows.where("n_shingles > 0").groupBy("digest").agg(first)
-        nodes = number_rows(sets.select("digest", "first.*"), ["key"], "node")
+        nodes = number_rows(sets.select("digest", "first.*"), ["key"], "node", like=rows)
 
         stars = _Linker(documents, nodes, similarity, block_size).stars()
         roots = nodes.select(F.col("node").alias("component"), F.col("key").alias("winner"))
         winners = lookup(_with_component(nodes.select("node", "digest"), stars), roots, "component")
         winner = F.coalesce("winner", "key").alias("winner")
-        return keep(lookup(rows, winners, "digest", "left").select("key", "n_shingles", winner))
+        grouped = lookup(rows, winners, "digest", "left").select("key", "n_shingles", winner)
+        return keep(sized_like(grouped, rows))
 
 
 class _Linker:
@@ -90,12 +91,12 @@ class _Linker:
             .agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"))
             .where("size > 1")
         )
-        self._members = materialize(
-            lookup(banded, shared.drop("size"), "bucket").withColumn("component", F.col("node"))
-        )
+        members = lookup(banded, shared, "bucket").withColumn("component", F.col("node"))
+        self._members = corpus.store(sized_like(members.drop("size"), nodes))
         contested = matching(nodes.select("node", "key"), self._members, "node")
         texts = documents.select(corpus.row_key(), corpus.text().alias("text"))
-        self._texts = materialize(lookup(texts, contested, "key").drop("key").distinct())
+        texts = lookup(texts, contested, "key").drop("key").distinct()
+        self._texts = corpus.store(sized_like(texts, nodes))
 
     def stars(self) -> DataFrame:
         """Link each node, as ``high``, to the lowest node of its component, as ``low``.
@@ -103,13 +104,16 @@ class _Linker:
         Nearest links are added again as long as the sweep would be large and they keep halving it.
         """
         members, sweep_before = self._members, math.inf
-        stars = component_stars(self._nearest_links(members))
+        stars = self._joined(self._nearest_links(members))
         while True:
-            members = supersede(_open_buckets(members, stars), members)
+            members = supersede(sized_like(_open_buckets(members, stars), members), members)
             size, sweep = members.agg(F.count("*"), F.sum(_tile_count())).first()
             if not size or sweep <= 4 * size or 2 * sweep > sweep_before:
-                return component_stars(stars.union(self._remaining_links(members)))
-            stars, sweep_before = component_stars(stars.union(self._nearest_links(members))), sweep
+                return self._joined(stars.union(self._remaining_links(members)))
+            stars, sweep_before = self._joined(stars.union(self._nearest_links(members))), sweep
+
+    def _joined(self, links: DataFrame) -> DataFrame:
+        return component_stars(sized_like(links.distinct(), self._nodes))
 
     def _nearest_links(self, members: DataFrame) -> DataFrame:
         block = F.pmod(F.xxhash64("bucket", "node"), F.col("blocks"))
@@ -119,7 +123,7 @@ class _Linker:
             _nearest_in_blocks,
             "node long, component long, estimate double, partner long, partner_component long",
         )
-        best = F.max(F.struct("estimate", "partner", "partner_component")).alias("best")
+        best = F.min(F.struct(-F.col("estimate"), "partner", "partner_component")).alias("best")
         pairs = offers.groupBy("node", "component").agg(best)
         both_ends = """inline(array(
             struct(node, component, array(best.partner) as partners),
@@ -211,7 +215,7 @@ def _close_pairs(similarity: Similarity, tiles: pa.RecordBatch) -> list[np.ndarr
 def _nearest_in_blocks(similarity: Similarity, blocks: pa.RecordBatch) -> pa.RecordBatch:
     nodes, components = arrays.numbers(blocks, "node", "component")
     later, earlier, estimates = _close_pairs(similarity, blocks)
-    highest = np.zeros(len(nodes))
+    estimates, highest = np.minimum(estimates, similarity.sure_estimate), np.zeros(len(nodes))
     np.maximum.at(highest, later, estimates)
     best = estimates == highest[later]
     rows, first = np.unique(later[best], return_index=True)

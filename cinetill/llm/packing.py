@@ -22,7 +22,7 @@ from cinetill.llm import arrays, corpus
 from cinetill.llm.arrays import Ragged
 from cinetill.llm.tokenizing import document_encoder
 from cinetill.plans.joins import union_all
-from cinetill.plans.lineage import materialize, temporary_results
+from cinetill.plans.lineage import materialize, sized_like, temporary_results
 from cinetill.plans.ordering import number_rows
 
 CAPACITY = 2048
@@ -82,7 +82,8 @@ def best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         empty = spark.range(opened, opened + sweep.new_sequences)
         opened += sweep.new_sequences
         with temporary_results(spark) as keep:
-            moves = keep(sweep.run(waiting.union(empty.select("id", F.lit(capacity), F.lit(True)))))
+            moves = sweep.run(waiting.union(empty.select("id", F.lit(capacity), F.lit(True))))
+            moves = keep(sized_like(moves, waiting))
         placed.append(moves.where("offset is not null").select("id", "sequence_id", "offset"))
         waiting = moves.where("offset is null and size > 0").select("id", "size", "is_gap")
     return stored.join(union_all(placed), "id").select("row.*", "sequence_id", "offset")
@@ -112,7 +113,7 @@ class _Sweep:
     def run(self, waiting: DataFrame) -> DataFrame:
         """Give the pieces that find a gap their place, and the gaps their new ``size``."""
         usable = waiting.where(F.col("size") >= int(np.flatnonzero(self.pieces)[0]))
-        ranked = number_rows(usable, [F.desc("size"), F.desc("is_gap"), "id"], "rank")
+        ranked = number_rows(usable, [F.desc("size"), F.desc("is_gap"), "id"], "rank", like=usable)
         steps, bases = self._stack_heights()
         step, is_gap, size = _by_kind(steps), F.col("is_gap"), F.col("size")
         slots = ranked.select("*", F.explode(F.sequence(F.lit(1), F.abs(step))).alias("slot"))

@@ -21,7 +21,7 @@ from cinetill.llm import arrays, corpus
 from cinetill.llm.arrays import Ragged
 from cinetill.llm.minimisers import Segments, merge_ranges
 from cinetill.plans.joins import lookup, union_all
-from cinetill.plans.lineage import discard, materialize, supersede
+from cinetill.plans.lineage import discard, materialize
 
 BUCKET_SIZE = 1000
 
@@ -50,7 +50,7 @@ def with_repeated_spans(
     for length in lengths:
         segments = _shared_segments(texts, partial(_cuts, cut, length), bucket_size)
         crowded = segments.where("crowded")
-        texts = supersede(_distinct_segments(crowded), texts)
+        texts = corpus.store(_distinct_segments(crowded), texts)
         buckets = segments.where("not crowded").drop("crowded")
         if length == lengths[-1]:
             buckets = buckets.unionByName(texts.drop("copies"))
@@ -60,7 +60,7 @@ def with_repeated_spans(
             partial(_search_buckets, search, length),
             f"key {_KEY}, begin long, end long",
         )
-        found.append(supersede(searched.union(_copied_spans(crowded, texts)), segments))
+        found.append(corpus.store(searched.union(_copied_spans(crowded, texts)), segments))
         if texts.isEmpty():
             break
     discard(texts)
@@ -90,11 +90,11 @@ def _shared_segments(
         .groupBy("key", "offset")
         .agg(F.collect_set(F.struct("begin", "end", "minimiser", "crowded")).alias("cuts"))
     )
-    wanted = supersede(wanted.withColumn("cuts", F.sort_array("cuts")), outlines)
+    wanted = corpus.store(wanted.withColumn("cuts", F.sort_array("cuts")), outlines)
     segments = lookup(texts, wanted, ["key", "offset"]).mapInArrow(
         _slice_texts, f"key {_KEY}, offset long, minimiser long, crowded boolean, text binary"
     )
-    return supersede(segments, wanted)
+    return corpus.store(segments, wanted)
 
 
 def _distinct_segments(segments: DataFrame) -> DataFrame:

@@ -53,6 +53,11 @@ class Similarity:
         variance = SKETCH_BITS / 4 * (1 - fading**2) + fading**2 * unshared * (2 * share - 1)
         return _from_odd_bits(SKETCH_BITS / 2 * (1 - fading) + _DEVIATIONS * math.sqrt(variance))
 
+    @property
+    def sure_estimate(self) -> float:
+        """The estimate from which a pair is hardly ever below the threshold."""
+        return self.percent / 100 + (self.percent / 100 - self.least_estimate) * 2 / 3
+
     def holds(self, one: np.ndarray, other: np.ndarray) -> bool:
         """Compare two full sets."""
         shared = np.count_nonzero(one[np.searchsorted(one, other) % len(one)] == other)
