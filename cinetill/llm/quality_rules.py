@@ -32,10 +32,10 @@ _MAX_REPEAT_PERCENT = 20
 class Limits:
     """The greatest distances that pass, and the lengths below which a histogram is only noise."""
 
-    char_distance: float = 0.3
-    word_distance: float = 0.36
-    min_chars: int = 100
-    min_words: int = 100
+    char_distance: float = 0.28
+    word_distance: float = 0.32
+    min_chars: int = 300
+    min_words: int = 80
 
 
 def language_references(documents: DataFrame, common_words: int = 20) -> DataFrame:

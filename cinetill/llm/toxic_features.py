@@ -22,18 +22,21 @@ SECOND_PERSON = """
 """.split()
 # Digits and signs that stand in for letters, and those letters.
 _LOOKALIKES = bytes.maketrans(b"013457@$", b"oieastas")
+_PUNCTUATION = punctuation + "¡¿«»“”„"
 _DISGUISED = r"\pL[\d@$*#!]+\pL|\pL[._-]\pL[._-]\pL"
 
-# A term enters a tier of the lexicon if at least this share of the documents with it is toxic.
-TIERS = (0.5, 0.75, 0.9)
-STEM_LENGTH = 4
+# A term enters a tier of the lexicon if toxic texts use it this many times more than expected. One
+# text counts for fewer uses than the first tier takes, however often it repeats a term.
+TIERS = (6, 12, 32)
+USES_PER_TEXT = 5
+STEM_LENGTHS = (3, 4, 5)
 # A lexicon word is aimed at the reader if a second-person word is at most this many words away.
 REACH = 4
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Terms, which are words and stems like ``idio ``, and the number of tiers each is in."""
+    """Terms, which are words and stems like ``idio 4``, and the number of tiers each is in."""
 
     terms: pa.Array
     tiers: np.ndarray
@@ -50,11 +53,14 @@ class Spellings:
         self.words = Words(Ragged.of_texts(strings))
         self.numbers, written = self.words.numbered()
         self.written = written.view(pa.string())
-        bare = Ragged.of_texts(pc.utf8_trim(pc.utf8_lower(self.written), punctuation + "¡¿«»“”„"))
+        bare = Ragged.of_texts(pc.utf8_trim(pc.utf8_lower(self.written), _PUNCTUATION))
         letters = np.frombuffer(bare.values.tobytes().translate(_LOOKALIKES), np.uint8)
         self.plain = Ragged(letters, bare.bounds).to_binaries().view(pa.string())
-        stems = pc.utf8_slice_codeunits(self.plain, 0, STEM_LENGTH)
-        self.stems = pc.binary_join_element_wise(stems, "", " ")
+        starts = (pc.utf8_slice_codeunits(self.plain, 0, length) for length in STEM_LENGTHS)
+        self.stems = [
+            pc.binary_join_element_wise(start, str(length), " ")
+            for start, length in zip(starts, STEM_LENGTHS)
+        ]
 
     def places(self, flags: np.ndarray | pa.Array) -> np.ndarray:
         """Find the words whose spelling is flagged."""
@@ -65,22 +71,25 @@ class Spellings:
         return np.diff(np.searchsorted(places, self.words.bounds))
 
 
-def document_frequencies(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """List the terms of some texts, and the number of texts with each."""
+def term_uses(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """List the terms of some texts and count their uses, up to ``USES_PER_TEXT`` in each text."""
     spellings = Spellings(strings)
-    terms, counts = [], []
-    for kind in (spellings.plain.dictionary_encode(), spellings.stems.dictionary_encode()):
-        used = arrays.distinct(spellings.words.per_text(kind.indices.to_numpy()[spellings.numbers]))
-        terms.append(kind.dictionary)
-        counts.append(np.bincount(used.values))
-    return pa.concat_arrays(terms), np.concatenate(counts)
+    texts = spellings.words.per_text(spellings.numbers).owners()
+    kinds = [terms.dictionary_encode() for terms in (spellings.plain, *spellings.stems)]
+    counts = []
+    for kind in kinds:
+        uses = np.sort(texts << 32 | kind.indices.to_numpy()[spellings.numbers])
+        surplus = np.flatnonzero(uses[USES_PER_TEXT:] == uses[:-USES_PER_TEXT])
+        counts.append(np.bincount(np.delete(uses, surplus) & 0xFFFFFFFF))
+    return pa.concat_arrays([kind.dictionary for kind in kinds]), np.concatenate(counts)
 
 
 def features(lexicon: Lexicon, strings: pa.Array) -> pa.Array:
     """Give each text's number of words, and the count and density of each kind of telling word."""
     spellings = Spellings(strings)
     plain, written = spellings.plain, spellings.written
-    tiers, stem_tiers = lexicon.tiers_of(plain), lexicon.tiers_of(spellings.stems)
+    tiers = lexicon.tiers_of(plain)
+    stem_tiers = np.max([lexicon.tiers_of(stems) for stems in spellings.stems], axis=0)
     insults = np.asarray(pc.is_in(plain, pa.array(INSULTS)))
     disguised = np.asarray(pc.match_substring_regex(written, _DISGUISED))
     offensive = insults | (tiers > 0)

@@ -26,8 +26,6 @@ from cinetill.plans.lineage import materialize, temporary_results
 
 FOLDS = 5
 
-# A term's toxic share counts this many further harmless documents, so rare terms rank lower.
-_DOUBT = 2
 _CHUNK_BYTES = 4 << 20
 
 
@@ -57,7 +55,7 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from at most ``max_rows`` documents; see ``training_sample``.
 
-    The lexicon holds the ``max_terms`` terms with the highest toxic share. With labels of one
+    The lexicon holds the ``max_terms`` terms that toxic texts favour most. With labels of one
     class, all texts get one score on its side of 0.5; without any labels they count as harmless.
     """
     spark = documents.sparkSession
@@ -82,28 +80,35 @@ def fit_toxicity(
 
 
 class _TermCounts:
-    """For the most toxic terms, the numbers of harmless and toxic documents in each fold."""
+    """For the most telling terms, their uses in the harmless and toxic texts of each fold.
+
+    A term's lift is its toxic uses over one more than its harmless uses would lead one to expect.
+    """
 
     def __init__(self, sample: DataFrame, max_terms: int):
+        sizes = dict(sample.groupBy("label").agg(F.sum(F.length("text"))).collect())
+        self._expected = sizes.get(1, 0) / (sizes.get(0) or 1)
         cells = sample.select("text", (2 * F.col("fold") + F.col("label")).alias("cell"))
-        found = cells.mapInArrow(_count_terms, "term string, cell long, documents long")
-        in_cell = [F.when(F.col("cell") == cell, F.col("documents")) for cell in range(2 * FOLDS)]
+        found = cells.mapInArrow(_count_terms, "term string, cell long, uses long")
+        cell, uses = F.col("cell"), F.col("uses")
+        harmless, toxic = (F.sum(F.when(cell % 2 == n, uses).otherwise(0)) for n in (0, 1))
+        in_cells = [F.sum(F.when(cell == n, uses).otherwise(0)) for n in range(2 * FOLDS)]
         terms = found.groupBy("term").agg(
-            F.array(*(F.sum(count.otherwise(0)) for count in in_cell)).alias("cells"),
-            F.sum(F.col("cell") % 2 * F.col("documents")).alias("toxic"),
-            F.sum("documents").alias("documents"),
+            F.array(in_cells).alias("cells"), self._lift(harmless, toxic).alias("lift")
         )
-        share = F.col("toxic") / (F.col("documents") + _DOUBT)
-        candidates = terms.where((F.col("toxic") > 1) & (share >= TIERS[0] / 2))
-        top = candidates.orderBy(share.desc(), "term").limit(max_terms).toArrow()
+        candidates = terms.where(F.col("lift") >= TIERS[0] / 2)
+        top = candidates.orderBy(F.desc("lift"), "term").limit(max_terms).toArrow()
         self._terms = top["term"].combine_chunks()
         self._cells = top["cells"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS, 2)
 
     def lexicon(self, without_fold: int | None = None) -> Lexicon:
-        harmless, toxic = self._cells[:, np.arange(FOLDS) != without_fold].sum(axis=1).T
-        tiers = np.searchsorted(TIERS, toxic / (harmless + toxic + _DOUBT), "right")
+        uses = self._cells[:, np.arange(FOLDS) != without_fold].sum(axis=1)
+        tiers = np.searchsorted(TIERS, self._lift(*uses.T), "right")
         return Lexicon(self._terms.filter(tiers > 0), tiers[tiers > 0])
 
+    def _lift[T: (Column, np.ndarray)](self, harmless: T, toxic: T) -> T:
+        return toxic / (harmless * self._expected + 1)
+
 
 def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
@@ -111,9 +116,9 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for cell in np.unique(cells):
             texts = batch["text"].filter(cells == cell)
             for part in arrays.chunks(texts, _CHUNK_BYTES):
-                terms, counts = toxic_features.document_frequencies(texts[part])
+                terms, counts = toxic_features.term_uses(texts[part])
                 yield pa.record_batch(
-                    {"term": terms, "cell": np.full_like(counts, cell), "documents": counts}
+                    {"term": terms, "cell": np.full_like(counts, cell), "uses": counts}
                 )
 
 
