@@ -6,14 +6,13 @@ best explain what is left get two-dimensional tables in the same way. A predicti
 entry from each table, so the model can be read directly.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
 _BINS, _PAIR_BINS = 128, 16
-_TREE_DEPTH = 2
 _LEARNING_RATE = 0.1
 _RIDGE = 1.0
 
@@ -59,7 +58,7 @@ def fit_additive_model(
 
     def strength(term: Term) -> float:
         sums = _histograms(term, term.cells(matrix), labels, log_odds)
-        return sum(pull**2 / (weight + _RIDGE) for _, pull, weight in _leaves(sums, term.table))
+        return sum(_gain(_total(sums[leaf])) for leaf in _leaves(sums))
 
     candidates = (_blank_term(pair, coarse) for pair in combinations(range(len(coarse)), 2))
     interactions = sorted(candidates, key=strength, reverse=True)[:pairs]
@@ -88,9 +87,10 @@ def _boost(
     all_cells = [term.cells(matrix) for term in terms]
     for _ in range(cycles):
         for term, cells in zip(terms, all_cells):
-            tree = np.zeros_like(term.table)
-            for leaf, pull, weight in _leaves(_histograms(term, cells, labels, log_odds), tree):
-                leaf += _LEARNING_RATE * pull / (weight + _RIDGE)
+            sums, tree = _histograms(term, cells, labels, log_odds), np.zeros_like(term.table)
+            for leaf in _leaves(sums):
+                pull, weight = _total(sums[leaf])
+                tree[leaf] = _LEARNING_RATE * pull / (weight + _RIDGE)
             term.table[...] += tree
             log_odds += tree.ravel()[cells]
 
@@ -105,23 +105,35 @@ def _histograms(
     return np.stack(sums, axis=-1).reshape(*term.table.shape, 2)
 
 
-def _leaves(
-    sums: np.ndarray, table: np.ndarray, depth: int = _TREE_DEPTH
-) -> Iterator[tuple[np.ndarray, float, float]]:
-    """Grow a greedy tree on histograms; yield each leaf's part of ``table``, pull and weight."""
-    pull, weight = sums.reshape(-1, 2).sum(axis=0)
-    best_gain, best = pull**2 / (weight + _RIDGE), None
-    for axis, bins in enumerate(table.shape if depth else ()):
-        left = np.moveaxis(sums, axis, 0).reshape(bins, -1, 2).sum(axis=1).cumsum(axis=0)[:-1]
-        sides = np.stack([left, (pull, weight) - left])
-        gains = (sides[..., 0] ** 2 / (sides[..., 1] + _RIDGE)).sum(axis=0)
-        if gains.max(initial=0) > best_gain:
-            best_gain, best = gains.max(), ([gains.argmax() + 1], axis)
-    if best is None:
-        yield table, pull, weight
-    else:
-        for half in zip(np.split(sums, *best), np.split(table, *best)):
-            yield from _leaves(*half, depth - 1)
+def _leaves(sums: np.ndarray) -> list[tuple[slice, ...]]:
+    """Find the cells of the four leaves of the best tree for a term's histograms.
+
+    One feature is cut twice in a row. The two cuts of a pair are chosen together, because neither
+    need gain anything alone.
+    """
+    if sums.ndim == 2:
+        return [(leaf,) for half in _halves(sums, slice(0, None)) for leaf in _halves(sums, half)]
+    both = sums.cumsum(axis=0).cumsum(axis=1)
+    rows, columns, total = both[:, -1:], both[-1:], both[-1, -1]
+    quadrants = (both, rows - both, columns - both, total - rows - columns + both)
+    best = np.unravel_index(sum(map(_gain, quadrants)).argmax(), sums.shape[:2])
+    return list(product(*((slice(cut + 1), slice(cut + 1, None)) for cut in best)))
+
+
+def _halves(sums: np.ndarray, bins: slice) -> list[slice]:
+    left = sums[bins].cumsum(axis=0)
+    if len(left) < 2:
+        return [bins]
+    cut = bins.start + (_gain(left) + _gain(left[-1] - left)).argmax() + 1
+    return [slice(bins.start, cut), slice(cut, bins.stop)]
+
+
+def _total(sums: np.ndarray) -> np.ndarray:
+    return sums.reshape(-1, 2).sum(axis=0)
+
+
+def _gain(sums: np.ndarray) -> np.ndarray:
+    return sums[..., 0] ** 2 / (sums[..., 1] + _RIDGE)
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:

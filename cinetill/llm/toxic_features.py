@@ -85,7 +85,14 @@ def term_uses(strings: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def features(lexicon: Lexicon, strings: pa.Array) -> pa.Array:
-    """Give each text's number of words, and the count and density of each kind of telling word."""
+    """Give each text's ``word_counts``, followed by their densities."""
+    counts = np.column_stack(list(word_counts(lexicon, strings).values()))
+    densities = counts[:, 1:] / np.maximum(counts[:, :1], 1)
+    return Ragged.of_matrix(np.hstack([counts, densities])).to_lists()
+
+
+def word_counts(lexicon: Lexicon, strings: pa.Array) -> dict[str, np.ndarray]:
+    """Count all words of each text, and then each kind of telling word."""
     spellings = Spellings(strings)
     plain, written = spellings.plain, spellings.written
     tiers = lexicon.tiers_of(plain)
@@ -93,22 +100,21 @@ def features(lexicon: Lexicon, strings: pa.Array) -> pa.Array:
     insults = np.asarray(pc.is_in(plain, pa.array(INSULTS)))
     disguised = np.asarray(pc.match_substring_regex(written, _DISGUISED))
     offensive = insults | (tiers > 0)
-    kinds = [
-        *(found > tier for found in (tiers, stem_tiers) for tier in range(len(TIERS))),
-        insults,
-        disguised,
-        disguised & offensive,
-        pc.utf8_is_upper(written),
-        pc.match_substring_regex(written, r"[!?]"),
-        pc.match_substring_regex(written, r"[[:punct:]]{2}"),
-    ]
-    pronouns = spellings.places(pc.is_in(plain, pa.array(SECOND_PERSON)))
-    aimed = _near(spellings.words, spellings.places(offensive), pronouns)
-    places = [*map(spellings.places, kinds), pronouns, aimed]
-    counts = np.column_stack([spellings.count(found) for found in places])
-    n_words = spellings.words.counts[:, None]
-    matrix = np.hstack([n_words, counts, counts / np.maximum(n_words, 1)])
-    return Ragged.of_matrix(matrix).to_lists()
+    kinds = {
+        **{f"words_from_lift_{lift}": tiers > n for n, lift in enumerate(TIERS)},
+        **{f"stems_from_lift_{lift}": stem_tiers > n for n, lift in enumerate(TIERS)},
+        "insults": insults,
+        "disguised": disguised,
+        "disguised_offence": disguised & offensive,
+        "capitals": pc.utf8_is_upper(written),
+        "exclamations": pc.match_substring_regex(written, r"[!?]"),
+        "heavy_punctuation": pc.match_substring_regex(written, r"[[:punct:]]{2}"),
+        "second_person": pc.is_in(plain, pa.array(SECOND_PERSON)),
+    }
+    places = {kind: spellings.places(flags) for kind, flags in kinds.items()}
+    places["aimed"] = _near(spellings.words, spellings.places(offensive), places["second_person"])
+    counts = {kind: spellings.count(found) for kind, found in places.items()}
+    return {"words": spellings.words.counts, **counts}
 
 
 def _near(words: Words, places: np.ndarray, others: np.ndarray) -> np.ndarray:
