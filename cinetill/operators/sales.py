@@ -7,7 +7,7 @@ from cinetill.functions.dates import in_years
 from cinetill.operators.catalogue import attribute_values
 from cinetill.plans.joins import lookup
 from cinetill.plans.lineage import materialize
-from cinetill.plans.pairs import closest_partners
+from cinetill.plans.partners import closest_partners
 from cinetill.plans.ranking import leaders
 
 

@@ -14,7 +14,7 @@ from cinetill.functions.patterns import fits, occurs_in
 from cinetill.operators.catalogue import genre_sets, movie_cards, rows_of
 from cinetill.plans.joins import lookup, matching, salted_join
 from cinetill.plans.lineage import materialize
-from cinetill.plans.pattern_join import pattern_join
+from cinetill.plans.pattern_join import pattern_hits
 
 ANY_GENRE = "%"
 
@@ -64,16 +64,13 @@ def answer_searches(requests: DataFrame, movies: DataFrame, attributes: DataFram
     titles = movies.select("movieid", F.lower("movietitle").alias("text")).dropna()
     titles = materialize(titles.join(genre_sets(attributes), "movieid"))
 
-    found = (
-        pattern_join(questions.select("pattern").distinct(), titles, "movieid")
-        .groupBy("pattern", "genres")
-        .agg(F.count("*").alias("hits"), F.min("movieid").alias("first_movieid"))
-    )
+    patterns = questions.select("pattern").distinct()
+    found = materialize(pattern_hits(patterns, titles, "movieid", per="genres"))
     answers = (
         salted_join(found, questions, "pattern")
         .where(F.exists("genres", lambda genre: _allows(F.col("wanted"), genre)))
         .groupBy(question)
-        .agg(F.sum("hits").alias("hits"), F.min("first_movieid").alias("first_movieid"))
+        .agg(F.sum("hits").alias("hits"), F.min("first_hit").alias("first_movieid"))
     )
     answered = lookup(searches, answers, question, "left").fillna({"hits": 0})
     return answered.select("event_id", "hits", "first_movieid")

@@ -1,66 +1,71 @@
 """First-come, all-or-nothing allocation of scarce stock, decided in parallel.
 
 A refused order uses no stock, so each decision depends on earlier ones and a single running total
-would refuse too many. Each pass decides the orders whose fate is already certain:
+would refuse too many. Each pass first decides the orders whose fate is already certain:
 
 * an order that needs more of a product than is left is refused;
 * an order that fits even if all undecided orders before it are served is served.
 
-That settles most orders in a few passes, but few of a long chain in which each waits for the one
-before. So when a pass gains little, or little is left, one task decides a bounded number of the
-earliest claims. The outcome is exactly that of serving orders one at a time.
+What remains falls into contests: sets of orders that scarce products connect. Contests cannot
+affect each other, so each advances in a task of its own, by a bounded piece of its earliest claims.
+Only a single long chain of rivals is sequential. The outcome is that of serving orders one by one.
 """
 
-import math
+from itertools import groupby
+from operator import itemgetter
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetill.functions.events import EVENT_ORDER, turn
+from cinetill.functions.events import EVENT_ORDER
+from cinetill.plans.graphs import connected_components
 from cinetill.plans.joins import lookup, matching, union_all, without
-from cinetill.plans.lineage import materialize
+from cinetill.plans.lineage import discard, materialize, temporary_results
 from cinetill.plans.ordering import BlockWindow
+from cinetill.plans.ranking import top_k
 
-# The most claims that are ever decided by a single task.
-SERIAL_LIMIT = 20_000
+# The number of claims by which a contest advances in one pass.
+PIECE_SIZE = 20_000
 
-# A pass has gained little if it leaves more than this share of the claims undecided.
-_STALLED = 0.95
 
-
-def refused_orders(claims: DataFrame, serial_limit: int = SERIAL_LIMIT) -> DataFrame:
+def refused_orders(claims: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     """Return the ``orderid`` of each order that stock cannot cover when its turn comes.
 
     ``claims`` has one row per ``orderid`` and ``prod_id``, with a positive ``quantity``, the
     product's non-null ``stock``, and the order's turn as ``ts`` and ``event_id``.
     """
-    refused, undecided = [], math.inf
+    claims = claims.select("orderid", *EVENT_ORDER, "prod_id", "quantity", "stock")
+    refused = []
     while True:
-        oversized = claims.where("quantity > stock").select("orderid").distinct()
-        refused.append(oversized)
-        claims = materialize(_contested(lookup(claims, oversized, "orderid", "left_anti")))
-        before, undecided = undecided, claims.count()
-        if undecided <= serial_limit:
-            return union_all([*refused, _refused_in_turn(claims)])
-        if undecided > _STALLED * before and serial_limit:
-            earliest = _earliest_orders(claims, serial_limit)
-            refused.append(materialize(_refused_in_turn(earliest)))
-            served = without(earliest, refused[-1], "orderid")
-            claims = materialize(_after_serving(without(claims, earliest, "orderid"), served))
-        claims = materialize(_still_waiting(claims))
-
-
-def _contested(claims: DataFrame) -> DataFrame:
-    """Drop the claims on products of which there is enough for everyone."""
-    scarce = claims.groupBy("prod_id", "stock").agg(F.sum("quantity").alias("demand"))
-    return lookup(claims, scarce.where("demand > stock").select("prod_id"), "prod_id", "left_semi")
+        with temporary_results(claims.sparkSession) as keep:
+            turned_down, undecided = _one_pass(claims, piece_size)
+            refused.append(keep(turned_down))
+            undecided = keep(undecided)
+        discard(claims)
+        claims = undecided
+        if claims.isEmpty():
+            discard(claims)
+            return union_all(refused)
+
+
+def _one_pass(claims: DataFrame, piece_size: int) -> tuple[DataFrame, DataFrame]:
+    """Return the orders that this pass refuses, and the claims that it leaves undecided."""
+    oversized = claims.where("quantity > stock").select("orderid").distinct()
+    waiting = materialize(_still_waiting(lookup(claims, oversized, "orderid", "left_anti")))
+    decided = materialize(_decide_pieces(waiting, piece_size))
+    served = lookup(waiting, decided.where("served"), "orderid", "left_semi")
+    undecided = _after_serving(lookup(waiting, decided, "orderid", "left_anti"), served)
+    return oversized.union(decided.where("not served").select("orderid")), undecided
 
 
 def _still_waiting(claims: DataFrame) -> DataFrame:
-    """Serve the orders that are sure to fit, and return the others' claims on what is left."""
+    """Serve the orders that are sure to fit, and return the others' claims on scarce products."""
     queue = BlockWindow(["prod_id"], EVENT_ORDER).running_total(claims, F.col("quantity"), "demand")
-    waiting = materialize(queue.where("demand > stock").select("orderid").distinct())
-    return _after_serving(matching(claims, waiting, "orderid"), without(claims, waiting, "orderid"))
+    doubtful = materialize(queue.where("demand > stock").select("orderid", "prod_id"))
+    scarce = matching(claims, doubtful, "prod_id")
+    served = without(scarce, doubtful, "orderid")
+    return _after_serving(matching(scarce, doubtful, "orderid"), served)
 
 
 def _after_serving(claims: DataFrame, served: DataFrame) -> DataFrame:
@@ -70,26 +75,33 @@ def _after_serving(claims: DataFrame, served: DataFrame) -> DataFrame:
     return lookup(claims, taken, "prod_id", "left").withColumn("stock", left).drop("taken")
 
 
-def _earliest_orders(claims: DataFrame, limit: int) -> DataFrame:
-    """Take at most ``limit`` of the first claims, leaving out an order that this might cut."""
-    first = materialize(claims.orderBy(*EVENT_ORDER).limit(limit))
-    return without(first, first.agg(F.max_by("orderid", turn()).alias("orderid")), "orderid")
-
-
-def _refused_in_turn(claims: DataFrame) -> DataFrame:
-    """Decide the earliest claims, whose number the caller has bounded, in one task."""
-
-    def decide(_, rows):
-        left = dict(zip(rows["prod_id"], rows["stock"]))
-        orders = {}
-        for claim in rows.sort_values(list(EVENT_ORDER)).itertuples():
-            orders.setdefault(claim.orderid, {})[claim.prod_id] = claim.quantity
-        refused = []
-        for orderid, wanted in orders.items():
-            if all(quantity <= left[product] for product, quantity in wanted.items()):
-                left.update({product: left[product] - wanted[product] for product in wanted})
-            else:
-                refused.append(orderid)
-        return rows.loc[rows["orderid"].isin(refused), ["orderid"]].drop_duplicates()
-
-    return claims.groupBy(F.lit(True)).applyInPandas(decide, "orderid bigint")
+def _with_contests(claims: DataFrame) -> DataFrame:
+    """Name each claim's ``contest`` after the lowest product that orders connect it with."""
+    lowest = claims.groupBy("orderid").agg(F.min("prod_id").alias("low"))
+    links = lookup(claims, lowest, "orderid").withColumnRenamed("prod_id", "high")
+    roots = connected_components(links.where("high > low")).toDF("prod_id", "contest")
+    named = lookup(claims, roots, "prod_id", "left")
+    return named.withColumn("contest", F.coalesce("contest", "prod_id"))
+
+
+def _decide_pieces(claims: DataFrame, piece_size: int) -> DataFrame:
+    """Tell for the orders in the first piece of every contest whether they are ``served``."""
+
+    def decide(piece: pa.Table) -> pa.Table:
+        rows = piece.sort_by("place").to_pylist()
+        left = {claim["prod_id"]: claim["stock"] for claim in rows}
+        served = {}
+        for orderid, order in groupby(rows, itemgetter("orderid")):
+            after = {line["prod_id"]: left[line["prod_id"]] - line["quantity"] for line in order}
+            served[orderid] = min(after.values()) >= 0
+            if served[orderid]:
+                left |= after
+        # The last order of a full piece may have further claims, so it waits for the next pass.
+        if len(rows) == piece_size:
+            served.popitem()
+        orders, verdicts = pa.array(served.keys(), "int64"), pa.array(served.values(), "bool")
+        return pa.table({"orderid": orders, "served": verdicts})
+
+    pieces = top_k(_with_contests(claims), "contest", [*EVENT_ORDER, "prod_id"], piece_size)
+    contests = pieces.drop(*EVENT_ORDER).groupBy("contest")
+    return contests.applyInArrow(decide, "orderid bigint, served boolean")

@@ -9,6 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetill.plans.lineage import materialize
 from cinetill.session import split_skewed_joins
 
 Keys = str | Sequence[str]
@@ -43,15 +44,25 @@ def without(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     return lookup(rows, keys, on, "left_anti").select(rows.columns)
 
 
-def salted_join(spread: DataFrame, copied: DataFrame, on: Keys, salts: int = 16) -> DataFrame:
-    """Inner-join two tables that both repeat keys, sharing each key among ``salts`` tasks.
+def salted_join(
+    spread: DataFrame, copied: DataFrame, on: Keys, rows_per_salt: int = 100_000
+) -> DataFrame:
+    """Inner-join two tables that both repeat keys, with as many salts as a key's output needs.
 
     Adaptive execution detects skew by input size, so it misses keys whose output is what is large.
     For the same reason neither side is broadcast, which would leave the work to the other's tasks.
+    Both sides are read twice.
     """
-    spread = spread.withColumn("_salt", F.pmod(F.hash(*spread.columns), F.lit(salts)))
-    copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return spread.join(copied.hint("merge"), [*key_list(on), "_salt"]).drop("_salt")
+    keys, salts = key_list(on), F.coalesce("_salts", F.lit(1))
+    left = spread.groupBy(keys).agg(F.count("*").alias("_left"))
+    sizes = left.join(copied.groupBy(keys).agg(F.count("*").alias("_right")), keys)
+    needed = F.least("_left", F.ceil(F.col("_left") / rows_per_salt * F.col("_right")))
+    heavy = materialize(sizes.select(*keys, needed.alias("_salts")).where("_salts > 1"))
+    own_salt = F.pmod(F.xxhash64(*spread.columns), salts)
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+    spread = lookup(spread, heavy, keys, "left").select(*spread.columns, own_salt.alias("_salt"))
+    copied = lookup(copied, heavy, keys, "left").select(*copied.columns, every_salt.alias("_salt"))
+    return spread.join(copied.hint("merge"), [*keys, "_salt"]).drop("_salt")
 
 
 def union_all(tables: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:

@@ -1,6 +1,6 @@
 """Exact co-occurrence counts that do not pair up the members of a giant group.
 
-Both public functions take memberships: distinct, non-null ``(group, item)`` rows.
+Memberships are distinct, non-null ``(group, item)`` rows.
 
 A group of at most one tile costs a bounded amount of work per member. For larger groups there is a
 prefix filter: each item stays away from the largest one that it is in. Of the groups that two
@@ -19,9 +19,6 @@ from cinetill.plans.ranking import top_k
 # The expected number of members on each side of one unit of work.
 TILE_SIZE = 64
 
-# Ranking treats this many of the largest groups as giants; any more are counted like other groups.
-MAX_GIANTS = 5
-
 
 def repeated_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """Find the items ``a < b`` that share at least two groups: ``shared`` and ``first_group``."""
@@ -29,63 +26,14 @@ def repeated_pairs(memberships: DataFrame, tile_size: int = TILE_SIZE) -> DataFr
     return _counted_pairs(memberships, in_large, tile_size).where("shared >= 2")
 
 
-def closest_partners(memberships: DataFrame, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
-    """Rank each item's ``k`` best partners by ``shared`` groups, ties going to the lower id.
-
-    Only ``k`` partners are wanted, so even the overlap of several giant groups is not paired up:
-    those groups become bits of a mask per item. Partners that never meet can then share only
-    giants and one more large group, and ``_lowest_ids`` finds the few of them that matter.
-    """
-    in_large = _in_large_groups(memberships, tile_size)
-    giants = _giant_groups(in_large, tile_size**2)
-    is_giant = F.col("group").isin(giants)
-    bit = F.pow(F.lit(2), F.array_position(F.lit(giants).cast("array<bigint>"), F.col("group")) - 1)
-    masks = in_large.where(is_giant).groupBy("item").agg(F.sum(bit).cast("int").alias("mask"))
-    memberships, in_large = memberships.where(~is_giant), in_large.where(~is_giant)
-
-    counted = _counted_pairs(memberships, in_large, tile_size)
-    for side in "ab":
-        counted = lookup(counted, masks.toDF(side, f"mask_{side}"), side, "left")
-    both_ways = counted.selectExpr(
-        "stack(2, a, b, b, a) as (item, partner)",
-        "shared + nvl(bit_count(mask_a & mask_b), 0) as shared",
-    )
-    ranking = [F.desc("shared"), "partner"]
-    partners = (
-        top_k(both_ways, "item", ranking, k)
-        .drop("place")
-        .unionByName(_lowest_ids(in_large, masks, k))
-        .groupBy("item", "partner")
-        .agg(F.max("shared").alias("shared"))
-    )
-    return top_k(partners, "item", ranking, k)
-
-
-def _giant_groups(in_large: DataFrame, above: int) -> list[int]:
-    sizes = in_large.where(F.col("size") > above).select("group", "size").distinct()
-    return [row["group"] for row in sizes.orderBy(F.desc("size"), "group").take(MAX_GIANTS)]
-
-
-def _lowest_ids(in_large: DataFrame, masks: DataFrame, k: int) -> DataFrame:
-    """Offer each item the ``k`` lowest other ids in every circle that it is in.
-
-    A circle is the items that are in certain giants and at most one other large group. Partners
-    that share no more than that differ only by id, so no others among them can win a place.
-    """
-    with_group = lookup(in_large, masks, "item", "left").fillna({"mask": 0})
-    giants_only = masks.selectExpr("item", "mask", "0 as group", "0 as shared")
-    circle = ["group", "giants", "shared"]
-    members = (
-        with_group.selectExpr("item", "mask", "group", "1 as shared")
-        .union(giants_only)
-        .withColumn("giants", F.explode(F.sequence(F.lit(0), "mask")))
-        .where("giants & mask = giants")
-        .withColumn("shared", F.col("shared") + F.bit_count("giants"))
-        .where("shared > 0")
-    )
-    lowest = top_k(members, circle, ["item"], k + 1).select(*circle, F.col("item").alias("partner"))
-    offered = lookup(members, lowest, circle).where("item != partner")
-    return offered.select("item", "partner", "shared")
+def meetings(members: DataFrame, *details: str) -> DataFrame:
+    """Bring the members ``x`` and ``y`` of a group together, two of its ``tiles`` at a time."""
+    tile, member = F.pmod(F.xxhash64("item"), "tiles"), F.struct("item", *details)
+    from_own_on = F.explode(F.sequence(tile, F.col("tiles") - 1))
+    up_to_own = F.explode(F.sequence(F.lit(0), tile))
+    xs = members.select("group", member.alias("x"), tile.alias("low"), from_own_on.alias("high"))
+    ys = members.select("group", member.alias("y"), up_to_own.alias("low"), tile.alias("high"))
+    return xs.join(ys, ["group", "low", "high"]).where("low < high or x.item < y.item")
 
 
 def _in_large_groups(memberships: DataFrame, tile_size: int) -> DataFrame:
@@ -112,7 +60,7 @@ def _counted_pairs(memberships: DataFrame, in_large: DataFrame, tile_size: int)
     x_smaller = x["largest"] <= y["largest"]
     left_out = F.when(x_smaller, x["largest"]["group"]).when(~x_smaller, y["largest"]["group"])
     candidates = (
-        _meetings(members)
+        meetings(members, "largest")
         .groupBy(
             F.least(x["item"], y["item"]).alias("a"),
             F.greatest(x["item"], y["item"]).alias("b"),
@@ -131,13 +79,3 @@ def _counted_pairs(memberships: DataFrame, in_large: DataFrame, tile_size: int)
         (F.col("met") + F.col("group").isNotNull().cast("int")).alias("shared"),
         F.least("first_met", "group").alias("first_group"),
     )
-
-
-def _meetings(members: DataFrame) -> DataFrame:
-    """Bring the members ``x`` and ``y`` of a group together, one pair of its tiles at a time."""
-    tile, member = F.pmod(F.xxhash64("item"), "tiles"), F.struct("item", "largest")
-    from_own_on = F.explode(F.sequence(tile, F.col("tiles") - 1))
-    up_to_own = F.explode(F.sequence(F.lit(0), tile))
-    xs = members.select("group", member.alias("x"), tile.alias("low"), from_own_on.alias("high"))
-    ys = members.select("group", member.alias("y"), up_to_own.alias("low"), tile.alias("high"))
-    return xs.join(ys, ["group", "low", "high"]).where("low < high or x.item < y.item")

@@ -1,24 +1,51 @@
 """Match many wildcard patterns against many texts without trying every pair.
 
 A text can only contain a pattern if it contains each of the pattern's literal stretches. Every
-pattern is therefore joined to the texts on its rarest gram, and only those texts are checked.
+pattern is therefore joined to the texts on its rarest gram, and only those texts are checked. A
+pattern of wildcards alone just asks for a least length, and is answered from counts per length.
 """
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetill.functions.patterns import literal_runs, occurs_in
 from cinetill.plans.joins import lookup, matching, salted_join
 from cinetill.plans.lineage import materialize
 
-# A pattern uses the greatest size that it can. Size 0 serves patterns made only of wildcards.
-GRAM_SIZES = (0, 1, 2, 4, 8)
+# A pattern uses the greatest size that it can.
+GRAM_SIZES = (1, 2, 4, 8)
 
 
-def pattern_join(patterns: DataFrame, texts: DataFrame, text_id: str) -> DataFrame:
-    """Pair each distinct ``pattern`` with every row of ``texts`` whose ``text`` contains it."""
+def pattern_hits(patterns: DataFrame, texts: DataFrame, text_id: str, per: str) -> DataFrame:
+    """Count the ``hits`` of each distinct ``pattern`` in ``text``, grouped by the column ``per``.
+
+    ``first_hit`` is the lowest ``text_id`` among them. Where there are no hits there is no row.
+    """
+    has_literal = F.col("pattern").rlike("[^%_]")
+    counts = [F.count("*").alias("hits"), F.min(text_id).alias("first_hit")]
+    by_gram = _gram_join(patterns.where(has_literal), texts, text_id).groupBy("pattern", per)
+
+    lengths = texts.dropna(subset="text").groupBy(per, F.length("text").alias("length"))
+    longest_first = Window.partitionBy(per).orderBy(F.desc("length"))
+    long_enough = lengths.agg(*counts).select(
+        per,
+        F.sum("hits").over(longest_first).alias("hits"),
+        F.min("first_hit").over(longest_first).alias("first_hit"),
+        F.sequence(F.lead("length", default=-1).over(longest_first) + 1, "length").alias("least"),
+    )
+    least = F.length(F.replace("pattern", F.lit("%"))).alias("least")
+    by_length = salted_join(
+        long_enough.withColumn("least", F.explode("least")),
+        patterns.where(~has_literal).select("pattern", least),
+        "least",
+    )
+    return by_gram.agg(*counts).unionByName(by_length.drop("least"))
+
+
+def _gram_join(patterns: DataFrame, texts: DataFrame, text_id: str) -> DataFrame:
+    """Pair each pattern, which has a literal character, with every text that contains it."""
     runs = literal_runs(F.col("pattern"))
     longest_run = F.array_max(F.transform(runs, lambda run: F.length(run)))
     best_size = F.array_max(F.filter(F.lit(list(GRAM_SIZES)), lambda size: size <= longest_run))
@@ -32,7 +59,7 @@ def pattern_join(patterns: DataFrame, texts: DataFrame, text_id: str) -> DataFra
         .groupBy("pattern")
         .agg(F.min(F.struct("count", "gram"))["gram"].alias("gram"))
     )
-    candidates = salted_join(postings, rarest, "gram").drop("gram")
+    candidates = salted_join(postings, materialize(rarest), "gram").drop("gram")
     return lookup(candidates, texts, text_id).where(occurs_in(F.col("text"), F.col("pattern")))
 
 

@@ -12,14 +12,16 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from cinetill.plans import allocation
+from cinetill.plans import allocation, pairs
 from cinetill.plans.allocation import refused_orders
 from cinetill.plans.graphs import connected_components, distances
 from cinetill.plans.joins import lookup, matching, salted_join, without
 from cinetill.plans.lineage import discard, materialize, shared_folder, temporary_results
+from cinetill.plans.narrowing import with_keys
 from cinetill.plans.ordering import BLOCK, BlockWindow, assign_ids, number_rows
-from cinetill.plans.pairs import closest_partners, repeated_pairs
-from cinetill.plans.pattern_join import pattern_join
+from cinetill.plans.pairs import repeated_pairs
+from cinetill.plans.partners import closest_partners
+from cinetill.plans.pattern_join import pattern_hits
 from cinetill.plans.ranking import top_k
 from tests.support import bag, minute, plan_of, settings
 
@@ -108,11 +110,28 @@ def test_matching_and_without_divide_rows_whatever_their_keys(frame):
 def test_salting_changes_no_row_of_a_join(frame):
     left = frame("key int, a int", [(n % 2, n // 3) for n in range(30)])
     right = frame("key int, b int", [(0, 1), (0, 1), (0, 2), (7, 3), (None, 4)])
-    assert bag(salted_join(left, right, "key")) == bag(left.join(right, "key"))
+    assert bag(salted_join(left, right, "key", rows_per_salt=10)) == bag(left.join(right, "key"))
+
+
+def test_salts_follow_the_output_of_each_key(spark):
+    rows = spark.range(220).select((F.col("id") < 200).alias("heavy"), "id")
+    joined = salted_join(rows, rows.toDF("heavy", "other"), "heavy", rows_per_salt=500)
+    tasks = joined.select("heavy", F.spark_partition_id()).distinct()
+    assert bag(tasks, "heavy") == {(True,): 8, (False,): 1}
+
+
+def test_keys_reach_the_scan_as_ranges(spark, frame):
+    table = materialize(spark.range(-5, 9000).union(spark.range(2**62, 2**62 + 2)))
+    keys = frame("id bigint", zip([-3, 7, 7, None, 2**62 + 1, -(2**63)]))
+    narrowed = with_keys(table, keys, "id")
+    assert bag(narrowed) == bag(zip([-3, 7, 2**62 + 1]))
+    assert "And(GreaterThanOrEqual(id,-3),LessThanOrEqual(id,7))" in plan_of(narrowed)
+    assert bag(with_keys(table, 7, "id")) == bag(with_keys(table, [7, 7, -9], "id")) == {(7,): 1}
+    assert with_keys(table, keys.limit(0), "id").isEmpty()
 
 
 def random_groups(seed: int) -> dict[int, set[int]]:
-    """Draw small groups, along with more giants than ranking has bits for."""
+    """Draw small groups, along with large ones of several sizes."""
     draw = Random(seed)
     sizes = [50, 35, 25, 20, 18, 17, 17, 1, *(draw.randrange(2, 7) for _ in range(40))]
     draw.shuffle(sizes)
@@ -168,6 +187,23 @@ def test_ranking_does_not_pair_up_the_overlap_of_giant_groups(spark):
     )
 
 
+def test_twenty_giant_groups_with_the_same_members_make_few_candidates(spark, frame, monkeypatch):
+    met = []
+
+    def watched(members):
+        met.append(pairs.meetings(members))
+        return met[-1]
+
+    monkeypatch.setattr("cinetill.plans.partners.meetings", watched)
+    giants = spark.range(50_000).selectExpr("explode(sequence(1L, 20L)) as group", "id as item")
+    ranked = closest_partners(giants.union(frame(MEMBERSHIPS, [(0, 5), (0, 40_000)])), 10)
+    ranked = materialize(ranked)
+    assert ranked.count() == 500_000 and sum(candidates.count() for candidates in met) == 1
+    assert bag(ranked.where("item = 5"), "place", "partner", "shared") == bag(
+        [(1, 40_000, 21), *zip(range(2, 11), [0, 1, 2, 3, 4, 6, 7, 8, 9], [20] * 9)]
+    )
+
+
 def test_components_join_long_shuffled_chains_and_hubs(frame):
     chain = Random(5).sample(range(100, 400), 300)
     edges = [*pairwise(chain), *((99, leaf) for leaf in range(50, 99)), (2, 1), (1, 2)]
@@ -183,8 +219,8 @@ def test_distances_take_the_shortest_chain_of_any_length(frame, length):
     assert bag(found) == bag([(0, 0), (1, 1), (-7, 1), *((n, n - 1) for n in range(2, length + 1))])
 
 
-@pytest.mark.parametrize("serial_limit", [0, 60, 10_000])
-def test_allocation_equals_serving_orders_one_at_a_time(frame, serial_limit):
+@pytest.mark.parametrize("piece_size", [2, 30, 10_000])
+def test_allocation_equals_serving_orders_one_at_a_time(frame, piece_size):
     draw = Random(6)
     stock = {0: 45} | {product: draw.randrange(-1, 14) for product in range(1, 16)}
     orders = [
@@ -202,37 +238,42 @@ def test_allocation_equals_serving_orders_one_at_a_time(frame, serial_limit):
         else:
             refused.append((order,))
     claims = [(o, ts, o, p, q, stock[p]) for ts, o, wanted in orders for p, q in wanted.items()]
-    assert bag(refused_orders(frame(CLAIMS, claims), serial_limit)) == bag(refused)
+    assert bag(refused_orders(frame(CLAIMS, claims), piece_size)) == bag(refused)
 
 
-def test_a_long_chain_of_rival_orders_needs_few_passes(frame, monkeypatch):
-    passes = Mock(wraps=allocation._still_waiting)
-    monkeypatch.setattr(allocation, "_still_waiting", passes)
-    claims = [(n, minute(0), n, product, 1, 1) for n in range(300) for product in (n, n + 1)]
-    refused = refused_orders(frame(CLAIMS, claims), serial_limit=202)
-    assert bag(refused) == bag(zip(range(1, 300, 2))) and passes.call_count <= 4
+@pytest.mark.parametrize("chains", [1, 100])
+def test_chains_of_rival_orders_advance_side_by_side(frame, monkeypatch, chains):
+    passes = Mock(wraps=allocation._one_pass)
+    monkeypatch.setattr(allocation, "_one_pass", passes)
+    orders = [1000 * chain + n for chain in range(chains) for n in range(300)]
+    claims = [(n, minute(0), n, product, 1, 1) for n in orders for product in (n, n + 1)]
+    refused = refused_orders(frame(CLAIMS, claims), piece_size=202)
+    assert bag(refused) == bag(zip(orders[1::2])) and passes.call_count == 3
 
 
 def test_pattern_join_equals_trying_every_pattern_on_every_text(frame):
     draw = Random(7)
     texts = ["".join(draw.choices("aaab\\\n🎬%.($", k=draw.randrange(16))) for _ in range(80)]
     patterns = {"".join(draw.choices("aaab\\🎬%%__.($", k=draw.randrange(7))) for _ in range(150)}
-    patterns |= {text[1:11] for text in texts[:20]}
+    patterns |= {text[1:11] for text in texts[:20]} | {"", "%", "_%__", "_" * 15, "_" * 16}
 
     def occurs(pattern, text):
         regex = "".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in pattern)
         return re.search(regex, text, re.DOTALL)
 
-    joined = pattern_join(
-        frame("pattern string", zip(patterns)), frame("id int, text string", enumerate(texts)), "id"
+    shelved = frame("id int, text string", enumerate(texts)).withColumn("shelf", F.col("id") % 16)
+    counted = pattern_hits(frame("pattern string", zip(patterns)), shelved, "id", per="shelf")
+    assert bag(counted) == bag(
+        (pattern, shelf, len(hits), hits[0])
+        for pattern in patterns
+        for shelf in range(16)
+        if (hits := [n for n in range(shelf, len(texts), 16) if occurs(pattern, texts[n])])
     )
-    expected = [(p, n) for p in patterns for n, text in enumerate(texts) if occurs(p, text)]
-    assert bag(joined, "pattern", "id") == bag(expected)
 
 
 def test_a_pattern_is_found_at_the_end_of_a_very_long_text(frame):
     texts = frame("id int, text string", [(1, "lorem ipsum " * 50_000 + "the 🎬 end")])
-    joined = pattern_join(frame("pattern string", zip(["m the 🎬 end", "end_"])), texts, "id")
+    joined = pattern_hits(frame("pattern string", zip(["m the 🎬 end", "end_"])), texts, "id", "id")
     assert bag(joined, "pattern") == bag([("m the 🎬 end",)])
 
 
