@@ -1,6 +1,8 @@
 """Money arithmetic. Amounts are decimals, rounded to cents with halves away from zero."""
 
+import json
 from decimal import Decimal
+from fractions import Fraction
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,8 +17,10 @@ LOYALTY_PERCENT = 5
 
 _HUNDREDTH = Decimal("0.01")
 
-# A few units in a double's last place, which keeps exact halves from rounding towards zero.
-_HALF_GUARD = 1 + 2e-15
+# Prices are moved exactly over up to this many years, by ratios of integers of at most 19 digits.
+_EXACT_YEARS = 100
+_RATIO_LIMIT = 10**19
+_CENTS_LIMIT = 10**18
 
 
 def to_money(amount: Column) -> Column:
@@ -55,6 +59,25 @@ def points_earned(total: Column) -> Column:
 
 
 def deflated(price: Column, years: Column, rate: float) -> Column:
-    """Give the price of ``years`` ago under yearly inflation; null if it overflows."""
-    cents = F.try_divide(in_cents(price) * _HALF_GUARD, F.pow(F.lit(1 + rate), years))
-    return from_cents((cents + F.signum(cents) / 2).try_cast("bigint"))
+    """Give the price of ``years`` ago under yearly inflation; null if it overflows.
+
+    The cents are multiplied by a ratio of integers in decimal arithmetic, so even the largest
+    price keeps every digit. Only dates more than a century away go through a double.
+    """
+    growth = 1 + Fraction(str(rate))
+    ratios = [_short_ratio(growth**-age) for age in range(-_EXACT_YEARS, _EXACT_YEARS + 1)]
+    table = F.from_json(F.lit(json.dumps(ratios)), "array<array<decimal(20,0)>>")
+    numerator, denominator = (F.get(table, years + _EXACT_YEARS)[part] for part in (0, 1))
+
+    cents = F.abs(in_cents(price))
+    rough = F.try_divide(cents, F.pow(F.lit(1 + rate), years)) + 0.5
+    exact = F.call_function("div", 2 * cents * numerator + denominator, 2 * denominator)
+    rounded = F.when(rough < 2 * _CENTS_LIMIT, F.coalesce(exact, rough.try_cast("bigint")))
+    return from_cents(rounded * F.when(price < 0, -1).otherwise(1))
+
+
+def _short_ratio(factor: Fraction) -> tuple[int, int]:
+    """Give the closest ratio whose terms are within the limit; that is about 36 correct digits."""
+    if factor > 1:
+        return _short_ratio(1 / factor)[::-1]
+    return max(factor, Fraction(1, _RATIO_LIMIT)).limit_denominator(_RATIO_LIMIT).as_integer_ratio()

@@ -31,8 +31,8 @@ def test_a_mean_just_below_half_a_cent_is_rounded_down(frame):
 def test_deflated_prices_equal_exact_fractions_even_on_halves(frame):
     cases = [
         (Decimal(cents) / 100, years)
-        for cents in [*range(-1300, 1300), 10**9 + 25]
-        for years in range(-3, 9)
+        for cents in [*range(-1300, 1300), 10**9 + 25, 3 * 10**14, 123456789012345675]
+        for years in [*range(-3, 9), 30, 100]
     ]
     prices = frame("price decimal(18,2), years int", cases)
     for price, years, result in prices.select(
