@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.plans.joins import Keys, key_list, lookup, without
+from cinetill.plans.narrowing import with_keys
 
 REMOVED = "_removed"
 
@@ -20,6 +21,14 @@ class Replace:
     partition_by: Sequence[str] = ()
 
 
+@dataclass(frozen=True)
+class ReplacePartitions:
+    """These rows are all that a table has for some ``values`` of its first partition column."""
+
+    rows: DataFrame
+    values: Sequence[str]
+
+
 @dataclass(frozen=True)
 class Append:
     """These rows are added to the table."""
@@ -58,7 +67,8 @@ class Update:
         return self._overwritten(table, "left")
 
     def as_patch(self, table: DataFrame) -> DataFrame:
-        return self._overwritten(table, "inner").withColumn(REMOVED, F.lit(False))
+        stored = with_keys(table, self.rows, self.key)
+        return self._overwritten(stored, "inner").withColumn(REMOVED, F.lit(False))
 
     def _overwritten(self, table: DataFrame, how: str) -> DataFrame:
         keys = key_list(self.key)
@@ -71,4 +81,4 @@ class Update:
         return joined.select([value.alias(name) for name, value in values.items()])
 
 
-Change = DataFrame | Replace | Append | Upsert | Update
+Change = DataFrame | Replace | ReplacePartitions | Append | Upsert | Update

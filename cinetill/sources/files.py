@@ -25,6 +25,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in system.listStatus(location)]
 
 
+def size_of(spark: SparkSession, path: str) -> int:
+    """Add up the bytes of a file, or of all files below a folder."""
+    system, location = locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def file_stamps(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """List the name, length and modification time of a file, or of all files below a folder."""
+    system, location = locate(spark, path)
+    found, stamps = system.listFiles(location, True), []
+    while found.hasNext():
+        entry = found.next()
+        stamps.append((entry.getPath().toString(), entry.getLen(), entry.getModificationTime()))
+    return sorted(stamps)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """Read a small text file."""
     system, location = locate(spark, path)

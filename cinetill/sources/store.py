@@ -4,11 +4,15 @@ Parquet folders cannot be updated in place, and writing several is not atomic. A
 only ever adds files: new data goes to ``tables/<name>/<unique id>``, and one small manifest in
 ``versions/`` then makes all of it visible at once. A job that stops halfway leaves the last
 version intact, and every earlier version stays readable. A store has one writer at a time.
+
+A small change writes only its own rows, as one more part of the table. Parts are merged once the
+later ones together are as large as the one before them. A table thus has logarithmically many
+parts, and is only rewritten after changes of its own size.
 """
 
 import json
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -16,21 +20,22 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetill.plans.joins import key_list, lookup, union_all
-from cinetill.plans.lineage import fresh_folder
+from cinetill.plans.joins import key_list, lookup, union_all, without
+from cinetill.plans.lineage import fresh_folder, materialize, temporary_results
+from cinetill.plans.narrowing import with_keys
 from cinetill.schemas import SCHEMAS
 from cinetill.session import split_skewed_joins
 from cinetill.sources import files
-from cinetill.sources.changes import REMOVED, Append, Change, Replace
-
-# A table is rewritten as a whole once readers would have to merge or list more parts than this.
-MAX_PATCHES = 8
-MAX_FOLDERS = 256
+from cinetill.sources.changes import REMOVED, Append, Change, Replace, ReplacePartitions, Upsert
 
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where a table lies: its ``folders``, overridden by ``key`` by its ``patches`` in order."""
+    """Where a table lies: its ``folders``, overridden by ``key`` by its ``patches`` in order.
+
+    ``moved`` gives the folders of partitions that were replaced. ``job`` names the job that made
+    the table from another shop's tables, if nothing has changed it since.
+    """
 
     schema: str
     folders: list[str]
@@ -38,9 +43,16 @@ class TableFiles:
     partition_by: list[str] = field(default_factory=list)
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    moved: dict[str, str] = field(default_factory=dict)
+    job: str | None = None
 
     def relocated(self, move: Callable[[str], str]) -> "TableFiles":
-        return replace(self, folders=[*map(move, self.folders)], patches=[*map(move, self.patches)])
+        return replace(
+            self,
+            folders=[*map(move, self.folders)],
+            patches=[*map(move, self.patches)],
+            moved={value: move(folder) for value, folder in self.moved.items()},
+        )
 
 
 @dataclass(frozen=True)
@@ -60,7 +72,8 @@ class _Plan:
 class Snapshot:
     """One version of a set of tables. ``snapshot[name]`` reads a table.
 
-    ``progress`` holds what resumable jobs noted when they published this version.
+    ``progress`` holds what resumable jobs noted when they published this version. A branch
+    also knows its ``job``, and the tables that its target already ``held``.
     """
 
     spark: SparkSession
@@ -68,25 +81,30 @@ class Snapshot:
     tables: Mapping[str, TableFiles]
     version: int = 0
     progress: Mapping[str, Any] = field(default_factory=dict)
+    job: str | None = None
+    held: Mapping[str, TableFiles] = field(default_factory=dict)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self.tables[name]
-        rows = self.spark.read.format(table.format).schema(table.schema).load(table.folders)
-        return self._patched(rows, table) if table.patches else rows
+        return self._rows(self.tables[name])
 
     def read(self, *names: str) -> list[DataFrame]:
         """Read several tables."""
         return [self[name] for name in names]
 
-    def branch(self, out_dir: str | None) -> "Snapshot":
-        """Keep these tables, but publish to ``out_dir``, by default a new shared folder."""
+    def branch(self, out_dir: str | None, job: str = "unnamed") -> "Snapshot":
+        """Keep reading these tables, but publish to ``out_dir``, by default a new shared folder.
+
+        What the target already holds stays. A job may replace its own earlier results there, but
+        changing a table that anything else has written would lose that work, and is refused.
+        """
         target = open_store(self.spark, out_dir)
         if target.root == self.root:
             return self
-        return replace(target, tables=self.tables, progress={})
+        held = {name: table for name, table in target.tables.items() if target._owns(table)}
+        return replace(target, tables=self.tables, job=job, held=held)
 
     def resume(self, out_dir: str | None) -> "Snapshot":
         """Go on from the last version in ``out_dir``, or start one from this shop's tables."""
@@ -101,49 +119,93 @@ class Snapshot:
         A DataFrame replaces its table. The first change to a table that lies outside the store
         copies it in; after that, appends, upserts and updates write only their own rows.
         """
-        plans = {name: self._plan(name, change) for name, change in changes.items()}
-        files.run_together(self.spark, [plan.write for plan in plans.values()])
-        written = {name: plan.result for name, plan in plans.items()}
-        return replace(self, tables={**self.tables, **written})
+        if taken := [n for n, table in self.held.items() if n in changes and table.job != self.job]:
+            raise ValueError(
+                f"{self.root} already holds other changes to {', '.join(taken)}. "
+                "To go on from them, use it as the data folder too."
+            )
+        with temporary_results(self.spark):
+            plans = {name: self._plan(name, change) for name, change in changes.items()}
+            files.run_together(self.spark, [plan.write for plan in plans.values()])
+        written = {name: replace(plan.result, job=self.job) for name, plan in plans.items()}
+        held = {name: table for name, table in self.held.items() if name not in written}
+        return replace(self, tables={**self.tables, **written}, held=held)
 
     def publish(self, changes: Mapping[str, Change], **progress: Any) -> "Snapshot":
         """Stage changes, then make all that is staged visible in one step as the next version."""
-        published = replace(
-            self.stage(changes), version=self.version + 1, progress={**self.progress, **progress}
-        )
+        staged = self.stage(changes)
+        tables, progress = {**staged.tables, **staged.held}, {**self.progress, **progress}
+        published = Snapshot(self.spark, self.root, tables, self.version + 1, progress)
         _write_manifest(published)
         return published
 
+    def _owns(self, table: TableFiles) -> bool:
+        return all(path.startswith(f"{self.root}/") for path in table.folders)
+
+    def _rows(self, table: TableFiles) -> DataFrame:
+        reader = self.spark.read.format(table.format).schema(table.schema)
+        rows = reader.load(table.folders)
+        if table.moved:
+            partition = F.col(table.partition_by[0])
+            rows = rows.where(~partition.isin(*table.moved))
+            for folder in dict.fromkeys(table.moved.values()):
+                values = [value for value in table.moved if table.moved[value] == folder]
+                rows = rows.unionByName(reader.load(folder).where(partition.isin(values)))
+        if table.patches:
+            patches = self._patches(table, table.patches)
+            written = _newest(patches, table.key).where(~F.col(REMOVED)).select(rows.columns)
+            rows = written.unionByName(without(rows, union_all(patches), table.key))
+        return rows
+
+    def _patches(self, table: TableFiles, folders: Sequence[str]) -> list[DataFrame]:
+        reader = self.spark.read.schema(f"{table.schema}, {REMOVED} boolean")
+        return [reader.parquet(folder) for folder in folders]
+
     def _plan(self, name: str, change: Change) -> _Plan:
         """Decide how to write a change: as an addition to the table's files, or as a new table."""
         folder = f"{self.root}/tables/{name}/{uuid4().hex}"
+        table = self.tables.get(name)
+        if isinstance(change, ReplacePartitions):
+            content = Replace(change.rows, table.format, table.partition_by)
+            moved = table.moved | dict.fromkeys(change.values, folder)
+            return _Plan(content, folder, replace(table, moved=moved))
         if isinstance(change, DataFrame):
             change = Replace(change)
-        elif name not in self and not isinstance(change, Replace):
+        elif table is None and not isinstance(change, Replace):
             change = Replace(change.applied_to(change.rows.limit(0)))
         elif not isinstance(change, Replace):
-            table, current = self.tables[name], self[name]
+            current = self._rows(table)
             merged = change.applied_to(current)
-            is_own = all(path.startswith(f"{self.root}/") for path in table.folders)
-            can_extend = is_own and not table.partition_by and merged.dtypes == current.dtypes
-            if can_extend and (plan := _extension(table, current, change, folder)):
-                return plan
+            if self._owns(table) and not table.partition_by and merged.dtypes == current.dtypes:
+                if isinstance(change, Append) and not table.patches:
+                    return self._added_folder(table, change, folder)
+                if plan := self._added_patch(table, change, folder):
+                    return plan
             change = Replace(merged, table.format, table.partition_by)
         schema = change.rows.schema.toNullable().toDDL()
         result = TableFiles(schema, [folder], change.format, list(change.partition_by))
         return _Plan(change, folder, result)
 
-    def _patched(self, rows: DataFrame, table: TableFiles) -> DataFrame:
-        reader = self.spark.read.schema(f"{table.schema}, {REMOVED} boolean")
-        patches = union_all(
-            reader.parquet(folder).withColumn("_patch", F.lit(number))
-            for number, folder in enumerate(table.patches)
-        )
-        newest = patches.groupBy(table.key).agg(F.max("_patch").alias("_patch"))
-        if len(table.patches) > 1:
-            patches = lookup(patches, newest, [*table.key, "_patch"], "left_semi")
-        written = patches.where(~F.col(REMOVED)).select(rows.columns)
-        return written.unionByName(lookup(rows, newest, table.key, "left_anti"))
+    def _added_folder(self, table: TableFiles, change: Append, folder: str) -> _Plan:
+        settled = _settled([files.size_of(self.spark, part) for part in table.folders])
+        merging = replace(table, folders=table.folders[settled:])
+        earlier = self._rows(merging) if merging.folders else self._rows(table).limit(0)
+        content = Replace(change.applied_to(earlier), table.format)
+        return _Plan(content, folder, replace(table, folders=[*table.folders[:settled], folder]))
+
+    def _added_patch(self, table: TableFiles, change: Change, folder: str) -> _Plan | None:
+        """Plan a patch, unless it has another key than the others or the table is due a merge."""
+        key = table.key if isinstance(change, Append) else key_list(change.key)
+        base = sum(files.size_of(self.spark, part) for part in table.folders)
+        settled = _settled([base, *(files.size_of(self.spark, part) for part in table.patches)]) - 1
+        if settled < 0 or (table.patches and table.key != key):
+            return None
+        current, change = self._rows(table), replace(change, rows=materialize(change.rows))
+        if isinstance(change, Append):
+            change = Upsert(change.applied_to(with_keys(current, change.rows, key)), key)
+        patches = [*self._patches(table, table.patches[settled:]), change.as_patch(current)]
+        result = replace(table, key=key, patches=[*table.patches[:settled], folder])
+        return _Plan(Replace(_newest(patches, key)), folder, result)
 
 
 # Anything that gives a table for a name.
@@ -169,18 +231,19 @@ def open_store(spark: SparkSession, path: str | None, version: int | None = None
     return _read_manifest(spark, root, version) if version else Snapshot(spark, root, {})
 
 
-def _extension(table: TableFiles, rows: DataFrame, change: Change, folder: str) -> _Plan | None:
-    """Plan to write only a change's own rows, unless the table is due to be rewritten."""
-    if isinstance(change, Append):
-        if table.patches or len(table.folders) >= MAX_FOLDERS:
-            return None
-        added = Replace(change.applied_to(rows.limit(0)), table.format)
-        return _Plan(added, folder, replace(table, folders=[*table.folders, folder]))
-    key = key_list(change.key)
-    if table.patches and (table.key != key or len(table.patches) >= MAX_PATCHES):
-        return None
-    patch = Replace(change.as_patch(rows))
-    return _Plan(patch, folder, replace(table, key=key, patches=[*table.patches, folder]))
+def _settled(sizes: Sequence[int]) -> int:
+    """Count the leading parts that are each larger than all the parts after them together."""
+    return next((n for n, size in enumerate(sizes) if size <= sum(sizes[n + 1 :])), len(sizes))
+
+
+def _newest(patches: Sequence[DataFrame], key: list[str]) -> DataFrame:
+    """Keep each key's rows from the last patch that has it; a null key overrides nothing."""
+    if len(patches) == 1:
+        return patches[0]
+    rows = union_all(patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches))
+    last = rows.groupBy(key).agg(F.max("_patch").alias("_last"))
+    current = lookup(rows, last, key, "left").where("_last is null or _patch = _last")
+    return current.select(patches[0].columns)
 
 
 def _manifest_path(root: str, version: int) -> str:

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from cinetill.sources.changes import Append, Replace, Update, Upsert
-from cinetill.sources.store import MAX_PATCHES, load_tables, open_store
+from cinetill.sources.store import load_tables, open_store
 from tests.support import bag
 
 PAIRS = "key int, value string"
@@ -65,10 +65,7 @@ def test_a_change_may_add_a_column_or_widen_a_type(spark, frame, out_dir):
     )
 
 
-def test_appends_keep_a_tables_layout_and_are_merged_when_they_pile_up(
-    spark, frame, out_dir, monkeypatch
-):
-    monkeypatch.setattr("cinetill.sources.store.MAX_FOLDERS", 2)
+def test_appends_keep_a_tables_layout_and_are_merged_when_they_pile_up(spark, frame, out_dir):
     row = frame(PAIRS, [(1, "x")])
     store = open_store(spark, out_dir).publish(
         {"flat": row, "split": Replace(row, "json", ["value"])}
@@ -82,12 +79,12 @@ def test_appends_keep_a_tables_layout_and_are_merged_when_they_pile_up(
 
 def test_patches_and_their_compaction_equal_changing_a_dictionary(spark, frame, out_dir):
     draw = Random(1)
-    expected = {key: ["start"] for key in range(6)}
+    expected = {key: [f"start {key}"] for key in [*range(6), *range(100, 3000)]}
     store = open_store(spark, out_dir).publish(
-        {"t": frame(PAIRS, [(k, "start") for k in expected])}
+        {"t": frame(PAIRS, [(key, value) for key, (value,) in expected.items()])}
     )
     patch_counts = []
-    for step in range(MAX_PATCHES + 3):
+    for step in range(11):
         replaced, removed = draw.sample(range(9), 2)
         if step % 3 == 2:
             change = Update(frame(PAIRS, [(replaced, f"u{step}")]), "key")
@@ -99,6 +96,26 @@ def test_patches_and_their_compaction_equal_changing_a_dictionary(spark, frame,
         store = store.publish({"t": change})
         patch_counts.append(len(store.tables["t"].patches))
         assert bag(store["t"]) == bag((k, v) for k, values in expected.items() for v in values)
-    assert patch_counts == [*range(1, MAX_PATCHES + 1), 0, 1, 2]
+    assert min(patch_counts) == 1 and 1 < max(patch_counts) <= 4
     again = store.publish({"t": Append(frame(PAIRS, [(removed, "back")]))})
     assert bag(again["t"]) - bag(store["t"]) == bag([(removed, "back")])
+
+
+def test_a_table_is_rewritten_once_its_patches_are_as_large(spark, frame, out_dir):
+    store = open_store(spark, out_dir).publish({"t": frame(PAIRS, [(0, "start")])})
+    store = store.publish({"t": Upsert(frame(PAIRS, [(n, "new") for n in range(500)]), "key")})
+    assert len(store.tables["t"].patches) == 1
+    store = store.publish({"t": Update(frame(PAIRS, [(1, "last")]), "key")})
+    assert not store.tables["t"].patches
+    assert bag(store["t"], "value") == {("new",): 499, ("last",): 1}
+
+
+def test_a_branch_keeps_what_its_target_holds(spark, make_shop, frame, out_dir):
+    shop = load_tables(spark, make_shop(people=[(1, "Ana")]))
+    newcomer = {"people": Append(frame("personid bigint", [(2,)]))}
+    for _ in range(2):
+        shop.branch(out_dir, "hire").publish(newcomer, hired=1)
+    after = shop.branch(out_dir, "buy").publish({"movies": frame("movieid bigint", [(7,)])})
+    assert bag(after["people"], "personid") == bag([(1,), (2,)]) and after.progress == {"hired": 1}
+    with pytest.raises(ValueError, match="other changes to people"):
+        shop.branch(out_dir, "buy").publish(newcomer)
