@@ -51,11 +51,14 @@ def _add_parameter(command: argparse.ArgumentParser, parameter: inspect.Paramete
         kind = next(member for member in get_args(kind) if member is not NoneType)
     several = get_origin(kind) is Sequence
     reader: Callable[[str], Any] | None = _READERS.get(get_args(kind)[0] if several else kind)
+    option = f"--{parameter.name.replace('_', '-')}"
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, help=_HELP.get(parameter.name))
+    elif kind is bool:
+        command.add_argument(option, action="store_true")
     elif reader:
         command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            option,
             type=reader,
             nargs="*" if several else None,
             default=parameter.default,

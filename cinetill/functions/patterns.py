@@ -3,6 +3,11 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The characters that a regular expression reads specially, and what becomes of a pattern's start,
+# of each run of ``%`` and of its end.
+_SPECIAL = r"[\\.\[\]{}()*+?^$|]"
+_START, _SKIP, _END = r"(?s)\A(?>", ")(?>.*?", r"\z)"
+
 
 def fits(text: Column, pattern: Column) -> Column:
     """Tell whether the whole text fits the pattern."""
@@ -15,6 +20,13 @@ def occurs_in(text: Column, pattern: Column) -> Column:
     return F.when(_has_wildcard(pattern), anywhere).otherwise(text.contains(pattern))
 
 
+def fits_sql(text: str, pattern: str) -> str:
+    """State ``fits`` in SQL, for two SQL expressions."""
+    literal = rf"regexp_replace({pattern}, r'{_SPECIAL}', r'\\$0')"
+    stretches = f"regexp_replace(translate({literal}, '_', '.'), '%+', '{_SKIP}')"
+    return f"regexp_like({text}, r'{_START}' || {stretches} || r'{_END}')"
+
+
 def literal_runs(pattern: Column) -> Column:
     """List the stretches of a pattern that lie between its wildcards."""
     return F.split(pattern, "[%_]+")
@@ -30,6 +42,6 @@ def _matches(text: Column, pattern: Column) -> Column:
 
     Each stretch after a ``%`` is an atomic group: its earliest match is always as good as any.
     """
-    literal = F.regexp_replace(pattern, r"[\\.\[\]{}()*+?^$|]", r"\\$0")
-    stretches = F.regexp_replace(F.translate(literal, "_", "."), "%+", ")(?>.*?")
-    return F.regexp_like(text, F.concat(F.lit(r"(?s)\A(?>"), stretches, F.lit(r"\z)")))
+    literal = F.regexp_replace(pattern, _SPECIAL, r"\\$0")
+    stretches = F.regexp_replace(F.translate(literal, "_", "."), "%+", _SKIP)
+    return F.regexp_like(text, F.concat(F.lit(_START), stretches, F.lit(_END)))

@@ -9,17 +9,38 @@ Where plain SQL can state what a job returns, ``sql/<job>.sql`` does, in DuckDB'
 
 from collections.abc import Callable
 from datetime import date
+from functools import wraps
 from importlib import import_module
 from importlib.resources import files
 from inspect import getmembers, isfunction
 from pkgutil import iter_modules
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from cinetill.plans.joins import without
+from cinetill.plans.lineage import temporary_results
+from cinetill.sources.store import Snapshot
 
 # The day up to which the shop's tables are complete, and the default of jobs that need a date.
 BOOKS_DATE = date(2021, 12, 1)
 
 
+def leaves_no_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Have a job store its report and remove all its intermediate tables, also if it fails."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with temporary_results(spark) as keep:
+            return keep(job(spark, *args, **kwargs))
+
+    return run
+
+
+def pending(shop: Snapshot, feed: str, ledger: str) -> DataFrame:
+    """Read the events of a feed that the shop's ledger, if it has one, does not list as applied."""
+    return without(shop[feed], shop[ledger], "event_id") if ledger in shop else shop[feed]
+
+
 def expected_sql(job: str) -> str:
     """Return the SQL statement that gives the same rows as a job with its default parameters."""
     return (files(__name__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")

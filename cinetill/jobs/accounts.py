@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetill.functions.events import events_of
+from cinetill.jobs import leaves_no_scratch, pending
 from cinetill.operators import accounts, signups
 from cinetill.operators.accounts import PROFILE_FIELDS
 from cinetill.plans.joins import union_all
-from cinetill.sources.changes import Update
+from cinetill.sources.changes import Append, Update
 from cinetill.sources.store import load_tables
 
 
@@ -24,13 +26,15 @@ def taken_usernames(spark: SparkSession, data_dir: str) -> DataFrame:
     return signups.taken_usernames(forms, shop["customers"])
 
 
+@leaves_no_scratch
 def register_customers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = 0
 ) -> DataFrame:
     """Turn valid sign-ups into accounts, each with the next id, a welcome balance and a cart."""
     shop = load_tables(spark, data_dir)
     new = signups.register_customers(*shop.read("account_events", "customers", "shop_orders"), seed)
-    shop.branch(out_dir).publish(new.changes() | {"rejected_signups": new.rejected})
+    changes = new.changes() | {"rejected_signups": new.rejected}
+    shop.branch(out_dir, "register_customers").publish(changes)
     ids = ["event_id", "customerid", "cart_orderid"]
     return new.accounts.select(*ids, "username", "email", "balance", "loyalty")
 
@@ -56,7 +60,7 @@ def update_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
     checked = accounts.check_profile_changes(shop["account_events"])
     winners = accounts.update_customers(checked)
     rejected = checked.where("reason is not null").select("ts", "event_id", "customerid", "reason")
-    after = shop.branch(out_dir).publish(
+    after = shop.branch(out_dir, "update_customers").publish(
         {
             "customers": Update(winners.drop("event_id"), "customerid"),
             "rejected_profile_changes": rejected,
@@ -67,10 +71,13 @@ def update_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def top_up_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Credit all top-ups to the customers' balances."""
+    """Credit to the customers' balances all top-ups that have not been credited before."""
     shop = load_tables(spark, data_dir)
-    credited = accounts.top_up_balances(shop["account_events"], shop["customers"])
-    shop.branch(out_dir).publish({"customers": credited.drop("added")})
+    events = pending(shop, "account_events", "top_ups_seen")
+    credited = accounts.top_up_balances(events, shop["customers"])
+    shop.branch(out_dir, "top_up_balances").publish(
+        {"customers": credited.drop("added"), "top_ups_seen": Append(events_of(events, ["top_up"]))}
+    )
     return credited.select("customerid", "added", "balance")
 
 
@@ -80,7 +87,7 @@ def reshape_customers(
     """Strip personal data from the customers, and start each account with a random balance."""
     shop = load_tables(spark, data_dir)
     reshaped = accounts.seed_balances(accounts.reshape_customers(shop["customers"]), seed=seed)
-    after = shop.branch(out_dir).publish({"customers": reshaped})
+    after = shop.branch(out_dir, "reshape_customers").publish({"customers": reshaped})
     return after["customers"].select("customerid", *PROFILE_FIELDS, "promo")
 
 

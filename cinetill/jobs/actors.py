@@ -4,12 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetill.operators import actors
+from cinetill.operators.dimensions import movie_attributes
 from cinetill.operators.documents import to_json_rows
 from cinetill.plans.lineage import materialize
 from cinetill.sources.layout import laid_out
-from cinetill.sources.store import load_tables
-
-CAST_TABLES = ("credits", "people", "movies", "movie_attributes")
+from cinetill.sources.store import Snapshot, load_tables
 
 # What the storefront shows of a row of the top-actors report.
 PAGE_FIELDS = ("actor", "director", "film", "year", "movieid", "num", "debut")
@@ -17,12 +16,12 @@ PAGE_FIELDS = ("actor", "director", "film", "year", "movieid", "num", "debut")
 
 def actor_genre_counts(spark: SparkSession, data_dir: str, *, more_than: int = 4) -> DataFrame:
     """List every genre's regular actors with their number of movies in it."""
-    return actors.actor_genre_counts(*load_tables(spark, data_dir).read(*CAST_TABLES), more_than)
+    return actors.actor_genre_counts(*_cast_tables(load_tables(spark, data_dir)), more_than)
 
 
 def top_actors(spark: SparkSession, data_dir: str, *, genre: str | None = None) -> DataFrame:
     """List the regulars of one genre or all, busiest first, with debut films and directors."""
-    report = actors.top_actors(*load_tables(spark, data_dir).read(*CAST_TABLES), genre)
+    report = actors.top_actors(*_cast_tables(load_tables(spark, data_dir)), genre)
     return report.drop("year_text").orderBy("genre", F.desc("num"), "actorid", "movieid")
 
 
@@ -31,7 +30,7 @@ def top_actors_page(
 ) -> DataFrame:
     """Publish each genre's first top-actor rows as JSON objects for the storefront, by genre."""
     shop = load_tables(spark, data_dir)
-    page = actors.top_actors_page(actors.top_actors(*shop.read(*CAST_TABLES)), n)
+    page = actors.top_actors_page(actors.top_actors(*_cast_tables(shop)), n)
     page = materialize(page.withColumnRenamed("year_text", "year"))
     by_genre = laid_out(
         page.select("genre", "place", *PAGE_FIELDS),
@@ -39,7 +38,7 @@ def top_actors_page(
         sort_by=["place"],
         format="json",
     )
-    shop.branch(out_dir).publish({"top_actor_pages": by_genre})
+    shop.branch(out_dir, "top_actors_page").publish({"top_actor_pages": by_genre})
     return to_json_rows(page, *PAGE_FIELDS, name="payload").select(
         "genre", "place", "actorid", "movieid", "directorid", "num", "debut", "payload"
     )
@@ -58,3 +57,7 @@ def costar_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def costar_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find how many shared casts separate each actor from the busiest one."""
     return actors.costar_distance(load_tables(spark, data_dir)["credits"])
+
+
+def _cast_tables(shop: Snapshot) -> list[DataFrame]:
+    return [*shop.read("credits", "people", "movies"), movie_attributes(shop)]

@@ -1,13 +1,15 @@
 """Jobs on the carts of customers and guests."""
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetill.jobs import BOOKS_DATE
+from cinetill.functions.events import events_of
+from cinetill.jobs import BOOKS_DATE, leaves_no_scratch, pending
 from cinetill.operators import cart_edits, carts, guest_carts
+from cinetill.operators.pages import AccountPages
 from cinetill.plans.joins import lookup
 from cinetill.sources.changes import Append
 from cinetill.sources.store import Snapshot, load_tables
@@ -21,9 +23,14 @@ def open_carts(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.open_carts(orders, "orderdate", "netamount", "tax", "totalamount")
 
 
-def cart_contents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the lines of every customer's cart with title, prices and stock."""
-    return carts.cart_contents(*load_tables(spark, data_dir).read(*CART_TABLES, "movies"))
+def cart_contents(
+    spark: SparkSession, data_dir: str, *, customerids: Sequence[int] | DataFrame | None = None
+) -> DataFrame:
+    """Show the cart lines of every customer, or of the given ones, with title, prices and stock."""
+    shop = load_tables(spark, data_dir)
+    if customerids is not None:
+        return AccountPages(shop, customerids).cart_lines()
+    return carts.cart_contents(*shop.read(*CART_TABLES, "movies"))
 
 
 def cart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,26 +40,40 @@ def cart_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return carts.cart_summary(shop["shop_orders"], contents)
 
 
+@leaves_no_scratch
 def open_new_carts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = BOOKS_DATE
 ) -> DataFrame:
     """Append an empty cart to the orders for every customer who lacks one."""
     shop = load_tables(spark, data_dir)
     opened = carts.open_new_carts(shop["customers"], shop["shop_orders"], as_of)
-    shop.branch(out_dir).publish({"shop_orders": Append(opened)})
+    shop.branch(out_dir, "open_new_carts").publish({"shop_orders": Append(opened)})
     return opened
 
 
+@leaves_no_scratch
 def edit_saved_carts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply customers' cart edits to lines and amounts, refusing what stock cannot cover."""
-    shop = load_tables(spark, data_dir).branch(out_dir)
-    return _publish_edits(shop, cart_edits.edit_saved_carts, "rejected_cart_edits")
+    """Apply customers' new cart edits to lines and amounts, refusing what stock cannot cover."""
+    shop = load_tables(spark, data_dir)
+    requests = pending(shop, "store_requests", "cart_edits_seen").where("customerid is not null")
+    edits = cart_edits.edit_saved_carts(requests, *shop.read(*CART_TABLES))
+    changes = edits.changes(shop["shop_orders"], shop["orderdetail"]) | {
+        "rejected_cart_edits": Append(edits.rejected),
+        "cart_edits_seen": Append(events_of(requests, guest_carts.CART_EDIT_KINDS)),
+    }
+    shop.branch(out_dir, "edit_saved_carts").publish(changes)
+    return edits.lines.drop("written")
 
 
+@leaves_no_scratch
 def merge_guest_carts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Move the carts that guests had at login into their saved carts."""
-    shop = load_tables(spark, data_dir).branch(out_dir)
-    return _publish_edits(shop, cart_edits.merge_guest_carts, "rejected_guest_lines")
+    shop = load_tables(spark, data_dir)
+    edits = cart_edits.merge_guest_carts(*shop.read("store_requests", *CART_TABLES))
+    changes = edits.changes(shop["shop_orders"], shop["orderdetail"])
+    changes["rejected_guest_lines"] = edits.rejected
+    shop.branch(out_dir, "merge_guest_carts").publish(changes)
+    return edits.lines.drop("written")
 
 
 def replay_guest_carts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,20 +90,14 @@ def guest_cart_contents(spark: SparkSession, data_dir: str) -> DataFrame:
     return titled.select("session_id", *product, "quantity", "amount")
 
 
-def guest_cart_quote(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price every guest cart with tax, charging nothing for products under an alert."""
-    return guest_carts.guest_cart_quote(_priced_guest_lines(load_tables(spark, data_dir)))
+def guest_cart_quote(spark: SparkSession, data_dir: str, *, legacy: bool = False) -> DataFrame:
+    """Price every guest cart with tax, charging nothing for products under an alert.
 
-
-def _priced_guest_lines(shop: Snapshot) -> DataFrame:
-    items = guest_carts.replay_guest_carts(shop["store_requests"], shop["inventory"])
-    return guest_carts.price_guest_lines(items, shop["products"], shop["inventory"])
+    ``legacy`` drops the cents of unit prices, as the older books did.
+    """
+    return guest_carts.guest_cart_quote(_priced_guest_lines(load_tables(spark, data_dir), legacy))
 
 
-def _publish_edits(
-    shop: Snapshot, edit: Callable[..., cart_edits.CartEdits], rejected_table: str
-) -> DataFrame:
-    edits = edit(*shop.read("store_requests", *CART_TABLES))
-    changes = edits.changes(shop["shop_orders"], shop["orderdetail"])
-    shop.publish(changes | {rejected_table: edits.rejected})
-    return edits.lines.drop("written")
+def _priced_guest_lines(shop: Snapshot, legacy: bool = False) -> DataFrame:
+    items = guest_carts.replay_guest_carts(shop["store_requests"], shop["inventory"])
+    return guest_carts.price_guest_lines(items, shop["products"], shop["inventory"], legacy)

@@ -1,16 +1,19 @@
 """Listings, searches and related titles from the film catalogue."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetill.operators import catalogue, related, search
+from cinetill.operators import catalogue, dimensions, facets, related, search
+from cinetill.operators.dimensions import catalogue_tables, movie_attributes
+from cinetill.operators.pages import MoviePages
+from cinetill.plans.joins import matching
+from cinetill.plans.lineage import temporary_results
 from cinetill.sources.catalogue_files import entries_with_cast, parse_catalogues
 from cinetill.sources.store import load_tables
 
-CATALOGUE_TABLES = ("movies", "movie_attributes", "credits", "people")
-
 
 def movies_by_year(spark: SparkSession, data_dir: str, *, year: str = "1949") -> DataFrame:
     """List the movies of one year."""
@@ -30,25 +33,30 @@ def clean_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_attribute_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gather every movie's genres, directors and actors into lists."""
-    movies, *others = load_tables(spark, data_dir).read(*CATALOGUE_TABLES)
+    movies, *others = catalogue_tables(load_tables(spark, data_dir))
     return catalogue.movie_attribute_lists(movies.select("movieid"), *others)
 
 
-def movie_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the detail record of every movie that has a genre."""
-    return catalogue.movie_details(*load_tables(spark, data_dir).read(*CATALOGUE_TABLES))
+def movie_details(
+    spark: SparkSession, data_dir: str, *, movieids: Sequence[int] | DataFrame | None = None
+) -> DataFrame:
+    """Build the detail record of every movie that has a genre, or of the given ones."""
+    shop = load_tables(spark, data_dir)
+    if movieids is not None:
+        return MoviePages(shop, movieids).details()
+    return catalogue.movie_details(*catalogue_tables(shop))
 
 
 def catalogue_pages(spark: SparkSession, data_dir: str, *, page_size: int = 100) -> DataFrame:
     """Lay the whole catalogue out as pages of listing cards."""
     shop = load_tables(spark, data_dir)
-    return catalogue.catalogue_pages(*shop.read(*CATALOGUE_TABLES), page_size)
+    return catalogue.catalogue_pages(*catalogue_tables(shop), page_size)
 
 
 def latest_movies(spark: SparkSession, data_dir: str, *, n: int = 400) -> DataFrame:
     """List the newest movies of every country."""
     shop = load_tables(spark, data_dir)
-    return catalogue.latest_movies(shop["movies"], shop["movie_attributes"], n)
+    return catalogue.latest_movies(shop["movies"], movie_attributes(shop), n)
 
 
 def search_page(
@@ -61,13 +69,13 @@ def search_page(
 ) -> DataFrame:
     """Search by title text and genres, and return the first hits as listing cards."""
     shop = load_tables(spark, data_dir)
-    return search.search_page(*shop.read(*CATALOGUE_TABLES), text, genres, n)
+    return search.search_page(*catalogue_tables(shop), text, genres, n)
 
 
 def search_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every search in the request log, to show how many movies each one finds."""
     shop = load_tables(spark, data_dir)
-    return search.answer_searches(*shop.read("store_requests", "movies", "movie_attributes"))
+    return search.answer_searches(*shop.read("store_requests", "movies"), movie_attributes(shop))
 
 
 def most_related_movies(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
@@ -80,6 +88,32 @@ def related_movies(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFr
     return related.related_movies(_dated_genre_sets(spark, data_dir), k)
 
 
+def catalogue_facets(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    text: str = "Lord",
+    genres: Sequence[str] = ("Fantasy", "Drama"),
+) -> DataFrame:
+    """Count movies, hits of a search and top actors for every genre, language and country.
+
+    The report is read from dimensions and bridges, which a new store gets instead of the raw
+    attributes. The searches, pages and actor reports run on that store as on any other.
+    """
+    shop = load_tables(spark, data_dir)
+    target = shop.branch(out_dir, "catalogue_facets")
+    if target.root != shop.root:
+        others = {name: table for name, table in shop.tables.items() if name != "movie_attributes"}
+        target = replace(target, tables=others)
+    with temporary_results(spark):
+        known = matching(shop["movie_attributes"], shop["movies"], "movieid")
+        stored = target.publish(dimensions.normalize_attributes(known))
+    links = dimensions.resolve_bridges(stored)
+    hits = search.search_movies(stored["movies"], links, text, genres)
+    return facets.catalogue_facets(links, hits, stored["credits"], stored["people"])
+
+
 def import_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unnest the JSON files in ``movies.catalogue`` into stored entries and cast members.
 
@@ -88,7 +122,7 @@ def import_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = N
     shop = load_tables(spark, data_dir)
     files = shop["movies"].select("movieid", F.col("catalogue").alias("text")).dropna()
     imported = parse_catalogues(files, "movieid")
-    stored = shop.branch(out_dir).publish(
+    stored = shop.branch(out_dir, "import_catalogue").publish(
         {
             "catalogue_entries": imported.entries,
             "catalogue_cast": imported.cast,
@@ -103,4 +137,4 @@ def import_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def _dated_genre_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = load_tables(spark, data_dir)
     years = catalogue.clean_titles(shop["movies"]).select("movieid", "year")
-    return years.join(catalogue.genre_sets(shop["movie_attributes"]), "movieid")
+    return years.join(catalogue.genre_sets(movie_attributes(shop)), "movieid")

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinetill.functions.events import EVENT_ORDER
+from cinetill.jobs import leaves_no_scratch, pending
 from cinetill.operators import checkout
+from cinetill.operators.carts import last_orderid
 from cinetill.operators.orders import paid_orders
 from cinetill.plans.lineage import materialize
-from cinetill.sources.changes import Update
+from cinetill.sources.changes import Append, Update
 from cinetill.sources.store import load_tables
 
 CHECKOUT_TABLES = ("store_requests", "customers", "shop_orders", "orderdetail", "inventory")
@@ -17,22 +20,33 @@ def authorize_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return verdicts.select("event_id", "orderid", "approved", "reason", "cost", "remaining")
 
 
+@leaves_no_scratch
 def settle_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run all checkouts, and publish orders, stock, alerts and funds together."""
+    """Run all checkouts not yet settled, and publish orders, stock, alerts and funds together."""
     shop = load_tables(spark, data_dir)
-    settled = checkout.settle_orders(*shop.read(*CHECKOUT_TABLES))
-    changes = settled.changes(shop["shop_orders"])
-    shop.branch(out_dir).publish(changes | {"rejected_checkouts": settled.rejected})
+    _, customers, orders, lines, inventory = shop.read(*CHECKOUT_TABLES)
+    requests = pending(shop, "store_requests", "settlements_seen")
+    settled = checkout.settle_orders(requests, customers, orders, lines, inventory)
+    changes = settled.changes(orders, last_orderid(orders, lines)) | {
+        "rejected_checkouts": Append(settled.rejected),
+        "settlements_seen": Append(settled.outcomes.select(*EVENT_ORDER)),
+    }
+    shop.branch(out_dir, "settle_orders").publish(changes)
     return settled.outcomes.select("event_id", "orderid", "outcome", "balance", "loyalty")
 
 
-def charge_customers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Debit all orders with the status "Paid" from money or points, and credit loyalty points."""
+def charge_customers(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, legacy: bool = False
+) -> DataFrame:
+    """Debit all orders with the status "Paid" from money or points, and credit loyalty points.
+
+    ``legacy`` debits twice, as the older books did.
+    """
     shop = load_tables(spark, data_dir)
     paid = paid_orders(shop["shop_orders"])
     charged = materialize(
-        checkout.charge_customers(paid, shop["customers"], shop["store_requests"])
+        checkout.charge_customers(paid, shop["customers"], shop["store_requests"], legacy)
     )
     funds = Update(charged.select("customerid", "balance", "loyalty"), "customerid")
-    shop.branch(out_dir).publish({"customers": funds})
+    shop.branch(out_dir, "charge_customers").publish({"customers": funds})
     return charged

@@ -24,7 +24,7 @@ def delete_city(
     """
     shop = load_tables(spark, data_dir)
     kept = deletion.cascade_delete(shop, {"customers": F.col("city") == city}).kept
-    draft = shop.branch(out_dir).stage(kept)
+    draft = shop.branch(out_dir, "delete_city").stage(kept)
     report = union_all(
         city_footprint(*tables.read(*CUSTOMER_TABLES), [city]).withColumn("moment", F.lit(moment))
         for moment, tables in {"before": shop, "after": draft}.items()
@@ -40,7 +40,7 @@ def cascade_delete_customers(
     shop = load_tables(spark, data_dir)
     closed = shop["account_events"].where(F.col("kind") == "close")
     deleted = deletion.cascade_delete(shop, {"customers": closed})
-    shop.branch(out_dir).publish(deleted.kept)
+    shop.branch(out_dir, "cascade_delete_customers").publish(deleted.kept)
     return deletion.deleted_per_customer(deleted)
 
 
@@ -53,7 +53,8 @@ def cascade_delete_products(
     targeted = shop["products"].where(of_edition)
     deleted = deletion.cascade_delete(shop, {"products": of_edition})
     blocked = alerted_products(targeted, shop["inventory"]).withColumn("reason", F.lit("alert"))
-    shop.branch(out_dir).publish(deleted.kept | {"blocked_products": blocked})
+    changes = deleted.kept | {"blocked_products": blocked}
+    shop.branch(out_dir, "cascade_delete_products").publish(changes)
     return deletion.deleted_per_product(targeted, shop["inventory"], shop["orderdetail"])
 
 
@@ -74,4 +75,5 @@ def cascade_delete_catalogue(
         "movie_attributes": (F.col("kind") == "genre") & (F.col("attr_value") == genre),
     }
     kept = deletion.cascade_delete(shop, targets).kept
-    return deletion.row_count_changes(shop, shop.branch(out_dir).publish(kept), list(kept))
+    after = shop.branch(out_dir, "cascade_delete_catalogue").publish(kept)
+    return deletion.row_count_changes(shop, after, list(kept))

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetill.jobs.catalogue import CATALOGUE_TABLES
 from cinetill.operators import documents
 from cinetill.operators.catalogue import movies_from, newest, rows_of
+from cinetill.operators.dimensions import catalogue_tables
 from cinetill.plans.joins import union_all
-from cinetill.plans.lineage import materialize
+from cinetill.plans.lineage import materialize, temporary_results
 from cinetill.sources.documents import write_documents
 from cinetill.sources.store import load_tables
 
@@ -36,17 +36,20 @@ def export_movie_documents(
 ) -> DataFrame:
     """Export a country's newest movies as documents, with related movies from among themselves."""
     shop = load_tables(spark, data_dir)
-    movies, attributes, credits, people = shop.read(*CATALOGUE_TABLES)
-    chosen = materialize(newest(movies_from(movies, attributes, country), n))
-    nested = documents.movie_documents(chosen, *rows_of(chosen, attributes, credits), people)
-    return write_documents(shop.branch(out_dir), "newest_documents", nested)
+    movies, attributes, credits, people = catalogue_tables(shop)
+    target = shop.branch(out_dir, "export_movie_documents")
+    with temporary_results(spark):
+        chosen = materialize(newest(movies_from(movies, attributes, country), n))
+        nested = documents.movie_documents(chosen, *rows_of(chosen, attributes, credits), people)
+        return write_documents(target, "newest_documents", nested)
 
 
 def movie_documents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export every movie as a document, with related movies from the whole catalogue."""
     shop = load_tables(spark, data_dir)
-    nested = documents.movie_documents(*shop.read(*CATALOGUE_TABLES))
-    return write_documents(shop.branch(out_dir), "movie_documents", nested)
+    with temporary_results(spark):
+        nested = documents.movie_documents(*catalogue_tables(shop))
+        return write_documents(shop.branch(out_dir, "movie_documents"), "movie_documents", nested)
 
 
 def query_movie_documents(
@@ -59,10 +62,11 @@ def query_movie_documents(
 ) -> DataFrame:
     """Store a document for each movie of a country, and fill the shelves from the stored ones."""
     shop = load_tables(spark, data_dir)
-    movies, attributes, credits, people = shop.read(*CATALOGUE_TABLES)
+    movies, attributes, credits, people = catalogue_tables(shop)
     chosen = movies_from(movies, attributes, country)
     nested = documents.plain_documents(chosen, *rows_of(chosen, attributes, credits), people)
-    stored = write_documents(shop.branch(out_dir), "country_documents", nested)
+    target = shop.branch(out_dir, "query_movie_documents")
+    stored = write_documents(target, "country_documents", nested)
     shown = ["movieid", "title", "year", "genres", "actors"]
     return union_all(
         fill(stored).select(F.lit(shelf).alias("shelf"), *shown) for shelf, fill in shelves.items()

@@ -1,12 +1,14 @@
 """Jobs on products and their stock."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetill.jobs import BOOKS_DATE
+from cinetill.jobs import BOOKS_DATE, leaves_no_scratch
 from cinetill.operators import inventory
 from cinetill.operators.orders import paid_orders
+from cinetill.operators.pages import MoviePages
 from cinetill.plans.lineage import materialize
 from cinetill.sources.changes import Update
 from cinetill.sources.store import load_tables
@@ -14,9 +16,14 @@ from cinetill.sources.store import load_tables
 DEMAND_TABLES = ("shop_orders", "orderdetail", "inventory")
 
 
-def movie_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List each movie's editions with price and stock."""
-    return inventory.movie_products(*load_tables(spark, data_dir).read("products", "inventory"))
+def movie_products(
+    spark: SparkSession, data_dir: str, *, movieids: Sequence[int] | DataFrame | None = None
+) -> DataFrame:
+    """List the editions of every movie, or of the given ones, with price and stock."""
+    shop = load_tables(spark, data_dir)
+    if movieids is not None:
+        return MoviePages(shop, movieids).editions()
+    return inventory.movie_products(*shop.read("products", "inventory"))
 
 
 def product_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,10 +52,12 @@ def consume_inventory(spark: SparkSession, data_dir: str, out_dir: str | None =
     shop = load_tables(spark, data_dir)
     orders, lines, stock = shop.read(*DEMAND_TABLES)
     booked = materialize(inventory.consume_inventory(paid_orders(orders), lines, stock))
-    shop.branch(out_dir).publish({"inventory": booked.drop("consumed")})
+    counters = inventory.with_stored_types(booked.drop("consumed"), stock)
+    shop.branch(out_dir, "consume_inventory").publish({"inventory": counters})
     return booked.select("prod_id", "consumed", "stock", "units_sold")
 
 
+@leaves_no_scratch
 def stockout_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = BOOKS_DATE
 ) -> DataFrame:
@@ -57,6 +66,7 @@ def stockout_alerts(
     orders, lines, stock = shop.read(*DEMAND_TABLES)
     booked_at = datetime.combine(as_of, time())
     raised = materialize(inventory.stockout_alerts(paid_orders(orders), lines, stock, booked_at))
-    after = shop.branch(out_dir).publish({"inventory": Update(raised.drop("orderid"), "prod_id")})
+    dates = Update(raised.drop("orderid"), "prod_id")
+    after = shop.branch(out_dir, "stockout_alerts").publish({"inventory": dates})
     alerts = inventory.alerts(after["inventory"]).select("prod_id", "empty_date")
     return alerts.join(raised.select("prod_id", "orderid"), "prod_id", "left")

@@ -18,6 +18,7 @@ from cinetill.operators.dimensions import ATTRIBUTE_TABLES
 from cinetill.plans.joins import union_all
 from cinetill.plans.lineage import materialize, temporary_results
 from cinetill.schemas import FOREIGN_KEYS, LINE_KEY, STATE_TABLES
+from cinetill.sources.files import file_stamps
 from cinetill.sources.store import Snapshot, load_tables
 
 CLEAN_TABLES = (
@@ -34,11 +35,10 @@ def normalize_attributes(
 ) -> DataFrame:
     """Store genres, languages and countries as dimensions and bridges, and read them back."""
     shop = load_tables(spark, data_dir)
-    stored = shop.branch(out_dir).publish(dimensions.normalize_attributes(shop["movie_attributes"]))
-    return union_all(
-        dimensions.resolve_bridge(kind, *stored.read(*names))
-        for kind, names in ATTRIBUTE_TABLES.items()
-    )
+    with temporary_results(spark):
+        tables = dimensions.normalize_attributes(shop["movie_attributes"])
+        stored = shop.branch(out_dir, "normalize_attributes").publish(tables)
+    return dimensions.resolve_bridges(stored)
 
 
 def migrate_store(
@@ -66,20 +66,24 @@ def migrate_store(
         "normalize_and_reprice": partial(_normalize_and_reprice, as_of_year=as_of_year),
         "fill_amounts": _fill_amounts,
     }
-    clean = load_tables(spark, data_dir).branch(out_dir)
+    clean = load_tables(spark, data_dir).branch(out_dir, "migrate_store")
+    if clean.progress or any(name.endswith("_seen") for name in clean.held):
+        raise ValueError(f"Events were already applied to {clean.root}; use a new out_dir.")
     fingerprint = _fingerprint(clean, as_of_year, seed, *drop_columns)
     work = clean.resume(f"{clean.root}/migration-{fingerprint}")
     for name, stage in stages.items():
         if name not in work.progress:
             with temporary_results(spark):
                 work = work.publish(stage(work), **{name: "done"})
-    clean = replace(clean, tables=work.tables).publish({})
+    tables = {**clean.tables, **clean.held, **work.tables}
+    clean = replace(clean, tables=tables, held={}).publish({})
     return union_all(_summary(name, clean[name]) for name in CLEAN_TABLES)
 
 
 def _fingerprint(raw: Snapshot, *parameters: int | str) -> str:
     """Name a migration after its input, so that stages from another one are never reused."""
-    inputs = [sorted(raw[name].inputFiles()) for name in STATE_TABLES]
+    tables = [raw.tables[name] for name in STATE_TABLES]
+    inputs = [file_stamps(raw.spark, part) for t in tables for part in (*t.folders, *t.patches)]
     return sha256(repr((inputs, parameters)).encode()).hexdigest()[:16]
 
 

@@ -1,12 +1,15 @@
 """Jobs that keep orders right: line prices, amounts, promotions and statuses."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetill.jobs import BOOKS_DATE
+from cinetill.functions.events import EVENT_ORDER
+from cinetill.jobs import BOOKS_DATE, leaves_no_scratch, pending
 from cinetill.operators import orders, pricing, promotions
 from cinetill.plans.lineage import materialize
 from cinetill.schemas import LINE_KEY
-from cinetill.sources.changes import Update
+from cinetill.sources.changes import Append, Update
 from cinetill.sources.store import load_tables
 
 
@@ -42,7 +45,7 @@ def backfill_order_prices(
     old_orders = shop["shop_orders"]
     merged = pricing.merge_duplicate_lines(shop["orderdetail"])
     repriced = pricing.reprice_lines(merged, old_orders, shop["products"], as_of_year)
-    draft = shop.branch(out_dir).stage(
+    draft = shop.branch(out_dir, "backfill_order_prices").stage(
         {"orderdetail": repriced.select(*LINE_KEY, "price", "quantity")}
     )
     filled = materialize(pricing.fill_order_amounts(old_orders, draft["orderdetail"]))
@@ -56,35 +59,59 @@ def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return pricing.reconcile_order_totals(shop["shop_orders"], shop["orderdetail"])
 
 
-def apply_promotions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store each customer's latest promotion, and reprice and retotal their open carts by it."""
+@leaves_no_scratch
+def apply_promotions(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, legacy: bool = False
+) -> DataFrame:
+    """Store each customer's latest promotion, and reprice and retotal their open carts by it.
+
+    ``legacy`` reads a promotion of 1 as 100% and reprices placed orders too, like the older books.
+    """
     shop = load_tables(spark, data_dir)
     promos = promotions.latest_promotions(shop["account_events"], shop["customers"])
     repricing = promotions.apply_promotions(
-        promos, *shop.read("shop_orders", "orderdetail", "products")
+        promos, *shop.read("shop_orders", "orderdetail", "products"), legacy
     )
-    shop.branch(out_dir).publish(repricing.changes())
+    shop.branch(out_dir, "apply_promotions").publish(repricing.changes())
     return repricing.carts
 
 
 def apply_line_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring order amounts up to date from inserted, updated and deleted lines, checking stock."""
     shop = load_tables(spark, data_dir)
-    checked = orders.check_line_changes(shop["order_changes"], shop["inventory"])
+    changes = pending(shop, "order_changes", "order_totals_seen")
+    checked = orders.check_line_changes(changes, shop["inventory"])
     totals = materialize(orders.apply_line_changes(checked, shop["shop_orders"]))
-    shop.branch(out_dir).publish(
+    shop.branch(out_dir, "apply_line_changes").publish(
         {
             "shop_orders": Update(totals.select("orderid", "netamount", "totalamount"), "orderid"),
-            "rejected_line_changes": checked.where("reason is not null"),
+            "rejected_line_changes": Append(checked.where("reason is not null")),
+            "order_totals_seen": Append(checked.select(*EVENT_ORDER)),
         }
     )
     return totals
 
 
+def merge_line_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the order lines themselves up to date from their inserts, updates and deletes.
+
+    The report is the new table, with the change that wrote each line. Changes that stock cannot
+    cover or that name no product go to ``rejected_line_merges``.
+    """
+    shop = load_tables(spark, data_dir)
+    checked = orders.check_line_changes(shop["order_changes"], shop["inventory"])
+    merge, rejected = orders.merge_line_changes(checked)
+    lines = replace(merge, rows=merge.rows.drop("event_id"))
+    shop.branch(out_dir, "merge_line_changes").publish(
+        {"orderdetail": lines, "rejected_line_merges": rejected}
+    )
+    return merge.applied_to(shop["orderdetail"])
+
+
 def set_order_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge status changes into the orders, the last change winning. Nothing is charged."""
     shop = load_tables(spark, data_dir)
     changed = orders.set_order_status(shop["order_changes"], shop["shop_orders"])
     statuses = Update(changed.select("orderid", "status"), "orderid")
-    shop.branch(out_dir).publish({"shop_orders": statuses})
+    shop.branch(out_dir, "set_order_status").publish({"shop_orders": statuses})
     return changed

@@ -4,7 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetill.operators import audits, statistics
+from cinetill.operators import audits, legacy, statistics
+from cinetill.operators.promotions import latest_promotions
 from cinetill.schemas import FOREIGN_KEYS
 from cinetill.sources.store import load_tables
 
@@ -15,7 +16,7 @@ def orphan_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The rows go to one table per key, named ``orphans_<table>_<column>``.
     """
     shop = load_tables(spark, data_dir)
-    draft = shop.branch(out_dir).stage({"missing_ids": audits.missing_ids(shop)})
+    draft = shop.branch(out_dir, "orphan_rows").stage({"missing_ids": audits.missing_ids(shop)})
     missing = draft["missing_ids"]
     draft.publish(
         {
@@ -68,3 +69,17 @@ def approx_common_values(
     return statistics.approx_common_values(
         {label: shop[table].select(column) for label, (table, column) in places.items()}
     )
+
+
+def audit_legacy_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where the older books' double debit, promotion formula and guest prices go wrong."""
+    shop = load_tables(spark, data_dir)
+    customers, orders, products = shop.read("customers", "shop_orders", "products")
+    promos = latest_promotions(shop["account_events"], customers)
+    return legacy.departures(
+        {
+            "debit": legacy.balances_after_checkout(customers, orders),
+            "promo": legacy.promoted_amounts(promos, orders, shop["orderdetail"], products),
+            "guest_price": legacy.guest_prices(products),
+        }
+    )

@@ -1,8 +1,14 @@
 """Reports on what was sold, and to whom."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cinetill.operators import cities, orders, sales
+from cinetill.operators.dimensions import movie_attributes
+from cinetill.operators.pages import AccountPages
+from cinetill.sources import layout
 from cinetill.sources.store import load_tables
 
 SALES_TABLES = ("shop_orders", "orderdetail", "products", "movies")
@@ -27,7 +33,7 @@ def genre_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each genre's best sellers of every year, and how much of the genre they carry."""
     shop = load_tables(spark, data_dir)
     yearly = sales.yearly_movie_sales(*shop.read(*SALES_TABLES))
-    return sales.genre_best_sellers(yearly, shop["movie_attributes"])
+    return sales.genre_best_sellers(yearly, movie_attributes(shop))
 
 
 def bought_together(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
@@ -41,9 +47,14 @@ def order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_lines(*load_tables(spark, data_dir).read(*SALES_TABLES))
 
 
-def purchase_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build every customer's history page: past orders, newest first, with nested lines."""
-    return orders.purchase_history(*load_tables(spark, data_dir).read(*SALES_TABLES))
+def purchase_history(
+    spark: SparkSession, data_dir: str, *, customerids: Sequence[int] | DataFrame | None = None
+) -> DataFrame:
+    """List the past orders of every customer, or of the given ones, newest first and with lines."""
+    shop = load_tables(spark, data_dir)
+    if customerids is not None:
+        return AccountPages(shop, customerids).history()
+    return orders.purchase_history(*shop.read(*SALES_TABLES))
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +62,31 @@ def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.status_counts(load_tables(spark, data_dir)["shop_orders"])
 
 
+def count_status(spark: SparkSession, layout_dir: str, *, status: str | None = None) -> DataFrame:
+    """Count the orders of one status, by default the carts, from their part of a stored layout."""
+    stored = load_tables(spark, layout_dir)[layout.ORDERS]
+    return layout.orders_with_status(stored, status).agg(F.count("*").alias("n"))
+
+
 def distinct_cities(
-    spark: SparkSession, data_dir: str, *, month: str = "201604", card_type: str = "VISA"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    month: str = "201604",
+    card_type: str = "VISA",
+    from_layout: bool = False,
 ) -> DataFrame:
-    """Count the cities from which the holders of one card type ordered in one month."""
+    """Count the cities from which the holders of one card type ordered in one month.
+
+    ``from_layout`` reads just that month and card type, from the layout as it was last stored.
+    """
     shop = load_tables(spark, data_dir)
-    return cities.distinct_cities(shop["customers"], shop["shop_orders"], month, card_type)
+    if from_layout:
+        holders = layout.customers_with_card(shop[layout.CUSTOMERS], card_type)
+        placed = layout.orders_of_month(shop[layout.ORDERS], month)
+    else:
+        holders, placed = shop.read("customers", "shop_orders")
+    return cities.distinct_cities(holders, placed, month, card_type)
 
 
 def city_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,10 @@ running, call ``start`` on it instead; see ``cinetill.streaming``.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import date
 from functools import partial
+from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,9 +42,17 @@ def stream_promotions(
 def stream_top_sales(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = 0
 ) -> DataFrame:
-    """Keep each year's best sellers current as order lines arrive."""
+    """Keep each year's best sellers current as order lines arrive.
+
+    Lines have no ids, so the stream refuses to go on once those that it counted were rewritten.
+    """
     shop = load_tables(spark, data_dir)
-    stored = _catch_up(shop, "orderdetail", orders.movie_sales, out_dir, files_per_batch)
+    store = shop.resume(out_dir)
+    folders = [basename(folder) for folder in shop.tables["orderdetail"].folders]
+    if not set(store.progress.get("counted_folders", [])) <= set(folders):
+        raise ValueError("Order lines were rewritten after they were counted; use a new out_dir.")
+    store = replace(store, progress={**store.progress, "counted_folders": folders})
+    stored = orders.movie_sales(read_stream(shop, "orderdetail", files_per_batch)).catch_up(store)
     return top_sales(stored["yearly_sales"])
 
 
@@ -66,8 +76,9 @@ def stream_new_carts(
 ) -> DataFrame:
     """Open an empty cart, with the next free order id, for each arriving customer who has none."""
     shop = load_tables(spark, data_dir)
-    stream = partial(carts.new_carts, as_of=as_of)
-    return _catch_up(shop, "customers", stream, out_dir, files_per_batch)["new_carts"]
+    arrivals = read_stream(shop, "customers", files_per_batch, all_versions=True)
+    current = shop["customers"] if shop.tables["customers"].patches else None
+    return carts.new_carts(arrivals, as_of, current).catch_up(shop.resume(out_dir))["new_carts"]
 
 
 def stream_settlements(

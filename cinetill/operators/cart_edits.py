@@ -65,7 +65,8 @@ def edit_saved_carts(
     carts = open_carts(orders)
     saved = ordered_quantities(carts, lines).withColumnRenamed("quantity", "saved")
     edits = lookup(lookup(edits, carts, "customerid"), offers(products, inventory), "prod_id")
-    decided = materialize(_decide(lookup(edits, saved, LINE_KEY, "left").fillna({"saved": 0})))
+    edits = lookup(edits, saved, LINE_KEY, "left").fillna({"saved": 0})
+    decided = materialize(decide_edits(edits, BlockWindow(LINE_KEY, EVENT_ORDER)))
 
     final = decided.groupBy(*LINE_KEY, "list_price").agg(
         F.max(F.struct(*EVENT_ORDER, "after"))["after"].alias("quantity"),
@@ -120,43 +121,42 @@ def merge_guest_carts(
     )
 
 
-def _decide(edits: DataFrame) -> DataFrame:
+def decide_edits(edits: DataFrame, history: BlockWindow) -> DataFrame:
     """Give each edit the line's quantity ``after`` it, a rejection ``reason`` and ``written``.
 
+    ``history`` orders the edits of each line, which starts at its ``saved`` quantity. A "login"
+    is a set that also applies to an absent line; a set without a usable quantity does nothing.
+
     A line's history is not stepped through, because one line may hold most of the edits. Whether
-    it is in the cart depends only on the last add or removal before, and its quantity only on
+    it is in the cart depends only on the last entry or removal before, and its quantity only on
     the last set that took effect and the number of adds since. Both are running aggregates.
     """
-    is_add, is_set = F.col("kind") == "add", F.col("kind") == "set"
-    quantity, stock = F.col("quantity"), F.col("stock")
+    kind, quantity, stock = F.col("kind"), F.col("quantity"), F.col("stock")
+    is_add, is_login = kind == "add", kind == "login"
+    is_set = (kind == "set") & (quantity >= 0).eqNullSafe(True)
 
     def in_stock(units):
         return stock.isNull() | (units <= stock)
 
-    history = BlockWindow(LINE_KEY, EVENT_ORDER)
-    enters_or_leaves = (is_add & in_stock(F.lit(1))) | (is_set & (quantity == 0))
-    move = F.when(enters_or_leaves, F.struct(*EVENT_ORDER, is_add.alias("entered")))
-    edits = history.preceding(
+    enters = (is_add & in_stock(F.lit(1))) | (is_login & in_stock(quantity))
+    leaves = is_set & (quantity == 0)
+    move = F.when(enters | leaves, F.struct(*history.order, enters.alias("entered")))
+    placed = history.preceding(
         history.cut(edits), sums={"adds": is_add.cast("int")}, maxima={"last_move": move}
     )
 
-    present = F.coalesce("last_move.entered", F.col("saved") > 0)
-    overwrites = is_set & present & ((quantity == 0) | in_stock(quantity))
-    overwrite = F.when(overwrites, F.struct(*EVENT_ORDER, "quantity", "adds"))
-    edits = history.preceding(edits, maxima={"last_set": overwrite})
+    applies = is_login | (is_set & F.coalesce("last_move.entered", F.col("saved") > 0))
+    overwrites = applies & (leaves | in_stock(quantity))
+    overwrite = F.when(overwrites, F.struct(*history.order, "quantity", "adds"))
+    placed = history.preceding(placed, maxima={"last_set": overwrite})
 
     base = F.coalesce("last_set.quantity", "saved")
     asked = base + F.col("adds") - F.coalesce("last_set.adds", F.lit(0))
     before = F.greatest(base, F.least(asked, stock))
     raises = is_add & in_stock(before + 1)
-    refused = (is_add & ~raises) | (is_set & present & ~overwrites)
-    return edits.select(
-        *EVENT_ORDER,
-        *LINE_KEY,
-        "customerid",
-        "kind",
-        "quantity",
-        "list_price",
+    refused = (is_add & ~raises) | (applies & ~overwrites)
+    return placed.select(
+        *edits.columns,
         F.when(overwrites, quantity).when(raises, before + 1).otherwise(before).alias("after"),
         F.when(refused, "no_stock").alias("reason"),
         (overwrites | raises).alias("written"),

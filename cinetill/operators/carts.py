@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetill.functions.money import CART_TAX_PERCENT, MONEY, TAX_RATE
 from cinetill.plans.joins import lookup, without
-from cinetill.plans.ordering import assign_ids
+from cinetill.plans.ordering import assign_ids, greatest_id
 
 
 def open_carts(orders: DataFrame, *columns: str) -> DataFrame:
@@ -57,6 +57,15 @@ def cart_summary(orders: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
+def last_orderid(orders: DataFrame, lines: DataFrame, known: int = 0) -> int:
+    """Find the id after which a new cart is sure to be empty, since lines may name unknown orders.
+
+    Files whose ids are all at most ``known``, an id that was in use before, are not read.
+    """
+    in_use = orders.select("orderid").union(lines.select("orderid"))
+    return max(known, greatest_id(in_use.where(F.col("orderid") > known), "orderid"))
+
+
 def empty_carts(owners: DataFrame, opened: Column) -> DataFrame:
     """Turn ``(customerid, orderid)`` rows into the order rows of new, empty carts."""
     zero = F.lit(0).cast(MONEY)

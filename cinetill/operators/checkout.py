@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 from cinetill.functions.events import EVENT_ORDER, earliest_per, events_of, latest_per, turn
 from cinetill.functions.money import in_cents, points_earned
 from cinetill.operators.carts import empty_carts, open_carts
-from cinetill.operators.inventory import book_consumed, ordered_quantities
+from cinetill.operators.inventory import book_consumed, ordered_quantities, with_stored_types
 from cinetill.operators.orders import PAID
 from cinetill.plans.allocation import refused_orders
 from cinetill.plans.joins import lookup, matching
 from cinetill.plans.lineage import materialize
-from cinetill.plans.ordering import assign_ids
+from cinetill.plans.ordering import number_rows
 from cinetill.sources.changes import Change, Update, Upsert
 
 # The payment method that spends points; any other value spends money.
@@ -40,11 +40,14 @@ class Settlement:
             *EVENT_ORDER, "customerid", "orderid", F.col("outcome").alias("reason")
         )
 
-    def changes(self, orders: DataFrame) -> dict[str, Change]:
-        """State the payments as changes to the shop's tables, with a new cart for each payer."""
+    def changes(self, orders: DataFrame, last_orderid: int) -> dict[str, Change]:
+        """State the payments as changes to the shop's tables, with a new cart for each payer.
+
+        ``orders`` must hold the paid carts. New ones are numbered after ``last_orderid``.
+        """
         paid = orders.join(self.payments, "orderid", "left_semi").withColumn("status", F.lit(PAID))
-        payers = self.payments.select("customerid", *EVENT_ORDER)
-        new_carts = empty_carts(assign_ids(payers, orders, "orderid", EVENT_ORDER), F.col("ts"))
+        payers = number_rows(self.payments.select("customerid", *EVENT_ORDER), EVENT_ORDER, "n")
+        new_carts = empty_carts(payers.withColumn("orderid", last_orderid + payers.n), payers.ts)
         funds = self.payments.select("customerid", "balance", "loyalty")
         return {
             "shop_orders": Upsert(paid.unionByName(new_carts), "orderid"),
@@ -98,6 +101,9 @@ def settle_orders(
     outcome is "paid", "no_stock" or a reason of ``authorize_checkouts``, and a cart counts as
     "empty" once it is paid.
     """
+    asking = requests.where(F.col("kind") == "checkout")
+    carts = matching(orders.where(F.col("status").isNull()), asking, "customerid")
+    lines = materialize(lookup(lines, carts.select("orderid"), "orderid", "left_semi"))
     checked = materialize(authorize_checkouts(requests, customers, orders, lines, inventory))
     contenders = earliest_per(checked.where("approved"), ["orderid"])
     wanted = ordered_quantities(contenders, lines, *EVENT_ORDER)
@@ -136,9 +142,12 @@ def sell_stock(sales: DataFrame, inventory: DataFrame) -> DataFrame:
         F.max("ts").alias("last_sale"),
     )
     alert = F.coalesce("empty_date", F.when(F.col("stock") == 0, F.col("last_sale")))
-    return book_consumed(inventory.join(per_product, "prod_id")).select(
-        "prod_id", "stock", "units_sold", alert.alias("empty_date"), "paid_orders"
+    booked = materialize(
+        book_consumed(inventory.join(per_product, "prod_id")).select(
+            "prod_id", "stock", "units_sold", alert.alias("empty_date"), "paid_orders"
+        )
     )
+    return with_stored_types(booked, inventory)
 
 
 def charge_customers(

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetill.plans.joins import lookup
+from cinetill.plans.joins import lookup, union_all
 from cinetill.plans.lineage import materialize
 from cinetill.plans.ordering import BlockWindow
+from cinetill.sources.store import Tables
 
 # Each kind of attribute, with the names of its dimension and of its bridge.
 ATTRIBUTE_TABLES = {
@@ -46,6 +47,24 @@ def normalize_attributes(attributes: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+def movie_attributes(shop: Tables) -> DataFrame:
+    """Read the movies' attributes: the raw table, or without one the dimensions and bridges."""
+    return shop["movie_attributes"] if "movie_attributes" in shop else resolve_bridges(shop)
+
+
+def catalogue_tables(shop: Tables) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """Read the movies, their attributes, the credits and the people."""
+    return shop["movies"], movie_attributes(shop), shop["credits"], shop["people"]
+
+
+def resolve_bridges(shop: Tables) -> DataFrame:
+    """Resolve all three bridges; a filter on ``kind`` leaves the other two unread."""
+    return union_all(
+        resolve_bridge(kind, shop[dimension], shop[bridge])
+        for kind, (dimension, bridge) in ATTRIBUTE_TABLES.items()
+    )
+
+
 def resolve_bridge(kind: str, dimension: DataFrame, bridge: DataFrame) -> DataFrame:
     """Look a bridge's ids up in its dimension, giving back the movies' attribute texts."""
     note = F.col("extra_information") if kind == "language" else F.lit(None).cast("string")

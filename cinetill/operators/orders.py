@@ -7,7 +7,10 @@ from cinetill.functions.events import events_of, latest_per
 from cinetill.functions.money import MONEY, line_price, with_tax
 from cinetill.operators.sales import placed_orders
 from cinetill.plans.joins import lookup
+from cinetill.plans.lineage import materialize
 from cinetill.plans.ordering import BlockWindow
+from cinetill.schemas import LINE_KEY
+from cinetill.sources.changes import REMOVED, Upsert
 
 # The statuses of a placed order, in the order that it goes through them.
 PAID = "Paid"
@@ -122,6 +125,23 @@ def apply_line_changes(checked: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
+def merge_line_changes(checked: DataFrame) -> tuple[Upsert, DataFrame]:
+    """Turn checked changes into a change to the order lines, and the rejected ones with reasons.
+
+    The last accepted change to an order and product replaces all its lines by one, or as a delete
+    by none; the line names it as its ``event_id``. A change without a product is rejected.
+    """
+    reason = F.when(F.col("prod_id").isNull(), "no_product").otherwise(F.col("reason"))
+    checked = checked.withColumn("reason", reason)
+    accepted = checked.where("reason is null").withColumnsRenamed(
+        {"new_price": "price", "new_quantity": "quantity"}
+    )
+    deciding = latest_per(accepted, LINE_KEY, "kind", "price", "quantity").select(
+        *LINE_KEY, "price", "quantity", "event_id", (F.col("kind") == "delete").alias(REMOVED)
+    )
+    return Upsert(materialize(deciding), LINE_KEY, F.col(REMOVED)), checked.dropna(subset="reason")
+
+
 def _titled(products: DataFrame, movies: DataFrame) -> DataFrame:
     titled = lookup(products, movies.select("movieid", "movietitle"), "movieid")
     return titled.select("prod_id", "movietitle", "price")

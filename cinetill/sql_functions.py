@@ -1,34 +1,43 @@
 """The shop's reports as SQL functions, to be called with parameters and joined like tables."""
 
 from cinetill.functions.dates import MONTH_KEY_FORMAT
+from cinetill.functions.patterns import fits_sql
 from cinetill.operators.actors import top_actors
 from cinetill.operators.catalogue import genre_sets
-from cinetill.operators.sales import yearly_movie_sales
-from cinetill.plans.ranking import leaders
+from cinetill.operators.dimensions import movie_attributes
+from cinetill.operators.sales import placed_orders
+from cinetill.plans.joins import lookup
 from cinetill.sources.store import Snapshot
 
-# Each function filters a view of the library's own report. Spark inlines the call and pushes the
-# filter down, so only the rows that the parameters ask for are computed.
+# Each function filters views that the library's operators define. Spark inlines the call and pushes
+# the filter down, so only the rows that the parameters ask for are computed.
 FUNCTIONS = (
     """top_sales(year1 INT, year2 INT)
     RETURNS TABLE (year INT, movieid BIGINT, film STRING, sales BIGINT)
     COMMENT 'The best-selling movies of each year between two years, ties included'
-    RETURN SELECT year, movieid, film, sales FROM cinetill_best_sellers
-           WHERE year BETWEEN least(year1, year2) AND greatest(year1, year2)""",
+    RETURN SELECT year, movieid, film, sales FROM (
+        SELECT year, movieid, movietitle AS film, sales,
+               rank() OVER (PARTITION BY year ORDER BY sales DESC) AS place
+        FROM (SELECT year(orderdate) AS year, movieid, sum(quantity) AS sales
+              FROM cinetill_ordered_movies
+              WHERE orderdate BETWEEN make_date(least(year1, year2), 1, 1)
+                                  AND make_date(greatest(year1, year2), 12, 31)
+              GROUP BY 1, 2)
+        JOIN cinetill_titles USING (movieid)
+    ) WHERE place = 1""",
     """top_actors(of_genre STRING)
     RETURNS TABLE (actorid BIGINT, actor STRING, num BIGINT, debut INT, movieid BIGINT,
                    film STRING, directorid BIGINT, director STRING)
     COMMENT 'The regular actors of a genre, with their debut films and who directed those'
     RETURN SELECT actorid, actor, num, debut, movieid, film, directorid, director
            FROM cinetill_top_actors WHERE genre = of_genre""",
-    r"""search_movies(text STRING, genre_patterns ARRAY<STRING> DEFAULT NULL)
+    f"""search_movies(text STRING, genre_patterns ARRAY<STRING> DEFAULT NULL)
     RETURNS TABLE (movieid BIGINT, movietitle STRING)
     COMMENT 'The movies with a text in their title and a genre that fits a pattern, or any genre'
     RETURN SELECT movieid, movietitle FROM cinetill_searchable_movies
-           WHERE lower(movietitle) LIKE '%' || replace(lower(nvl(text, '')), '\\', '\\\\') || '%'
+           WHERE {fits_sql("lower(movietitle)", "'%' || lower(nvl(text, '')) || '%'")}
              AND (nvl(array_size(genre_patterns), 0) = 0
-                  OR exists(genres, g ->
-                     exists(genre_patterns, p -> g LIKE replace(p, '\\', '\\\\'))))""",
+                  OR exists(genres, g -> exists(genre_patterns, p -> {fits_sql("g", "p")})))""",
     f"""year_month(day DATE) RETURNS STRING
     COMMENT 'The month of a date as YYYYMM'
     RETURN date_format(day, '{MONTH_KEY_FORMAT}')""",
@@ -37,10 +46,13 @@ FUNCTIONS = (
 
 def register_sql_functions(shop: Snapshot) -> None:
     """Define ``top_sales``, ``top_actors``, ``search_movies`` and ``year_month`` in the session."""
-    movies, attributes = shop["movies"], shop["movie_attributes"]
-    sales = yearly_movie_sales(shop["shop_orders"], shop["orderdetail"], shop["products"], movies)
+    movies, attributes = shop["movies"], movie_attributes(shop)
+    lines = shop["orderdetail"].where("quantity is not null")
+    placed = lookup(lines, placed_orders(shop["shop_orders"]), "orderid")
+    editions = shop["products"].select("prod_id", "movieid")
     views = {
-        "cinetill_best_sellers": leaders(sales, "year", "sales"),
+        "cinetill_ordered_movies": lookup(placed, editions, "prod_id"),
+        "cinetill_titles": movies.select("movieid", "movietitle"),
         "cinetill_top_actors": top_actors(shop["credits"], shop["people"], movies, attributes),
         "cinetill_searchable_movies": movies.join(genre_sets(attributes), "movieid"),
     }

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from cinetill.functions.events import EVENT_ORDER
 from cinetill.operators.accounts import balance_events, replay_balances
+from cinetill.plans.lineage import materialize
+from cinetill.plans.narrowing import with_keys
 from cinetill.sources.changes import Append, Upsert
 from cinetill.sources.store import Snapshot
 from cinetill.streaming.runner import StoreStream
@@ -18,11 +20,12 @@ def account_balances(events: DataFrame) -> StoreStream:
     """
 
     def step(batch: DataFrame, store: Snapshot):
-        movements = balance_events(batch)
+        movements = materialize(balance_events(batch))
         history = with_history(store, "balance_events", movements, "customerid")
+        customers = with_keys(store["customers"], movements, "customerid")
         return {
             "balance_events": Append(movements),
-            "account_balances": Upsert(replay_balances(history, store["customers"]), "customerid"),
+            "account_balances": Upsert(replay_balances(history, customers), "customerid"),
         }
 
     relevant = events.where(F.col("kind").isin("top_up", "profile"))

@@ -2,11 +2,11 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetill.functions.events import EVENT_ORDER
-from cinetill.operators.carts import open_new_carts
+from cinetill.functions.events import EVENT_ORDER, turn
+from cinetill.operators.carts import last_orderid, open_new_carts
 from cinetill.operators.checkout import settle_orders
 from cinetill.operators.guest_carts import (
     CART_EDIT_KINDS,
@@ -14,19 +14,21 @@ from cinetill.operators.guest_carts import (
     fold_guest_edits,
     guest_edits,
 )
-from cinetill.plans.joins import matching, without
+from cinetill.plans.joins import without
 from cinetill.plans.lineage import materialize
+from cinetill.plans.narrowing import KeyFilter, with_keys
+from cinetill.plans.ordering import greatest_id
 from cinetill.sources.changes import Append, Upsert
 from cinetill.sources.store import Snapshot
 from cinetill.streaming.runner import StoreStream
-from cinetill.streaming.state import added_to, with_history
+from cinetill.streaming.state import added_to, not_before, with_history
 
 
 def guest_carts(requests: DataFrame) -> StoreStream:
     """Keep ``guest_cart_lines`` current, whatever order requests arrive in."""
 
     def step(batch: DataFrame, store: Snapshot):
-        edits = materialize(guest_edits(batch, matching(store["inventory"], batch, "prod_id")))
+        edits = materialize(guest_edits(batch, with_keys(store["inventory"], batch, "prod_id")))
         lines = fold_guest_edits(with_history(store, "guest_cart_edits", edits, GUEST_LINE_KEY))
         return {
             "guest_cart_edits": Append(edits),
@@ -38,14 +40,27 @@ def guest_carts(requests: DataFrame) -> StoreStream:
     return StoreStream("guest_carts", edits.select(columns), step, drop_redelivered=True)
 
 
-def new_carts(customers: DataFrame, as_of: date | None = None) -> StoreStream:
+def new_carts(
+    customers: DataFrame, as_of: date | None = None, current: DataFrame | None = None
+) -> StoreStream:
     """Open a cart in ``shop_orders`` for each arriving customer without one; see ``new_carts``.
 
-    Carts are dated ``as_of``, or else the day on which their batch runs.
+    Carts are dated ``as_of``, or else the day on which their batch runs. If the stream may
+    name customers who have been removed since, ``current`` lists those who still exist.
     """
+    last_id = None
 
     def step(batch: DataFrame, store: Snapshot):
-        carts = open_new_carts(batch, store["shop_orders"], as_of or date.today())
+        nonlocal last_id
+        orders = store["shop_orders"]
+        # Ids only rise, so after the first batch the files of older orders are skipped unread.
+        recent = orders if last_id is None else orders.where(F.col("orderid") >= last_id)
+        last_id = greatest_id(recent, "orderid")
+        newest = orders.where(F.col("orderid") == last_id)
+        arrived = KeyFilter(batch, "customerid")
+        owners = batch if current is None else arrived(current)
+        own_carts = arrived(orders.where("status is null"))
+        carts = open_new_carts(owners, own_carts.union(newest), as_of or date.today())
         return {"shop_orders": Append(carts), "new_carts": Append(carts)}
 
     return StoreStream("new_carts", customers.select("customerid"), step)
@@ -55,20 +70,28 @@ def settlements(requests: DataFrame, opening_orders: DataFrame) -> StoreStream:
     """Settle checkouts for the carts of ``opening_orders`` against the stored stock and funds.
 
     Within a batch, requests compete in the order they were made. A payment is final, so a request
-    that arrives after a later one was settled gets the stock that is left by then.
+    that arrives after a later one was paid gets the stock that is left by then. Such requests are
+    also listed in ``late_checkouts``, since in their turn they might have fared otherwise.
     """
+    last_id = 0
 
     def step(batch: DataFrame, store: Snapshot):
-        customers = matching(store["customers"], batch, "customerid")
-        carts = materialize(matching(opening_orders.where("status is null"), batch, "customerid"))
-        lines = store["orderdetail"]
+        nonlocal last_id
+        asking = KeyFilter(batch, "customerid")
+        carts = materialize(asking(opening_orders.where("status is null")))
+        of_carts = KeyFilter(carts, "orderid")
+        lines, late = of_carts(store["orderdetail"]), F.lit(False)
         if "payments" in store:
             # Without its lines, a cart that an earlier batch paid is refused as empty.
-            paid = materialize(matching(store["payments"], carts, "orderid"))
-            lines = without(lines, paid, "orderid")
-        settled = settle_orders(batch, customers, carts, lines, store["inventory"])
+            lines = without(lines, of_carts(store["payments"]), "orderid")
+            late = _before_the_last(not_before(store["payments"], batch))
+        lines = materialize(lines)
+        stock = materialize(with_keys(store["inventory"], lines, "prod_id"))
+        settled = settle_orders(batch, asking(store["customers"]), carts, lines, stock)
         counts = settled.inventory.select("prod_id", "paid_orders")
-        return settled.changes(store["shop_orders"]) | {
+        last_id = last_orderid(*store.read("shop_orders", "orderdetail"), known=last_id)
+        return settled.changes(of_carts(store["shop_orders"]), last_id) | {
+            "late_checkouts": Append(settled.outcomes.where(late)),
             "payments": Append(settled.payments),
             "product_payments": added_to(
                 store, "product_payments", counts, "prod_id", "paid_orders"
@@ -79,3 +102,9 @@ def settlements(requests: DataFrame, opening_orders: DataFrame) -> StoreStream:
     checkouts = requests.where(F.col("kind") == "checkout")
     columns = [*EVENT_ORDER, "kind", "customerid", "pay_method"]
     return StoreStream("settlements", checkouts.select(columns), step, drop_redelivered=True)
+
+
+def _before_the_last(events: DataFrame) -> Column:
+    last = events.agg(F.max(turn()).alias("last")).selectExpr("string(last.ts)", "last.event_id")
+    ts, event_id = map(F.lit, last.first())
+    return turn() < F.struct(ts.cast("timestamp_ntz").alias("ts"), event_id.cast("bigint"))

@@ -7,8 +7,8 @@ from cinetill.functions.events import turn
 from cinetill.operators.orders import LINE_CHANGE_KINDS, apply_line_changes, check_line_changes
 from cinetill.operators.promotions import apply_promotions, latest_promotions
 from cinetill.operators.sales import yearly_movie_sales
-from cinetill.plans.joins import matching
 from cinetill.plans.lineage import materialize
+from cinetill.plans.narrowing import KeyFilter, with_keys
 from cinetill.sources.changes import Append, Update, Upsert
 from cinetill.sources.store import Snapshot
 from cinetill.streaming.runner import StoreStream
@@ -19,8 +19,9 @@ def order_totals(changes: DataFrame) -> StoreStream:
     """Apply line changes to ``shop_orders``, and count them per order in ``order_totals``."""
 
     def step(batch: DataFrame, store: Snapshot):
-        checked = check_line_changes(batch, matching(store["inventory"], batch, "prod_id"))
-        totals = materialize(apply_line_changes(checked, store["shop_orders"]))
+        checked = check_line_changes(batch, with_keys(store["inventory"], batch, "prod_id"))
+        orders = with_keys(store["shop_orders"], batch, "orderid")
+        totals = materialize(apply_line_changes(checked, orders))
         return {
             "shop_orders": Update(totals.select("orderid", "netamount", "totalamount"), "orderid"),
             "order_totals": added_to(
@@ -41,16 +42,17 @@ def promotions(events: DataFrame) -> StoreStream:
     """
 
     def step(batch: DataFrame, store: Snapshot):
-        promos = latest_promotions(batch, matching(store["customers"], batch, "customerid"))
+        named = KeyFilter(batch, "customerid")
+        promos = latest_promotions(batch, named(store["customers"]))
         if "promotions" in store:
-            in_force = matching(store["promotions"], batch, "customerid")
-            in_force = in_force.select("customerid", turn().alias("in_force"))
+            in_force = named(store["promotions"]).select("customerid", turn().alias("in_force"))
             is_newer = F.col("in_force").isNull() | (turn() > F.col("in_force"))
             promos = promos.join(in_force, "customerid", "left").where(is_newer).drop("in_force")
         promos = materialize(promos)
-        repricing = apply_promotions(
-            promos, store["shop_orders"], store["orderdetail"], store["products"]
-        )
+        carts = materialize(named(store["shop_orders"].where("status is null")))
+        lines = materialize(with_keys(store["orderdetail"], carts, "orderid"))
+        products = with_keys(store["products"], lines, "prod_id")
+        repricing = apply_promotions(promos, carts, lines, products)
         return repricing.changes() | {
             "promotions": Upsert(promos, "customerid"),
             "promoted_carts": Upsert(repricing.carts, "orderid"),
@@ -66,9 +68,12 @@ def movie_sales(lines: DataFrame) -> StoreStream:
     """Add arriving order lines to ``yearly_sales``, the units per year and movie."""
 
     def step(batch: DataFrame, store: Snapshot):
-        sales = yearly_movie_sales(store["shop_orders"], batch, store["products"], store["movies"])
+        orders = with_keys(store["shop_orders"], batch, "orderid")
+        products = materialize(with_keys(store["products"], batch, "prod_id"))
+        movies = with_keys(store["movies"], products, "movieid")
+        sales = yearly_movie_sales(orders, batch, products, movies)
         return {
-            "yearly_sales": added_to(store, "yearly_sales", sales, ["year", "movieid"], "sales")
+            "yearly_sales": added_to(store, "yearly_sales", sales, ["movieid", "year"], "sales")
         }
 
     return StoreStream("movie_sales", lines.select("orderid", "prod_id", "quantity"), step)

@@ -65,13 +65,19 @@ class StoreStream:
             return store.publish(changes, **{self.name: number})
 
 
-def read_stream(shop: Snapshot, name: str, files_per_batch: int = 0) -> DataFrame:
-    """Read a table as a stream with its declared schema; files added to it later arrive too."""
+def read_stream(
+    shop: Snapshot, name: str, files_per_batch: int = 0, all_versions: bool = False
+) -> DataFrame:
+    """Read a table as a stream with its declared schema; files added to it later arrive too.
+
+    Rows that were changed in place arrive once per version, so such a table is only read for a
+    stream that can take ``all_versions``.
+    """
     table = shop.tables[name]
-    if table.patches:
+    if table.patches and not all_versions:
         raise ValueError(f"Rows of {name} were changed in place, so it cannot be read as a stream.")
     # As a glob, the path may name a single file as well as a folder.
-    names = ",".join(posixpath.basename(folder) for folder in table.folders)
+    names = ",".join(map(posixpath.basename, [*table.folders, *table.patches]))
     reader = shop.spark.readStream.format(table.format).schema(shop[name].schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -1,7 +1,7 @@
 """Carrying figures and histories from one micro-batch to the next in stored tables.
 
-Stored tables are narrowed to a batch's keys with ``matching`` before any outer join. Spark then
-sends the small batch to the table, instead of shuffling the whole table for every batch.
+Stored tables are narrowed to a batch's keys with ``with_keys`` before any outer join. Spark then
+reads only the row groups that can hold them, and never shuffles a whole table for a batch.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cinetill.plans.joins import Keys, key_list, matching, without
 from cinetill.plans.lineage import materialize
+from cinetill.plans.narrowing import with_keys
 from cinetill.sources.changes import Upsert
 from cinetill.sources.store import Snapshot
 
@@ -19,9 +20,13 @@ def unseen(events: DataFrame, ledger: DataFrame) -> DataFrame:
     A copy has the time of its original, so the ledger's older files are skipped unread. That does
     the work of a watermark without ever forgetting an id.
     """
+    return without(events, matching(not_before(ledger, events), events, "event_id"), "event_id")
+
+
+def not_before(stored: DataFrame, events: DataFrame) -> DataFrame:
+    """Keep the stored rows whose ``ts`` is not before that of the oldest event."""
     oldest = events.agg(F.min("ts").cast("string")).first()[0]
-    recent = ledger.where(F.col("ts") >= F.lit(oldest).cast("timestamp_ntz"))
-    return without(events, matching(recent, events, "event_id"), "event_id")
+    return stored.where(F.col("ts") >= F.lit(oldest).cast("timestamp_ntz"))
 
 
 def added_to(store: Snapshot, name: str, rows: DataFrame, key: Keys, *counters: str) -> Upsert:
@@ -29,7 +34,7 @@ def added_to(store: Snapshot, name: str, rows: DataFrame, key: Keys, *counters:
     if name not in store:
         return Upsert(rows, key)
     rows = materialize(rows)
-    stored = matching(store[name], rows, key).select(
+    stored = with_keys(store[name], rows, key).select(
         *key_list(key), F.struct(*counters).alias("_stored")
     )
     sums = {c: F.col(c) + F.coalesce(F.col("_stored")[c], F.lit(0)) for c in counters}
@@ -44,4 +49,4 @@ def with_history(store: Snapshot, journal: str, events: DataFrame, key: Keys) ->
     """
     if journal not in store:
         return events
-    return events.unionByName(matching(store[journal], events, key))
+    return events.unionByName(with_keys(store[journal], events, key))

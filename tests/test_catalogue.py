@@ -10,7 +10,7 @@ from cinetill.operators import catalogue, documents, related, search
 from cinetill.schemas import SCHEMAS
 from cinetill.sources.store import load_tables
 from cinetill.sql_functions import register_sql_functions
-from tests.support import bag
+from tests.support import bag, plan_of
 
 GENRE_SETS = "movieid bigint, year smallint, genres array<string>"
 
@@ -70,10 +70,20 @@ def test_a_search_finds_the_same_from_python_and_from_sql(spark, make_shop, text
     assert bag(in_python, "movieid") == bag(in_sql, "movieid") == bag(zip(found))
 
 
-def test_a_search_full_of_wildcards_does_not_stall(frame):
-    movies = frame(SCHEMAS["movies"], [(1, "a" * 2000), (2, "a" * 2000 + "b.")])
-    genres = frame(SCHEMAS["movie_attributes"], [(1, "genre", "War"), (2, "genre", "War")])
-    assert bag(search.search_movies(movies, genres, "a%" * 30 + "_."), "movieid") == bag([(2,)])
+def test_a_search_full_of_wildcards_does_not_stall(spark, make_shop):
+    movies = [(1, "a" * 2000), (2, "a" * 2000 + "b.")]
+    genres = [(1, "genre", "War"), (2, "genre", "War")]
+    shop, text = load_tables(spark, make_shop(movies=movies, movie_attributes=genres)), "a%" * 30
+    register_sql_functions(shop)
+    in_sql = spark.sql("SELECT * FROM search_movies(:text)", {"text": f"{text}_."})
+    in_python = search.search_movies(shop["movies"], shop["movie_attributes"], f"{text}_.")
+    assert bag(in_python, "movieid") == bag(in_sql, "movieid") == bag([(2,)])
+
+
+def test_the_years_of_top_sales_in_sql_reach_the_scan(spark, messy_shop):
+    register_sql_functions(load_tables(spark, messy_shop))
+    plan = plan_of(spark.sql("SELECT * FROM top_sales(2020, 2019)"))
+    assert "GreaterThanOrEqual(orderdate,2019-01-01), LessThanOrEqual(orderdate,2020-12-31)" in plan
 
 
 def test_top_actors_list_every_debut_film_and_director(spark, make_shop, out_dir):

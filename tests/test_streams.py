@@ -1,5 +1,8 @@
 """Streams end with the batch result however their input is split, repeated or interrupted."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
@@ -132,3 +135,43 @@ def test_a_running_stream_takes_late_events_and_removes_emptied_lines(spark, mak
             )
     finally:
         query.stop()
+
+
+def test_small_batches_write_and_read_only_their_part_of_a_large_table(spark, make_shop, out_dir):
+    changes = feed(*({"orderid": n} for n in range(21)), kind="insert", new_price="1.00")
+    folder = make_shop(order_changes=changes[:1])
+    for first in range(0, 40_000, 10_000):
+        rows = [(n, None, n, "0.00", "0.00", "0.00") for n in range(first, first + 10_000)]
+        add_file(folder, "shop_orders", rows)
+    streams.stream_order_totals(spark, folder, out_dir)
+
+    copied = set(Path(out_dir).glob("tables/shop_orders/*/*.parquet"))
+    untouched = [path for path in copied if min(pq.read_table(path)["orderid"].to_pylist()) > 21]
+    for path in untouched:
+        # Damaged on purpose for the test: reading any row of such a file fails, its footer works.
+        path.write_bytes(b"PAR1" + bytes(996) + path.read_bytes()[1000:])
+        path.with_name(f".{path.name}.crc").unlink()
+    for change in changes[1:]:
+        add_file(folder, "order_changes", [change])
+    totals = streams.stream_order_totals(spark, folder, out_dir, files_per_batch=1)
+
+    assert bag(totals, "orderid", "netamount") == bag((n, "1.00") for n in range(21))
+    written = set(Path(out_dir).glob("tables/shop_orders/*/*.parquet")) - copied
+    assert len(untouched) >= 2 and load_tables(spark, out_dir).version == 21
+    assert sum(pq.read_metadata(path).num_rows for path in written) < 200
+
+
+def test_a_checkout_behind_a_settled_one_is_recorded_as_late(spark, make_shop, out_dir):
+    first, second = feed({"customerid": 1}, {"customerid": 2}, kind="checkout", session_id=1)
+    folder = make_shop(
+        customers=[{"customerid": n, "balance": 500, "loyalty": 0} for n in (1, 2)],
+        shop_orders=[{"orderid": n, "customerid": n, "totalamount": "1.00"} for n in (1, 2)],
+        orderdetail=[(1, 7, "1.00", 1), (2, 7, "1.00", 1)],
+        inventory=[(7, 1, 0)],
+        store_requests=[second],
+    )
+    streams.stream_settlements(spark, folder, out_dir)
+    add_file(folder, "store_requests", [first])
+    streams.stream_settlements(spark, folder, out_dir)
+    late = load_tables(spark, out_dir)["late_checkouts"]
+    assert bag(late, "customerid", "outcome") == bag([(1, "no_stock")])
