@@ -19,7 +19,7 @@ def replay_storefront(
     out_dir: str | None = None,
     *,
     until: datetime | None = None,
-    steps_per_customer: int = 200_000,
+    days_per_period: int = 31,
 ) -> DataFrame:
     """Replay sign-ups, top-ups, promotions, cart edits, logins and checkouts in time order.
 
@@ -35,9 +35,10 @@ def replay_storefront(
         steps = steps.where(F.col("ts") < F.lit(until.isoformat()).cast("timestamp_ntz"))
     if LOG in state:
         steps = without(steps, state[LOG], STEP_KEY)
-    for period in periods(steps, steps_per_customer):
-        with temporary_results(spark):
-            state = state.publish(book_period(period, shop["account_events"], state))
+    with temporary_results(spark):
+        for period in periods(steps, days_per_period):
+            with temporary_results(spark):
+                state = state.publish(book_period(period, shop["account_events"], state))
     return _accounts(state)
 
 

@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from cinetill.functions.money import from_cents
 from cinetill.operators.cart_edits import amounts_after
-from cinetill.operators.carts import empty_carts
+from cinetill.operators.carts import empty_carts, last_orderid
 from cinetill.operators.checkout import sell_stock
 from cinetill.operators.orders import PAID
 from cinetill.operators.promotions import discount_lines
 from cinetill.operators.signups import register_customers
 from cinetill.plans.joins import lookup, matching, without
 from cinetill.plans.lineage import materialize
-from cinetill.plans.ordering import assign_ids
+from cinetill.plans.ordering import number_rows
 from cinetill.replay.period import replay_period
 from cinetill.replay.timeline import STEP_KEY
 from cinetill.schemas import LINE_KEY
@@ -32,24 +32,34 @@ def book_period(steps: DataFrame, account_events: DataFrame, shop: Tables) -> di
     welcomed = signups.join(
         registered.accounts.select("event_id", "customerid", welcome), "event_id"
     )
-    replayed = replay_period(steps.where("kind != 'signup'").unionByName(welcomed), shop)
+    visits = steps.where("kind != 'signup'").unionByName(welcomed)
+    reachable = _reachable_part(shop, visits)
+    replayed = replay_period(visits, reachable)
 
     turned_away = signups.join(registered.rejected, "event_id").selectExpr("turn", "reason outcome")
-    outcomes = _of(replayed.records, "step", "turn", "customerid", "outcome")
-    outcomes = outcomes.unionByName(turned_away, allowMissingColumns=True)
+    outcomes = replayed.outcomes.unionByName(turned_away, allowMissingColumns=True)
     log = steps.select("turn", *STEP_KEY, "ts", "kind", "prod_id").join(outcomes, "turn")
 
     times = steps.select("turn", "ts")
     stock = sell_stock(lookup(replayed.sales, times, "turn"), shop["inventory"])
     customers = registered.changes()["customers"].applied_to(shop["customers"])
+    last_id = last_orderid(shop["shop_orders"], shop["orderdetail"])
     return {
-        **_cart_changes(replayed.records, times, shop),
+        **_cart_changes(replayed.records, times, reachable, last_id),
         "customers": _account_changes(replayed.records, customers),
         "inventory": Update(stock.drop("paid_orders"), "prod_id"),
         LOG: Append(log.drop("turn")),
     }
 
 
+def _reachable_part(shop: Tables, steps: DataFrame) -> Tables:
+    """Narrow orders and lines, once, to the open carts of the customers who take a step."""
+    carts = materialize(matching(shop["shop_orders"].where("status is null"), steps, "customerid"))
+    lines = materialize(matching(shop["orderdetail"], carts, "orderid"))
+    whole = {name: shop[name] for name in ("customers", "products", "inventory")}
+    return whole | {"shop_orders": carts, "orderdetail": lines}
+
+
 def _account_changes(records: DataFrame, customers: DataFrame) -> Upsert:
     if "promo" not in customers.columns:
         customers = customers.withColumn("promo", F.lit(None).cast("smallint"))
@@ -61,13 +71,13 @@ def _account_changes(records: DataFrame, customers: DataFrame) -> Upsert:
     return Upsert(changed.withColumn("promo", promo).select(customers.columns), "customerid")
 
 
-def _cart_changes(records: DataFrame, times: DataFrame, shop: Tables) -> dict[str, Change]:
+def _cart_changes(
+    records: DataFrame, times: DataFrame, shop: Tables, last_id: int
+) -> dict[str, Change]:
     """Number the new carts in the order they were opened, and state what happened to all carts."""
     orders, lines = shop["shop_orders"], shop["orderdetail"]
     opened = _of(records, "cart", "customerid", "turn", "opened").join(times, "turn")
-    # A new cart must be empty, so it skips the ids that lines of unknown orders carry.
-    in_use = orders.select("orderid").union(lines.select("orderid"))
-    opened = assign_ids(opened, in_use, "orderid", ["turn"])
+    opened = number_rows(opened, ["turn"], "n").withColumn("orderid", last_id + F.col("n"))
     new_ids = opened.select("opened", F.col("orderid").alias("new_id"))
     records = lookup(
         records.where("record in ('payment', 'line', 'account')"), new_ids, "opened", "left"

@@ -14,9 +14,9 @@ from cinetill.operators.inventory import ordered_quantities
 from cinetill.operators.pricing import list_prices
 from cinetill.operators.promotions import discounted_price
 from cinetill.plans.joins import lookup, matching, union_all, without
-from cinetill.plans.lineage import materialize
+from cinetill.plans.lineage import materialize, supersede
 from cinetill.plans.ordering import BlockWindow
-from cinetill.replay import till
+from cinetill.replay import edits, till
 from cinetill.sources.store import Tables
 
 # The till travels with its tasks, so executors need no copy of the library.
@@ -28,9 +28,10 @@ _ITEM = ("customerid", "orderid", "prod_id")
 
 @dataclass(frozen=True)
 class ReplayedPeriod:
-    """The tills' ``records``, and the ``sales`` of each product at each ``turn``."""
+    """The tills' ``records``, and the ``outcomes`` and ``sales`` of each ``turn``."""
 
     records: DataFrame
+    outcomes: DataFrame
     sales: DataFrame
 
 
@@ -53,18 +54,28 @@ def replay_period(steps: DataFrame, shop: Tables) -> ReplayedPeriod:
             fill_missing=True,
         )
     )
+    cart_edits = edits.edits_in_runs(steps)
 
-    records, believed = materialize(_run_tills(entries)), None
+    first = materialize(_run_tills(entries, edits.folded_runs(cart_edits)))
+    records, revised, believed = first, first.limit(0), None
     while True:
         sales = _sales(records, claims)
         news = materialize(_compared(_stock_news(sales, claims, shop["inventory"]), believed))
+        believed = news.where("holds").drop("holds", "was_believed")
         mistaken = news.where("holds != was_believed")
         if mistaken.isEmpty():
-            return ReplayedPeriod(records, sales)
-        believed = news.where("holds").drop("holds", "was_believed")
-        informed = union_all([entries, believed], fill_missing=True)
-        replayed = _run_tills(matching(informed, mistaken, "customerid"))
-        records = materialize(without(records, mistaken, "customerid").unionByName(replayed))
+            break
+        own_entries, own_news, own_edits = (
+            matching(rows, mistaken, "customerid") for rows in (entries, believed, cart_edits)
+        )
+        runs = edits.folded_runs(edits.with_stock_news(own_edits, own_news))
+        replayed = _run_tills(own_entries, own_news, runs)
+        revised = supersede(without(revised, mistaken, "customerid").union(replayed), revised)
+        records = without(first, revised, "customerid").union(revised)
+
+    outcomes = edits.edit_outcomes(edits.with_stock_news(cart_edits, believed), records)
+    outcomes = outcomes.union(records.where("record = 'step'").select(outcomes.columns))
+    return ReplayedPeriod(records, outcomes, sales)
 
 
 def _compared(news: DataFrame, believed: DataFrame | None) -> DataFrame:
@@ -144,7 +155,7 @@ def _opening_entries(
 def _saved_items(carts: DataFrame, edited: DataFrame, shop: Tables) -> DataFrame:
     """Sum saved lines per item, as stored and under each of their customer's promotions.
 
-    A till thus sees no more lines than it has edits, however large the cart is.
+    A till thus sees no more lines than it has runs of edits, however large the cart is.
     """
     lines = lookup(shop["orderdetail"], carts.select("orderid", "customerid", "promos"), "orderid")
     lines = lookup(lines, list_prices(shop["products"]), "prod_id", "left")
@@ -171,15 +182,13 @@ def _saved_items(carts: DataFrame, edited: DataFrame, shop: Tables) -> DataFrame
 
 
 def _step_entries(steps: DataFrame) -> DataFrame:
-    amount = F.when(F.col("listed"), in_cents(F.col("list_price"))).otherwise(F.col("amount"))
-    return steps.select(
-        *("customerid", "turn", "kind", "prod_id", "quantity", "promo", "listed"),
-        amount.alias("amount"),
-        uses_points().alias("use_points"),
+    return steps.where(~F.col("kind").isin(*edits.EDIT_KINDS)).select(
+        "customerid", "turn", "kind", "promo", "amount", uses_points().alias("use_points")
     )
 
 
-def _run_tills(entries: DataFrame) -> DataFrame:
+def _run_tills(*parts: DataFrame) -> DataFrame:
+    entries = union_all(parts, fill_missing=True)
     # Within a turn, a cart comes before its lines, and news of a sale after that sale.
     order = ["customerid", "turn", F.col("kind") == "stock", "orderid", F.col("kind") == "saved"]
     by_customer = entries.select(*till.Entry._fields).repartition("customerid")

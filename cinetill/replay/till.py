@@ -16,12 +16,15 @@ from cinetill.functions.money import CART_TAX_PERCENT, LOYALTY_PERCENT
 
 # What a till reports. ``record`` is one of:
 #   step     the ``outcome`` of the event at a ``turn``
+#   run      the ``quantity`` that a run of edits met, or the ``outcome`` that they all had
 #   cart     a new cart, which until it has an ``orderid`` goes by the turn it was ``opened`` at
 #   line     the last ``quantity`` and ``price`` written for a product in a cart
 #   payment  a paid cart, with the ``promo`` that it had
 #   sale     the ``quantity`` of an edited product that a payment took
 #   account  the closing ``balance`` and ``loyalty``, and the last ``promo``
-_NUMBERS = "customerid turn orderid opened prod_id quantity price balance loyalty promo".split()
+_NUMBERS = (
+    "customerid turn since orderid opened prod_id quantity price balance loyalty promo".split()
+)
 RECORD_SCHEMA = pa.schema(
     [("record", pa.string()), ("outcome", pa.string()), *((name, pa.int64()) for name in _NUMBERS)]
 )
@@ -34,7 +37,7 @@ Item = int | tuple[str, int]
 
 
 class Entry(NamedTuple):
-    """An event, or a fact that a till must know; its ``kind`` says which other fields are set.
+    """An event, a run of "edits" or a fact that a till must know; ``kind`` says which it is.
 
     The facts are an "account", a "cart" and its "saved" items, all at turn 0, and the "stock" of
     an item from some turn on. ``amount`` is the balance, total, price or top-up in question, and
@@ -55,6 +58,11 @@ class Entry(NamedTuple):
     discounted: Sequence[tuple[int, int]] | None
     listed: bool | None
     use_points: bool | None
+    since: int | None
+    reset_to: int | None
+    adds_before: int | None
+    adds_after: int | None
+    enters: bool | None
 
 
 class Line(NamedTuple):
@@ -123,17 +131,18 @@ class Till:
         self.stock_left: dict[Item, int | None] = {}
         self.records: list[dict] = []
 
-    def run(self, entries: Iterable[Entry]) -> list[dict]:
-        """Return the records of all entries, then the cart in use and the account as they stand."""
+    def run(self, entries: Iterable[Entry]) -> Iterator[dict]:
+        """Yield the records of all entries, then the cart in use and the account as they stand."""
         for entry in entries:
             if outcome := getattr(self, entry.kind)(entry):
-                self.records.append({"record": "step", "turn": entry.turn, "outcome": outcome})
+                yield {"record": "step", "turn": entry.turn, "outcome": outcome}
+            yield from self.records
+            self.records.clear()
         if self.carts:
-            self.records.extend(self.carts[0].written_lines())
+            yield from self.carts[0].written_lines()
         if self.balance is not None:
             funds = {"balance": self.balance, "loyalty": self.loyalty}
-            self.records.append({"record": "account", "promo": self.last_promo, **funds})
-        return self.records
+            yield {"record": "account", "promo": self.last_promo, **funds}
 
     def account(self, entry: Entry) -> None:
         self.balance, self.loyalty = entry.amount, entry.loyalty
@@ -168,26 +177,23 @@ class Till:
             self.carts[0].promote(self.last_promo, entry.turn)
         return "applied"
 
-    def edit(self, entry: Entry) -> str:
-        if not self.carts:
-            return "no_cart"
-        if not entry.listed:
-            return "unknown_product"
-        cart, product = self.carts[0], entry.prod_id
+    def edits(self, run: Entry) -> None:
+        record = {"record": "run", "prod_id": run.prod_id, "since": run.since}
+        if not (self.carts and run.listed):
+            outcome = "unknown_product" if self.carts else "no_cart"
+            self.records.append(record | {"outcome": outcome})
+            return
+        cart, product = self.carts[0], run.prod_id
         held = cart.lines[product].quantity if product in cart.lines else 0
-        quantity = held + 1 if entry.kind == "add" else entry.quantity
-        if entry.kind == "set" and (quantity is None or quantity < 0 or not held):
-            return "ignored"
-        if self._short(product, quantity):
-            return "no_stock"
-        price = None if entry.amount is None else entry.amount * quantity
-        discounted = {p: _divided(price * (100 - p), 100) for p in self.promos if price is not None}
-        cart.put(product, Line(quantity, price, discounted, entry.turn) if quantity else None)
-        cart.written.add(product)
-        cart.retotal()
-        return "applied"
+        self.records.append(record | {"quantity": held})
 
-    add = set = login = edit
+        was_reset = run.reset_to is not None
+        quantity = self._raised(product, run.reset_to if was_reset else held, run.adds_before)
+        if quantity and run.quantity:
+            quantity = run.quantity
+        quantity = self._raised(product, quantity, run.adds_after)
+        if (was_reset or run.quantity or quantity != held) if held else run.enters:
+            self._write(cart, run, quantity)
 
     def checkout(self, entry: Entry) -> str:
         if self.balance is None or not self.carts:
@@ -202,6 +208,17 @@ class Till:
         self._pay(self.carts.popleft(), entry)
         return "paid"
 
+    def _raised(self, product: int, quantity: int, adds: int) -> int:
+        stock = self.stock_left.get(product)
+        return quantity + adds if stock is None else max(quantity, min(quantity + adds, stock))
+
+    def _write(self, cart: Cart, run: Entry, quantity: int) -> None:
+        price = None if run.amount is None else run.amount * quantity
+        discounted = {p: _divided(price * (100 - p), 100) for p in self.promos if price is not None}
+        cart.put(run.prod_id, Line(quantity, price, discounted, run.turn) if quantity else None)
+        cart.written.add(run.prod_id)
+        cart.retotal()
+
     def _pay(self, cart: Cart, entry: Entry) -> None:
         from_points = cart.total if entry.use_points else 0
         self.balance -= cart.total - from_points

@@ -38,23 +38,14 @@ def storefront_steps(
     return union_all(steps, fill_missing=True).fillna({"line": 0, "promo": 0})
 
 
-def periods(steps: DataFrame, steps_per_customer: int) -> Iterator[DataFrame]:
-    """Give each step its ``turn`` and yield them in consecutive periods.
+def periods(steps: DataFrame, days: int) -> Iterator[DataFrame]:
+    """Give each step its ``turn``, and yield the steps of so many calendar days at a time.
 
-    At equal times, account events go first. One customer's steps depend on each other and are
-    replayed by one task, so a period is shortened until nobody has more than the given number.
+    At equal times, account events go first.
     """
     numbered = number_rows(steps, ["ts", *STEP_KEY], "turn")
+    day = F.unix_date(F.col("ts").cast("date"))
+    period = F.floor((day - F.lit(numbered.agg(F.min(day)).first()[0])) / days)
     # Even no steps at all make one period, so that a replay always leaves its tables behind.
-    done, total = 0, max(numbered.count(), 1)
-    length = total
-    while done < total:
-        period = numbered.where(F.col("turn").between(done + 1, done + length))
-        per_customer = period.where("kind != 'signup'").groupBy("customerid").count()
-        busiest = per_customer.agg(F.max("count")).first()[0] or 1
-        if busiest <= steps_per_customer:
-            yield period
-            done += length
-        # Aiming a tenth below the limit lets the next try fit at once, as a rule.
-        fitting = int(0.9 * length * steps_per_customer / busiest)
-        length = min(max(fitting, steps_per_customer), total - done)
+    for (number,) in sorted(numbered.select(period).distinct().collect()) or [(0,)]:
+        yield numbered.where(period == number)

@@ -31,6 +31,7 @@ class SerialShop:
                 self.carts[order["customerid"]].append(order)
         self.order_ids = count(max([*self.orders, *self.lines], default=0) + 1)
         self.guests, self.signed_in, self.payments = defaultdict(dict), set(), 0
+        self.edit_outcomes = {}
         feeds = ("account_events", "store_requests")
         self.events = {(e["ts"], name, e["event_id"]): e for name in feeds for e in rows(name)}
 
@@ -43,7 +44,7 @@ class SerialShop:
                 if kind in ("add", "set"):
                     self.guest_edit(event)
             elif kind in ("add", "set"):
-                self.edit(event)
+                self.edit_outcomes[event["event_id"]] = self.edit(event)
             elif kind == "login":
                 self.log_in(event)
             elif customer and kind == "top_up":
@@ -102,12 +103,15 @@ class SerialShop:
                     self.write_line(self.carts[event["customerid"]][0], product, quantity)
 
     def edit(self, event):
-        if carts := self.carts[event["customerid"]]:
-            held = self.quantities(carts[0]).get(event["prod_id"], 0)
-            if event["kind"] == "add":
-                self.write_line(carts[0], event["prod_id"], held + 1)
-            elif held and event["quantity"] is not None and event["quantity"] >= 0:
-                self.write_line(carts[0], event["prod_id"], event["quantity"])
+        carts, product = self.carts[event["customerid"]], event["prod_id"]
+        if not carts or product not in self.prices:
+            return "unknown_product" if carts else "no_cart"
+        held = self.quantities(carts[0]).get(product, 0)
+        quantity = held + 1 if event["kind"] == "add" else event["quantity"]
+        if event["kind"] == "set" and (not held or quantity is None or quantity < 0):
+            return "ignored"
+        self.write_line(carts[0], product, quantity)
+        return "no_stock" if self.short(product, quantity) else "applied"
 
     def quantities(self, cart):
         wanted = defaultdict(int)

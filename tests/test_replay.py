@@ -1,14 +1,17 @@
 """The distributed replay leaves exactly the tables that taking events one at a time does."""
 
+from random import Random
+
 import pytest
 from pyspark.sql import functions as F
 
 from cinetill.jobs.replay import replay_storefront
+from cinetill.replay import period
 from cinetill.replay.timeline import periods, storefront_steps
 from cinetill.sources.store import Snapshot, load_tables
 from tests.messy_shop import messy_tables
 from tests.serial_shop import SerialShop
-from tests.support import bag, minute
+from tests.support import add_file, bag, minute
 
 
 def assert_same_as_serial(spark, data_dir: str, out_dir: str) -> None:
@@ -23,6 +26,8 @@ def assert_same_as_serial(spark, data_dir: str, out_dir: str) -> None:
         columns = stored[name].columns
         assert bag(stored[name]) == bag([row.get(c) for c in columns] for row in rows), name
     assert stored["replay_log"].where("outcome = 'paid'").count() == serial.payments > 0
+    edits = stored["replay_log"].where("kind in ('add', 'set')")
+    assert bag(edits, "event_id", "outcome") == bag(serial.edit_outcomes.items())
 
 
 def test_a_month_of_events_replays_like_one_event_at_a_time(spark, sample_shop, out_dir):
@@ -65,13 +70,41 @@ def test_a_replay_resumes_after_a_stop_and_repeats_nothing(spark, busy_shop, out
     assert bag(log, "feed", "event_id", "line") == bag(steps, "feed", "event_id", "line")
 
 
-def test_periods_cover_all_steps_in_order_and_bound_the_busiest_customer(spark, messy_shop):
-    shop = load_tables(spark, messy_shop)
+def test_periods_cover_all_steps_in_order(spark, sample_shop):
+    shop = load_tables(spark, sample_shop)
     steps = storefront_steps(*shop.read("store_requests", "account_events", "inventory"))
-    cut = [period.orderBy("turn").collect() for period in periods(steps, steps_per_customer=30)]
-    assert len(cut) > 2
-    assert all(sum(step.customerid == 1 for step in period) <= 30 for period in cut)
-    assert [step.turn for period in cut for step in period] == list(range(1, steps.count() + 1))
+    cut = [part.orderBy("turn").collect() for part in periods(steps, days=10)]
+    assert len(cut) > 2 and all((part[-1].ts - part[0].ts).days < 10 for part in cut)
+    assert [step.turn for part in cut for step in part] == list(range(1, steps.count() + 1))
+
+
+def test_a_customer_with_most_edits_reaches_the_till_as_a_few_runs(
+    spark, busy_shop, out_dir, monkeypatch
+):
+    entries, run_tills = [], period._run_tills
+
+    def watched(*parts):
+        entries.append(sum(part.where("customerid = 1").count() for part in parts))
+        return run_tills(*parts)
+
+    monkeypatch.setattr(period, "_run_tills", watched)
+    draw = Random(3)
+    edits = [
+        {
+            "event_id": 10**6 + number,
+            "ts": minute(draw.randrange(60)),
+            "session_id": 1,
+            "customerid": 1,
+            "kind": draw.choice(["add", "add", "set"]),
+            "prod_id": draw.randrange(4),
+            "quantity": draw.choice([None, -1, 0, 1, 2, 3, 50]),
+        }
+        for number in range(20_000)
+    ]
+    add_file(busy_shop, "store_requests", edits)
+    replay_storefront(spark, busy_shop, out_dir)
+    assert_same_as_serial(spark, busy_shop, out_dir)
+    assert max(entries) < 1000
 
 
 def test_a_shop_without_events_or_accounts_replays_to_nothing(spark, empty_shop):
