@@ -179,11 +179,13 @@ def _repeated_words(words: Column) -> Column:
         )
         return F.when(_surplus(windows) > 0, F.size(F.array_distinct(F.flatten(runs)))).otherwise(0)
 
-    last = F.size(words) - _REPEAT_WINDOW + 1
-    windows = F.transform(
-        F.sequence(F.lit(1), last), lambda i: F.concat_ws(" ", F.slice(words, i, _REPEAT_WINDOW))
-    )
-    return F.when(last > 1, _let(windows, covered)).otherwise(0)
+    def window(start: Column) -> Column:
+        # Inside a lambda, slice() would copy all the words for every window.
+        return F.concat_ws(" ", *(F.get(words, start + n) for n in range(_REPEAT_WINDOW)))
+
+    last = F.size(words) - _REPEAT_WINDOW
+    windows = F.transform(F.sequence(F.lit(0), last), window)
+    return F.when(last > 0, _let(windows, covered)).otherwise(0)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
