@@ -1,9 +1,11 @@
 """Opening and storing tables, and telling documents apart when ids are missing or repeated."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetill.plans.lineage import supersede
+from cinetill.plans.lineage import materialize
 
 # The characters that separate words, as the inside of a regular expression's character class.
 BLANKS = r"\x20\x09-\x0D"
@@ -16,8 +18,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def store(rows: DataFrame, *sources: DataFrame) -> DataFrame:
-    """Write rows to shared storage, then free their stored ``sources`` and their shuffle files.
+def store(rows: DataFrame, write: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
+    """Write rows to shared storage, then free the shuffle files behind them.
 
     Spark would keep those files, which can be as large as the corpus, until a garbage collection.
     """
@@ -25,7 +27,7 @@ def store(rows: DataFrame, *sources: DataFrame) -> DataFrame:
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return supersede(rows, *sources)
+        return write(rows)
     finally:
         settings.set(_SHUFFLE_CLEANUP, before)
 

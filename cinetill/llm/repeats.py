@@ -21,9 +21,9 @@ from cinetill.llm import arrays, corpus
 from cinetill.llm.arrays import Ragged
 from cinetill.llm.minimisers import Segments, merge_ranges
 from cinetill.plans.joins import lookup, union_all
-from cinetill.plans.lineage import discard, materialize
+from cinetill.plans.lineage import materialize, sized_like, temporary_results
 
-BUCKET_SIZE = 1000
+BUCKET_SIZE = 64
 
 _KEY = "struct<unnamed: boolean, doc_id: long, variant: long>"
 _CUTS = "array<struct<minimiser: long, begin: long, end: long, occurrences: long>>"
@@ -46,27 +46,28 @@ def with_repeated_spans(
         F.lit(0).cast("long").alias("offset"),
         corpus.text().cast("binary").alias("text"),
     )
-    found = []
-    for length in lengths:
-        segments = _shared_segments(texts, partial(_cuts, cut, length), bucket_size)
-        crowded = segments.where("crowded")
-        texts = corpus.store(_distinct_segments(crowded), texts)
-        buckets = segments.where("not crowded").drop("crowded")
-        if length == lengths[-1]:
-            buckets = buckets.unionByName(texts.drop("copies"))
-        searched = arrays.map_groups(
-            buckets,
-            ["minimiser"],
-            partial(_search_buckets, search, length),
+    with temporary_results(documents.sparkSession) as keep:
+        buckets, copied = [], []
+        for length in lengths:
+            segments = _shared_segments(texts, partial(_cuts, cut, length), bucket_size)
+            crowded = segments.where("crowded")
+            texts = materialize(sized_like(_distinct_segments(crowded), segments))
+            searched = segments.where("not crowded").drop("crowded")
+            if length == lengths[-1]:
+                searched = searched.unionByName(texts.drop("copies"))
+            buckets.append(searched.withColumn("length", F.lit(length)))
+            copied.append(_copied_spans(crowded, texts))
+            if texts.isEmpty():
+                break
+        found = arrays.map_groups(
+            union_all(buckets),
+            ["length", "minimiser"],
+            partial(_search_buckets, search),
             f"key {_KEY}, begin long, end long",
         )
-        found.append(corpus.store(searched.union(_copied_spans(crowded, texts)), segments))
-        if texts.isEmpty():
-            break
-    discard(texts)
+        spans = F.collect_set(F.struct("begin", "end")).alias("spans")
+        spans = corpus.store(union_all([found, *copied]).groupBy("key").agg(spans), keep)
 
-    span = F.struct("begin", "end")
-    spans = union_all(found).groupBy("key").agg(F.collect_set(span).alias("spans"))
     rows = documents.select(corpus.row_key(), F.struct("*").alias("row"))
     return lookup(rows, spans, "key", "left").select(
         "row", F.coalesce(F.col("row.text").cast("string"), F.lit("")).alias("text"), "spans"
@@ -90,11 +91,11 @@ def _shared_segments(
         .groupBy("key", "offset")
         .agg(F.collect_set(F.struct("begin", "end", "minimiser", "crowded")).alias("cuts"))
     )
-    wanted = corpus.store(wanted.withColumn("cuts", F.sort_array("cuts")), outlines)
+    wanted = corpus.store(sized_like(wanted.withColumn("cuts", F.sort_array("cuts")), outlines))
     segments = lookup(texts, wanted, ["key", "offset"]).mapInArrow(
         _slice_texts, f"key {_KEY}, offset long, minimiser long, crowded boolean, text binary"
     )
-    return corpus.store(segments, wanted)
+    return corpus.store(sized_like(segments, outlines))
 
 
 def _distinct_segments(segments: DataFrame) -> DataFrame:
@@ -107,8 +108,9 @@ def _distinct_segments(segments: DataFrame) -> DataFrame:
 
 def _copied_spans(segments: DataFrame, distinct: DataFrame) -> DataFrame:
     """Give the spans of segments that have copies, since all their windows are repeated."""
-    spans = segments.select("key", "offset", F.col("offset") + F.length("text")).distinct()
-    return spans.join(distinct.where("copies = 1"), ["key", "offset"], "left_anti")
+    spans = segments.selectExpr("key", "offset as begin", "offset + length(text) as end").distinct()
+    singles = distinct.where("copies = 1").selectExpr("key", "offset as begin")
+    return spans.join(singles, ["key", "begin"], "left_anti")
 
 
 def _cuts(cut: Cut, length: int, strings: pa.Array) -> pa.Array:
@@ -143,11 +145,14 @@ def _slice_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _search_buckets(search: Search, length: int, batch: pa.RecordBatch) -> pa.RecordBatch:
-    segments = Ragged.of_texts(batch["text"])
-    begins, ends = merge_ranges(segments, *search(segments, length))
-    rows = segments.owners_of(begins)
-    shift = batch["offset"].to_numpy()[rows] - segments.bounds[rows]
-    return pa.record_batch(
-        {"key": batch["key"].take(rows), "begin": begins + shift, "end": ends + shift}
-    )
+def _search_buckets(search: Search, batch: pa.RecordBatch) -> pa.RecordBatch:
+    lengths, found = batch["length"].to_numpy(), []
+    for length in np.unique(lengths).tolist():
+        level = batch.filter(lengths == length)
+        segments = Ragged.of_texts(level["text"])
+        begins, ends = merge_ranges(segments, *search(segments, length))
+        rows = segments.owners_of(begins)
+        shift = level["offset"].to_numpy()[rows] - segments.bounds[rows]
+        spans = {"key": level["key"].take(rows), "begin": begins + shift, "end": ends + shift}
+        found.append(pa.record_batch(spans))
+    return pa.concat_batches(found)
