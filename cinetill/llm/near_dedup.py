@@ -7,6 +7,9 @@ Buckets are cut into blocks, and their pairs are never listed. First each node i
 one lower node: the lowest that is surely similar, or else the most similar. That joins a large
 group of near copies in linear work. After that only pairs across components can still matter. All
 of those are swept, in tiles of two blocks, so no candidate is lost to the blocking.
+
+Pages filled into one template also crowd buckets, without being similar enough. Each is *aloof*: it
+has so many shingles of its own that it cannot link with another such page. They need not meet.
 """
 
 import math
@@ -28,6 +31,8 @@ BLOCK_SIZE = 512
 
 # A long text takes one more place in its block for every so many shingles.
 _SHINGLES_PER_PLACE = 4096
+# A sweep is large if it would copy the average member to more tiles than this.
+_LARGE_SWEEP = 4
 _TILE = ["bucket", "low_block", "high_block"]
 _TILE_FIELDS = "bucket long, low_block long, high_block long"
 
@@ -91,8 +96,9 @@ class _Linker:
             .agg(F.count("*").alias("size"), F.ceil(F.sum("load")).alias("blocks"))
             .where("size > 1")
         )
-        members = lookup(banded, shared, "bucket").withColumn("component", F.col("node"))
-        self._members = corpus.store(sized_like(members.drop("size"), nodes))
+        members = lookup(banded, shared, "bucket").drop("size")
+        members = members.withColumns({"component": F.col("node"), "aloof": F.lit(False)})
+        self._members = corpus.store(sized_like(members, nodes))
         contested = matching(nodes.select("node", "key"), self._members, "node")
         texts = documents.select(corpus.row_key(), corpus.text().alias("text"))
         texts = lookup(texts, contested, "key").drop("key").distinct()
@@ -101,16 +107,34 @@ class _Linker:
     def stars(self) -> DataFrame:
         """Link each node, as ``high``, to the lowest node of its component, as ``low``.
 
-        Nearest links are added again as long as the sweep would be large and they keep halving it.
+        While the sweep would be large, nearest links are added as long as they keep halving it.
         """
         members, sweep_before = self._members, math.inf
         stars = self._joined(self._nearest_links(members))
         while True:
             members = supersede(sized_like(_open_buckets(members, stars), members), members)
             size, sweep = members.agg(F.count("*"), F.sum(_tile_count())).first()
-            if not size or sweep <= 4 * size or 2 * sweep > sweep_before:
-                return self._joined(stars.union(self._remaining_links(members)))
+            if not size or sweep <= _LARGE_SWEEP * size:
+                break
+            if 2 * sweep > sweep_before:
+                members = supersede(_open_buckets(self._marked_aloof(members), stars), members)
+                break
             stars, sweep_before = self._joined(stars.union(self._nearest_links(members))), sweep
+        return self._joined(stars.union(self._remaining_links(members)))
+
+    def _marked_aloof(self, members: DataFrame) -> DataFrame:
+        """Count the shingles that each node shares with no other, and mark the aloof ones.
+
+        Take the one of two nodes with fewer shingles of its ``own``, and ``n`` in all. The two
+        share at most ``n - own`` of at least ``n + own``.
+        """
+        sets = arrays.map_texts(self._similarity.shingle_lists, "array<long>", F.col("text"))
+        shingles = matching(self._texts, members, "node").select("node", F.explode_outer(sets))
+        owners = shingles.groupBy("col").agg(F.min("node").alias("node"), F.count("*").alias("n"))
+        own = owners.where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+        bound = f"100 * (n_shingles - own) < {self._similarity.percent} * (n_shingles + own)"
+        aloof = materialize(own.join(self._nodes, "node").selectExpr("node", f"{bound} as aloof"))
+        return lookup(members.drop("aloof"), aloof, "node", "left").fillna({"aloof": False})
 
     def _joined(self, links: DataFrame) -> DataFrame:
         return component_stars(sized_like(links.distinct(), self._nodes))
@@ -133,7 +157,7 @@ class _Linker:
         return self._confirm(pairs.selectExpr(*own_tile, both_ends))
 
     def _remaining_links(self, members: DataFrame) -> DataFrame:
-        """Meet every block of strays with every block; the main component's need not meet."""
+        """Meet every block of strays with every block of its bucket."""
         draw, strays = F.xxhash64("bucket", "node"), F.col("stray_blocks")
         block = F.when(F.col("stray"), F.pmod(draw, strays)).otherwise(
             strays + F.pmod(draw, F.col("blocks") - strays)
@@ -171,17 +195,24 @@ def _with_component(nodes: DataFrame, stars: DataFrame) -> DataFrame:
 
 
 def _open_buckets(members: DataFrame, stars: DataFrame) -> DataFrame:
-    """Keep the buckets with several components; members outside the largest are strays."""
-    members = _with_component(members.select("bucket", "node", "load"), stars)
-    parts = members.groupBy("bucket", "component").agg(F.sum("load").alias("load"))
-    stray_blocks = F.ceil(F.sum("load") - F.max("load"))
+    """Keep the buckets in which some members still have to meet, and mark those as strays.
+
+    The others are the bucket's largest component, or its aloof members if they are more.
+    """
+    members = _with_component(members.select("bucket", "node", "load", "aloof"), stars)
+    parts = members.groupBy("bucket", "component").agg(
+        F.sum("load").alias("load"), F.expr("sum(if(aloof, load, 0))").alias("aloof_load")
+    )
+    settled = F.greatest(F.max("load"), F.sum("aloof_load"))
+    stray_blocks = F.ceil(F.sum("load") - settled)
     buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", "load").alias("main"),
+        F.when(F.max("load") == settled, F.max_by("component", "load")).alias("main"),
         stray_blocks.alias("stray_blocks"),
-        (stray_blocks + F.ceil(F.max("load"))).alias("blocks"),
+        (stray_blocks + F.ceil(settled)).alias("blocks"),
     )
+    stray = F.coalesce(F.col("component") != F.col("main"), ~F.col("aloof"))
     members = lookup(members, buckets.where("stray_blocks > 0"), "bucket")
-    return members.withColumn("stray", F.col("component") != F.col("main")).drop("main")
+    return members.withColumn("stray", stray).drop("main")
 
 
 def _tile_count() -> Column:

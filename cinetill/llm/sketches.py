@@ -77,6 +77,11 @@ class Similarity:
         hashes = slide(chain, padded, size)[arrays.ranges(firsts, firsts + counts)]
         return arrays.distinct(Ragged.of_lengths(hashes, counts))
 
+    def shingle_lists(self, strings: pa.Array) -> pa.Array:
+        """Give ``shingle_sets`` as lists of longs."""
+        sets = self.shingle_sets(strings)
+        return Ragged(sets.values.view(np.int64), sets.bounds).to_lists()
+
     def signatures(self, strings: pa.Array) -> pa.Array:
         """Describe each text's set as a ``SIGNATURE``; equal sets have equal digests."""
         sets = self.shingle_sets(strings)

@@ -55,7 +55,9 @@ def test_small_blocks_lose_no_link(documents):
     assert bag(find_near_copies(documents(rows), block_size=4)) == bag(expected)
 
 
-def test_a_large_group_of_near_copies_needs_linear_confirmations(documents, monkeypatch):
+@pytest.fixture
+def confirmations(monkeypatch) -> list[int]:
+    """The numbers of pairs that are sent to have their full sets compared."""
     pairs, confirm = [], near_dedup._Linker._confirm
 
     def watched(linker, candidates):
@@ -63,11 +65,25 @@ def test_a_large_group_of_near_copies_needs_linear_confirmations(documents, monk
         return confirm(linker, candidates)
 
     monkeypatch.setattr(near_dedup._Linker, "_confirm", watched)
+    return pairs
+
+
+def test_a_large_group_of_near_copies_needs_linear_confirmations(documents, confirmations):
     draw = Random(2)
     original = prose(draw, 150)
     table = documents([(n, edited(draw, original, 1)) for n in range(1500)])
     assert bag(find_near_copies(table, block_size=64), "component_id") == {(0,): 1500}
-    assert sum(pairs) < 3000
+    assert sum(confirmations) < 3000
+
+
+def test_pages_of_one_template_are_not_compared_with_each_other(documents, confirmations):
+    def page(number: int, words: int = 20) -> str:
+        return f"{numbered_words(0, 100)} {numbered_words(1000 * number, 1000 * number + words)}"
+
+    table = documents([*((n, page(n)) for n in range(1, 1500)), (1500, page(7, words=19))])
+    dropped = find_near_copies(table, block_size=32).where("not kept")
+    assert bag(dropped, "doc_id", "component_id") == bag([(1500, 7)])
+    assert sum(confirmations) < 7000
 
 
 def test_dropping_leaves_one_unchanged_row_per_group(documents):
