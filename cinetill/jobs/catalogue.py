@@ -6,6 +6,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetill.jobs import leaves_no_scratch
 from cinetill.operators import catalogue, dimensions, facets, related, search
 from cinetill.operators.dimensions import catalogue_tables, movie_attributes
 from cinetill.operators.pages import MoviePages
@@ -114,6 +115,7 @@ def catalogue_facets(
     return facets.catalogue_facets(links, hits, stored["credits"], stored["people"])
 
 
+@leaves_no_scratch
 def import_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Unnest the JSON files in ``movies.catalogue`` into stored entries and cast members.
 

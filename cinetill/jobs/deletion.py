@@ -6,6 +6,7 @@ The rows are gone from the new version; earlier versions of a store still hold t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetill.jobs import leaves_no_scratch
 from cinetill.operators import deletion
 from cinetill.operators.cities import city_footprint
 from cinetill.operators.inventory import alerted_products
@@ -15,6 +16,7 @@ from cinetill.sources.store import load_tables
 CUSTOMER_TABLES = ("customers", "shop_orders", "orderdetail")
 
 
+@leaves_no_scratch
 def delete_city(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, city: str = "herman"
 ) -> DataFrame:
@@ -33,6 +35,7 @@ def delete_city(
     return deletion.row_count_changes(shop, after, list(kept))
 
 
+@leaves_no_scratch
 def cascade_delete_customers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -44,6 +47,7 @@ def cascade_delete_customers(
     return deletion.deleted_per_customer(deleted)
 
 
+@leaves_no_scratch
 def cascade_delete_products(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, edition: str = "Ex-rental"
 ) -> DataFrame:
@@ -58,6 +62,7 @@ def cascade_delete_products(
     return deletion.deleted_per_product(targeted, shop["inventory"], shop["orderdetail"])
 
 
+@leaves_no_scratch
 def cascade_delete_catalogue(
     spark: SparkSession,
     data_dir: str,

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.functions.dates import in_month
-from cinetill.plans.joins import lookup, matching
+from cinetill.plans.joins import lookup
 
 
 def distinct_cities(
@@ -14,7 +14,8 @@ def distinct_cities(
 ) -> DataFrame:
     """Count the cities from which holders of a card type opened an order in a ``YYYYMM`` month."""
     holders = customers.where(F.col("creditcardtype") == card_type)
-    active = matching(holders, orders.where(in_month(F.col("orderdate"), month)), "customerid")
+    buyers = orders.where(in_month(F.col("orderdate"), month)).select("customerid").distinct()
+    active = holders.join(buyers, "customerid", "left_semi")
     return active.agg(F.count_distinct("city").alias("cities"))
 
 

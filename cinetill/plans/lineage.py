@@ -43,6 +43,13 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """Name a fresh folder that the enclosing ``temporary_results`` block will remove."""
+    path = fresh_folder(spark, label)
+    _made_here.get([]).append(path)
+    return path
+
+
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
     """Write rows to shared storage and read them back, in their own session or in ``spark``.
 
@@ -50,8 +57,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     which Spark bases its choice between broadcasting and shuffling.
     """
     spark = spark or rows.sparkSession
-    path = fresh_folder(spark, "rows")
-    _made_here.get([]).append(path)
+    path = scratch_folder(spark, "rows")
     rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
     stored = spark.read.schema(rows.schema).parquet(path)
     _folders[stored] = path

@@ -52,6 +52,8 @@ def _ranges(keys: DataFrame, column: str) -> list[list[int]]:
     low, high = keys.agg(F.min(column), F.max(column)).first()
     if low is None:
         return []
+    if high - low < _LEAST_GAP:
+        return [[low, high]]
     width = (high - low) // _RANGES + 1
     parts = keys.dropna(subset=column).groupBy(F.expr(f"{column} div {width}"))
     ranges = []

@@ -7,6 +7,7 @@ from contextlib import contextmanager, redirect_stdout
 from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow as pa
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from cinetill.schemas import SCHEMAS
 
+_STDOUT = Lock()
+
 
 def minute(number: int) -> datetime:
     """Give a time that many minutes into December 2021."""
@@ -81,7 +84,7 @@ def bag(rows: DataFrame | Iterable, *columns: str) -> Counter:
 
 def plan_of(table: DataFrame) -> str:
     """Return a DataFrame's physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
+    with _STDOUT, redirect_stdout(io.StringIO()) as text:
         table.explain("formatted")
     return text.getvalue()
 
