@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from cinetill.llm import corpus
 
+_SALTED_GROUP = ["salt", "salt_winner"]
+
 
 def find_copies(
     documents: DataFrame, salts: int | None = None, digest: Callable[[Column], Column] = F.xxhash64
@@ -24,7 +26,9 @@ def find_copies(
     is not empty. ``salts`` defaults to the number of shuffle partitions, so a text that fills a
     third of the table makes salted groups of a third of a partition.
     """
-    return _grouped_rows(documents, salts, digest).select(
+    verdicts, members = _combine(documents, salts, digest)
+    rows = members.join(verdicts, _SALTED_GROUP).withColumn("key", F.explode("members"))
+    return rows.select(
         "key.doc_id",
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",
@@ -35,34 +39,40 @@ def find_copies(
 
 def drop_copies(documents: DataFrame, salts: int | None = None) -> DataFrame:
     """Keep exactly one row of each group of ``find_copies``, unchanged and with all its columns."""
-    winners = _grouped_rows(documents, salts, F.xxhash64).where("key = winner").select("key")
-    return corpus.keep_rows(documents, corpus.store(winners.distinct()))
+    verdicts, _ = _combine(documents, salts, F.xxhash64)
+    return corpus.keep_rows(documents, verdicts.select(F.col("winner").alias("key")))
 
 
-def _grouped_rows(
+def _combine(
     documents: DataFrame, salts: int | None, digest: Callable[[Column], Column]
-) -> DataFrame:
+) -> tuple[DataFrame, DataFrame]:
+    """Give two tables of the salted groups: their overall ``winner``, and their ``members``."""
     salts = salts or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     content = corpus.single_spaced(corpus.text())
     # With one salt per partition, the partial aggregate sends each of its texts only once.
     rows = documents.select(
         corpus.row_key(), content.alias("content"), (F.spark_partition_id() % salts).alias("salt")
     )
-    salted = (
-        rows.groupBy(digest(F.col("content")).alias("digest"), "salt", "content")
-        .agg(F.collect_list("key").alias("members"))
-        .withColumn("salt_winner", F.array_min("members"))
+    salted = rows.groupBy(digest(F.col("content")).alias("digest"), "salt", "content").agg(
+        F.collect_list("key").alias("members")
     )
-    same_text = Window.partitionBy("digest", "content")
-    combined = salted.select(
-        "salt",
-        "salt_winner",
-        F.min("salt_winner").over(same_text).alias("winner"),
-        F.sum(F.size("members")).over(same_text).alias("group_size"),
-        F.sha2("content", 256).alias("text_sha256"),
+    # A group's text travels on without its members, or all rows of a hot text would meet after all.
+    travels = F.col("travels")
+    halves = salted.withColumn("travels", F.explode(F.lit([True, False]))).select(
+        *("digest", "salt", "travels"),
+        F.array_min("members").alias("salt_winner"),
+        F.size("members").alias("size"),
+        F.when(travels, F.col("content")).alias("content"),
+        F.when(~travels, F.col("members")).alias("members"),
     )
-    return (
-        salted.select("salt", "salt_winner", "members")
-        .join(combined, ["salt", "salt_winner"])
-        .select(F.explode_outer("members").alias("key"), "winner", "group_size", "text_sha256")
+    same_text = Window.partitionBy("digest", "content", F.when(~travels, F.col("salt")))
+    combined = corpus.store(
+        halves.select(
+            *(*_SALTED_GROUP, "travels", "members"),
+            F.min("salt_winner").over(same_text).alias("winner"),
+            F.sum("size").over(same_text).alias("group_size"),
+            F.sha2("content", 256).alias("text_sha256"),
+        )
     )
+    members = combined.where(~travels).select(*_SALTED_GROUP, "members")
+    return combined.where(travels).drop("members"), members
