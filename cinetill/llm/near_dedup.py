@@ -33,6 +33,7 @@ BLOCK_SIZE = 512
 _SHINGLES_PER_PLACE = 4096
 # A sweep is large if it would copy the average member to more tiles than this.
 _LARGE_SWEEP = 4
+_NEARBY = 128
 _TILE = ["bucket", "low_block", "high_block"]
 _TILE_FIELDS = "bucket long, low_block long, high_block long"
 
@@ -149,12 +150,13 @@ class _Linker:
         )
         best = F.min(F.struct(-F.col("estimate"), "partner", "partner_component")).alias("best")
         pairs = offers.groupBy("node", "component").agg(best)
-        both_ends = """inline(array(
-            struct(node, component, array(best.partner) as partners),
-            struct(best.partner as node, best.partner_component as component, array() as partners)
-        ))"""
-        own_tile = ("node as bucket", "0L as low_block", "0L as high_block")
-        return self._confirm(pairs.selectExpr(*own_tile, both_ends))
+        # Nearby nodes with one partner share a tile, so a popular partner's text is copied less.
+        tiles = pairs.groupBy(
+            "best.partner", "best.partner_component", F.expr(f"node div {_NEARBY} as block")
+        ).agg(F.expr("collect_list(struct(node, component, array() as partners)) as nodes"))
+        center = "struct(partner as node, partner_component as component, nodes.node as partners)"
+        tile = ("partner as bucket", "block as low_block", "block as high_block")
+        return self._confirm(tiles.selectExpr(*tile, f"inline(array_append(nodes, {center}))"))
 
     def _remaining_links(self, members: DataFrame) -> DataFrame:
         """Meet every block of strays with every block of its bucket."""

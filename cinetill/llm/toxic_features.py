@@ -7,7 +7,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from cinetill.llm import arrays
 from cinetill.llm.arrays import Ragged
 from cinetill.llm.words import Words
 

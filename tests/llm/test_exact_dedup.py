@@ -44,7 +44,8 @@ def test_dropping_leaves_one_unchanged_row_per_group(documents):
     table = documents(rows)
     kept = drop_copies(table)
     assert kept.dtypes == table.dtypes and bag(kept) <= bag(table)
-    assert groups_of(kept.collect()) == {text: [least(ids)] for text, ids in groups_of(rows).items()}
+    winners = {text: [least(ids)] for text, ids in groups_of(rows).items()}
+    assert groups_of(kept.collect()) == winners
 
 
 @pytest.mark.parametrize("operator", [find_copies, drop_copies])

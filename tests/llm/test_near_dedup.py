@@ -42,7 +42,7 @@ def test_odd_documents_and_pairs_around_the_threshold(documents):
         rows += [(first + 1000 + n, numbered_words(first + n, first + n + 74)) for n in (0, shift)]
     rows += [(-100 - n, numbered_words(10**6 + 8 * n, 10**6 + 8 * n + 80)) for n in range(12)]
     expected = brute_force(rows)
-    assert {(1010, 70, 1000, False), (2011, 70, 2011, True), (-100, 76, -111, False)} < set(expected)
+    assert {(1010, 70, 1000, False), (2011, 70, 2011, True), (-100, 76, -111, False)} < {*expected}
     assert bag(find_near_copies(documents(rows))) == bag(expected)
 
 
@@ -102,7 +102,8 @@ def test_an_empty_table(documents):
 
 @pytest.mark.parametrize(("shift", "exact", "spread"), [(50, 0.75, 0.03), (5, 345 / 355, 0.01)])
 def test_odd_sketches_are_unbiased_and_sharpest_at_high_similarity(shift, exact, spread):
-    texts = [numbered_words(n + s, n + s + 354) for n in range(0, 300_000, 1000) for s in (0, shift)]
+    starts = [first + step for first in range(0, 300_000, 1000) for step in (0, shift)]
+    texts = [numbered_words(start, start + 354) for start in starts]
     bits = sketches.as_matrix(Similarity().signatures(pa.array(texts)).field("sketch"))
     estimates = sketches.estimate(bits[::2], bits[1::2])
     assert abs(estimates.mean() - exact) < 0.005 and np.std(estimates) < spread
