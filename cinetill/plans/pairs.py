@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cinetill.plans.joins import lookup
 from cinetill.plans.lineage import materialize
-from cinetill.plans.ranking import top_k
 
 # The expected number of members on each side of one unit of work.
 TILE_SIZE = 64

@@ -86,6 +86,7 @@ def test_registering_leaves_no_secret_in_scratch(spark, make_shop, out_dir):
     form = {"username": "newcomer", "email": "a@b.c", "address1": "Here", "creditcard": "0" * 16}
     signup = feed(form, kind="signup", password="made-up", confirmation="made-up")
     before = scratch_files(spark)
-    assert accounts.register_customers(spark, make_shop(account_events=signup), out_dir).count() == 1
+    opened = accounts.register_customers(spark, make_shop(account_events=signup), out_dir)
+    assert opened.count() == 1
     left = {name for path in scratch_files(spark) - before for name in pq.read_schema(path).names}
     assert left and not left & {"password", "creditcard"}

@@ -16,7 +16,12 @@ SHOP = {
         {"customerid": 2, "username": "ana", "city": "", "balance": 0, "loyalty": 0},
         {"customerid": 3, "city": "Lugo", "balance": 0, "loyalty": 0},
     ],
-    "movies": [(1, "Tide", "1998"), (2, None, "1998-2000"), (3, "Fog", "c. 1999"), (4, "Ice", "1998")],
+    "movies": [
+        (1, "Tide", "1998"),
+        (2, None, "1998-2000"),
+        (3, "Fog", "c. 1999"),
+        (4, "Ice", "1998"),
+    ],
     "people": [(1, "Zed"), (2, "Abe"), (3, None)],
     "credits": [
         *((1, person, "director") for person in (1, 1, 2, 3)),
