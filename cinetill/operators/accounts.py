@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from cinetill.functions.draws import uniform_draw
 from cinetill.functions.events import events_of, latest_per
-from cinetill.plans.counters import fold_counters
 from cinetill.plans.graphs import connected_components
 from cinetill.plans.joins import lookup, matching
 
@@ -83,17 +82,6 @@ def balance_events(events: DataFrame) -> DataFrame:
     return events_of(complete.withColumns(steps), ["top_up", "profile"], "customerid", *steps)
 
 
-def replay_balances(movements: DataFrame, customers: DataFrame) -> DataFrame:
-    """Follow ``balance_events`` in order from each customer's opening balance."""
-    folded = fold_counters(
-        movements, ["customerid"], F.count("*").alias("event_count"), F.max("ts").alias("last_ts")
-    )
-    balance = F.coalesce("overwrite", "balance") + F.col("increase")
-    return folded.join(customers, "customerid").select(
-        "customerid", balance.alias("balance"), "event_count", "last_ts"
-    )
-
-
 def linked_accounts(customers: DataFrame) -> DataFrame:
     """Group accounts that chains of shared cards or emails connect; the lowest id names a group.
 

@@ -23,10 +23,15 @@ def guest_edits(requests: DataFrame, inventory: DataFrame) -> DataFrame:
     return alerted.where("empty_date is null or ts < empty_date").select(edits.columns)
 
 
-def fold_guest_edits(edits: DataFrame) -> DataFrame:
-    """Work out each line's ``quantity``, possibly 0: an add is one more and a set overwrites."""
+def counter_steps(edits: DataFrame) -> DataFrame:
+    """State edits as events of a counter: an add is one more, and a set overwrites."""
     overwrite = F.when(F.col("kind") == "set", F.greatest("quantity", F.lit(0)))
-    steps = edits.withColumns({"overwrite": overwrite, "increase": F.lit(1)})
+    return edits.withColumns({"overwrite": overwrite, "increase": F.lit(1)})
+
+
+def fold_guest_edits(edits: DataFrame) -> DataFrame:
+    """Work out each line's ``quantity``, possibly 0."""
+    steps = counter_steps(edits)
     quantity = F.coalesce("overwrite", F.lit(0)) + F.col("increase")
     return fold_counters(steps, GUEST_LINE_KEY).select(*GUEST_LINE_KEY, quantity.alias("quantity"))
 

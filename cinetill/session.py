@@ -12,6 +12,8 @@ DEFAULTS = {
     FORCE_SKEW_SPLITS: "true",
     # Jobs that publish many tables compile more stages than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # Spark describes a plan anew after every adaptive stage, whether or not anyone looks.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

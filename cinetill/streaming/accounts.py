@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.functions.events import EVENT_ORDER
-from cinetill.operators.accounts import balance_events, replay_balances
+from cinetill.operators.accounts import balance_events
 from cinetill.plans.lineage import materialize
-from cinetill.plans.narrowing import with_keys
-from cinetill.sources.changes import Append, Upsert
+from cinetill.plans.narrowing import KeyFilter
+from cinetill.sources.changes import Append, Update
 from cinetill.sources.store import Snapshot
 from cinetill.streaming.runner import StoreStream
-from cinetill.streaming.state import with_history
+from cinetill.streaming.state import added_to, counter_changes
 
 
 def account_balances(events: DataFrame) -> StoreStream:
@@ -21,12 +21,19 @@ def account_balances(events: DataFrame) -> StoreStream:
 
     def step(batch: DataFrame, store: Snapshot):
         movements = materialize(balance_events(batch))
-        history = with_history(store, "balance_events", movements, "customerid")
-        customers = with_keys(store["customers"], movements, "customerid")
-        return {
-            "balance_events": Append(movements),
-            "account_balances": Upsert(replay_balances(history, customers), "customerid"),
-        }
+        moved = KeyFilter(movements, "customerid")
+        before = moved(store["customers"]).select("customerid", "balance")
+        if "account_balances" in store:
+            stored = moved(store["account_balances"]).select(before.columns)
+            before = Update(stored, "customerid").applied_to(before)
+        balance = F.coalesce("to", F.col("balance") + F.col("by")).alias("balance")
+        after = (
+            counter_changes(store, "balance_events", movements, "customerid")
+            .join(before, "customerid")
+            .select("customerid", balance, "event_count", "last_ts")
+        )
+        balances = added_to(store, "account_balances", after, "customerid", "event_count")
+        return {"balance_events": Append(movements), "account_balances": balances}
 
     relevant = events.where(F.col("kind").isin("top_up", "profile"))
     columns = [*EVENT_ORDER, "kind", "customerid", "balance", "loyalty", "amount"]

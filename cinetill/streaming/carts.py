@@ -11,7 +11,7 @@ from cinetill.operators.checkout import settle_orders
 from cinetill.operators.guest_carts import (
     CART_EDIT_KINDS,
     GUEST_LINE_KEY,
-    fold_guest_edits,
+    counter_steps,
     guest_edits,
 )
 from cinetill.plans.joins import without
@@ -21,15 +21,22 @@ from cinetill.plans.ordering import greatest_id
 from cinetill.sources.changes import Append, Upsert
 from cinetill.sources.store import Snapshot
 from cinetill.streaming.runner import StoreStream
-from cinetill.streaming.state import added_to, not_before, with_history
+from cinetill.streaming.state import added_to, counter_changes, not_before
 
 
 def guest_carts(requests: DataFrame) -> StoreStream:
     """Keep ``guest_cart_lines`` current, whatever order requests arrive in."""
 
     def step(batch: DataFrame, store: Snapshot):
-        edits = materialize(guest_edits(batch, with_keys(store["inventory"], batch, "prod_id")))
-        lines = fold_guest_edits(with_history(store, "guest_cart_edits", edits, GUEST_LINE_KEY))
+        stock = with_keys(store["inventory"], batch, "prod_id")
+        edits = materialize(counter_steps(guest_edits(batch, stock)))
+        lines, before = counter_changes(store, "guest_cart_edits", edits, GUEST_LINE_KEY), F.lit(0)
+        if "guest_cart_lines" in store:
+            stored = with_keys(store["guest_cart_lines"], edits, GUEST_LINE_KEY)
+            lines = lines.join(stored, list(GUEST_LINE_KEY), "left")
+            before = F.coalesce("quantity", before)
+        quantity = F.coalesce("to", before + F.col("by")).alias("quantity")
+        lines = lines.select(*GUEST_LINE_KEY, quantity)
         return {
             "guest_cart_edits": Append(edits),
             "guest_cart_lines": Upsert(lines, GUEST_LINE_KEY, remove_when=F.col("quantity") == 0),

@@ -7,6 +7,7 @@ reads only the row groups that can hold them, and never shuffles a whole table f
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cinetill.plans.counters import fold_counters
 from cinetill.plans.joins import Keys, key_list, matching, without
 from cinetill.plans.lineage import materialize
 from cinetill.plans.narrowing import with_keys
@@ -41,12 +42,22 @@ def added_to(store: Snapshot, name: str, rows: DataFrame, key: Keys, *counters:
     return Upsert(rows.join(stored, key_list(key), "left").withColumns(sums).drop("_stored"), key)
 
 
-def with_history(store: Snapshot, journal: str, events: DataFrame, key: Keys) -> DataFrame:
-    """Add the journal's earlier events for the same keys.
+def counter_changes(store: Snapshot, journal: str, events: DataFrame, key: Keys) -> DataFrame:
+    """Tell what new events do to their counters: set them ``to`` a value, or raise them ``by``.
 
-    A late event can fall anywhere in its key's history, so the keys that a batch touches are
-    worked out again from all their events. Unlike state kept per key, this spreads a busy key.
+    Events are as for ``fold_counters`` and may be late. Only the journal's events since the oldest
+    new one are read: an overwrite among those decides the value, and any earlier one is already
+    part of the stored value. ``event_count`` counts the new events; ``last_ts`` is the latest.
     """
-    if journal not in store:
-        return events
-    return events.unionByName(with_keys(store[journal], events, key))
+    both, is_new = events.withColumn("is_new", F.lit(True)), F.col("is_new")
+    if journal in store:
+        recent = with_keys(not_before(store[journal], events), events, key)
+        both = both.unionByName(recent.withColumn("is_new", F.lit(False)))
+    folded = fold_counters(
+        both,
+        key_list(key),
+        F.sum(F.when(is_new, F.col("increase"))).alias("by"),
+        F.count_if(is_new).alias("event_count"),
+        F.max("ts").alias("last_ts"),
+    )
+    return folded.withColumn("to", F.col("overwrite") + F.col("increase"))
