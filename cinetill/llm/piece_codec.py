@@ -4,6 +4,7 @@ The model is rebuilt from its file (see ``piece_model``) in each Python worker,
 neither the file nor a converted copy of it.
 """
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -18,14 +19,10 @@ from sentencepiece import SentencePieceProcessor
 from cinetill.llm import arrays, corpus
 from cinetill.llm.arrays import Ragged
 from cinetill.llm.piece_model import MARKER, Kind, PieceModel, without_normaliser
-from cinetill.llm.tokenizing import (
-    CHUNK_BYTES,
-    TOKEN,
-    Encoder,
-    WordMemo,
-    once_per_worker,
-    word_starts,
-)
+from cinetill.llm.tokenizing import TOKEN, Encoder, WordMemo, once_per_worker, word_starts
+
+# A worker holds three memos of words, so it takes smaller chunks than a plain encoder.
+_CHUNK_BYTES = 3 << 20
 
 
 class PieceCodec:
@@ -40,7 +37,7 @@ class PieceCodec:
             lambda strings: _id_lists(self._backend().encode(strings)),
             "array<int>",
             F.coalesce(texts, F.lit("")),
-            size=CHUNK_BYTES,
+            size=_CHUNK_BYTES,
         )
 
     def decode(self, ids: Column) -> Column:
@@ -61,14 +58,17 @@ class PieceCodec:
         normalises it or the text holds the marker itself. ``parity`` says that the
         ``sentencepiece`` library gives the same ids. A null or empty text has no ids.
         """
-        result = arrays.map_texts(
-            lambda strings: self._backend().verified(strings),
-            "n_tokens long, ids array<int>, round_trip boolean, parity boolean",
-            corpus.text(),
-            size=CHUNK_BYTES,
+
+        def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in filter(len, batches):
+                for part in arrays.chunks(batch["text"], _CHUNK_BYTES):
+                    checked = self._backend().verified(batch["text"][part])
+                    yield checked.add_column(0, "doc_id", batch["doc_id"][part])
+                    pa.default_memory_pool().release_unused()
+
+        return documents.select(corpus.doc_id(), corpus.text().alias("text")).mapInArrow(
+            verify, "doc_id long, n_tokens long, ids array<int>, round_trip boolean, parity boolean"
         )
-        encoded = documents.select(corpus.doc_id(), result.alias("result"))
-        return encoded.select("doc_id", "result.*")
 
 
 class Backend:
@@ -98,13 +98,15 @@ class Backend:
             texts = pc.if_else(prefixed, pc.binary_replace_slice(texts, 0, 1, b""), texts)
         return texts.view(pa.string())
 
-    def verified(self, strings: pa.Array) -> pa.Array:
+    def verified(self, strings: pa.Array) -> pa.RecordBatch:
         ids = self.encode(strings)
-        return arrays.structs(
-            n_tokens=ids.lengths,
-            ids=_id_lists(ids),
-            round_trip=pc.equal(self.decode(ids), strings),
-            parity=pc.equal(ids.to_binaries(), self._original.encode(strings).to_binaries()),
+        return pa.record_batch(
+            {
+                "n_tokens": ids.lengths,
+                "ids": _id_lists(ids),
+                "round_trip": pc.equal(self.decode(ids), strings),
+                "parity": pc.equal(ids.to_binaries(), self._original.encode(strings).to_binaries()),
+            }
         )
 
     def _decode_words(self, words: pa.Array) -> pa.Array:

@@ -48,12 +48,14 @@ def assert_like_the_original(file: bytes, texts: list[str]) -> None:
     ids = backend.encode(pa.array(texts))
     assert [row.tolist() for row in ids] == expected
     assert backend.decode(ids).to_pylist() == [original.decode(row) for row in expected]
-    assert all(backend.verified(pa.array(texts)).field("parity").to_pylist())
+    assert all(backend.verified(pa.array(texts))["parity"].to_pylist())
 
 
 def test_a_bpe_model_on_awkward_texts_and_runs_of_spaces():
     runs = [f"{' ' * n}a{' ' * n}b{'=' * n}{'a' * n}" for n in range(40)]
-    assert_like_the_original(tokenizer_file(MODEL).read_bytes(), awkward_texts(1) + runs)
+    file = tokenizer_file(MODEL).read_bytes()
+    assert PieceModel(file).splits_words
+    assert_like_the_original(file, awkward_texts(1) + runs)
 
 
 @pytest.mark.parametrize("byte_fallback", [True, False])
@@ -73,7 +75,7 @@ def test_a_unigram_model_with_a_character_map(byte_fallback):
 def test_a_wrongly_rebuilt_model_fails_the_parity_check(monkeypatch):
     monkeypatch.setattr(PieceModel, "_merges", lambda _: [])
     checked = Backend(tokenizer_file(MODEL).read_bytes()).verified(pa.array(["the cat", ""]))
-    assert checked.field("parity").to_pylist() == [False, True]
+    assert checked["parity"].to_pylist() == [False, True]
 
 
 def test_control_pieces_and_broken_bytes_decode_like_the_original():
