@@ -7,6 +7,7 @@ Shouting and symbol noise move the first histogram; keyword lists and stutter mo
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from string import ascii_lowercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +24,10 @@ _SMALL_LETTERS = r"\p{Ll}\p{Lo}\p{Lm}\p{M}"
 _RARER_CLASSES = (r"\p{Lu}\p{Lt}", r"\p{N}", _PROSE_MARKS)
 _SYMBOLS = r"#*$%&|<>"
 
+# Java tests listed Latin-1 characters in one lookup, but ranges and categories one at a time.
+_BLANKS = r" \t\n\x0B\f\r"
+_COMMON_LETTERS = ascii_lowercase + "ßàáâãäåæçèéêëìíîïñòóôõöøùúûü"
+
 _MIN_WORDS = 10
 _REPEAT_WINDOW = 5
 _MAX_REPEAT_PERCENT = 20
@@ -46,7 +51,8 @@ def language_references(documents: DataFrame, common_words: int = 20) -> DataFra
     Documents without a language are pooled under the empty name, with no common words.
     """
     rows = documents.select(_language(), corpus.text().alias("text"))
-    classes = rows.select("lang", F.posexplode(_char_counts(F.col("text"))).alias("class", "n"))
+    counts = _let(_remainder(), _char_counts)
+    classes = rows.select("lang", F.posexplode(counts).alias("class", "n"))
     chars = (
         classes.groupBy("lang", "class")
         .agg(F.sum("n").alias("n"))
@@ -84,7 +90,8 @@ def apply_quality_rules(
     or there is no reference. Repeated rows are judged alike.
     """
     rows = documents.select(corpus.doc_id(), _language(), corpus.text().alias("text"))
-    measures = F.transform(F.array(_words(F.col("text"))), lambda words: _measures(words, limits))
+    parts = F.array(_words(F.col("text"))), F.array(_remainder())
+    measures = F.zip_with(*parts, lambda words, remainder: _measures(words, remainder, limits))
     measured = lookup(rows, references, "lang", "left").select("doc_id", F.inline(measures))
     n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (n_words < _MIN_WORDS) | (100 * n_repeated > _MAX_REPEAT_PERCENT * n_words)
@@ -120,72 +127,84 @@ def jensen_shannon(counts: Column, reference: Column, min_total: int = 1) -> Col
     return F.sqrt(F.abs(_total(terms)) / 2)
 
 
-def _measures(words: Column, limits: Limits) -> Column:
-    text = F.col("text")
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{corpus.BLANKS}]"))
-    char_distance = jensen_shannon(_char_counts(text), F.col("char_counts"), limits.min_chars)
+def _measures(words: Column, remainder: Column, limits: Limits) -> Column:
+    lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(f"[^{_BLANKS}]"))
     word_distance = jensen_shannon(_word_counts(words), F.col("word_counts"), limits.min_words)
-    return F.struct(
-        F.size(words).alias("n_words"),
-        F.length(F.concat_ws("", words)).alias("word_chars"),
-        _count_of(text, _SYMBOLS).alias("n_symbols"),
-        _let(lines, _surplus).alias("n_dup_lines"),
-        _repeated_words(words).alias("n_repeat_words"),
-        char_distance.alias("char_distance"),
-        word_distance.alias("word_distance"),
-    )
 
+    def measure(chars: Column) -> Column:
+        return F.struct(
+            F.size(words).alias("n_words"),
+            (_total(chars) - chars[0]).alias("word_chars"),
+            _count_of(remainder, _SYMBOLS).alias("n_symbols"),
+            _let(lines, _surplus).alias("n_dup_lines"),
+            _let(_window_hashes(words), _repeated_words).alias("n_repeat_words"),
+            jensen_shannon(chars, F.col("char_counts"), limits.min_chars).alias("char_distance"),
+            word_distance.alias("word_distance"),
+        )
 
-def _char_counts(text: Column) -> Column:
-    """Count blanks, small letters, the rarer classes and the rest; only two steps read it all."""
+    return _let(_char_counts(remainder), measure)
 
-    def count(visible: Column, rare: Column) -> Column:
-        classes = F.array(
-            F.length(text) - visible,
-            visible - F.length(rare),
-            *(_count_of(rare, characters) for characters in _RARER_CLASSES),
-        )
-        return _with_rest(classes, F.length(text))
 
-    visible = F.length(F.regexp_replace(F.replace(text, F.lit(" ")), f"[{corpus.BLANKS}]+", ""))
-    rare = F.regexp_replace(text, f"[a-z{corpus.BLANKS}{_SMALL_LETTERS}]+", "")
-    return _let(visible, lambda known: _let(rare, lambda rest: count(known, rest)))
+def _remainder() -> Column:
+    """The few characters of a text that are neither spaces nor common small letters."""
+    return F.regexp_replace("text", f"[ {_COMMON_LETTERS}]+", "")
+
+
+def _char_counts(remainder: Column) -> Column:
+    """Count a text's blanks, its rarer classes, any other signs and, last, its small letters."""
+    spaces = F.octet_length("text") - F.octet_length(F.replace("text", F.lit(" ")))
+    classified = "".join([_BLANKS, _SMALL_LETTERS, *_RARER_CLASSES])
+    counts = F.array(
+        spaces + _count_of(remainder, _BLANKS),
+        *(_count_of(remainder, characters) for characters in _RARER_CLASSES),
+        F.length(F.regexp_replace(remainder, f"[{classified}]+", "")),
+    )
+    return _with_rest(counts, F.length("text"))
 
 
 def _word_counts(words: Column) -> Column:
     common = F.col("common_words")
 
-    def count(places: Column) -> Column:
-        others = F.transform(common, lambda _, i: F.size(F.array_remove(places, i + 1)))
-        return F.transform(others, lambda n: F.size(places) - n)
+    def short_words(longest: Column) -> Column:
+        short = F.filter(words, lambda word: F.length(word) <= longest)
+        return F.transform(short, lambda word: F.lower(word))
+
+    def count(short: Column) -> Column:
+        return F.transform(common, lambda word: F.size(short) - F.size(F.array_remove(short, word)))
 
-    places = F.transform(words, lambda word: F.array_position(common, F.lower(word)))
-    return _with_rest(_let(F.array_remove(places, 0), count), F.size(words))
+    longest = F.array_max(F.transform(common, lambda word: F.length(word)))
+    return _with_rest(_let(_let(longest, short_words), count), F.size(words))
 
 
-def _repeated_words(words: Column) -> Column:
+def _window_hashes(words: Column) -> Column:
+    """Hash every window to 64 bits, by joining the hashes of ever longer runs of words."""
+
+    def joined(runs: Column, step: int) -> Column:
+        pairs = F.greatest(F.size(runs) - step, F.lit(0))
+        firsts, seconds = F.slice(runs, 1, pairs), F.slice(runs, 1 + step, pairs)
+        return F.zip_with(firsts, seconds, lambda first, second: F.xxhash64(first, second))
+
+    hashes, covered = words, 1
+    while step := min(covered, _REPEAT_WINDOW - covered):
+        hashes, covered = _let(hashes, lambda runs: joined(runs, step)), covered + step
+    return hashes
+
+
+def _repeated_words(windows: Column) -> Column:
     """Sort the windows of a text; those equal to a neighbour cover the repeated words."""
 
     def starts(ordered: Column) -> Column:
         def has_twin(entry: Column, i: Column) -> Column:
-            return entry["window"].isin(*(F.get(ordered, i + step)["window"] for step in (-1, 1)))
+            before, after = (F.get(ordered, i + step)["window"] for step in (-1, 1))
+            return (entry["window"] == before) | (entry["window"] == after)
 
         return F.filter(ordered, has_twin)["start"]
 
-    def covered(windows: Column) -> Column:
-        entries = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
-        runs = F.transform(
-            _let(F.sort_array(entries), starts), lambda i: F.sequence(i, i + _REPEAT_WINDOW - 1)
-        )
-        return F.when(_surplus(windows) > 0, F.size(F.array_distinct(F.flatten(runs)))).otherwise(0)
-
-    def window(start: Column) -> Column:
-        # Inside a lambda, slice() would copy all the words for every window.
-        return F.concat_ws(" ", *(F.get(words, start + n) for n in range(_REPEAT_WINDOW)))
-
-    last = F.size(words) - _REPEAT_WINDOW
-    windows = F.transform(F.sequence(F.lit(0), last), window)
-    return F.when(last > 0, _let(windows, covered)).otherwise(0)
+    entries = F.transform(windows, lambda w, i: F.struct(w.alias("window"), i.alias("start")))
+    runs = F.transform(
+        _let(F.sort_array(entries), starts), lambda i: F.sequence(i, i + _REPEAT_WINDOW - 1)
+    )
+    return F.when(_surplus(windows) > 0, F.size(F.array_distinct(F.flatten(runs)))).otherwise(0)
 
 
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -198,7 +217,7 @@ def _language() -> Column:
 
 
 def _words(text: Column) -> Column:
-    return F.array_remove(F.split(text, f"[{corpus.BLANKS}]+"), "")
+    return F.array_remove(F.split(text, f"[{_BLANKS}]"), "")
 
 
 def _count_of(text: Column, characters: str) -> Column:
