@@ -1,6 +1,6 @@
 """Deep-shallow sorting of the suffixes of one bucket (Manzini and Ferragina, 2004).
 
-Multikey quicksort orders suffixes by their first few bytes. Those that still tie share long
+Multikey quicksort orders suffixes down to a shallow depth. Those that still tie share long
 prefixes, on which quicksort would crawl; a blind trie places each with one full comparison.
 """
 
@@ -13,7 +13,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from cinetill.llm.arrays import changes
 from cinetill.llm.words import eight_bytes
 
-SHALLOW_DEPTH = 16
+SHALLOW_DEPTH = 96
 
 _LEADING_BYTES = np.array([(1 << 64) - (1 << (64 - 8 * count)) for count in range(9)], np.uint64)
 

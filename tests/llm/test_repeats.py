@@ -111,7 +111,7 @@ def test_tables_without_any_text(documents, remove):
 
 @settings(deadline=None, database=None)
 @given(
-    st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"ab" * 12]), max_size=30), st.integers(1, 70)
+    st.lists(st.sampled_from([b"\0", b"\xff", b"a", b"ab" * 70]), max_size=30), st.integers(1, 400)
 )
 def test_deep_shallow_sorting_equals_plain_sorting(parts, depth):
     text = b"".join(parts)
