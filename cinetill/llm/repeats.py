@@ -95,7 +95,7 @@ def _shared_segments(
     segments = lookup(texts, wanted, ["key", "offset"]).mapInArrow(
         _slice_texts, f"key {_KEY}, offset long, minimiser long, crowded boolean, text binary"
     )
-    return corpus.store(sized_like(segments, outlines))
+    return corpus.store(segments)
 
 
 def _distinct_segments(segments: DataFrame) -> DataFrame:
