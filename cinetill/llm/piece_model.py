@@ -7,8 +7,13 @@ from enum import IntEnum
 from io import BytesIO
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
+from cinetill.llm.arrays import Ragged
+from cinetill.llm.tokenizing import word_starts
+
 MARKER = "▁"
 
 # Field numbers of the model's protobuf messages: the model, a piece, the trainer, the normaliser.
@@ -58,7 +63,10 @@ class PieceModel:
     @property
     def splits_words(self) -> bool:
         """Whether no piece reaches from one word into the next."""
-        return not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
+        spelled = (p.text for p in self.pieces if p.kind in (Kind.NORMAL, Kind.USER_DEFINED))
+        between_letters = pa.array(f"a{text.replace(MARKER, ' ')}a" for text in spelled)
+        texts = Ragged.of_texts(between_letters)
+        return np.isin(word_starts(texts), [texts.bounds + 1, texts.bounds - 1]).all()
 
     def normaliser(self) -> normalizers.Normalizer:
         """Rebuild the steps that apply to a whole text: character map, spaces and dummy prefix."""

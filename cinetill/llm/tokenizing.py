@@ -8,6 +8,7 @@ import os
 from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,17 @@ _MEMO_BYTES = 80 << 20
 _WORDS_PER_CALL = 8192
 _WORDS_PER_INPUT = 256
 
-# Texts are cut before a space unless a neighbour might be white space too: an ASCII one, the last
-# byte of the SentencePiece marker before it, or a first byte of a Unicode space after it.
+# A blank is lone unless a neighbour might be white space too: an ASCII one, the last byte of a
+# Unicode space or of the SentencePiece marker before it, or the first byte of one after it.
 _ASCII_SPACES = b"\t\n\v\f\r\x1c\x1d\x1e\x1f "
-_SAFE_BEFORE = ~np.isin(np.arange(256), list(_ASCII_SPACES + b"\x81"))
+_LAST_BYTES = bytes(range(0x80, 0x8B)) + b"\x9f\xa0\xa8\xa9\xaf"
+_SAFE_BEFORE = ~np.isin(np.arange(256), list(_ASCII_SPACES + _LAST_BYTES))
 _SAFE_AFTER = ~np.isin(np.arange(256), list(_ASCII_SPACES + b"\xc2\xe1\xe2\xe3"))
+# The first byte of the accented letters of Latin-1, none of which is a space.
+_LATIN_LEAD = 0xC3
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
 
-_PROBE = "It's one of the  best, in the end : 1 000 2.5\n and « New York » ... ( été ) 東 京 "
+_PROBE = "It's one of the  best, in the end : 1 000 2.5\n e.g.\nand « New-York » ... ( été ) 東 京 "
 
 
 class WordMemo:
@@ -145,9 +150,17 @@ def document_encoder(
 
 
 def word_starts(texts: Ragged) -> np.ndarray:
-    """Find the spaces before which texts can be cut without changing their tokens."""
+    """Find where texts can be cut without changing their tokens.
+
+    That is before a lone space, after a lone line feed, and between an ASCII letter and a blank
+    or one of the signs from ``!`` to ``/``.
+    """
     data = texts.values
-    is_inner_space = np.append(data == 0x20, False)
-    is_inner_space[texts.bounds] = is_inner_space[texts.bounds - 1] = False
-    spaces = np.flatnonzero(is_inner_space)
-    return spaces[_SAFE_BEFORE[data[spaces - 1]] & _SAFE_AFTER[data[spaces + 1]]]
+    is_inner_mark = np.append(data < ord("0"), False)
+    is_inner_mark[texts.bounds] = is_inner_mark[texts.bounds - 1] = False
+    marks = np.flatnonzero(is_inner_mark)
+    before, mark = data[marks - 1], data[marks]
+    after_latin = data[np.maximum(marks - 2, 0)] == _LATIN_LEAD
+    lone = (_SAFE_BEFORE[before] | after_latin) & _SAFE_AFTER[data[marks + 1]]
+    starts_word = (lone & (mark == ord(" "))) | _IS_LETTER[before]
+    return np.append(marks[starts_word], marks[lone & (mark == ord("\n"))] + 1)

@@ -9,7 +9,8 @@ from tokenizers import Tokenizer, normalizers
 from cinetill.llm import tokenizing
 from cinetill.llm.tokenizing import Encoder, tokenizer_file
 
-_PARTS = [*"     \n\t\r\x1c\x85\xa0  　▁́\0aáÁΣİ東🎬7.'", "'s", "the", "<|endoftext|>"]
+_SPACES = "     \n\n\n\t\r\x1c\x85\xa0\u2003\u2028\u3000▁"
+_PARTS = [*_SPACES, *"\u0301\0aáéÁΣİ東🎬7.,-'", "'s", "the", "<|endoftext|>"]
 
 
 def awkward_texts(seed: int, count: int = 3000) -> list[str]:
@@ -28,6 +29,7 @@ def plain_ids(vocabulary: str, texts: list[str]) -> list[list[int]]:
 def test_words_give_the_ids_of_whole_texts_also_when_the_memo_fills(vocabulary, monkeypatch):
     monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 200_000)
     encoder = Encoder(Tokenizer.from_file(str(tokenizer_file(vocabulary))))
+    assert encoder._by_word
     for texts in [[""], *map(awkward_texts, range(4))]:
         assert [ids.tolist() for ids in encoder(pa.array(texts))] == plain_ids(vocabulary, texts)
 
