@@ -20,7 +20,7 @@ from cinetill.llm import arrays
 from cinetill.llm.arrays import Ragged
 
 TOKEN = np.dtype("<u4")
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 
 _MEMO_BYTES = 80 << 20
 _WORDS_PER_CALL = 8192
@@ -145,6 +145,7 @@ def document_encoder(
                 ids = encoder()(batch["text"][part])
                 ended = np.insert(ids.values, ids.bounds[1:], end_id)
                 yield batch["doc_id"][part], Ragged.of_lengths(ended, ids.lengths + 1)
+                pa.default_memory_pool().release_unused()
 
     return encode
 
