@@ -2,8 +2,8 @@
 
 Movies with the same genres have the same neighbours, so the work is done on distinct genre sets,
 each standing for its few newest movies. Sets meet by equality on a common subset, and only the
-best sets per subset are kept. The rare set with too many subsets to list meets the others genre
-by genre instead. Both ways are exact.
+best sets per subset are kept. The rare set with too many subsets to list meets the others on its
+rarest genres instead, as in a set-similarity join. Both ways are exact.
 
 The input has the columns ``movieid``, ``year`` and ``genres``, a sorted list without repeats.
 """
@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetill.plans.joins import lookup, salted_join, union_all
+from cinetill.plans.joins import lookup, salted_join
 from cinetill.plans.lineage import materialize
 from cinetill.plans.ranking import top_k
 
@@ -57,11 +57,9 @@ def _related_lists(
     newest = materialize(_newest_per_set(movies, k + 1, fields))
     sets = newest.where("movie.movieid = set_id").select("set_id", "genres", "movie.age")
     narrow = sets.where(F.size("genres") <= NARROW_SET)
-    wide = sets.where(F.size("genres") > NARROW_SET)
     pairs = _meet_by_subset(narrow, k + 1, related)
-    if not wide.isEmpty():
-        by_genre = [_meet_by_genre(wide, sets, related), _meet_by_genre(narrow, wide, related)]
-        pairs = union_all([pairs, *by_genre])
+    if not sets.where(F.size("genres") > NARROW_SET).isEmpty():
+        pairs = pairs.unionByName(_meet_by_rare_genre(sets, related))
 
     has_all, one_list = F.col("has_all"), ["genres", "has_all"]
     pairs = pairs.withColumn("has_all", F.col("lacking") == 0)
@@ -119,19 +117,45 @@ def _meet_by_subset(sets: DataFrame, n: int, related: Overlap) -> DataFrame:
     return lookup(asked, best, question).select("genres", lacking, "age", "set_id").distinct()
 
 
-def _meet_by_genre(sets: DataFrame, others: DataFrame, related: Overlap) -> DataFrame:
-    """Give each set's ``genres`` all related sets among ``others``, by counting common genres."""
-    genre, own_id = F.explode("genres").alias("genre"), F.col("set_id").alias("own_id")
-    shared = (
-        salted_join(others.select("age", "set_id", genre), sets.select(own_id, genre), "genre")
-        .groupBy("own_id", "age", "set_id")
-        .agg(F.count("*").cast("int").alias("shared"))
+def _meet_by_rare_genre(sets: DataFrame, related: Overlap) -> DataFrame:
+    """Give each set's ``genres`` its related sets, wherever one of the two is wide."""
+    own = sets.select(F.col("set_id").alias("own_id"), "genres")
+    others = sets.withColumnRenamed("genres", "other")
+    pairs = lookup(lookup(_wide_candidates(sets, related), own, "own_id"), others, "set_id")
+    shared, size = F.size(F.array_intersect("genres", "other")), F.size("genres")
+    lacking = (size - shared).alias("lacking")
+    return pairs.where(related(shared, size)).select("genres", lacking, "age", "set_id")
+
+
+def _wide_candidates(sets: DataFrame, related: Overlap) -> DataFrame:
+    """Pair ``own_id`` with each ``set_id`` that may be related to it, if one of the two is wide.
+
+    Number each set's genres from the commonest. Two sets that share ``needed`` genres both have
+    the rarest of them at that place or later, so the common genres before it are never joined on.
+    The join key holds the bit length of ``needed``, which keeps sets of too few genres apart.
+    """
+    size, place, needed = F.size("genres"), F.col("place"), F.col("needed")
+    enough = F.filter(F.sequence(F.lit(1), size), lambda shared: related(shared, size))
+    postings = sets.withColumns({"wide": size > NARROW_SET, "needed": F.array_min(enough)}).select(
+        "set_id", "wide", "needed", F.explode("genres").alias("genre")
     )
-    return (
-        lookup(shared, sets.select(own_id, "genres"), "own_id")
-        .where(related(F.col("shared"), F.size("genres")))
-        .select("genres", (F.size("genres") - F.col("shared")).alias("lacking"), "age", "set_id")
+    counted = lookup(postings, postings.groupBy("genre").count(), "genre")
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "genre")
+    ranked = materialize(counted.withColumn("place", F.row_number().over(commonest_first)))
+
+    asks = ranked.where(place >= needed).select(
+        F.col("set_id").alias("own_id"), needed, "genre", "wide", _bits(needed).alias("bits")
     )
+    offers = ranked.select(
+        *("set_id", place, "genre"),
+        F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("wide")))).alias("wide"),
+    ).withColumn("bits", F.explode(F.sequence(F.lit(1), _bits(place))))
+    met = salted_join(offers, asks, ["genre", "wide", "bits"]).where(place >= needed)
+    return met.select("own_id", "set_id").distinct()
+
+
+def _bits(number: Column) -> Column:
+    return F.length(F.bin(number))
 
 
 def _one_row_each(lists: DataFrame, name: str) -> DataFrame:

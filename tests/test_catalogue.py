@@ -128,9 +128,12 @@ def test_having_all_genres_is_one_way_and_half_of_them_counts_as_related(frame):
     )
 
 
-def test_related_movies_equal_comparing_all_pairs_also_for_very_many_genres(frame, many_partitions):
+@pytest.mark.parametrize("usual_sizes", [[0, 1, 2, 2, 3, 4], range(1, 20)])
+def test_related_movies_equal_comparing_all_pairs_also_for_very_many_genres(
+    frame, many_partitions, usual_sizes
+):
     draw = Random(1)
-    sizes = [*draw.choices([0, 1, 2, 2, 3, 4], k=150), 8, 9, 9, 12, 40]
+    sizes = [*draw.choices(usual_sizes, k=150), 8, 9, 9, 12, 40]
     movies = [
         (
             key,
@@ -157,6 +160,14 @@ def test_related_movies_equal_comparing_all_pairs_also_for_very_many_genres(fram
     assert bag(related.related_movies(table, k=3).drop("related_year")) == bag(with_some)
 
 
+def test_wide_genre_sets_do_not_meet_on_the_genres_that_all_of_them_have(frame):
+    common = ["Action", "Comedy", "Drama", "War"]
+    rows = [(key, [*common, *(f"tag {key} {n}" for n in range(6))]) for key in range(2000)]
+    sets = frame("set_id bigint, genres array<string>", rows)
+    candidates = related._wide_candidates(sets, lambda shared, own: 2 * shared >= own)
+    assert bag(candidates) == bag((key, key) for key in range(2000))
+
+
 def test_an_actor_filter_needs_every_name_and_at_least_one(frame):
     stored = frame("id int, actors array<string>", [(1, ["A", "A", "B"]), (2, ["A"]), (3, [])])
     assert bag(documents.docs_with_all_actors(stored, ["B", "A"]), "id") == bag([(1,)])
