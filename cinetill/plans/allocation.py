@@ -37,35 +37,39 @@ def refused_orders(claims: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame
     """
     claims = claims.select("orderid", *EVENT_ORDER, "prod_id", "quantity", "stock")
     refused = []
-    while True:
-        with temporary_results(claims.sparkSession) as keep:
-            turned_down, undecided = _one_pass(claims, piece_size)
-            refused.append(keep(turned_down))
-            undecided = keep(undecided)
+    while claims is not None:
+        verdicts, undecided = _one_pass(claims, piece_size)
+        refused.append(verdicts.where("not served").select("orderid"))
         discard(claims)
         claims = undecided
-        if claims.isEmpty():
-            discard(claims)
-            return union_all(refused)
+    return union_all(refused)
 
 
-def _one_pass(claims: DataFrame, piece_size: int) -> tuple[DataFrame, DataFrame]:
-    """Return the orders that this pass refuses, and the claims that it leaves undecided."""
-    oversized = claims.where("quantity > stock").select("orderid").distinct()
-    waiting = materialize(_still_waiting(lookup(claims, oversized, "orderid", "left_anti")))
-    decided = materialize(_decide_pieces(waiting, piece_size))
-    served = lookup(waiting, decided.where("served"), "orderid", "left_semi")
-    undecided = _after_serving(lookup(waiting, decided, "orderid", "left_anti"), served)
-    return oversized.union(decided.where("not served").select("orderid")), undecided
+def _one_pass(claims: DataFrame, piece_size: int) -> tuple[DataFrame, DataFrame | None]:
+    """Store this pass's verdicts and, unless it finished all contests, the undecided claims."""
+    with temporary_results(claims.sparkSession) as keep:
+        oversized = claims.where("quantity > stock").select("orderid").distinct()
+        waiting = materialize(_still_waiting(lookup(claims, oversized, "orderid", "left_anti")))
+        turned_down = oversized.withColumn("served", F.lit(False))
+        verdicts = keep(_decide_pieces(waiting, piece_size).union(turned_down))
+        if verdicts.where("served is null").isEmpty():
+            return verdicts, None
+        served = lookup(waiting, verdicts.where("served"), "orderid", "left_semi")
+        undecided = lookup(waiting, verdicts.where("served is not null"), "orderid", "left_anti")
+        return verdicts, keep(_after_serving(undecided, served))
 
 
 def _still_waiting(claims: DataFrame) -> DataFrame:
-    """Serve the orders that are sure to fit, and return the others' claims on scarce products."""
-    queue = BlockWindow(["prod_id"], EVENT_ORDER).running_total(claims, F.col("quantity"), "demand")
-    doubtful = materialize(queue.where("demand > stock").select("orderid", "prod_id"))
-    scarce = matching(claims, doubtful, "prod_id")
-    served = without(scarce, doubtful, "orderid")
-    return _after_serving(matching(scarce, doubtful, "orderid"), served)
+    """Serve the orders that are sure to fit, and return the others' claims on scarce products.
+
+    A product is scarce if all its claims together exceed its stock. Only those claims are sorted.
+    """
+    products = claims.groupBy("prod_id").agg((F.sum("quantity") > F.max("stock")).alias("scarce"))
+    scarce = lookup(claims, products.where("scarce"), "prod_id", "left_semi")
+    by_turn = BlockWindow(["prod_id"], EVENT_ORDER)
+    queue = materialize(by_turn.running_total(scarce, F.col("quantity"), "demand"))
+    doubtful, queue = queue.where("demand > stock"), queue.drop("demand")
+    return _after_serving(matching(queue, doubtful, "orderid"), without(queue, doubtful, "orderid"))
 
 
 def _after_serving(claims: DataFrame, served: DataFrame) -> DataFrame:
@@ -85,7 +89,10 @@ def _with_contests(claims: DataFrame) -> DataFrame:
 
 
 def _decide_pieces(claims: DataFrame, piece_size: int) -> DataFrame:
-    """Tell for the orders in the first piece of every contest whether they are ``served``."""
+    """Tell for the orders in the first piece of every contest whether they are ``served``.
+
+    The last order of a full piece may have further claims, so it gets null and waits.
+    """
 
     def decide(piece: pa.Table) -> pa.Table:
         rows = piece.sort_by("place").to_pylist()
@@ -96,9 +103,8 @@ def _decide_pieces(claims: DataFrame, piece_size: int) -> DataFrame:
             served[orderid] = min(after.values()) >= 0
             if served[orderid]:
                 left |= after
-        # The last order of a full piece may have further claims, so it waits for the next pass.
         if len(rows) == piece_size:
-            served.popitem()
+            served[rows[-1]["orderid"]] = None
         orders, verdicts = pa.array(served.keys(), "int64"), pa.array(served.values(), "bool")
         return pa.table({"orderid": orders, "served": verdicts})
 

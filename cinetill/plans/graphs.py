@@ -5,6 +5,10 @@ any degree. Each pass is stored in place of the one before, which keeps plans sh
 cost of a lost executor.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +18,7 @@ from cinetill.plans.lineage import discard, materialize, sized_like, supersede
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Map each ``node`` to ``root``, the lowest node of its component; roots get no row."""
-    return component_stars(links.select("high", "low").distinct()).toDF("node", "root")
+    return component_stars(_combined(links).distinct()).toDF("node", "root")
 
 
 def component_stars(links: DataFrame) -> DataFrame:
@@ -49,6 +53,28 @@ def distances(memberships: DataFrame, start: DataFrame) -> DataFrame:
     return union_all(levels or [frontier.withColumn("distance", F.lit(0))])
 
 
+def _combined(links: DataFrame) -> DataFrame:
+    """Replace the links of each Arrow batch by stars that connect the same nodes.
+
+    Like a partial aggregate, this leaves fewer links and shorter chains for the shuffles.
+    """
+
+    def combine(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            nodes, ends = np.unique(np.concatenate(batch.columns), return_inverse=True)
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while (ends := ends[:, ends[0] != ends[1]]).size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+                ends = root[ends]
+            linked = nodes[root] < nodes
+            yield pa.record_batch({"high": nodes[linked], "low": nodes[root[linked]]})
+
+    ends = links.select(F.col("high").cast("long"), F.col("low").cast("long"))
+    return ends.mapInArrow(combine, "high long, low long")
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Attach every node's higher neighbours to the lowest node that it knows."""
     lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))

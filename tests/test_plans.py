@@ -204,12 +204,13 @@ def test_twenty_giant_groups_with_the_same_members_make_few_candidates(spark, fr
     )
 
 
-def test_components_join_long_shuffled_chains_and_hubs(frame):
+@pytest.mark.parametrize("partitions", [1, 8])
+def test_components_join_long_shuffled_chains_and_hubs(frame, partitions):
     chain = Random(5).sample(range(100, 400), 300)
     edges = [*pairwise(chain), *((99, leaf) for leaf in range(50, 99)), (2, 1), (1, 2)]
     links = frame("high bigint, low bigint", [(max(edge), min(edge)) for edge in edges])
     expected = [(n, 100) for n in range(101, 400)] + [(n, 50) for n in range(51, 100)] + [(2, 1)]
-    assert bag(connected_components(links)) == bag(expected)
+    assert bag(connected_components(links.repartition(partitions))) == bag(expected)
 
 
 @pytest.mark.parametrize("length", [5, 24])
