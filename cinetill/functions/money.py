@@ -22,6 +22,9 @@ _EXACT_YEARS = 100
 _RATIO_LIMIT = 10**19
 _CENTS_LIMIT = 10**18
 
+# Far more than the relative error of a double that is compounded over those years.
+_DOUBLE_ERROR = 1e-10
+
 
 def to_money(amount: Column) -> Column:
     """Round an amount to cents."""
@@ -61,8 +64,9 @@ def points_earned(total: Column) -> Column:
 def deflated(price: Column, years: Column, rate: float) -> Column:
     """Give the price of ``years`` ago under yearly inflation; null if it overflows.
 
-    The cents are multiplied by a ratio of integers in decimal arithmetic, so even the largest
-    price keeps every digit. Only dates more than a century away go through a double.
+    A double decides where its error cannot change the cent, and for dates more than a century away.
+    Elsewhere the cents are multiplied by a ratio of integers in decimal arithmetic, so halves round
+    exactly and even the largest price keeps every digit.
     """
     growth = 1 + Fraction(str(rate))
     ratios = [_short_ratio(growth**-age) for age in range(-_EXACT_YEARS, _EXACT_YEARS + 1)]
@@ -72,7 +76,9 @@ def deflated(price: Column, years: Column, rate: float) -> Column:
     cents = F.abs(in_cents(price))
     rough = F.try_divide(cents, F.pow(F.lit(1 + rate), years)) + 0.5
     exact = F.call_function("div", 2 * cents * numerator + denominator, 2 * denominator)
-    rounded = F.when(rough < 2 * _CENTS_LIMIT, F.coalesce(exact, rough.try_cast("bigint")))
+    in_doubt = F.abs(rough - F.rint(rough)) <= rough * _DOUBLE_ERROR
+    nearest = F.coalesce(F.when(in_doubt, exact), rough.try_cast("bigint"))
+    rounded = F.when(rough < 2 * _CENTS_LIMIT, nearest)
     return from_cents(rounded * F.when(price < 0, -1).otherwise(1))
 
 
