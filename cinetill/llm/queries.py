@@ -6,7 +6,7 @@ can state a report, ``sql/<report>.sql`` does, in DuckDB's dialect.
 
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinetill.llm import labels, packing
@@ -17,7 +17,7 @@ from cinetill.llm.piece_codec import PieceCodec
 from cinetill.llm.quality_classifier import QualityModel, fit_quality
 from cinetill.llm.quality_rules import apply_quality_rules, language_references
 from cinetill.llm.substring_dedup import remove_repeated_windows
-from cinetill.llm.suffix_dedup import remove_repeated_bytes
+from cinetill.llm.suffix_dedup import PASSAGE_BYTES, remove_at_lengths
 from cinetill.llm.token_files import read_token_files, write_token_files
 from cinetill.llm.tokenizing import tokenizer_file
 from cinetill.llm.toxicity import fit_toxicity
@@ -64,13 +64,22 @@ def repeated_word_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove every string of 400 bytes that the corpus holds more than once."""
-    return remove_repeated_bytes(read_table(spark, data_dir), min_length=400).select(
-        "doc_id",
-        "n_bytes",
-        "n_removed",
-        F.size("spans").cast("long").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    """Remove every string of 400 bytes that the corpus holds more than once.
+
+    That length spares copied passages of 50 to 60 words. The ``passage_`` columns therefore give
+    the same figures at ``PASSAGE_BYTES``, the length at which the corpus pipeline cuts.
+    """
+
+    def figures(result: str, prefix: str = "") -> list[Column]:
+        return [
+            F.col(f"{result}.n_removed").alias(f"{prefix}n_removed"),
+            F.size(f"{result}.spans").cast("long").alias(f"{prefix}n_spans"),
+            F.sha2(f"{result}.kept_bytes", 256).alias(f"{prefix}kept_sha256"),
+        ]
+
+    lengths = {"strings": 400, "passages": PASSAGE_BYTES}
+    return remove_at_lengths(read_table(spark, data_dir), lengths).select(
+        "doc_id", "strings.n_bytes", *figures("strings"), *figures("passages", "passage_")
     )
 
 

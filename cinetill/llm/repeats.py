@@ -35,7 +35,21 @@ Search = Callable[[Ragged, int], tuple[np.ndarray, np.ndarray]]
 def with_repeated_spans(
     documents: DataFrame, cut: Cut, search: Search, lengths: Sequence[int], bucket_size: int
 ) -> DataFrame:
-    """Return each input ``row``, its ``text`` and the byte ``spans`` of its repeated windows.
+    """Return each input ``row``, its ``text`` and the byte ``spans`` of its repeated windows."""
+    return with_spans(documents, repeated_spans(documents, cut, search, lengths, bucket_size))
+
+
+def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """Return each input ``row`` and its ``text``, with the columns that ``spans`` has for it."""
+    rows = documents.select(corpus.row_key(), F.struct("*").alias("row"))
+    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    return lookup(rows, spans, "key", "left").withColumn("text", text).drop("key")
+
+
+def repeated_spans(
+    documents: DataFrame, cut: Cut, search: Search, lengths: Sequence[int], bucket_size: int
+) -> DataFrame:
+    """Store the ``key`` of each row that has repeated windows, and their byte ``spans``.
 
     ``cut(texts, length)`` finds segments around minimisers of a length, in bytes, and
     ``search(segments, length)`` finds the byte ranges of the windows that whole buckets repeat.
@@ -66,12 +80,7 @@ def with_repeated_spans(
             f"key {_KEY}, begin long, end long",
         )
         spans = F.collect_set(F.struct("begin", "end")).alias("spans")
-        spans = corpus.store(union_all([found, *copied]).groupBy("key").agg(spans), keep)
-
-    rows = documents.select(corpus.row_key(), F.struct("*").alias("row"))
-    return lookup(rows, spans, "key", "left").select(
-        "row", F.coalesce(F.col("row.text").cast("string"), F.lit("")).alias("text"), "spans"
-    )
+        return corpus.store(union_all([found, *copied]).groupBy("key").agg(spans), keep)
 
 
 def _shared_segments(

@@ -7,7 +7,8 @@ and those with different minimisers never need to meet. Spark cuts this sparse a
 is a pair whose common prefixes in the two arrays are long enough together.
 """
 
-from functools import partial
+from collections.abc import Mapping
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,10 @@ from cinetill.llm import arrays, corpus, minimisers, repeats
 from cinetill.llm.arrays import Ragged
 from cinetill.llm.deep_shallow import suffix_array
 
+# The length from which a repeat counts as a copied passage: 50 words of three letters and a blank.
+# Prose takes five to seven bytes a word, so any 50 words of it are longer than this.
+PASSAGE_BYTES = 200
+
 _RESULT = """
     n_bytes long, n_removed long, spans array<struct<begin: long, end: long>>, kept_bytes binary
 """
@@ -33,9 +38,29 @@ def remove_repeated_bytes(
     go, so there are no ties, and repeated rows remove each other's bytes. A null text is empty.
     ``bucket_size`` bounds the segments sorted together and never changes the result.
     """
-    marked = _mark(documents.select(corpus.doc_id(), "text"), min_length, bucket_size)
-    result = arrays.map_texts(_remove_bytes, _RESULT, F.col("text"), F.col("spans"))
-    return marked.select("row.doc_id", result.alias("result")).select("doc_id", "result.*")
+    removals = remove_at_lengths(documents, {"result": min_length}, bucket_size)
+    return removals.select("doc_id", "result.*")
+
+
+def remove_at_lengths(
+    documents: DataFrame, min_lengths: Mapping[str, int], bucket_size: int = repeats.BUCKET_SIZE
+) -> DataFrame:
+    """Show side by side what ``remove_repeated_bytes`` does at several lengths.
+
+    Returns ``doc_id`` and, under each name of ``min_lengths``, a struct of that length's result.
+    Every length is judged on the input, and the texts meet all their spans in a single join.
+    """
+    texts = documents.select(corpus.doc_id(), "text")
+    found = (
+        _spans(texts, length, bucket_size).withColumnRenamed("spans", f"spans_{length}")
+        for length in sorted(set(min_lengths.values()))
+    )
+    marked = repeats.with_spans(texts, reduce(lambda a, b: a.join(b, "key", "full"), found))
+    results = (
+        arrays.map_texts(_remove_bytes, _RESULT, F.col("text"), F.col(f"spans_{n}")).alias(name)
+        for name, n in min_lengths.items()
+    )
+    return marked.select("row.doc_id", *results)
 
 
 def trim_repeated_bytes(
@@ -48,15 +73,15 @@ def trim_repeated_bytes(
     """
     kept = arrays.map_texts(_kept_text, "string", F.col("text"), F.col("spans"))
     text = F.when(F.col("row.text").isNotNull(), kept)
-    marked = _mark(documents, min_length, bucket_size)
+    marked = repeats.with_spans(documents, _spans(documents, min_length, bucket_size))
     return marked.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
-def _mark(documents: DataFrame, min_length: int, bucket_size: int) -> DataFrame:
+def _spans(documents: DataFrame, min_length: int, bucket_size: int) -> DataFrame:
     if min_length < 1:
         raise ValueError("A repeat needs at least one byte.")
     lengths = sorted({max(min_length // 6, 1), min_length - min_length // 25, min_length})
-    return repeats.with_repeated_spans(
+    return repeats.repeated_spans(
         documents,
         lambda texts, length: minimisers.segments_of(texts, min_length, length),
         partial(_repeated_ranges, min_length),
