@@ -12,7 +12,7 @@ from cinetill.llm.corpus import read_table
 from cinetill.llm.exact_dedup import drop_copies
 from cinetill.llm.near_dedup import drop_near_copies
 from cinetill.llm.queries import packing_report, quality_model
-from cinetill.llm.suffix_dedup import trim_repeated_bytes
+from cinetill.llm.suffix_dedup import PASSAGE_BYTES, trim_repeated_bytes
 from cinetill.plans.lineage import discard, temporary_results
 
 
@@ -32,14 +32,16 @@ def drop_similar_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every occurrence of a repeated 400-byte string, and bring ``n_chars`` up to date.
+    """Cut every occurrence of a passage of ``PASSAGE_BYTES`` that the corpus repeats.
 
-    All rows stay, also those whose text is cut away entirely.
+    All rows stay, also those whose text is cut away entirely. A column ``n_chars`` of whole numbers
+    is brought up to date and keeps its type; one of any other type is passed on unchanged.
     """
-    trimmed = trim_repeated_bytes(docs)
-    if "n_chars" not in docs.columns:
+    trimmed = trim_repeated_bytes(docs, PASSAGE_BYTES)
+    kind = dict(docs.dtypes).get("n_chars")
+    if kind not in ("int", "bigint"):
         return trimmed
-    return trimmed.withColumn("n_chars", F.length("text").cast("long"))
+    return trimmed.withColumn("n_chars", F.length("text").cast(kind))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
