@@ -50,12 +50,11 @@ def fit_toxicity(
     labels: DataFrame,
     hold_out: HoldOut,
     max_rows: int = 50_000,
-    max_terms: int = 50_000,
     trees: int = 25,
 ) -> ToxicityModel:
     """Learn ``labels.toxic`` from at most ``max_rows`` documents; see ``training_sample``.
 
-    The lexicon holds the ``max_terms`` terms that toxic texts favour most. With labels of one
+    The lexicon holds every term that the toxic texts of that sample favour. With labels of one
     class, all texts get one score on its side of 0.5; without any labels they count as harmless.
     """
     spark = documents.sparkSession
@@ -64,7 +63,7 @@ def fit_toxicity(
         if sample.isEmpty():
             sample = spark.sql("select '' as text, 0 as label")
         sample = sample.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(FOLDS)))
-        counts = _TermCounts(sample, max_terms)
+        counts = _TermCounts(sample)
         examples = union_all(
             sample.where(f"fold = {fold}").select(_features(counts.lexicon(fold)), "label", "fold")
             for fold in range(FOLDS)
@@ -80,12 +79,12 @@ def fit_toxicity(
 
 
 class _TermCounts:
-    """For the most telling terms, their uses in the harmless and toxic texts of each fold.
+    """For the telling terms, their uses in the harmless and toxic texts of each fold.
 
     A term's lift is its toxic uses over one more than its harmless uses would lead one to expect.
     """
 
-    def __init__(self, sample: DataFrame, max_terms: int):
+    def __init__(self, sample: DataFrame):
         sizes = dict(sample.groupBy("label").agg(F.sum(F.length("text"))).collect())
         self._expected = sizes.get(1, 0) / (sizes.get(0) or 1)
         cells = sample.select("text", (2 * F.col("fold") + F.col("label")).alias("cell"))
@@ -96,10 +95,9 @@ class _TermCounts:
         terms = found.groupBy("term").agg(
             F.array(in_cells).alias("cells"), self._lift(harmless, toxic).alias("lift")
         )
-        candidates = terms.where(F.col("lift") >= TIERS[0] / 2)
-        top = candidates.orderBy(F.desc("lift"), "term").limit(max_terms).toArrow()
-        self._terms = top["term"].combine_chunks()
-        self._cells = top["cells"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS, 2)
+        telling = terms.where(F.col("lift") >= TIERS[0] / 2).toArrow().sort_by("term")
+        self._terms = telling["term"].combine_chunks()
+        self._cells = telling["cells"].combine_chunks().flatten().to_numpy().reshape(-1, FOLDS, 2)
 
     def lexicon(self, without_fold: int | None = None) -> Lexicon:
         uses = self._cells[:, np.arange(FOLDS) != without_fold].sum(axis=1)
