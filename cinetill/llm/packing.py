@@ -22,7 +22,7 @@ from cinetill.llm import arrays, corpus
 from cinetill.llm.arrays import Ragged
 from cinetill.llm.tokenizing import document_encoder
 from cinetill.plans.joins import union_all
-from cinetill.plans.lineage import materialize, sized_like, temporary_results
+from cinetill.plans.lineage import discard, materialize, sized_like, temporary_results
 from cinetill.plans.ordering import number_rows
 
 CAPACITY = 2048
@@ -83,9 +83,12 @@ def best_fit(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         opened += sweep.new_sequences
         with temporary_results(spark) as keep:
             moves = sweep.run(waiting.union(empty.select("id", F.lit(capacity), F.lit(True))))
-            moves = keep(sized_like(moves, waiting))
-        placed.append(moves.where("offset is not null").select("id", "sequence_id", "offset"))
-        waiting = moves.where("offset is null and size > 0").select("id", "size", "is_gap")
+            moves = materialize(sized_like(moves, waiting))
+            placed.append(keep(moves.where("offset is not null").select(placed[0].columns)))
+            left = keep(moves.where("offset is null and size > 0").select(waiting.columns))
+        discard(waiting)
+        waiting = left
+    discard(waiting)
     return stored.join(union_all(placed), "id").select("row.*", "sequence_id", "offset")
 
 
