@@ -33,8 +33,9 @@ class PieceCodec:
 
     def encode(self, texts: Column) -> Column:
         """The ids of a text, as an array; a null or empty text has none."""
+        backend = self._backend
         return arrays.map_texts(
-            lambda strings: _id_lists(self._backend().encode(strings)),
+            lambda strings: _id_lists(backend().encode(strings)),
             "array<int>",
             F.coalesce(texts, F.lit("")),
             size=_CHUNK_BYTES,
@@ -42,10 +43,11 @@ class PieceCodec:
 
     def decode(self, ids: Column) -> Column:
         """The text of an array of ids; null arrays, null ids and control pieces give no text."""
+        backend = self._backend
 
         def decode(lists: pa.Array) -> pa.Array:
             values = lists.flatten().to_numpy().astype(TOKEN)
-            return self._backend().decode(Ragged.of_lengths(values, lists.value_lengths()))
+            return backend().decode(Ragged.of_lengths(values, lists.value_lengths()))
 
         given = F.coalesce(F.array_compact(ids), F.array()).cast("array<int>")
         return F.arrow_udf(decode, "string")(given)
@@ -58,11 +60,12 @@ class PieceCodec:
         normalises it or the text holds the marker itself. ``parity`` says that the
         ``sentencepiece`` library gives the same ids. A null or empty text has no ids.
         """
+        backend = self._backend
 
         def verify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in filter(len, batches):
                 for part in arrays.chunks(batch["text"], _CHUNK_BYTES):
-                    checked = self._backend().verified(batch["text"][part])
+                    checked = backend().verified(batch["text"][part])
                     yield checked.add_column(0, "doc_id", batch["doc_id"][part])
                     pa.default_memory_pool().release_unused()
 

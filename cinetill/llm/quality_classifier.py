@@ -6,6 +6,7 @@ that sample, and scoring the corpus is one pass without a shuffle.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from string import ascii_uppercase, digits
 
 import numpy as np
@@ -52,10 +53,7 @@ class QualityModel:
         return documents.where(self._probability() >= min_score)
 
     def _probability(self) -> Column:
-        def probabilities(strings: pa.Array) -> pa.Array:
-            return pa.array(self.tables.probabilities(_matrix(strings)))
-
-        return arrays.map_texts(probabilities, "double", corpus.text())
+        return arrays.map_texts(partial(_probabilities, self.tables), "double", corpus.text())
 
 
 def fit_quality(
@@ -108,6 +106,10 @@ def _matrix(strings: pa.Array) -> np.ndarray:
     return np.column_stack(list(text_features(strings).values()))
 
 
+def _probabilities(tables: AdditiveModel, strings: pa.Array) -> pa.Array:
+    return pa.array(tables.probabilities(_matrix(strings)))
+
+
 def _feature_lists(strings: pa.Array) -> pa.Array:
     return Ragged.of_matrix(_matrix(strings)).to_lists()
 
