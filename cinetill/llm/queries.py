@@ -1,4 +1,4 @@
-"""Each operator applied to the ``documents`` of a data folder, with its production parameters.
+"""Each operator applied to the tables of a data folder, with its production parameters.
 
 The reports replace long outputs, such as texts and token ids, by their digests. Where plain SQL
 can state a report, ``sql/<report>.sql`` does, in DuckDB's dialect.
@@ -12,20 +12,31 @@ from pyspark.sql import functions as F
 from cinetill.llm import labels, packing
 from cinetill.llm.corpus import read_table
 from cinetill.llm.exact_dedup import find_copies
+from cinetill.llm.filter_audit import audit_standard_filters
 from cinetill.llm.near_dedup import find_near_copies
 from cinetill.llm.piece_codec import PieceCodec
 from cinetill.llm.quality_classifier import QualityModel, fit_quality
 from cinetill.llm.quality_rules import apply_quality_rules, language_references
+from cinetill.llm.source_divergence import audit_sources
 from cinetill.llm.substring_dedup import remove_repeated_windows
 from cinetill.llm.suffix_dedup import PASSAGE_BYTES, remove_at_lengths
 from cinetill.llm.token_files import read_token_files, write_token_files
 from cinetill.llm.tokenizing import tokenizer_file
 from cinetill.llm.toxicity import fit_toxicity
+from cinetill.llm.url_filters import ALLOW, BLOCK, Rule, judge_pages, rule_table
 from cinetill.plans.lineage import fresh_folder
 
 TOXICITY_HOLD_OUT = labels.HoldOut(modulus=5, remainder=0)
 QUALITY_HOLD_OUT = labels.HoldOut(modulus=3, remainder=1)
 
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document for toxicity, learning from the labels that are not held out."""
@@ -111,6 +122,22 @@ def sentence_pieces(
     return codec.verified(read_table(spark, data_dir))
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, and block the aliases of blocked URLs too."""
+    return judge_pages(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank for each source the others of its language by distance, and its most telling terms."""
+    return audit_sources(read_table(spark, data_dir), min_documents=10, top_terms=10)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per source what five common filters remove in each of their 120 orders."""
+    marks = read_table(spark, data_dir, "labels")
+    return audit_standard_filters(read_table(spark, data_dir), marks)
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """Fit the quality classifier to the labelled documents of a data folder."""
     marks = read_table(spark, data_dir, "labels")
