@@ -6,7 +6,6 @@ neither the file nor a converted copy of it.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,10 +17,10 @@ from sentencepiece import SentencePieceProcessor
 
 from cinetill.llm import arrays, corpus
 from cinetill.llm.arrays import Ragged
-from cinetill.llm.piece_model import MARKER, Kind, PieceModel, without_normaliser
-from cinetill.llm.tokenizing import TOKEN, Encoder, WordMemo, once_per_worker, word_starts
+from cinetill.llm.piece_model import MARKER, Kind, PieceModel
+from cinetill.llm.tokenizing import TOKEN, Encoder, WordMemo, once_per_worker
 
-# A worker holds three memos of words, so it takes smaller chunks than a plain encoder.
+# A worker holds two memos of words, so it takes smaller chunks than a plain encoder.
 _CHUNK_BYTES = 3 << 20
 
 
@@ -84,7 +83,7 @@ class Backend:
         self._decoder = WordMemo(self._decode_words)
         self._starts_word = np.array([piece.text.startswith(MARKER) for piece in model.pieces])
         self._is_visible = np.array([piece.kind != Kind.CONTROL for piece in model.pieces])
-        self._original = _Original(file, model.splits_words)
+        self._original = SentencePieceProcessor(model_proto=file)
 
     def encode(self, strings: pa.Array) -> Ragged:
         normalised = map(self._normaliser.normalize_str, strings.to_pylist())
@@ -108,33 +107,19 @@ class Backend:
                 "n_tokens": ids.lengths,
                 "ids": _id_lists(ids),
                 "round_trip": pc.equal(self.decode(ids), strings),
-                "parity": pc.equal(ids.to_binaries(), self._original.encode(strings).to_binaries()),
+                "parity": pc.equal(ids.to_binaries(), self._original_ids(strings)),
             }
         )
 
+    def _original_ids(self, strings: pa.Array) -> pa.Array:
+        """Encode each whole text with ``sentencepiece``, which shares no step with ``encode``."""
+        ids = map(self._original.encode, strings.to_pylist())
+        return pa.array([np.array(text_ids, TOKEN).tobytes() for text_ids in ids], pa.binary())
+
     def _decode_words(self, words: pa.Array) -> pa.Array:
         ids = [word.tolist() for word in Ragged.of_texts(words).view(TOKEN)]
         return pa.array(self._tokenizer.decode_batch(ids, skip_special_tokens=False), pa.binary())
 
 
-class _Original:
-    """The ``sentencepiece`` library, which normalises whole texts and encodes each word once."""
-
-    def __init__(self, file: bytes, by_word: bool):
-        self._whole = SentencePieceProcessor(model_proto=file)
-        self._bare = SentencePieceProcessor(model_proto=without_normaliser(file))
-        self._memo, self._by_word = WordMemo(self._encode_words), by_word
-
-    def encode(self, strings: pa.Array) -> Ragged:
-        marked = pa.array(map(self._whole.normalize, strings.to_pylist()), pa.string())
-        texts = Ragged.of_texts(pc.replace_substring(marked, MARKER, " "))
-        return self._memo(texts, word_starts(texts) if self._by_word else texts.bounds).view(TOKEN)
-
-    def _encode_words(self, words: pa.Array) -> pa.Array:
-        ids = self._bare.encode(words.view(pa.string()).to_pylist(), num_threads=1)
-        values = np.fromiter(chain.from_iterable(ids), TOKEN)
-        return Ragged.of_lengths(values, list(map(len, ids))).to_binaries()
-
-
 def _id_lists(ids: Ragged) -> pa.Array:
     return Ragged(ids.values.view(np.int32), ids.bounds).to_lists()

@@ -125,12 +125,6 @@ class PieceModel:
         return sorted(merges, key=lambda pair: (-scores[pair[0] + pair[1]], -len(pair[0])))
 
 
-def without_normaliser(file: bytes) -> bytes:
-    """Switch a model file's normaliser off; in protobuf, later fields override earlier ones."""
-    rules = bytes([_CHARACTER_MAP << 3 | 2, 0, _DUMMY_PREFIX << 3, 0, _TRIM_SPACES << 3, 0])
-    return file + bytes([_NORMALISER << 3 | 2, len(rules)]) + rules
-
-
 def _piece(fields: dict) -> Piece:
     (score,) = struct.unpack("<f", fields.get(_SCORE, bytes(4)))
     return Piece(fields[_TEXT].decode(), score, Kind(fields.get(_KIND, Kind.NORMAL)))
