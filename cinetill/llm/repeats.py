@@ -136,22 +136,27 @@ def _cuts(cut: Cut, length: int, strings: pa.Array) -> pa.Array:
 
 
 def _slice_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in arrays.chunks(batch["text"]):
-            rows = batch[part]
-            texts = rows["text"].to_pylist()
-            owners = np.repeat(np.arange(len(rows)), rows["cuts"].value_lengths().to_numpy())
-            begins, ends, minimisers, crowded = rows["cuts"].flatten().flatten()
-            cuts = zip(owners.tolist(), begins.to_numpy().tolist(), ends.to_numpy().tolist())
+    """Cut segments out in portions of bounded size; together they can far outweigh their texts."""
+    for rows in filter(len, batches):
+        texts = Ragged.of_texts(rows["text"])
+        owners = np.repeat(np.arange(len(rows)), rows["cuts"].value_lengths().to_numpy())
+        begins, ends, minimisers, crowded = rows["cuts"].flatten().flatten()
+        offsets = rows["offset"].to_numpy()[owners] + begins.to_numpy()
+        begins, ends = (texts.bounds[owners] + side.to_numpy() for side in (begins, ends))
+        data, lengths = memoryview(texts.values), ends - begins
+        for part in arrays.portions(lengths, arrays.CHUNK_BYTES):
+            cuts = map(slice, begins[part].tolist(), ends[part].tolist())
+            joined = np.frombuffer(b"".join([data[cut] for cut in cuts]), np.uint8)
             yield pa.record_batch(
                 {
-                    "key": rows["key"].take(owners),
-                    "offset": rows["offset"].to_numpy()[owners] + begins.to_numpy(),
-                    "minimiser": minimisers,
-                    "crowded": crowded,
-                    "text": pa.array([texts[row][begin:end] for row, begin, end in cuts], "binary"),
+                    "key": rows["key"].take(owners[part]),
+                    "offset": offsets[part],
+                    "minimiser": minimisers[part],
+                    "crowded": crowded[part],
+                    "text": Ragged.of_lengths(joined, lengths[part]).to_binaries(),
                 }
             )
+        pa.default_memory_pool().release_unused()
 
 
 def _search_buckets(search: Search, batch: pa.RecordBatch) -> pa.RecordBatch:
