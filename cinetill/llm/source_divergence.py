@@ -25,6 +25,7 @@ SMOOTHING = 2
 TILE = (32, 4096)
 
 _TILE_KEY = ["lang", "shard", "low_block", "high_block"]
+_SUMS = "lang string, a string, b string, f long"
 
 
 def audit_sources(
@@ -104,7 +105,7 @@ def _pair_part(shares: DataFrame, sources: DataFrame, side: int, depth: int) ->
     cells = tiled(shares, F.pmod(F.xxhash64("term"), shards), "term", "p")
     sources = sources.withColumn("unused", _share(F.lit(0), "total"))
     members = tiled(sources, _each_below(shards), "block", "unused", "n_terms")
-    sums = cells.cogroup(members).applyInArrow(_tile_sums, "lang string, a string, b string, f long")
+    sums = cells.cogroup(members).applyInArrow(_tile_sums, _SUMS)
     both_ways = "inline(array(struct(a as source, b as item), struct(b as source, a as item)))"
     nearest_last = Window.partitionBy(*GROUP).orderBy(F.desc("value"), "item")
     return (

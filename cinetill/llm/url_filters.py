@@ -37,7 +37,9 @@ def rule_table(spark: SparkSession, rules: Iterable[Rule]) -> DataFrame:
     return spark.range(1, numPartitions=1).select(F.inline(listed))
 
 
-def judge_pages(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def judge_pages(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Judge every row of ``page_id, url, html`` by rules of ``verdict, host, path``.
 
     Aliases come from the canonical links and refreshes in the pages, and from a crawl's

@@ -89,13 +89,15 @@ def _part(text: Column, pattern: str) -> Column:
 
 def _attribute(tag: Column, name: str) -> Column:
     quoted = _part(tag, rf"""(?i)\s{name}\s*=\s*("[^"]*|'[^']*|\S+)""")
-    return F.replace(F.regexp_replace(quoted, r"""\A["']\s*|\s\z""", ""), F.lit("&amp;"), F.lit("&"))
+    value = F.regexp_replace(quoted, r"""\A["']\s*|(?<!\s)\s+\z""", "")
+    return F.replace(value, F.lit("&amp;"), F.lit("&"))
 
 
 def _without_dots(folders: Column) -> Column:
     def follow(kept: Column, step: Column) -> Column:
         up = F.slice(kept, 1, F.greatest(F.size(kept) - 1, F.lit(1)))
-        return F.when(step == "..", up).when(step == ".", kept).otherwise(F.array_append(kept, step))
+        down = F.array_append(kept, step)
+        return F.when(step == "..", up).when(step == ".", kept).otherwise(down)
 
     steps = F.split(F.regexp_replace(folders, r"(/\.\.?)\z", "$1/"), "/")
     followed = F.array_join(F.aggregate(steps, F.array().cast("array<string>"), follow), "/")

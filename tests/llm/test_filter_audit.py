@@ -62,7 +62,7 @@ def sourced(frame):
 
 def test_odd_documents_and_labels(sourced, frame):
     draw = Random(3)
-    rows = [(doc_id, text, draw.choice(["a", "b", "", None])) for doc_id, text, _ in odd_documents()]
+    rows = [(*row[:2], draw.choice(["a", "b", "", None])) for row in odd_documents()]
     rows += [(900, "SHOUT # " * 700_000, "a"), (901, "SHOUT # " * 700_000, "alone")]
     labels = [(row[0], draw.choice([0, 1, None]), draw.choice([0, 1, 2])) for row in rows[5:] * 2]
     report = audit_standard_filters(sourced(rows), frame(LABELS, [*labels, (12345, 1, 1)]))

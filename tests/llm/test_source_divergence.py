@@ -89,7 +89,7 @@ def test_odd_documents(sourced):
 
 def test_small_tiles_give_the_same_result(sourced, many_partitions):
     draw = Random(2)
-    rows = [(n, prose(draw, n % 40), draw.choice("de"), f"s{draw.randrange(9)}") for n in range(200)]
+    rows = [(n, prose(draw, n % 40), draw.choice("de"), f"s{n % 9}") for n in range(200)]
     report = audit_sources(sourced(rows), min_documents=3, tile=(2, 7))
     assert bag(report) == bag(brute_force(rows, 3))
 

@@ -182,7 +182,8 @@ def test_the_longest_of_many_rules_wins_and_allow_wins_ties(frame):
     rules = [Rule(draw.choice([ALLOW, BLOCK]), host(), path()) for _ in range(80)]
     named = {f"http://{host()}{path()}" for _ in range(300)}
     useless = [(None, "a", "/"), ("maybe", "a", "/"), (BLOCK, None, "/"), (BLOCK, "", "")]
-    table = frame("verdict string, host string, path string", [*rules, *useless, (BLOCK, "C", None)])
+    listed = [*rules, *useless, (BLOCK, "C", None)]
+    table = frame("verdict string, host string, path string", listed)
     best = {url: best_rule(url, rules) for url in named} | {"http://c": Rule(BLOCK, "c")}
     assert bag(fitting_rules(frame("url string", zip(best)), table)) == bag(
         (url, rule.host + rule.path, rule.verdict) for url, rule in best.items() if rule
