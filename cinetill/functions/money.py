@@ -1,8 +1,10 @@
 """Money arithmetic. Amounts are decimals, rounded to cents with halves away from zero."""
 
 import json
+from collections.abc import Iterable
 from decimal import Decimal
 from fractions import Fraction
+from math import log
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -17,12 +19,11 @@ LOYALTY_PERCENT = 5
 
 _HUNDREDTH = Decimal("0.01")
 
-# Prices are moved exactly over up to this many years, by ratios of integers of at most 19 digits.
-_EXACT_YEARS = 100
+# Prices are moved through the years by ratios of integers of at most 19 digits.
 _RATIO_LIMIT = 10**19
 _CENTS_LIMIT = 10**18
 
-# Far more than the relative error of a double that is compounded over those years.
+# Far more than the relative error of a double that is compounded over thousands of years.
 _DOUBLE_ERROR = 1e-10
 
 
@@ -61,29 +62,30 @@ def points_earned(total: Column) -> Column:
     return F.floor(total * LOYALTY_PERCENT + F.lit(Decimal("0.5"))).cast("bigint")
 
 
-def deflated(price: Column, years: Column, rate: float) -> Column:
+def deflated(price: Column, years: Column, rate: float, occurring: Iterable[int]) -> Column:
     """Give the price of ``years`` ago under yearly inflation; null if it overflows.
 
-    A double decides where its error cannot change the cent, and for dates more than a century away.
-    Elsewhere the cents are multiplied by a ratio of integers in decimal arithmetic, so halves round
-    exactly and even the largest price keeps every digit.
+    ``occurring`` lists the values of ``years``. A double decides where its error cannot change the
+    cent. Elsewhere the cents are multiplied by a ratio of integers in decimal arithmetic, so halves
+    round exactly and even the largest price keeps every digit, however far away the year.
     """
     growth = 1 + Fraction(str(rate))
-    ratios = [_short_ratio(growth**-age) for age in range(-_EXACT_YEARS, _EXACT_YEARS + 1)]
-    table = F.from_json(F.lit(json.dumps(ratios)), "array<array<decimal(20,0)>>")
-    numerator, denominator = (F.get(table, years + _EXACT_YEARS)[part] for part in (0, 1))
+    # Any further, and every price comes to nothing or overflows, which a double sees as well.
+    ages = [age for age in occurring if abs(age * log(growth)) < log(8 * _CENTS_LIMIT)]
+    ratios = json.dumps({age: _mixed_ratio(growth**-age) for age in ages})
+    ratio = F.from_json(F.lit(ratios), "map<string, array<decimal(20,0)>>")[years.cast("string")]
+    whole, numerator, denominator = (ratio[part] for part in range(3))
 
     cents = F.abs(in_cents(price))
     rough = F.try_divide(cents, F.pow(F.lit(1 + rate), years)) + 0.5
-    exact = F.call_function("div", 2 * cents * numerator + denominator, 2 * denominator)
+    rest = F.call_function("div", 2 * cents * numerator + denominator, 2 * denominator)
+    exact = cents * whole.cast("bigint") + rest
     in_doubt = F.abs(rough - F.rint(rough)) <= rough * _DOUBLE_ERROR
-    nearest = F.coalesce(F.when(in_doubt, exact), rough.try_cast("bigint"))
-    rounded = F.when(rough < 2 * _CENTS_LIMIT, nearest)
+    rounded = F.when(rough < 2 * _CENTS_LIMIT, F.when(in_doubt, exact).otherwise(F.floor(rough)))
     return from_cents(rounded * F.when(price < 0, -1).otherwise(1))
 
 
-def _short_ratio(factor: Fraction) -> tuple[int, int]:
-    """Give the closest ratio whose terms are within the limit; that is about 36 correct digits."""
-    if factor > 1:
-        return _short_ratio(1 / factor)[::-1]
-    return max(factor, Fraction(1, _RATIO_LIMIT)).limit_denominator(_RATIO_LIMIT).as_integer_ratio()
+def _mixed_ratio(factor: Fraction) -> tuple[int, int, int]:
+    """Give a factor's whole part, and the rest as a ratio that is right to about 36 places."""
+    whole, rest = divmod(factor, 1)
+    return whole, *rest.limit_denominator(_RATIO_LIMIT).as_integer_ratio()

@@ -46,7 +46,9 @@ def reprice_lines(
     dated = lookup(lines, ages, "orderid", "left")
     joined = lookup(dated, list_prices(products), "prod_id", "left")
     repriced = F.col("ordered").isNotNull() & F.col("listed").isNotNull()
-    historical = line_price(deflated(F.col("list_price"), F.col("age"), rate), F.col("quantity"))
+    occurring = ages.agg(F.collect_set("age")).first()[0]
+    unit_price = deflated(F.col("list_price"), F.col("age"), rate, occurring)
+    historical = line_price(unit_price, F.col("quantity"))
     return joined.select(
         *LINE_KEY,
         "quantity",

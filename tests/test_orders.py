@@ -34,12 +34,15 @@ def test_deflated_prices_equal_exact_fractions_even_on_halves(frame):
         for cents in [*range(-1300, 1300), 10**9 + 25, 3 * 10**14, 123456789012345675]
         for years in [*range(-3, 9), 30, 100]
     ]
+    largest = Decimal(10**18 - 1) / 100
+    cases += [(largest, years) for years in (101, 500, 2020, 2127, 2128, 5000, -1)]
+    cases += [(Decimal("0.07"), -years) for years in (101, 1500, 1990, 2100, 7978)]
     prices = frame("price decimal(18,2), years int", cases)
-    for price, years, result in prices.select(
-        "*", deflated(F.col("price"), F.col("years"), 0.02)
-    ).collect():
+    moved = deflated(F.col("price"), F.col("years"), 0.02, {years for _, years in cases})
+    for price, years, result in prices.select("*", moved).collect():
         exact = Fraction(price) * 100 / Fraction(51, 50) ** years
-        assert result * 100 == int(exact + Fraction(1 if exact > 0 else -1, 2))
+        cents = int(exact + Fraction(1 if exact > 0 else -1, 2))
+        assert result == (Decimal(cents) / 100 if abs(cents) < 10**18 else None)
 
 
 def test_the_unit_price_is_rounded_before_it_is_multiplied(spark, make_shop):
