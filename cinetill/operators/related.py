@@ -1,28 +1,19 @@
 """Related movies by shared genres, without comparing movies with each other.
 
 Movies with the same genres have the same neighbours, so the work is done on distinct genre sets,
-each standing for its few newest movies. Sets meet by equality on a common subset, and only the
-best sets per subset are kept. The rare set with too many subsets to list meets the others on its
-rarest genres instead, as in a set-similarity join. Both ways are exact.
+each standing for its few newest movies. ``plans.overlaps`` finds the nearest sets of each.
 
 The input has the columns ``movieid``, ``year`` and ``genres``, a sorted list without repeats.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetill.plans.joins import lookup, salted_join
+from cinetill.plans.joins import lookup
 from cinetill.plans.lineage import materialize
+from cinetill.plans.overlaps import Overlap, nearest_sets
 from cinetill.plans.ranking import top_k
 
-# Sets of up to this many genres have their subsets listed.
-NARROW_SET = 8
-
-# Tells from the number of shared genres and a movie's own number whether another is related.
-Overlap = Callable[[Column, Column], Column]
-
 
 def most_related_movies(movies: DataFrame, k: int = 10) -> DataFrame:
     """For every movie, rank the ``k`` newest other movies that have all its genres."""
@@ -56,14 +47,8 @@ def _related_lists(
     # One more than k is kept throughout, since a movie turns up in its own set's first list.
     newest = materialize(_newest_per_set(movies, k + 1, fields))
     sets = newest.where("movie.movieid = set_id").select("set_id", "genres", "movie.age")
-    narrow = sets.where(F.size("genres") <= NARROW_SET)
-    pairs = _meet_by_subset(narrow, k + 1, related)
-    if not sets.where(F.size("genres") > NARROW_SET).isEmpty():
-        pairs = pairs.unionByName(_meet_by_rare_genre(sets, related))
-
     has_all, one_list = F.col("has_all"), ["genres", "has_all"]
-    pairs = pairs.withColumn("has_all", F.col("lacking") == 0)
-    best_sets = top_k(pairs, one_list, ["lacking", "age", "set_id"], k + 1)
+    best_sets = nearest_sets(sets, k + 1, related).withColumn("has_all", F.col("lacking") == 0)
     candidates = lookup(best_sets, newest.select("set_id", "movie"), "set_id")
     picked = top_k(candidates, one_list, ["lacking", "movie.age", "movie.movieid"], k + 1)
 
@@ -93,71 +78,6 @@ def _newest_per_set(movies: DataFrame, n: int, fields: tuple[str, ...]) -> DataF
     return top_k(described, "genres", order, n).select("genres", "movie", set_id.alias("set_id"))
 
 
-def _meet_by_subset(sets: DataFrame, n: int, related: Overlap) -> DataFrame:
-    """Give each set's ``genres`` a few other sets that include its ``n`` best neighbours.
-
-    For each subset that is large enough, a set asks for the newest sets that hold the subset but
-    not one of its remaining genres. The exclusion keeps sets with all its genres from crowding
-    out those with only some, and whatever else comes first is itself a better neighbour.
-    """
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("genres")).cast("int") - 1)
-    subsets = sets.withColumn("mask", F.explode(masks)).withColumn(
-        "subset", F.filter("genres", lambda _, index: F.getbit("mask", index) == 1)
-    )
-    question = ["subset", "excluded"]
-    asked = subsets.where(related(F.bit_count("mask"), F.size("genres"))).select(
-        "genres", "subset", F.slice(F.array_except("genres", "subset"), 1, 1).alias("excluded")
-    )
-    offers = subsets.select("subset", F.col("genres").alias("other"), "age", "set_id")
-    answers = salted_join(offers, asked.select(question).distinct(), "subset").where(
-        ~F.arrays_overlap("other", "excluded")
-    )
-    lacking = F.size(F.array_except("genres", "other")).alias("lacking")
-    best = top_k(answers, question, ["age", "set_id"], n)
-    return lookup(asked, best, question).select("genres", lacking, "age", "set_id").distinct()
-
-
-def _meet_by_rare_genre(sets: DataFrame, related: Overlap) -> DataFrame:
-    """Give each set's ``genres`` its related sets, wherever one of the two is wide."""
-    own = sets.select(F.col("set_id").alias("own_id"), "genres")
-    others = sets.withColumnRenamed("genres", "other")
-    pairs = lookup(lookup(_wide_candidates(sets, related), own, "own_id"), others, "set_id")
-    shared, size = F.size(F.array_intersect("genres", "other")), F.size("genres")
-    lacking = (size - shared).alias("lacking")
-    return pairs.where(related(shared, size)).select("genres", lacking, "age", "set_id")
-
-
-def _wide_candidates(sets: DataFrame, related: Overlap) -> DataFrame:
-    """Pair ``own_id`` with each ``set_id`` that may be related to it, if one of the two is wide.
-
-    Number each set's genres from the commonest. Two sets that share ``needed`` genres both have
-    the rarest of them at that place or later, so the common genres before it are never joined on.
-    The join key holds the bit length of ``needed``, which keeps sets of too few genres apart.
-    """
-    size, place, needed = F.size("genres"), F.col("place"), F.col("needed")
-    enough = F.filter(F.sequence(F.lit(1), size), lambda shared: related(shared, size))
-    postings = sets.withColumns({"wide": size > NARROW_SET, "needed": F.array_min(enough)}).select(
-        "set_id", "wide", "needed", F.explode("genres").alias("genre")
-    )
-    counted = lookup(postings, postings.groupBy("genre").count(), "genre")
-    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "genre")
-    ranked = materialize(counted.withColumn("place", F.row_number().over(commonest_first)))
-
-    asks = ranked.where(place >= needed).select(
-        F.col("set_id").alias("own_id"), needed, "genre", "wide", _bits(needed).alias("bits")
-    )
-    offers = ranked.select(
-        *("set_id", place, "genre"),
-        F.explode(F.array_distinct(F.array(F.lit(True), ~F.col("wide")))).alias("wide"),
-    ).withColumn("bits", F.explode(F.sequence(F.lit(1), _bits(place))))
-    met = salted_join(offers, asks, ["genre", "wide", "bits"]).where(place >= needed)
-    return met.select("own_id", "set_id").distinct()
-
-
-def _bits(number: Column) -> Column:
-    return F.length(F.bin(number))
-
-
 def _one_row_each(lists: DataFrame, name: str) -> DataFrame:
     return lists.select("movieid", "genres", F.posexplode(name).alias("index", "entry")).select(
         "movieid",

@@ -7,6 +7,8 @@ import pytest
 
 from cinetill.jobs import actors
 from cinetill.operators import catalogue, documents, related, search
+from cinetill.plans import overlaps
+from cinetill.plans.lineage import materialize
 from cinetill.schemas import SCHEMAS
 from cinetill.sources.store import load_tables
 from cinetill.sql_functions import register_sql_functions
@@ -128,6 +130,23 @@ def test_having_all_genres_is_one_way_and_half_of_them_counts_as_related(frame):
     )
 
 
+def compare_all_pairs(movies: list[tuple], k: int) -> tuple[list[tuple], list[tuple]]:
+    sets = {key: set(genres) for key, _, genres in movies}
+    with_all, with_some = [], []
+    for key, genres in sets.items():
+        others = sorted(
+            (-len(genres & sets[other]), year is None, -(year or 0), other)
+            for other, year, _ in movies
+            if other != key and genres & sets[other]
+        )
+        complete = [o for o in others if -o[0] == len(genres)][:k]
+        partial = [o for o in others if len(genres) / 2 <= -o[0] < len(genres)][:k]
+        partial.sort(key=lambda o: o[1:])
+        with_all += [(key, place, o[3]) for place, o in enumerate(complete, 1)]
+        with_some += [(key, place, o[3], -o[0]) for place, o in enumerate(partial, 1)]
+    return with_all, with_some
+
+
 @pytest.mark.parametrize("usual_sizes", [[0, 1, 2, 2, 3, 4], range(1, 20)])
 def test_related_movies_equal_comparing_all_pairs_also_for_very_many_genres(
     frame, many_partitions, usual_sizes
@@ -142,29 +161,39 @@ def test_related_movies_equal_comparing_all_pairs_also_for_very_many_genres(
         )
         for key, size in enumerate(sizes)
     ]
-    with_all, with_some = [], []
-    for key, _, genres in movies:
-        others = sorted(
-            (-len({*genres} & {*theirs}), year is None, -(year or 0), other)
-            for other, year, theirs in movies
-            if other != key and {*genres} & {*theirs}
-        )
-        complete = [o for o in others if -o[0] == len(genres)][:3]
-        partial = [o for o in others if len(genres) / 2 <= -o[0] < len(genres)][:3]
-        partial.sort(key=lambda o: o[1:])
-        with_all += [(key, place, o[3]) for place, o in enumerate(complete, 1)]
-        with_some += [(key, place, o[3], -o[0]) for place, o in enumerate(partial, 1)]
-
+    with_all, with_some = compare_all_pairs(movies, k=3)
     table = frame(GENRE_SETS, movies)
     assert bag(related.most_related_movies(table, k=3).drop("related_year")) == bag(with_all)
     assert bag(related.related_movies(table, k=3).drop("related_year")) == bag(with_some)
 
 
+def test_twice_the_wide_sets_of_a_small_vocabulary_meet_at_most_twice_as_often(frame, monkeypatch):
+    def counted(meet):
+        def run(*arguments):
+            pairs = materialize(meet(*arguments))
+            candidates[-1] += pairs.count()
+            return pairs
+
+        return run
+
+    for name in ("meet_by_subset", "wide_candidates"):
+        monkeypatch.setattr(overlaps, name, counted(getattr(overlaps, name)))
+    draw, candidates = Random(2), []
+    for count in (500, 1000):
+        candidates.append(0)
+        genres = (sorted(draw.sample("abcdefghijklmnopqrstuvwxy", 10)) for _ in range(count))
+        movies = [(key, draw.randrange(1990, 2000), own) for key, own in enumerate(genres)]
+        found = related.related_movies(frame(GENRE_SETS, movies)).drop("related_year")
+        assert bag(found) == bag(compare_all_pairs(movies, k=10)[1])
+    assert candidates[1] <= 2 * candidates[0] and candidates[1] < 1000 * 100
+
+
 def test_wide_genre_sets_do_not_meet_on_the_genres_that_all_of_them_have(frame):
     common = ["Action", "Comedy", "Drama", "War"]
     rows = [(key, [*common, *(f"tag {key} {n}" for n in range(6))]) for key in range(2000)]
     sets = frame("set_id bigint, genres array<string>", rows)
-    candidates = related._wide_candidates(sets, lambda shared, own: 2 * shared >= own)
+    postings = overlaps.rare_genre_postings(sets, lambda shared, own: 2 * shared >= own)
+    candidates = overlaps.wide_candidates(postings.selectExpr("*", "true as wide"))
     assert bag(candidates) == bag((key, key) for key in range(2000))
 
 
