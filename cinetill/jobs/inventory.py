@@ -52,8 +52,7 @@ def consume_inventory(spark: SparkSession, data_dir: str, out_dir: str | None =
     shop = load_tables(spark, data_dir)
     orders, lines, stock = shop.read(*DEMAND_TABLES)
     booked = materialize(inventory.consume_inventory(paid_orders(orders), lines, stock))
-    counters = inventory.with_stored_types(booked.drop("consumed"), stock)
-    shop.branch(out_dir, "consume_inventory").publish({"inventory": counters})
+    shop.branch(out_dir, "consume_inventory").publish({"inventory": booked.drop("consumed")})
     return booked.select("prod_id", "consumed", "stock", "units_sold")
 
 

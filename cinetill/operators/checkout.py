@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from cinetill.functions.events import EVENT_ORDER, earliest_per, events_of, latest_per, turn
 from cinetill.functions.money import in_cents, points_earned
 from cinetill.operators.carts import empty_carts, open_carts
-from cinetill.operators.inventory import book_consumed, ordered_quantities, with_stored_types
+from cinetill.operators.inventory import book_consumed, ordered_quantities
 from cinetill.operators.orders import PAID
 from cinetill.plans.allocation import refused_orders
 from cinetill.plans.joins import lookup, matching
@@ -67,24 +67,10 @@ def authorize_checkouts(
 
     ``reason`` is "no_cart", "empty" (nothing in it has a stock record), "no_funds" or null.
     """
-    checkouts = events_of(requests, ["checkout"], "customerid", "pay_method")
     cart_ids = orders.where(F.col("status").isNull()).select("orderid")
     cart_lines = lookup(lines.where("quantity > 0"), cart_ids, "orderid", "left_semi")
-    filled = lookup(cart_lines, inventory.select("prod_id"), "prod_id", "left_semi")
-    carts = (
-        open_carts(orders, "totalamount")
-        .join(customers.select("customerid", "balance", "loyalty"), "customerid")
-        .join(filled.select("orderid", F.lit(True).alias("filled")).distinct(), "orderid", "left")
-    )
-    cost = in_cents(F.col("totalamount"))
-    remaining = F.when(uses_points(), F.col("loyalty")).otherwise(F.col("balance")) - cost
-    reason = (
-        F.when(F.col("orderid").isNull(), "no_cart")
-        .when(F.col("filled").isNull(), "empty")
-        .when(remaining.isNull() | (remaining < 0), "no_funds")
-    )
-    verdict = {"approved": reason.isNull(), "reason": reason, "cost": cost, "remaining": remaining}
-    return lookup(checkouts, carts, "customerid", "left").withColumns(verdict).drop("filled")
+    stocked = lookup(cart_lines, inventory.select("prod_id"), "prod_id", "left_semi")
+    return _authorize(requests, customers, orders, stocked)
 
 
 def settle_orders(
@@ -103,12 +89,11 @@ def settle_orders(
     """
     asking = requests.where(F.col("kind") == "checkout")
     carts = matching(orders.where(F.col("status").isNull()), asking, "customerid")
-    lines = materialize(lookup(lines, carts.select("orderid"), "orderid", "left_semi"))
-    checked = materialize(authorize_checkouts(requests, customers, orders, lines, inventory))
+    stocks = inventory.select("prod_id", "stock")
+    wanted = materialize(lookup(ordered_quantities(carts, lines), stocks, "prod_id"))
+    checked = materialize(_authorize(requests, customers, orders, wanted))
     contenders = earliest_per(checked.where("approved"), ["orderid"])
-    wanted = ordered_quantities(contenders, lines, *EVENT_ORDER)
-    claims = materialize(lookup(wanted, inventory.select("prod_id", "stock"), "prod_id"))
-    refused = refused_orders(claims.where(F.col("stock").isNotNull()))
+    refused = refused_orders(lookup(wanted.dropna(subset="stock"), contenders, "orderid"))
     paid = contenders.join(refused, "orderid", "left_anti").select("orderid", turn().alias("paid"))
 
     pays = turn() == F.col("paid")
@@ -127,7 +112,7 @@ def settle_orders(
             *(F.when(pays, value).alias(name) for name, value in funds.items()),
         )
     )
-    sold = matching(claims, outcomes.where("outcome = 'paid'"), "orderid")
+    sold = lookup(wanted, outcomes.where("outcome = 'paid'").select("orderid", "ts"), "orderid")
     return Settlement(outcomes, sell_stock(sold, inventory))
 
 
@@ -135,6 +120,7 @@ def sell_stock(sales: DataFrame, inventory: DataFrame) -> DataFrame:
     """Book checked sales, one row per order and product, and return the changed inventory rows.
 
     The sale that takes a stock to 0 raises an alert at its ``ts``, unless there already is one.
+    Checked sales leave a stock between 0 and what it was, so it keeps its type.
     """
     per_product = sales.groupBy("prod_id").agg(
         F.sum("quantity").alias("consumed"),
@@ -142,12 +128,9 @@ def sell_stock(sales: DataFrame, inventory: DataFrame) -> DataFrame:
         F.max("ts").alias("last_sale"),
     )
     alert = F.coalesce("empty_date", F.when(F.col("stock") == 0, F.col("last_sale")))
-    booked = materialize(
-        book_consumed(inventory.join(per_product, "prod_id")).select(
-            "prod_id", "stock", "units_sold", alert.alias("empty_date"), "paid_orders"
-        )
-    )
-    return with_stored_types(booked, inventory)
+    stock = F.col("stock").cast(inventory.schema["stock"].dataType)
+    booked = book_consumed(inventory.join(per_product, "prod_id"))
+    return booked.select("prod_id", stock, "units_sold", alert.alias("empty_date"), "paid_orders")
 
 
 def charge_customers(
@@ -186,6 +169,27 @@ def uses_points() -> Column:
     return F.col("pay_method").eqNullSafe(USE_POINTS)
 
 
+def _authorize(
+    requests: DataFrame, customers: DataFrame, orders: DataFrame, stocked_lines: DataFrame
+) -> DataFrame:
+    checkouts = events_of(requests, ["checkout"], "customerid", "pay_method")
+    filled = stocked_lines.selectExpr("orderid", "true as filled").distinct()
+    carts = (
+        open_carts(orders, "totalamount")
+        .join(customers.select("customerid", "balance", "loyalty"), "customerid")
+        .join(filled, "orderid", "left")
+    )
+    cost = in_cents(F.col("totalamount"))
+    remaining = F.when(uses_points(), F.col("loyalty")).otherwise(F.col("balance")) - cost
+    reason = (
+        F.when(F.col("orderid").isNull(), "no_cart")
+        .when(F.col("filled").isNull(), "empty")
+        .when(remaining.isNull() | (remaining < 0), "no_funds")
+    )
+    verdict = {"approved": reason.isNull(), "reason": reason, "cost": cost, "remaining": remaining}
+    return lookup(checkouts, carts, "customerid", "left").withColumns(verdict).drop("filled")
+
+
 def _funds_after(cost: Column, earned: Column) -> dict[str, Column]:
     from_points = F.when(uses_points(), cost).otherwise(0)
     return {

@@ -84,20 +84,13 @@ def consume_inventory(paid: DataFrame, lines: DataFrame, inventory: DataFrame) -
 
 
 def book_consumed(inventory: DataFrame) -> DataFrame:
-    """Apply the ``consumed`` column of inventory rows to their two counters."""
+    """Apply the ``consumed`` column of inventory rows to their counters, which become bigint."""
     consumed = F.col("consumed")
     return inventory.withColumns(
         {"stock": F.col("stock") - consumed, "units_sold": F.col("units_sold") + consumed}
     )
 
 
-def with_stored_types(booked: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Give booked counters the types that ``inventory`` has, unless a value has outgrown one."""
-    narrowed = {n: F.col(n).try_cast(inventory.schema[n].dataType) for n in ("stock", "units_sold")}
-    lost = booked.agg(*(F.count(name) - F.count(value) for name, value in narrowed.items())).first()
-    return booked.withColumns({name: narrowed[name] for name, n in zip(narrowed, lost) if not n})
-
-
 def stockout_alerts(
     paid: DataFrame, lines: DataFrame, inventory: DataFrame, as_of: datetime
 ) -> DataFrame:

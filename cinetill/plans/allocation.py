@@ -1,26 +1,31 @@
 """First-come, all-or-nothing allocation of scarce stock, decided in parallel.
 
 A refused order uses no stock, so each decision depends on earlier ones and a single running total
-would refuse too many. Each pass first decides the orders whose fate is already certain:
+would refuse too many. Instead, sweeps over each product's queue bound the stock that a claim will
+find from both sides, and decide the orders whose fate is certain:
 
-* an order that needs more of a product than is left is refused;
-* an order that fits even if all undecided orders before it are served is served.
+* an order that fits even if all orders before it that are not refused are served is served;
+* an order that does not fit after the orders that are sure to be served is refused.
 
-What remains falls into contests: sets of orders that scarce products connect. Contests cannot
-affect each other, so each advances in a task of its own, by a bounded piece of its earliest claims.
-Only a single long chain of rivals is sequential. The outcome is that of serving orders one by one.
+A sweep is two running sums, spread over blocks even for a product in every cart. Sweeps repeat for
+as long as they make headway, which usually decides everything in a handful.
+
+Only chains of orders that each wait for the one before hold them up. Those fall into contests: sets
+of orders that scarce products connect. Contests cannot affect each other, so each advances in its
+own task by a bounded piece, and then sweeps resume. The outcome is that of serving one by one.
 """
 
 from itertools import groupby
+from math import inf
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from cinetill.functions.events import EVENT_ORDER
 from cinetill.plans.graphs import connected_components
-from cinetill.plans.joins import lookup, matching, union_all, without
+from cinetill.plans.joins import lookup, union_all
 from cinetill.plans.lineage import discard, materialize, temporary_results
 from cinetill.plans.ordering import BlockWindow
 from cinetill.plans.ranking import top_k
@@ -28,6 +33,12 @@ from cinetill.plans.ranking import top_k
 # The number of claims by which a contest advances in one pass.
 PIECE_SIZE = 20_000
 
+# A sweep makes headway if it leaves at most this share of the undecided orders.
+_HEADWAY = 0.85
+
+_QUEUES = BlockWindow(["prod_id"], EVENT_ORDER)
+_SERVED, _UNDECIDED = "not refused and doubts = 0", "not refused and doubts > 0"
+
 
 def refused_orders(claims: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame:
     """Return the ``orderid`` of each order that stock cannot cover when its turn comes.
@@ -38,38 +49,70 @@ def refused_orders(claims: DataFrame, piece_size: int = PIECE_SIZE) -> DataFrame
     claims = claims.select("orderid", *EVENT_ORDER, "prod_id", "quantity", "stock")
     refused = []
     while claims is not None:
-        verdicts, undecided = _one_pass(claims, piece_size)
-        refused.append(verdicts.where("not served").select("orderid"))
+        turned_down, undecided = _one_pass(claims, piece_size)
+        refused.append(turned_down)
         discard(claims)
         claims = undecided
     return union_all(refused)
 
 
 def _one_pass(claims: DataFrame, piece_size: int) -> tuple[DataFrame, DataFrame | None]:
-    """Store this pass's verdicts and, unless it finished all contests, the undecided claims."""
+    """Store the orders that this pass refuses and, unless it decided all, the undecided claims."""
     with temporary_results(claims.sparkSession) as keep:
-        oversized = claims.where("quantity > stock").select("orderid").distinct()
-        waiting = materialize(_still_waiting(lookup(claims, oversized, "orderid", "left_anti")))
-        turned_down = oversized.withColumn("served", F.lit(False))
-        verdicts = keep(_decide_pieces(waiting, piece_size).union(turned_down))
-        if verdicts.where("served is null").isEmpty():
-            return verdicts, None
-        served = lookup(waiting, verdicts.where("served"), "orderid", "left_semi")
-        undecided = lookup(waiting, verdicts.where("served is not null"), "orderid", "left_anti")
-        return verdicts, keep(_after_serving(undecided, served))
-
-
-def _still_waiting(claims: DataFrame) -> DataFrame:
-    """Serve the orders that are sure to fit, and return the others' claims on scarce products.
-
-    A product is scarce if all its claims together exceed its stock. Only those claims are sorted.
+        queues, fates, before = _QUEUES.cut(_scarce(claims)), None, inf
+        while True:
+            progress = Observation()
+            swept = _sweep(queues, fates).observe(progress, F.expr(f"count_if({_UNDECIDED}) as n"))
+            earlier, fates, undecided = fates, keep(swept), progress.get["n"]
+            discard(earlier)
+            if not undecided:
+                return fates.where("refused").select("orderid"), None
+            if undecided > _HEADWAY * before:
+                break
+            before = undecided
+
+        claims = queues.select(claims.columns)
+        waiting, served = (_of(claims, fates.where(fate)) for fate in (_UNDECIDED, _SERVED))
+        waiting = materialize(_after_serving(waiting, served))
+        refused = fates.where("refused").selectExpr("orderid", "false as served")
+        verdicts = keep(_decide_pieces(waiting, piece_size).union(refused))
+        discard(fates)
+        undecided = lookup(waiting, verdicts.dropna(), "orderid", "left_anti")
+        rest = None
+        if not verdicts.where("served is null").isEmpty():
+            rest = keep(_after_serving(undecided, _of(waiting, verdicts.where("served"))))
+        return verdicts.where("not served").select("orderid"), rest
+
+
+def _scarce(claims: DataFrame) -> DataFrame:
+    """Keep the claims on products that cannot cover them all, with the ``least`` that any asks."""
+    products = claims.groupBy("prod_id").agg(
+        F.expr("sum(quantity) > max(stock) as scarce"), F.min("quantity").alias("least")
+    )
+    return lookup(claims, products.where("scarce").drop("scarce"), "prod_id")
+
+
+def _sweep(queues: DataFrame, fates: DataFrame | None) -> DataFrame:
+    """Tell of each order if it is ``refused``, and how many ``doubts`` there are that it fits.
+
+    An order whose only doubt is a claim for the ``least`` counts as taking that product: either it
+    does, or so little is left that all later claims on the product fail anyway.
     """
-    products = claims.groupBy("prod_id").agg((F.sum("quantity") > F.max("stock")).alias("scarce"))
-    scarce = lookup(claims, products.where("scarce"), "prod_id", "left_semi")
-    by_turn = BlockWindow(["prod_id"], EVENT_ORDER)
-    queue = materialize(by_turn.running_total(scarce, F.col("quantity"), "demand"))
-    doubtful, queue = queue.where("demand > stock"), queue.drop("demand")
-    return _after_serving(matching(queue, doubtful, "orderid"), without(queue, doubtful, "orderid"))
+    refused, takes = F.lit(False), F.lit(False)
+    if fates is not None:
+        queues, refused = lookup(queues, fates, "orderid"), F.col("refused")
+        takes = F.expr("doubts = 0 or (doubts = 1 and doubted = prod_id and quantity = least)")
+    asks = F.when(~refused & F.expr("quantity <= stock"), F.col("quantity"))
+    bounded = _QUEUES.preceding(queues, sums={"asked": asks, "taken": F.when(takes, asks)})
+    return bounded.groupBy("orderid").agg(
+        F.bool_or(refused | F.expr("taken + quantity > stock")).alias("refused"),
+        F.expr("count_if(asked + quantity > stock) as doubts"),
+        F.expr("max(if(asked + quantity > stock, prod_id, null)) as doubted"),
+    )
+
+
+def _of(claims: DataFrame, orders: DataFrame) -> DataFrame:
+    return lookup(claims, orders, "orderid", "left_semi")
 
 
 def _after_serving(claims: DataFrame, served: DataFrame) -> DataFrame:

@@ -64,10 +64,10 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return stored
 
 
-def discard(*tables: DataFrame) -> None:
-    """Remove the files of tables that ``materialize`` returned; any other table is left alone."""
+def discard(*tables: DataFrame | None) -> None:
+    """Remove the files of tables that ``materialize`` returned; anything else is left alone."""
     for table in tables:
-        if path := _folders.pop(table, None):
+        if table is not None and (path := _folders.pop(table, None)):
             _remove(table.sparkSession, path)
 
 

@@ -34,7 +34,8 @@ class BlockWindow:
     def cut(self, rows: DataFrame) -> DataFrame:
         """Assign rows to blocks. The result is stored, because block bounds are sampled."""
         ranged = rows.repartitionByRange(*self.within, *self.order)
-        return materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+        blocks = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
+        return blocks.withMetadata(BLOCK, {"files": len(blocks.inputFiles())})
 
     def preceding(
         self,
@@ -52,6 +53,15 @@ class BlockWindow:
         earlier_blocks = _earlier(self.within, [BLOCK])
         earlier_rows = _earlier(block_key, self.order)
 
+        def combined(gather, value, before):
+            inside = gather(value).over(earlier_rows)
+            if gather is F.max:
+                return F.greatest(inside, before)
+            return F.coalesce(inside, F.lit(0)) + F.coalesce(before, F.lit(0))
+
+        # Nothing can be carried into a block that is the only one.
+        if blocks.schema[BLOCK].metadata.get("files") == 1:
+            return blocks.withColumns({n: combined(*how, F.lit(None)) for n, *how in measures})
         carried = (
             blocks.groupBy(block_key)
             .agg(*(gather(value).alias(name) for name, gather, value in measures))
@@ -66,16 +76,10 @@ class BlockWindow:
             .drop("_earlier")
         )
 
-        def combined(name, gather, value):
-            inside, before = gather(value).over(earlier_rows), F.col("_carried")[name]
-            if gather is F.max:
-                return F.greatest(inside, before)
-            return F.coalesce(inside, F.lit(0)) + F.coalesce(before, F.lit(0))
-
         # Only a block's first group can have begun earlier: at most one row per partition.
         return (
             blocks.join(F.broadcast(carried), block_key, "left")
-            .withColumns({measure[0]: combined(*measure) for measure in measures})
+            .withColumns({name: combined(*how, F.col("_carried")[name]) for name, *how in measures})
             .drop("_carried")
         )
 

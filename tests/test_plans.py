@@ -220,6 +220,20 @@ def test_distances_take_the_shortest_chain_of_any_length(frame, length):
     assert bag(found) == bag([(0, 0), (1, 1), (-7, 1), *((n, n - 1) for n in range(2, length + 1))])
 
 
+def claims_of(orders: list[tuple], stock: dict[int, int]) -> list[tuple]:
+    return [(o, ts, o, p, q, stock[p]) for ts, o, wanted in orders for p, q in wanted.items()]
+
+
+def refused_one_at_a_time(orders: list[tuple], stock: dict[int, int]) -> list[tuple]:
+    left, refused = dict(stock), []
+    for _, order, wanted in sorted(orders):
+        if all(quantity <= left[product] for product, quantity in wanted.items()):
+            left |= {product: left[product] - quantity for product, quantity in wanted.items()}
+        else:
+            refused.append((order,))
+    return refused
+
+
 @pytest.mark.parametrize("piece_size", [2, 30, 10_000])
 def test_allocation_equals_serving_orders_one_at_a_time(frame, piece_size):
     draw = Random(6)
@@ -232,14 +246,39 @@ def test_allocation_equals_serving_orders_one_at_a_time(frame, piece_size):
         )
         for order in range(90)
     ]
-    left, refused = dict(stock), []
-    for _, order, wanted in sorted(orders):
-        if all(quantity <= left[product] for product, quantity in wanted.items()):
-            left |= {product: left[product] - quantity for product, quantity in wanted.items()}
-        else:
-            refused.append((order,))
-    claims = [(o, ts, o, p, q, stock[p]) for ts, o, wanted in orders for p, q in wanted.items()]
-    assert bag(refused_orders(frame(CLAIMS, claims), piece_size)) == bag(refused)
+    refused = refused_orders(frame(CLAIMS, claims_of(orders, stock)), piece_size)
+    assert bag(refused) == bag(refused_one_at_a_time(orders, stock))
+
+
+@pytest.mark.parametrize("piece_size", [7, 10_000])
+def test_allocation_along_a_tangled_chain_equals_serving_one_at_a_time(frame, piece_size):
+    draw = Random(3)
+    stock = {product: draw.choice([2, 2, 2, 3]) for product in range(42)} | {-1: 14}
+    orders = [(minute(0), n, {n: 2, n + 1: 2, -1: draw.choice([1, 1, 2])}) for n in range(40)]
+    refused = refused_orders(frame(CLAIMS, claims_of(orders, stock)), piece_size)
+    assert bag(refused) == bag(refused_one_at_a_time(orders, stock))
+
+
+def test_a_scarce_product_in_a_third_of_the_carts_reaches_no_single_task(frame, monkeypatch):
+    draw = Random(8)
+    stock = {0: 700} | {product: draw.randrange(25) for product in range(1, 600)}
+    orders = []
+    for order in range(3000):
+        products = [*draw.sample(range(1, 600), 2), *[0] * (order % 3 == 0)]
+        wanted = {product: draw.choice([1, 1, 2, 3]) for product in products}
+        orders.append((minute(draw.randrange(500)), order, wanted))
+
+    def sweep(queues, fates, run=allocation._sweep):
+        if fates is None:
+            in_blocks.update(queues.where("prod_id = 0").groupBy(BLOCK).count().collect())
+        return run(queues, fates)
+
+    in_blocks = {}
+    monkeypatch.setattr(allocation, "_sweep", sweep)
+    monkeypatch.setattr(allocation, "_decide_pieces", Mock(side_effect=AssertionError))
+    refused = refused_orders(frame(CLAIMS, claims_of(orders, stock)))
+    assert bag(refused) == bag(refused_one_at_a_time(orders, stock))
+    assert len(in_blocks) > 1 and max(in_blocks.values()) < 7000 / 8
 
 
 @pytest.mark.parametrize("chains", [1, 100])
