@@ -12,7 +12,7 @@ parts, and is only rewritten after changes of its own size.
 
 import json
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
@@ -87,6 +87,9 @@ class Snapshot:
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.tables)
+
     def __getitem__(self, name: str) -> DataFrame:
         return self._rows(self.tables[name])
 
@@ -106,12 +109,16 @@ class Snapshot:
         held = {name: table for name, table in target.tables.items() if target._owns(table)}
         return replace(target, tables=self.tables, job=job, held=held)
 
-    def resume(self, out_dir: str | None) -> "Snapshot":
-        """Go on from the last version in ``out_dir``, or start one from this shop's tables."""
+    def resume(self, out_dir: str | None, *carried: str) -> "Snapshot":
+        """Go on from the last version in ``out_dir``, or start one from this shop's tables.
+
+        Of the tables that jobs have added, a new start takes along only those that are ``carried``.
+        """
         target = open_store(self.spark, out_dir)
         if target.version:
             return target
-        return replace(target, tables={n: t for n, t in self.tables.items() if n in SCHEMAS})
+        names = {*SCHEMAS, *carried}
+        return replace(target, tables={n: t for n, t in self.tables.items() if n in names})
 
     def stage(self, changes: Mapping[str, Change]) -> "Snapshot":
         """Write changes and return the tables with them applied, as yet invisible to others.
@@ -165,12 +172,15 @@ class Snapshot:
         """Decide how to write a change: as an addition to the table's files, or as a new table."""
         folder = f"{self.root}/tables/{name}/{uuid4().hex}"
         table = self.tables.get(name)
-        if isinstance(change, ReplacePartitions):
+        if isinstance(change, ReplacePartitions) and self._owns(table):
             content = Replace(change.rows, table.format, table.partition_by)
             moved = table.moved | dict.fromkeys(change.values, folder)
             return _Plan(content, folder, replace(table, moved=moved))
         if isinstance(change, DataFrame):
             change = Replace(change)
+        elif isinstance(change, ReplacePartitions):
+            others = self._rows(table).where(~F.col(table.partition_by[0]).isin(*change.values))
+            change = Replace(others.unionByName(change.rows), table.format, table.partition_by)
         elif table is None and not isinstance(change, Replace):
             change = Replace(change.applied_to(change.rows.limit(0)))
         elif not isinstance(change, Replace):

@@ -1,24 +1,27 @@
 """The Spark session and the shops that the tests run on."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetill import build_session
+from cinetill.sources import store
 from tests.messy_shop import messy_tables
 from tests.support import arrow_table, settings, write_shop
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory) -> SparkSession:
     session = build_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -69,3 +72,19 @@ def many_partitions(spark):
     """Keep tiny inputs spread over all shuffle partitions, as large ones are."""
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
+
+
+@pytest.fixture
+def stopped(monkeypatch):
+    """A block whose job must die after writing its tables, just before they become visible."""
+
+    def stop(_):
+        raise OSError("stopped")
+
+    @contextmanager
+    def block():
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped"):
+            patch.setattr(store, "_write_manifest", stop)
+            yield
+
+    return block

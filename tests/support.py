@@ -8,6 +8,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
 from threading import Lock
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -61,6 +62,21 @@ def write_shop(folder: Path, **tables) -> str:
     return str(folder)
 
 
+def damage(paths: Iterable[Path]) -> None:
+    """Corrupt Parquet files on purpose: reading any of their rows fails, but their footers work."""
+    for path in paths:
+        content = path.read_bytes()
+        chunks = pq.read_metadata(path).row_group(0).to_dict()["columns"]
+        rows = sum(chunk["total_compressed_size"] for chunk in chunks)
+        path.write_bytes(content[:4] + bytes(rows) + content[4 + rows :])
+        path.with_name(f".{path.name}.crc").unlink(missing_ok=True)
+
+
+def files_of(table: DataFrame) -> set[Path]:
+    """List the local files that a table is read from."""
+    return {Path(urlparse(name).path) for name in table.inputFiles()}
+
+
 def run_sql(shop: str, statement: str) -> duckdb.DuckDBPyRelation:
     """Run a statement in DuckDB, with the shop's tables as views."""
     database = duckdb.connect()
