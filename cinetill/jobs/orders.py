@@ -7,8 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cinetill.functions.events import EVENT_ORDER
 from cinetill.jobs import BOOKS_DATE, leaves_no_scratch, pending
 from cinetill.operators import orders, pricing, promotions
-from cinetill.plans.lineage import materialize
+from cinetill.operators.line_commits import changed_orders, check_against_lines
+from cinetill.plans.joins import union_all
+from cinetill.plans.lineage import materialize, temporary_results
 from cinetill.schemas import LINE_KEY
+from cinetill.sources.buckets import orders_and_lines
 from cinetill.sources.changes import Append, Update
 from cinetill.sources.store import load_tables
 
@@ -28,8 +31,7 @@ def reprice_lines(
 
 def fill_order_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing net and taxed order amounts from the stored line prices."""
-    shop = load_tables(spark, data_dir)
-    filled = pricing.fill_order_amounts(shop["shop_orders"], shop["orderdetail"])
+    filled = pricing.fill_order_amounts(*orders_and_lines(load_tables(spark, data_dir)))
     return filled.select("orderid", "netamount", "totalamount", "filled")
 
 
@@ -55,8 +57,7 @@ def backfill_order_prices(
 
 def reconcile_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find orders whose stored amounts have drifted from what their lines add up to."""
-    shop = load_tables(spark, data_dir)
-    return pricing.reconcile_order_totals(shop["shop_orders"], shop["orderdetail"])
+    return pricing.reconcile_order_totals(*orders_and_lines(load_tables(spark, data_dir)))
 
 
 @leaves_no_scratch
@@ -108,6 +109,36 @@ def merge_line_changes(spark: SparkSession, data_dir: str, out_dir: str | None =
     return merge.applied_to(shop["orderdetail"])
 
 
+def commit_line_changes(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Change order lines and their orders' amounts in one step, enforcing keys and stock.
+
+    Changes go to ``committed_line_changes`` with the prices that they replaced, or to
+    ``rejected_line_commits`` with a reason. The ledger is that of ``apply_line_changes`` and its
+    stream, so no change moves an amount twice. The report shows each order that the changes name.
+    """
+    shop = load_tables(spark, data_dir)
+    tables = shop.read("shop_orders", "orderdetail", "products", "inventory")
+    with temporary_results(spark):
+        changes = pending(shop, "order_changes", "order_totals_seen")
+        checked = materialize(check_against_lines(changes, *tables))
+        applied = checked.where("reason is null")
+        lines, _ = orders.merge_line_changes(applied)
+        amounts = orders.apply_line_changes(applied, shop["shop_orders"])
+        stored = shop.branch(out_dir, "commit_line_changes").publish(
+            {
+                "orderdetail": replace(lines, rows=lines.rows.drop("event_id")),
+                "shop_orders": Update(amounts.drop("applied", "rejected"), "orderid"),
+                "committed_line_changes": Append(applied.drop("reason")),
+                "rejected_line_commits": Append(checked.dropna(subset="reason").drop("old_price")),
+                "order_totals_seen": Append(checked.select(*EVENT_ORDER)),
+            }
+        )
+    outcomes = union_all(stored.read("committed_line_changes", "rejected_line_commits"), True)
+    return changed_orders(outcomes, *stored.read("shop_orders", "orderdetail"))
+
+
 def set_order_status(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge status changes into the orders, the last change winning. Nothing is charged."""
     shop = load_tables(spark, data_dir)
