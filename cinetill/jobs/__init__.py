@@ -7,7 +7,8 @@ and by default it is a new folder under ``spark.checkpoint.dir``.
 Where plain SQL can state what a job returns, ``sql/<job>.sql`` does, in DuckDB's dialect.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
+from dataclasses import replace
 from datetime import date
 from functools import wraps
 from importlib import import_module
@@ -15,10 +16,14 @@ from importlib.resources import files
 from inspect import getmembers, isfunction
 from pkgutil import iter_modules
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from cinetill.operators.deletion import Deletion, cascade_delete
 from cinetill.plans.joins import without
 from cinetill.plans.lineage import temporary_results
+from cinetill.schemas import SCHEMAS
+from cinetill.sources.changes import Replace
+from cinetill.sources.copies import COPIES
 from cinetill.sources.store import Snapshot
 
 # The day up to which the shop's tables are complete, and the default of jobs that need a date.
@@ -41,6 +46,39 @@ def pending(shop: Snapshot, feed: str, ledger: str) -> DataFrame:
     return without(shop[feed], shop[ledger], "event_id") if ledger in shop else shop[feed]
 
 
+def without_tables(shop: Snapshot, *names: str) -> Snapshot:
+    """Leave tables out of a shop, and so out of the next version that it publishes."""
+    tables, held = ({n: t[n] for n in t if n not in names} for t in (shop.tables, shop.held))
+    return replace(shop, tables=tables, held=held)
+
+
+def with_derived_tables(target: Snapshot) -> Snapshot:
+    """Let a branch read and change the derived tables that its target holds from other jobs."""
+    derived = {
+        name: table
+        for name, table in target.held.items()
+        if name not in SCHEMAS and (table.job != target.job or name not in target)
+    }
+    return replace(without_tables(target, *derived), tables={**target.tables, **derived})
+
+
+def stage_deletion(
+    target: Snapshot, targets: Mapping[str, Column | DataFrame]
+) -> tuple[Snapshot, Deletion]:
+    """Stage a ``cascade_delete`` over all the tables that the next version would have.
+
+    A derived table is only rewritten if it loses rows. The access copies are left to ``sync``.
+    """
+    target = with_derived_tables(target)
+    deleted = cascade_delete(without_tables(target, *COPIES), targets)
+    changes = {
+        name: Replace(rows, target.tables[name].format, target.tables[name].partition_by)
+        for name, rows in deleted.kept.items()
+        if name in SCHEMAS or not deleted.removed[name].isEmpty()
+    }
+    return target.stage(changes), deleted
+
+
 def expected_sql(job: str) -> str:
     """Return the SQL statement that gives the same rows as a job with its default parameters."""
     return (files(__name__) / "sql" / f"{job}.sql").read_text(encoding="utf-8")

@@ -1,12 +1,11 @@
 """Listings, searches and related titles from the film catalogue."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetill.jobs import leaves_no_scratch
+from cinetill.jobs import leaves_no_scratch, without_tables
 from cinetill.operators import catalogue, dimensions, facets, related, search
 from cinetill.operators.dimensions import catalogue_tables, movie_attributes
 from cinetill.operators.pages import MoviePages
@@ -105,12 +104,16 @@ def catalogue_facets(
     shop = load_tables(spark, data_dir)
     target = shop.branch(out_dir, "catalogue_facets")
     if target.root != shop.root:
-        others = {name: table for name, table in shop.tables.items() if name != "movie_attributes"}
-        target = replace(target, tables=others)
+        target = without_tables(target, "movie_attributes")
     with temporary_results(spark):
-        known = matching(shop["movie_attributes"], shop["movies"], "movieid")
-        stored = target.publish(dimensions.normalize_attributes(known))
+        tables = {}
+        if "movie_attributes" in shop:
+            known = matching(shop["movie_attributes"], shop["movies"], "movieid")
+            tables = dimensions.normalize_attributes(known)
+        stored = target.publish(tables)
     links = dimensions.resolve_bridges(stored)
+    if not tables:
+        links = matching(links, stored["movies"], "movieid")
     hits = search.search_movies(stored["movies"], links, text, genres)
     return facets.catalogue_facets(links, hits, stored["credits"], stored["people"])
 

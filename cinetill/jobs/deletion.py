@@ -1,19 +1,27 @@
 """Jobs that delete rows with all that depends on them. Each publishes all its tables or none.
 
-The rows are gone from the new version; earlier versions of a store still hold them.
+The rows are gone from every table of the new version: bridges, layouts, histories and rejects too.
+Earlier versions of a store still hold them, and so do the feeds, which a store only points to.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetill.jobs import leaves_no_scratch
-from cinetill.operators import deletion
+from cinetill.jobs import leaves_no_scratch, stage_deletion, with_derived_tables, without_tables
+from cinetill.operators import audits, deletion, dimensions
 from cinetill.operators.cities import city_footprint
 from cinetill.operators.inventory import alerted_products
 from cinetill.plans.joins import union_all
-from cinetill.sources.store import load_tables
+from cinetill.plans.lineage import temporary_results
+from cinetill.schemas import ATTRIBUTE_TABLES, BRIDGE_KEYS
+from cinetill.sources import copies
+from cinetill.sources.store import Snapshot, load_tables
 
 CUSTOMER_TABLES = ("customers", "shop_orders", "orderdetail")
+CATALOGUE_TABLES = ("movies", "people", "credits", "movie_attributes")
+NORMALIZED_TABLES = tuple(name for pair in ATTRIBUTE_TABLES.values() for name in pair)
 
 
 @leaves_no_scratch
@@ -25,14 +33,13 @@ def delete_city(
     What the city owns before and after is stored as ``city_deletion_report``.
     """
     shop = load_tables(spark, data_dir)
-    kept = deletion.cascade_delete(shop, {"customers": F.col("city") == city}).kept
-    draft = shop.branch(out_dir, "delete_city").stage(kept)
+    draft, _ = _delete(shop.branch(out_dir, "delete_city"), {"customers": F.col("city") == city})
     report = union_all(
         city_footprint(*tables.read(*CUSTOMER_TABLES), [city]).withColumn("moment", F.lit(moment))
         for moment, tables in {"before": shop, "after": draft}.items()
     )
     after = draft.publish({"city_deletion_report": report})
-    return deletion.row_count_changes(shop, after, list(kept))
+    return deletion.row_count_changes(shop, after, list(CUSTOMER_TABLES))
 
 
 @leaves_no_scratch
@@ -42,8 +49,9 @@ def cascade_delete_customers(
     """Delete the accounts that their owners closed, and count the orders and lines of each."""
     shop = load_tables(spark, data_dir)
     closed = shop["account_events"].where(F.col("kind") == "close")
-    deleted = deletion.cascade_delete(shop, {"customers": closed})
-    shop.branch(out_dir, "cascade_delete_customers").publish(deleted.kept)
+    target = shop.branch(out_dir, "cascade_delete_customers")
+    draft, deleted = _delete(target, {"customers": closed})
+    draft.publish({})
     return deletion.deleted_per_customer(deleted)
 
 
@@ -55,10 +63,9 @@ def cascade_delete_products(
     shop = load_tables(spark, data_dir)
     of_edition = F.col("description") == edition
     targeted = shop["products"].where(of_edition)
-    deleted = deletion.cascade_delete(shop, {"products": of_edition})
+    draft, _ = _delete(shop.branch(out_dir, "cascade_delete_products"), {"products": of_edition})
     blocked = alerted_products(targeted, shop["inventory"]).withColumn("reason", F.lit("alert"))
-    changes = deleted.kept | {"blocked_products": blocked}
-    shop.branch(out_dir, "cascade_delete_products").publish(changes)
+    draft.publish({"blocked_products": blocked})
     return deletion.deleted_per_product(targeted, shop["inventory"], shop["orderdetail"])
 
 
@@ -72,13 +79,76 @@ def cascade_delete_catalogue(
     person: str = "Drovenix, Talbrin",
     genre: str = "Short",
 ) -> DataFrame:
-    """Delete a decade's movies, a person and a genre with their credits and attributes."""
+    """Delete a decade's movies, a person and a genre with their credits, attributes and links."""
+    before = with_derived_tables(
+        load_tables(spark, data_dir).branch(out_dir, "cascade_delete_catalogue")
+    )
+    targets = {"movies": _of_decade(decade), "people": F.col("person_name") == person}
+    draft, _ = _delete(before, targets | dimensions.value_targets(before, {"genre": [genre]}))
+    names = [name for name in (*CATALOGUE_TABLES, *NORMALIZED_TABLES) if name in before]
+    return deletion.row_count_changes(before, draft.publish({}), names)
+
+
+def prune_normalized_catalogue(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    decade: int = 1940,
+    genres: Sequence[str] = ("Short",),
+    languages: Sequence[str] = ("Lumnixese",),
+    countries: Sequence[str] = ("UK",),
+) -> DataFrame:
+    """Delete a decade's movies and some values from the normalised catalogue, with their links.
+
+    The store first gets dimensions and bridges in place of the raw attributes, unless it has them.
+    The report shows for every value what became of it, of its links and of its movies.
+    """
     shop = load_tables(spark, data_dir)
-    targets = {
-        "movies": F.col("year_text").startswith(str(decade // 10)),
-        "people": F.col("person_name") == person,
-        "movie_attributes": (F.col("kind") == "genre") & (F.col("attr_value") == genre),
-    }
-    kept = deletion.cascade_delete(shop, targets).kept
-    after = shop.branch(out_dir, "cascade_delete_catalogue").publish(kept)
-    return deletion.row_count_changes(shop, after, list(kept))
+    target = with_derived_tables(shop.branch(out_dir, "prune_normalized_catalogue"))
+    with temporary_results(spark):
+        tables = {}
+        if not dimensions.is_normalized(target):
+            tables = dimensions.normalize_attributes(shop["movie_attributes"])
+        before = without_tables(target, "movie_attributes").publish(tables)
+    movies = before["movies"].where(_of_decade(decade))
+    delete_from_catalogue(
+        spark, before.root, movieids=movies, genres=genres, languages=languages, countries=countries
+    )
+    return dimensions.pruning_report(before, load_tables(spark, before.root))
+
+
+def delete_from_catalogue(
+    spark: SparkSession,
+    store_dir: str,
+    *,
+    movieids: Sequence[int] | DataFrame = (),
+    genres: Sequence[str] = (),
+    languages: Sequence[str] = (),
+    countries: Sequence[str] = (),
+) -> DataFrame:
+    """Delete any movies and values from a normalised store, and audit the six keys of its bridges.
+
+    No id changes, and movies or values that are left without links stay. The report lists the ids
+    that links still name in vain; those links are stored as ``orphans_<bridge>_<column>``.
+    """
+    store = load_tables(spark, store_dir)
+    movies = movieids if isinstance(movieids, DataFrame) else F.col("movieid").isin(list(movieids))
+    values = {"genre": genres, "language": languages, "country": countries}
+    with temporary_results(spark):
+        draft, _ = _delete(store, {"movies": movies} | dimensions.value_targets(store, values))
+    draft = draft.stage({"missing_bridge_ids": audits.missing_ids(draft, BRIDGE_KEYS)})
+    missing = draft["missing_bridge_ids"]
+    draft.publish(audits.orphan_tables(draft, missing, BRIDGE_KEYS))
+    return missing
+
+
+def _delete(
+    target: Snapshot, targets: Mapping[str, Column | DataFrame]
+) -> tuple[Snapshot, deletion.Deletion]:
+    draft, deleted = stage_deletion(target, targets)
+    return copies.sync(draft), deleted
+
+
+def _of_decade(decade: int) -> Column:
+    return F.col("year_text").startswith(str(decade // 10))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cinetill.models import demand, genres, recommendations
 from cinetill.operators.catalogue import attribute_values
+from cinetill.operators.dimensions import movie_attributes
 from cinetill.plans.joins import lookup
 from cinetill.plans.lineage import materialize
 from cinetill.sources.store import load_tables
@@ -45,7 +46,7 @@ def predict_missing_genres(
     if held_out_decade is not None:
         in_decade = F.col("year_text").startswith(str(held_out_decade // 10)).eqNullSafe(True)
     movies = shop["movies"].select("movieid", in_decade.alias("held_out"))
-    known = attribute_values(shop["movie_attributes"], "genre")
+    known = attribute_values(movie_attributes(shop), "genre")
     labels = materialize(lookup(known, movies.where("not held_out"), "movieid", "left_semi"))
     targets = movies.join(labels.select("movieid").distinct(), "movieid", "left_anti")
     return genres.predict_genres(

@@ -6,25 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cinetill.operators import audits, legacy, statistics
 from cinetill.operators.promotions import latest_promotions
-from cinetill.schemas import FOREIGN_KEYS
+from cinetill.operators.references import declared_keys
+from cinetill.sources import buckets
 from cinetill.sources.store import load_tables
 
 
 def orphan_rows(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """List the ids that foreign keys point at in vain, and store the rows that hold them.
 
-    The rows go to one table per key, named ``orphans_<table>_<column>``.
+    The rows go to one table per key, named ``orphans_<table>_<column>``. If the shop has bridges,
+    their six keys are checked too.
     """
     shop = load_tables(spark, data_dir)
-    draft = shop.branch(out_dir, "orphan_rows").stage({"missing_ids": audits.missing_ids(shop)})
-    missing = draft["missing_ids"]
-    draft.publish(
-        {
-            f"orphans_{key.child}_{key.column}": audits.orphan_rows(shop[key.child], missing, [key])
-            for key in FOREIGN_KEYS
-        }
-    )
-    return missing
+    keys, target = declared_keys(shop), shop.branch(out_dir, "orphan_rows")
+    draft = target.stage({"missing_ids": audits.missing_ids(shop, keys)})
+    draft.publish(audits.orphan_tables(shop, draft["missing_ids"], keys))
+    return draft["missing_ids"]
 
 
 def constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,9 +37,16 @@ def column_profile(
     data_dir: str,
     *,
     tables: Sequence[str] = ("shop_orders", "orderdetail", "customers"),
+    analyze: bool = False,
 ) -> DataFrame:
-    """Count exactly the rows, nulls and distinct values of every column of some tables."""
+    """Count exactly the rows, nulls and distinct values of every column of some tables.
+
+    ``analyze`` also gives Spark's catalog the statistics of the bucketed orders and lines.
+    """
     shop = load_tables(spark, data_dir)
+    if analyze:
+        for name in buckets.BUCKETED.keys() & set(tables):
+            buckets.analyze(shop, name)
     return statistics.column_profile({name: shop[name] for name in tables})
 
 

@@ -51,6 +51,16 @@ def orphan_rows(child: DataFrame, missing: DataFrame, keys: Sequence[ForeignKey]
     return mark_orphans(child, missing, keys).where("reason is not null")
 
 
+def orphan_tables(
+    tables: Tables, missing: DataFrame, keys: Sequence[ForeignKey]
+) -> dict[str, DataFrame]:
+    """Give the ``orphan_rows`` of each key as a table named ``orphans_<child>_<column>``."""
+    return {
+        f"orphans_{key.child}_{key.column}": orphan_rows(tables[key.child], missing, [key])
+        for key in keys
+    }
+
+
 def offending_keys(rows: DataFrame, rule: str, key: Sequence[str], allowed: int = 0) -> DataFrame:
     """Report each non-null key that more than ``allowed`` of the rows have as breaking a rule."""
     return (

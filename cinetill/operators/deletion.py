@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.operators.inventory import unalerted_products
+from cinetill.operators.references import declared_keys, derived_keys, parents_first
 from cinetill.plans.joins import matching, union_all, without
 from cinetill.plans.lineage import materialize
-from cinetill.schemas import FOREIGN_KEYS, PRIMARY_KEYS, STATE_TABLES
+from cinetill.schemas import PRIMARY_KEYS, REPLAY_LOG
 from cinetill.sources.store import Tables
 
 
@@ -22,14 +23,14 @@ class Deletion:
 
 
 def cascade_delete(tables: Tables, targets: Mapping[str, Column | DataFrame]) -> Deletion:
-    """Delete the targeted rows and follow the enforced foreign keys down from them.
+    """Delete the targeted rows, and walk from them down the enforced keys of all given tables.
 
     A target is a condition on a table's rows, or a DataFrame that holds their primary keys. Rows
     that were orphans already stay. So does a product under a stock-out alert, with all its rows.
     """
-    keys = [key for key in FOREIGN_KEYS if key.enforced]
+    keys = [key for key in (*declared_keys(tables), *derived_keys(tables)) if key.enforced]
     kept, removed = {}, {}
-    for name in STATE_TABLES:
+    for name in parents_first(keys, targets):
         causes = [
             (removed[k.parent], k.column) for k in keys if k.child == name and k.parent in removed
         ]
@@ -41,6 +42,8 @@ def cascade_delete(tables: Tables, targets: Mapping[str, Column | DataFrame]) ->
         for cause, column in causes:
             rows, gone = _split(rows, cause, column)
             parts.append(gone)
+            if name == REPLAY_LOG:
+                rows = rows.unionByName(gone.drop(column), allowMissingColumns=True)
         ids = dict.fromkeys(key.column for key in keys if name in (key.child, key.parent))
         kept[name], removed[name] = rows, union_all(parts).select(*ids)
         # Once Spark knows how few ids were removed, it need not shuffle the much larger children.

@@ -1,20 +1,16 @@
 """Numbered dimensions and bridge tables in place of repeated genre, language and country texts."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cinetill.plans.joins import lookup, union_all
+from cinetill.plans.joins import lookup, matching, union_all, without
 from cinetill.plans.lineage import materialize
 from cinetill.plans.ordering import BlockWindow
+from cinetill.schemas import ATTRIBUTE_TABLES
 from cinetill.sources.store import Tables
 
-# Each kind of attribute, with the names of its dimension and of its bridge.
-ATTRIBUTE_TABLES = {
-    "genre": ("genres", "genremovies"),
-    "language": ("languages", "languagemovies"),
-    "country": ("countries", "countrymovies"),
-}
-
 
 def build_dimension(attributes: DataFrame) -> DataFrame:
     """Number the distinct values of each kind from 1, in the order of their text."""
@@ -47,6 +43,46 @@ def normalize_attributes(attributes: DataFrame) -> dict[str, DataFrame]:
     return tables
 
 
+def is_normalized(shop: Tables) -> bool:
+    """Tell whether a shop has its dimensions and bridges, with or without the raw attributes."""
+    return all(name in shop for pair in ATTRIBUTE_TABLES.values() for name in pair)
+
+
+def value_targets(shop: Tables, values: Mapping[str, Sequence[str]]) -> dict[str, Column]:
+    """Aim a deletion at some values of each kind, in whichever form the shop holds them."""
+    targets, raw = {}, F.lit(False)
+    for kind, texts in values.items():
+        targets[ATTRIBUTE_TABLES[kind][0]] = F.col(kind).isin(list(texts))
+        raw |= (F.col("kind") == kind) & F.col("attr_value").isin(list(texts))
+    targets["movie_attributes"] = raw
+    return {name: condition for name, condition in targets.items() if name in shop}
+
+
+def pruning_report(before: Tables, after: Tables) -> DataFrame:
+    """Show for each value of a normalised catalogue what a deletion did to it and to its links.
+
+    ``orphan_links`` are remaining links to unknown movies. ``stripped_movies`` are the remaining
+    movies that had the value and now have none of its kind.
+    """
+
+    def of_kind(kind: str) -> DataFrame:
+        (dimension, bridge), value_id = ATTRIBUTE_TABLES[kind], f"{kind}id"
+        bare = without(after["movies"].select("movieid"), after[bridge], "movieid")
+        counted = {
+            "kept": after[dimension],
+            "links_before": before[bridge],
+            "links_after": after[bridge],
+            "orphan_links": without(after[bridge], after["movies"], "movieid"),
+            "stripped_movies": matching(before[bridge], bare, "movieid"),
+        }
+        rows = union_all(t.select(value_id, F.lit(n).alias("what")) for n, t in counted.items())
+        counts = rows.groupBy(value_id).agg(*(F.count_if(rows.what == n).alias(n) for n in counted))
+        values = before[dimension].join(counts, value_id, "left").fillna(0, list(counted))
+        return values.select(F.lit(kind).alias("kind"), F.col(kind).alias("attr_value"), *counted)
+
+    return union_all(map(of_kind, ATTRIBUTE_TABLES)).withColumn("kept", F.col("kept") > 0)
+
+
 def movie_attributes(shop: Tables) -> DataFrame:
     """Read the movies' attributes: the raw table, or without one the dimensions and bridges."""
     return shop["movie_attributes"] if "movie_attributes" in shop else resolve_bridges(shop)

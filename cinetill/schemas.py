@@ -48,6 +48,17 @@ FEEDS = {
 
 SCHEMAS = STATE_TABLES | FEEDS
 
+# A normalised catalogue has a numbered dimension and a bridge for each kind of movie attribute.
+ATTRIBUTE_TABLES = {
+    "genre": ("genres", "genremovies"),
+    "language": ("languages", "languagemovies"),
+    "country": ("countries", "countrymovies"),
+}
+
+# The table with the outcome of every replayed event. Its rows keep events from counting twice, so a
+# deletion only clears their ids.
+REPLAY_LOG = "replay_log"
+
 PRIMARY_KEYS = {
     "customers": "customerid",
     "movies": "movieid",
@@ -55,6 +66,7 @@ PRIMARY_KEYS = {
     "products": "prod_id",
     "shop_orders": "orderid",
     "inventory": "prod_id",
+    **{dimension: f"{kind}id" for kind, (dimension, _) in ATTRIBUTE_TABLES.items()},
 }
 
 LINE_KEY = ("orderid", "prod_id")
@@ -87,3 +99,9 @@ FOREIGN_KEYS = (
     ForeignKey("credits", "personid", "people"),
     ForeignKey("movie_attributes", "movieid", "movies"),
 )
+
+BRIDGE_KEYS = tuple(
+    ForeignKey(bridge, PRIMARY_KEYS[parent], parent)
+    for dimension, bridge in ATTRIBUTE_TABLES.values()
+    for parent in ("movies", dimension)
+)
