@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinetill.functions.events import events_of
-from cinetill.jobs import leaves_no_scratch, pending
+from cinetill.jobs import leaves_no_scratch, pending, with_derived_tables
 from cinetill.operators import accounts, signups
 from cinetill.operators.accounts import PROFILE_FIELDS
+from cinetill.operators.carts import last_orderid
 from cinetill.plans.joins import union_all
-from cinetill.sources.changes import Append, Update
-from cinetill.sources.store import load_tables
+from cinetill.plans.lineage import temporary_results
+from cinetill.sources import copies
+from cinetill.sources.changes import Update
+from cinetill.sources.store import Snapshot, load_tables
+from cinetill.streaming.accounts import LEDGER, STANDINGS, account_balances, book_events
+from cinetill.streaming.runner import read_stream
 
 
 def validate_signups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +36,8 @@ def register_customers(
 ) -> DataFrame:
     """Turn valid sign-ups into accounts, each with the next id, a welcome balance and a cart."""
     shop = load_tables(spark, data_dir)
-    new = signups.register_customers(*shop.read("account_events", "customers", "shop_orders"), seed)
+    last_id = last_orderid(*shop.read("shop_orders", "orderdetail"))
+    new = signups.register_customers(*shop.read("account_events", "customers"), last_id, seed)
     changes = new.changes() | {"rejected_signups": new.rejected}
     shop.branch(out_dir, "register_customers").publish(changes)
     ids = ["event_id", "customerid", "cart_orderid"]
@@ -71,26 +76,44 @@ def update_customers(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def top_up_balances(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Credit to the customers' balances all top-ups that have not been credited before."""
+    """Credit to the customers' balances all top-ups that have not been credited before.
+
+    They are booked in the same ledger as those of ``stream_account_balances``. ``added`` sums the
+    top-ups that ``data_dir`` had not booked.
+    """
     shop = load_tables(spark, data_dir)
-    events = pending(shop, "account_events", "top_ups_seen")
-    credited = accounts.top_up_balances(events, shop["customers"])
-    shop.branch(out_dir, "top_up_balances").publish(
-        {"customers": credited.drop("added"), "top_ups_seen": Append(events_of(events, ["top_up"]))}
-    )
+    stored = _book_top_ups(shop, out_dir)
+    added = accounts.top_up_totals(pending(shop, "account_events", LEDGER))
+    credited = stored["customers"].join(added, "customerid", "left").fillna({"added": 0})
     return credited.select("customerid", "added", "balance")
 
 
+def balance_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = 0
+) -> DataFrame:
+    """Book top-ups as a batch, then the whole feed as a stream, and list all entries."""
+    shop = load_tables(spark, data_dir)
+    stream = account_balances(read_stream(shop, "account_events", files_per_batch))
+    return stream.catch_up(_book_top_ups(shop, out_dir))[LEDGER]
+
+
 def reshape_customers(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, seed: int = 0
 ) -> DataFrame:
     """Strip personal data from the customers, and start each account with a random balance."""
     shop = load_tables(spark, data_dir)
     reshaped = accounts.seed_balances(accounts.reshape_customers(shop["customers"]), seed=seed)
-    after = shop.branch(out_dir, "reshape_customers").publish({"customers": reshaped})
+    target = with_derived_tables(shop.branch(out_dir, "reshape_customers"))
+    after = copies.sync(target.stage({"customers": reshaped})).publish({})
     return after["customers"].select("customerid", *PROFILE_FIELDS, "promo")
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the accounts that shared cards or emails connect, to find repeated sign-ups."""
     return accounts.linked_accounts(load_tables(spark, data_dir)["customers"])
+
+
+def _book_top_ups(shop: Snapshot, out_dir: str | None) -> Snapshot:
+    store = shop.resume(out_dir, LEDGER, STANDINGS)
+    with temporary_results(shop.spark):
+        return store.publish(book_events(shop["account_events"].where("kind = 'top_up'"), store))

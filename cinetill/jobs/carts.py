@@ -46,7 +46,9 @@ def open_new_carts(
 ) -> DataFrame:
     """Append an empty cart to the orders for every customer who lacks one."""
     shop = load_tables(spark, data_dir)
-    opened = carts.open_new_carts(shop["customers"], shop["shop_orders"], as_of)
+    customers, orders, lines = shop.read("customers", "shop_orders", "orderdetail")
+    used = carts.orderids(orders, lines)
+    opened = carts.open_new_carts(customers, orders.where("status is null"), used, as_of)
     shop.branch(out_dir, "open_new_carts").publish({"shop_orders": Append(opened)})
     return opened
 

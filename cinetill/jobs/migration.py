@@ -14,12 +14,14 @@ from cinetill.operators import audits, dimensions, pricing
 from cinetill.operators.accounts import PERSONAL_COLUMNS, reshape_customers, seed_balances
 from cinetill.operators.actors import merge_duplicate_credits
 from cinetill.operators.catalogue import split_year_range
-from cinetill.operators.dimensions import ATTRIBUTE_TABLES
 from cinetill.plans.joins import union_all
 from cinetill.plans.lineage import materialize, temporary_results
-from cinetill.schemas import FOREIGN_KEYS, LINE_KEY, STATE_TABLES
+from cinetill.schemas import ATTRIBUTE_TABLES, FOREIGN_KEYS, LINE_KEY, STATE_TABLES
+from cinetill.sources import copies
 from cinetill.sources.files import file_stamps
+from cinetill.sources.origins import ORIGINS
 from cinetill.sources.store import Snapshot, load_tables
+from cinetill.streaming.accounts import LEDGER
 
 CLEAN_TABLES = (
     *(name for name in STATE_TABLES if name != "movie_attributes"),
@@ -67,7 +69,8 @@ def migrate_store(
         "fill_amounts": _fill_amounts,
     }
     clean = load_tables(spark, data_dir).branch(out_dir, "migrate_store")
-    if clean.progress or any(name.endswith("_seen") for name in clean.held):
+    ledgers = [name for name in clean.held if name == LEDGER or name.endswith("_seen")]
+    if ledgers or clean.progress.keys() - {ORIGINS}:
         raise ValueError(f"Events were already applied to {clean.root}; use a new out_dir.")
     fingerprint = _fingerprint(clean, as_of_year, seed, *drop_columns)
     work = clean.resume(f"{clean.root}/migration-{fingerprint}")
@@ -76,7 +79,7 @@ def migrate_store(
             with temporary_results(spark):
                 work = work.publish(stage(work), **{name: "done"})
     tables = {**clean.tables, **clean.held, **work.tables}
-    clean = replace(clean, tables=tables, held={}).publish({})
+    clean = copies.sync(replace(clean, tables=tables, held={})).publish({})
     return union_all(_summary(name, clean[name]) for name in CLEAN_TABLES)
 
 

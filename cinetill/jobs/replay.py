@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from cinetill.operators.carts import open_carts
 from cinetill.plans.joins import without
 from cinetill.plans.lineage import temporary_results
-from cinetill.replay.booking import LOG, book_period
+from cinetill.replay.booking import book_period
 from cinetill.replay.timeline import STEP_KEY, periods, storefront_steps
+from cinetill.schemas import REPLAY_LOG
 from cinetill.sources.store import Snapshot, load_tables
 
 
@@ -33,8 +34,8 @@ def replay_storefront(
     steps = storefront_steps(*shop.read("store_requests", "account_events", "inventory"))
     if until is not None:
         steps = steps.where(F.col("ts") < F.lit(until.isoformat()).cast("timestamp_ntz"))
-    if LOG in state:
-        steps = without(steps, state[LOG], STEP_KEY)
+    if REPLAY_LOG in state:
+        steps = without(steps, state[REPLAY_LOG], STEP_KEY)
     with temporary_results(spark):
         for period in periods(steps, days_per_period):
             with temporary_results(spark):
@@ -49,7 +50,8 @@ def _accounts(state: Snapshot) -> DataFrame:
         "paid_orders": F.count_if(outcome == "paid"),
         "refused": F.count_if(~outcome.isin("applied", "paid", "ignored")),
     }
-    activity = state[LOG].groupBy("customerid").agg(*(n.alias(name) for name, n in counts.items()))
+    named = (count.alias(name) for name, count in counts.items())
+    activity = state[REPLAY_LOG].groupBy("customerid").agg(*named)
     carts = open_carts(state["shop_orders"], "totalamount")
     return (
         state["customers"]

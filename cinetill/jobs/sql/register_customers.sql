@@ -13,8 +13,9 @@ WITH accepted AS (
 SELECT event_id,
        (SELECT coalesce(max(customerid), 0) FROM customers) + row_number() OVER in_turn
            AS customerid,
-       (SELECT coalesce(max(orderid), 0) FROM shop_orders) + row_number() OVER in_turn
-           AS cart_orderid,
+       (SELECT coalesce(max(orderid), 0)
+        FROM (SELECT orderid FROM shop_orders UNION ALL SELECT orderid FROM orderdetail))
+           + row_number() OVER in_turn AS cart_orderid,
        username, email, ('0x' || md5('0:' || event_id)[:15])::BIGINT % 101 * 100 AS balance,
        0::BIGINT AS loyalty
 FROM accepted

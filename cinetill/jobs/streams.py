@@ -7,8 +7,7 @@ running, call ``start`` on it instead; see ``cinetill.streaming``.
 
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import date
-from functools import partial
+from datetime import date, timedelta
 from posixpath import basename
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,12 +21,23 @@ from cinetill.streaming.runner import StoreStream, read_stream
 
 
 def stream_order_totals(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = 0,
+    in_state_store: bool = False,
 ) -> DataFrame:
-    """Keep order amounts current from the stream of line changes."""
+    """Keep order amounts current from the stream of line changes.
+
+    ``in_state_store`` keeps running sums in Spark's state instead of adding to the stored ones.
+    """
     shop = load_tables(spark, data_dir)
-    stored = _catch_up(shop, "order_changes", orders.order_totals, out_dir, files_per_batch)
-    return stored["order_totals"]
+    store, changes = shop.resume(out_dir), read_stream(shop, "order_changes", files_per_batch)
+    if not in_state_store:
+        return orders.order_totals(changes).catch_up(store)["order_totals"]
+    store = store if store.version else store.publish({})
+    return orders.running_order_totals(changes, store).catch_up(store)["order_totals"]
 
 
 def stream_promotions(
@@ -82,12 +92,23 @@ def stream_new_carts(
 
 
 def stream_settlements(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    files_per_batch: int = 0,
+    hold_back_minutes: int = 0,
+    more_to_come: bool = False,
 ) -> DataFrame:
-    """Settle checkouts as they arrive, and report the stock and payments of every product."""
+    """Settle checkouts as they arrive, and report the stock and payments of every product.
+
+    With ``hold_back_minutes``, requests that come up to that late are still settled in their turn.
+    Those that are waiting at the end are settled too, unless there is ``more_to_come``.
+    """
     shop = load_tables(spark, data_dir)
-    stream = partial(carts.settlements, opening_orders=shop["shop_orders"])
-    stored = _catch_up(shop, "store_requests", stream, out_dir, files_per_batch)
+    requests = read_stream(shop, "store_requests", files_per_batch)
+    stream = carts.settlements(requests, shop, timedelta(minutes=hold_back_minutes))
+    stored = stream.catch_up(shop.resume(out_dir), more_to_come)
     return (
         stored["inventory"]
         .withColumns({name: F.col(name).cast("bigint") for name in ("stock", "units_sold")})
@@ -99,10 +120,14 @@ def stream_settlements(
 def stream_account_balances(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, files_per_batch: int = 0
 ) -> DataFrame:
-    """Keep customers' balances current from the stream of top-ups and profile changes."""
+    """Keep customers' balances current from the stream of top-ups and profile changes.
+
+    Events are booked in the same ledger as those of ``top_up_balances``, so none counts twice.
+    """
     shop = load_tables(spark, data_dir)
-    stored = _catch_up(shop, "account_events", accounts.account_balances, out_dir, files_per_batch)
-    return stored["account_balances"]
+    stream = accounts.account_balances(read_stream(shop, "account_events", files_per_batch))
+    store = shop.resume(out_dir, accounts.LEDGER, accounts.STANDINGS)
+    return stream.catch_up(store)[accounts.STANDINGS]
 
 
 def _catch_up(

@@ -64,12 +64,10 @@ def update_customers(checked: DataFrame) -> DataFrame:
     return latest_per(checked.where("reason is null"), ["customerid"], *PROFILE_FIELDS).drop("ts")
 
 
-def top_up_balances(events: DataFrame, customers: DataFrame) -> DataFrame:
-    """Credit top-ups to every customer's balance, and show the cents ``added``."""
+def top_up_totals(events: DataFrame) -> DataFrame:
+    """Sum the cents that top-ups have ``added`` for each customer."""
     top_ups = events_of(events, ["top_up"], "customerid", "amount")
-    added = top_ups.groupBy("customerid").agg(F.sum(_credited()).alias("added"))
-    credited = customers.join(added, "customerid", "left").fillna({"added": 0})
-    return credited.withColumn("balance", F.col("balance") + F.col("added"))
+    return top_ups.groupBy("customerid").agg(F.sum(_credited()).alias("added"))
 
 
 def balance_events(events: DataFrame) -> DataFrame:

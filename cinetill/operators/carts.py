@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.functions.money import CART_TAX_PERCENT, MONEY, TAX_RATE
-from cinetill.plans.joins import lookup, without
+from cinetill.plans.joins import lookup, union_all, without
 from cinetill.plans.ordering import assign_ids, greatest_id
 
 
@@ -57,13 +57,19 @@ def cart_summary(orders: DataFrame, contents: DataFrame) -> DataFrame:
     )
 
 
-def last_orderid(orders: DataFrame, lines: DataFrame, known: int = 0) -> int:
+def orderids(*tables: DataFrame) -> DataFrame:
+    """List the order ids that some tables name."""
+    return union_all(table.select("orderid") for table in tables)
+
+
+def last_orderid(orders: DataFrame, lines: DataFrame, known: int | None = None) -> int:
     """Find the id after which a new cart is sure to be empty, since lines may name unknown orders.
 
-    Files whose ids are all at most ``known``, an id that was in use before, are not read.
+    Files whose ids are all below ``known``, an id that is in use, are not read.
     """
-    in_use = orders.select("orderid").union(lines.select("orderid"))
-    return max(known, greatest_id(in_use.where(F.col("orderid") > known), "orderid"))
+    in_use = orderids(orders, lines)
+    recent = in_use if known is None else in_use.where(F.col("orderid") >= known)
+    return greatest_id(recent, "orderid")
 
 
 def empty_carts(owners: DataFrame, opened: Column) -> DataFrame:
@@ -80,8 +86,9 @@ def empty_carts(owners: DataFrame, opened: Column) -> DataFrame:
     )
 
 
-def open_new_carts(customers: DataFrame, orders: DataFrame, as_of: date) -> DataFrame:
-    """Open an empty cart, with the next order ids, for each customer who has none."""
-    carts = orders.where(F.col("status").isNull())
+def open_new_carts(
+    customers: DataFrame, carts: DataFrame, used: DataFrame, as_of: date
+) -> DataFrame:
+    """Open an empty cart for each customer with none of the ``carts``, after the ``used`` ids."""
     lacking = without(customers.select("customerid").distinct(), carts, "customerid")
-    return empty_carts(assign_ids(lacking, orders, "orderid", ["customerid"]), F.lit(as_of))
+    return empty_carts(assign_ids(lacking, used, "orderid", ["customerid"]), F.lit(as_of))

@@ -77,7 +77,7 @@ def validate_signups(events: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def register_customers(
-    events: DataFrame, customers: DataFrame, orders: DataFrame, seed: int = 0
+    events: DataFrame, customers: DataFrame, last_orderid: int, seed: int = 0
 ) -> Registration:
     """Open an account for each valid sign-up, with the next ids and a random welcome balance."""
     checked = materialize(validate_signups(events, customers).drop("confirmation"))
@@ -85,7 +85,7 @@ def register_customers(
     accounts = number_rows(checked.where("valid"), EVENT_ORDER, "number").select(
         *EVENT_ORDER,
         (number + greatest_id(customers, "customerid")).alias("customerid"),
-        (number + greatest_id(orders, "orderid")).alias("cart_orderid"),
+        (number + last_orderid).alias("cart_orderid"),
         *ACCOUNT_FIELDS,
         (uniform_draw(F.col("event_id"), MAX_WELCOME_UNITS, seed) * 100).alias("balance"),
         F.lit(0).cast("bigint").alias("loyalty"),

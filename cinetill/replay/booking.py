@@ -15,19 +15,17 @@ from cinetill.plans.lineage import materialize
 from cinetill.plans.ordering import number_rows
 from cinetill.replay.period import replay_period
 from cinetill.replay.timeline import STEP_KEY
-from cinetill.schemas import LINE_KEY
+from cinetill.schemas import LINE_KEY, REPLAY_LOG
 from cinetill.sources.changes import REMOVED, Append, Change, Update, Upsert
 from cinetill.sources.store import Tables
 
-# The stored table with the outcome of every step that has been replayed.
-LOG = "replay_log"
-
 
 def book_period(steps: DataFrame, account_events: DataFrame, shop: Tables) -> dict[str, Change]:
     """Replay a period's steps, and state their effect as changes to the shop and to the log."""
     signups = steps.where("kind = 'signup'").drop("customerid", "amount")
     forms = matching(account_events, signups, "event_id")
-    registered = register_customers(forms, shop["customers"], shop["shop_orders"])
+    last_id = last_orderid(shop["shop_orders"], shop["orderdetail"])
+    registered = register_customers(forms, shop["customers"], last_id)
     welcome = F.col("balance").alias("amount")
     welcomed = signups.join(
         registered.accounts.select("event_id", "customerid", welcome), "event_id"
@@ -43,12 +41,11 @@ def book_period(steps: DataFrame, account_events: DataFrame, shop: Tables) -> di
     times = steps.select("turn", "ts")
     stock = sell_stock(lookup(replayed.sales, times, "turn"), shop["inventory"])
     customers = registered.changes()["customers"].applied_to(shop["customers"])
-    last_id = last_orderid(shop["shop_orders"], shop["orderdetail"])
     return {
         **_cart_changes(replayed.records, times, reachable, last_id),
         "customers": _account_changes(replayed.records, customers),
         "inventory": Update(stock.drop("paid_orders"), "prod_id"),
-        LOG: Append(log.drop("turn")),
+        REPLAY_LOG: Append(log.drop("turn")),
     }
 
 

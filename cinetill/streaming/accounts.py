@@ -1,40 +1,47 @@
-"""The stream that keeps customers' balances current."""
+"""Booking top-ups and profile changes into one stored ledger, from a stream or from a batch."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.functions.events import EVENT_ORDER
 from cinetill.operators.accounts import balance_events
+from cinetill.operators.ledger import book
 from cinetill.plans.lineage import materialize
 from cinetill.plans.narrowing import KeyFilter
-from cinetill.sources.changes import Append, Update
+from cinetill.sources.changes import Change, Update, Upsert
 from cinetill.sources.store import Snapshot
 from cinetill.streaming.runner import StoreStream
-from cinetill.streaming.state import added_to, counter_changes
+from cinetill.streaming.state import not_before, unseen
+
+# The stored entries, and how each account stood after its last booking.
+LEDGER, STANDINGS = "balance_ledger", "account_balances"
 
 
 def account_balances(events: DataFrame) -> StoreStream:
-    """Keep ``account_balances`` current from the opening balances in ``customers``.
+    """Keep the ledger and the customers' balances current; events may arrive in any order."""
+    relevant = events.where(F.col("kind").isin("top_up", "profile"))
+    columns = [*EVENT_ORDER, "kind", "customerid", "balance", "loyalty", "amount"]
+    return StoreStream("account_balances", relevant.select(columns), book_events)
 
-    Top-ups and profile changes may arrive in any order.
-    """
 
-    def step(batch: DataFrame, store: Snapshot):
-        movements = materialize(balance_events(batch))
-        moved = KeyFilter(movements, "customerid")
-        before = moved(store["customers"]).select("customerid", "balance")
-        if "account_balances" in store:
-            stored = moved(store["account_balances"]).select(before.columns)
-            before = Update(stored, "customerid").applied_to(before)
-        balance = F.coalesce("to", F.col("balance") + F.col("by")).alias("balance")
-        after = (
-            counter_changes(store, "balance_events", movements, "customerid")
-            .join(before, "customerid")
-            .select("customerid", balance, "event_count", "last_ts")
-        )
-        balances = added_to(store, "account_balances", after, "customerid", "event_count")
-        return {"balance_events": Append(movements), "account_balances": balances}
+def book_events(events: DataFrame, store: Snapshot) -> dict[str, Change]:
+    """State as changes what the events do that the store's ledger does not hold yet.
 
-    relevant = events.where(F.col("kind").isin("top_up", "profile"))
-    columns = [*EVENT_ORDER, "kind", "customerid", "balance", "loyalty", "amount"]
-    return StoreStream("account_balances", relevant.select(columns), step, drop_redelivered=True)
+    Every route to a balance goes through here, so an event counts once whichever brings it.
+    """
+    movements = materialize(balance_events(events))
+    if LEDGER in store:
+        movements = materialize(unseen(movements, store[LEDGER]))
+    moved = KeyFilter(movements, "customerid")
+    accounts = moved(store["customers"]).selectExpr("customerid", "balance", "0L as event_count")
+    recent = None
+    if LEDGER in store:
+        counts = moved(store[STANDINGS]).select("customerid", "event_count")
+        accounts = Update(counts, "customerid").applied_to(accounts)
+        recent = not_before(store[LEDGER], movements)
+    booking = book(movements, accounts, recent)
+    return {
+        LEDGER: Upsert(booking.entries, "event_id"),
+        STANDINGS: Upsert(booking.accounts, "customerid"),
+        "customers": Update(booking.accounts.select("customerid", "balance"), "customerid"),
+    }

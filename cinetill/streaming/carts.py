@@ -1,12 +1,13 @@
 """Streams that keep carts current: guests' lines, new customers' carts, and checkouts."""
 
-from datetime import date
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.functions.events import EVENT_ORDER, turn
-from cinetill.operators.carts import last_orderid, open_new_carts
+from cinetill.operators.carts import last_orderid, open_new_carts, orderids
 from cinetill.operators.checkout import settle_orders
 from cinetill.operators.guest_carts import (
     CART_EDIT_KINDS,
@@ -14,15 +15,18 @@ from cinetill.operators.guest_carts import (
     counter_steps,
     guest_edits,
 )
-from cinetill.plans.joins import without
+from cinetill.plans.joins import matching
 from cinetill.plans.lineage import materialize
 from cinetill.plans.narrowing import KeyFilter, with_keys
-from cinetill.plans.ordering import greatest_id
+from cinetill.sources.cart_index import CARTS, carts_of, with_cart_index
 from cinetill.sources.changes import Append, Upsert
 from cinetill.sources.store import Snapshot
 from cinetill.streaming.runner import StoreStream
 from cinetill.streaming.state import added_to, counter_changes, not_before
 
+# The index of the carts that checkouts can pay for.
+OPENING_CARTS = "opening_carts_by_customer"
+
 
 def guest_carts(requests: DataFrame) -> StoreStream:
     """Keep ``guest_cart_lines`` current, whatever order requests arrive in."""
@@ -59,45 +63,46 @@ def new_carts(
 
     def step(batch: DataFrame, store: Snapshot):
         nonlocal last_id
-        orders = store["shop_orders"]
+        orders, lines = store.read("shop_orders", "orderdetail")
         # Ids only rise, so after the first batch the files of older orders are skipped unread.
-        recent = orders if last_id is None else orders.where(F.col("orderid") >= last_id)
-        last_id = greatest_id(recent, "orderid")
-        newest = orders.where(F.col("orderid") == last_id)
+        last_id = last_orderid(orders, lines, known=last_id)
+        newest = orderids(orders, lines).where(F.col("orderid") == last_id)
         arrived = KeyFilter(batch, "customerid")
         owners = batch if current is None else arrived(current)
-        own_carts = arrived(orders.where("status is null"))
-        carts = open_new_carts(owners, own_carts.union(newest), as_of or date.today())
+        carts = open_new_carts(owners, arrived(store[CARTS]), newest, as_of or date.today())
         return {"shop_orders": Append(carts), "new_carts": Append(carts)}
 
-    return StoreStream("new_carts", customers.select("customerid"), step)
+    return StoreStream("new_carts", customers.select("customerid"), step, prepare=with_cart_index)
 
 
-def settlements(requests: DataFrame, opening_orders: DataFrame) -> StoreStream:
-    """Settle checkouts for the carts of ``opening_orders`` against the stored stock and funds.
+def settlements(
+    requests: DataFrame, opening: Snapshot, delay: timedelta | None = None
+) -> StoreStream:
+    """Settle checkouts for the carts that were open in ``opening``, against stored stock and funds.
 
-    Within a batch, requests compete in the order they were made. A payment is final, so a request
-    that arrives after a later one was paid gets the stock that is left by then. Such requests are
-    also listed in ``late_checkouts``, since in their turn they might have fared otherwise.
+    Requests compete in the order they were made, within a batch and, if they are held back for a
+    ``delay``, across batches. A payment is final, so a request that arrives after a later one was
+    paid gets the stock that is left by then. Such requests are also listed in ``late_checkouts``,
+    since in their turn they might have fared otherwise.
     """
-    last_id = 0
+    last_id = None
 
     def step(batch: DataFrame, store: Snapshot):
         nonlocal last_id
         asking = KeyFilter(batch, "customerid")
-        carts = materialize(asking(opening_orders.where("status is null")))
-        of_carts = KeyFilter(carts, "orderid")
-        lines, late = of_carts(store["orderdetail"]), F.lit(False)
-        if "payments" in store:
-            # Without its lines, a cart that an earlier batch paid is refused as empty.
-            lines = without(lines, of_carts(store["payments"]), "orderid")
-            late = _before_the_last(not_before(store["payments"], batch))
-        lines = materialize(lines)
+        of_carts = carts_of(store, asking, OPENING_CARTS)
+        orders = materialize(of_carts(store["shop_orders"]))
+        # A cart that has been paid since is still the customer's, but without lines it is empty.
+        carts = orders.withColumn("status", F.lit(None).cast("string"))
+        unpaid = orders.where("status is null")
+        lines = materialize(matching(of_carts(store["orderdetail"]), unpaid, "orderid"))
         stock = materialize(with_keys(store["inventory"], lines, "prod_id"))
         settled = settle_orders(batch, asking(store["customers"]), carts, lines, stock)
-        counts = settled.inventory.select("prod_id", "paid_orders")
+        counts, late = settled.inventory.select("prod_id", "paid_orders"), F.lit(False)
+        if "payments" in store:
+            late = _before_the_last(not_before(store["payments"], batch))
         last_id = last_orderid(*store.read("shop_orders", "orderdetail"), known=last_id)
-        return settled.changes(of_carts(store["shop_orders"]), last_id) | {
+        return settled.changes(orders, last_id) | {
             "late_checkouts": Append(settled.outcomes.where(late)),
             "payments": Append(settled.payments),
             "product_payments": added_to(
@@ -107,8 +112,14 @@ def settlements(requests: DataFrame, opening_orders: DataFrame) -> StoreStream:
         }
 
     checkouts = requests.where(F.col("kind") == "checkout")
-    columns = [*EVENT_ORDER, "kind", "customerid", "pay_method"]
-    return StoreStream("settlements", checkouts.select(columns), step, drop_redelivered=True)
+    return StoreStream(
+        "settlements",
+        checkouts.select(*EVENT_ORDER, "kind", "customerid", "pay_method"),
+        step,
+        drop_redelivered=True,
+        delay=delay,
+        prepare=partial(with_cart_index, name=OPENING_CARTS, of=opening),
+    )
 
 
 def _before_the_last(events: DataFrame) -> Column:

@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinetill.functions.events import turn
+from cinetill.functions.events import EVENT_ORDER, turn
 from cinetill.operators.orders import LINE_CHANGE_KINDS, apply_line_changes, check_line_changes
 from cinetill.operators.promotions import apply_promotions, latest_promotions
 from cinetill.operators.sales import yearly_movie_sales
+from cinetill.plans.joins import union_all
 from cinetill.plans.lineage import materialize
 from cinetill.plans.narrowing import KeyFilter, with_keys
+from cinetill.sources.cart_index import carts_of, with_cart_index
 from cinetill.sources.changes import Append, Update, Upsert
-from cinetill.sources.store import Snapshot
+from cinetill.sources.origins import is_from, origin, version_of, with_origin
+from cinetill.sources.store import Snapshot, open_store
 from cinetill.streaming.runner import StoreStream
 from cinetill.streaming.state import added_to
 
@@ -34,6 +37,42 @@ def order_totals(changes: DataFrame) -> StoreStream:
     return StoreStream("order_totals", line_changes, step, drop_redelivered=True)
 
 
+def running_order_totals(changes: DataFrame, store: Snapshot) -> StoreStream:
+    """Do what ``order_totals`` does, but keep the sums in Spark's state store, in update mode.
+
+    A batch then reads no stored total and no ledger: it overwrites the amounts of the orders that
+    it touched with their opening amounts plus the running sums. In return the state grows with all
+    events, every batch joins the whole opening tables, and nothing else may change the orders of
+    the ``store`` meanwhile. That suits a shop whose batches touch a good part of its orders.
+
+    The store must have a published version, so that a restart finds the same opening amounts.
+    """
+    if "order_totals_seen" not in store:
+        opening = store
+    elif is_from(store, "order_totals", version_of(store, "shop_orders")):
+        opening = open_store(store.spark, store.root, origin(store, "order_totals")["opening"])
+    else:
+        raise ValueError(f"Other jobs have changed the orders of {store.root}; use stored totals.")
+
+    def step(batch: DataFrame, _: Snapshot):
+        totals, checked = (batch.dropna(subset=part).select(f"{part}.*") for part in parts)
+        return {
+            "shop_orders": Update(totals.select("orderid", "netamount", "totalamount"), "orderid"),
+            "order_totals": Upsert(totals, "orderid"),
+            "rejected_line_changes": Append(checked.where("reason is not null")),
+            "order_totals_seen": Append(checked.select(*EVENT_ORDER)),
+        }
+
+    def finish(draft: Snapshot) -> Snapshot:
+        written = version_of(draft, "shop_orders")
+        return with_origin(draft, "order_totals", written, opening=opening.version)
+
+    checked = check_line_changes(changes, opening["inventory"])
+    parts = {"total": apply_line_changes(checked, opening["shop_orders"]), "change": checked}
+    rows = union_all((part.select(F.struct("*").alias(name)) for name, part in parts.items()), True)
+    return StoreStream("running_order_totals", rows, step, stateful=True, finish=finish)
+
+
 def promotions(events: DataFrame) -> StoreStream:
     """Reprice carts whenever a customer's latest promotion changes; see ``promoted_carts``.
 
@@ -49,8 +88,8 @@ def promotions(events: DataFrame) -> StoreStream:
             is_newer = F.col("in_force").isNull() | (turn() > F.col("in_force"))
             promos = promos.join(in_force, "customerid", "left").where(is_newer).drop("in_force")
         promos = materialize(promos)
-        carts = materialize(named(store["shop_orders"].where("status is null")))
-        lines = materialize(with_keys(store["orderdetail"], carts, "orderid"))
+        of_carts = carts_of(store, named)
+        carts, lines = (materialize(of_carts(t)) for t in store.read("shop_orders", "orderdetail"))
         products = with_keys(store["products"], lines, "prod_id")
         repricing = apply_promotions(promos, carts, lines, products)
         return repricing.changes() | {
@@ -58,10 +97,8 @@ def promotions(events: DataFrame) -> StoreStream:
             "promoted_carts": Upsert(repricing.carts, "orderid"),
         }
 
-    promo_events = events.where(F.col("kind") == "promo")
-    return StoreStream(
-        "promotions", promo_events.select("ts", "event_id", "kind", "customerid", "promo"), step
-    )
+    promos = events.where("kind = 'promo'").select(*EVENT_ORDER, "kind", "customerid", "promo")
+    return StoreStream("promotions", promos, step, prepare=with_cart_index)
 
 
 def movie_sales(lines: DataFrame) -> StoreStream:

@@ -7,62 +7,91 @@ and whatever the store already has is skipped.
 
 import posixpath
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from cinetill.functions.events import EVENT_ORDER
 from cinetill.plans.lineage import materialize, temporary_results
+from cinetill.sources.cart_index import stage_with_index
 from cinetill.sources.changes import Append, Change
 from cinetill.sources.store import Snapshot, open_store
-from cinetill.streaming.state import unseen
+from cinetill.streaming.state import hold_back, unseen
 
 
 @dataclass(frozen=True)
 class StoreStream:
     """A stream of ``rows``, and the ``step`` that turns each batch into changes to a store.
 
-    With ``drop_redelivered``, the step sees each event once, however late a copy of it comes.
+    With ``drop_redelivered``, the step sees each event once, however late a copy of it comes. With
+    a ``delay``, events wait in the table ``<name>_held`` until one that much newer has arrived, so
+    they reach the step in order unless they are later than that. The rows of a ``stateful`` stream
+    are the updates of its aggregates. ``prepare`` gets the store before the first batch of a run,
+    and ``finish`` gets every version before it is published.
     """
 
     name: str
     rows: DataFrame
     step: Callable[[DataFrame, Snapshot], dict[str, Change]]
     drop_redelivered: bool = False
+    delay: timedelta | None = None
+    stateful: bool = False
+    prepare: Callable[[Snapshot], Snapshot] = lambda store: store
+    finish: Callable[[Snapshot], Snapshot] = lambda store: store
 
     def start(self, store: Snapshot, **trigger) -> StreamingQuery:
         """Start or resume the stream; ``trigger`` goes to ``DataStreamWriter.trigger``."""
+        first_version = store.version
 
         def on_batch(batch: DataFrame, number: int) -> None:
             nonlocal store
             if number > store.progress.get(self.name, -1):
-                store = self._apply(batch, number, store)
+                ready = self.prepare(store) if store.version == first_version else store
+                store = self._apply(batch, number, ready)
+            elif self.stateful:
+                # The store has this batch, but Spark's state only gets it by running it again.
+                batch.write.format("noop").mode("overwrite").save()
 
         writer = self.rows.writeStream.foreachBatch(on_batch)
+        writer = writer.outputMode("update" if self.stateful else "append")
         writer = writer.option("checkpointLocation", f"{store.root}/streams/{self.name}")
         return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, store: Snapshot) -> Snapshot:
-        """Process all that has arrived, stop, and return the store's last version."""
+    def catch_up(self, store: Snapshot, more_to_come: bool = False) -> Snapshot:
+        """Process all that has arrived, stop, and return the store's last version.
+
+        The events that are still held back are released at the end, unless ``more_to_come``.
+        """
         self.start(store, availableNow=True).awaitTermination()
         latest = open_store(store.spark, store.root)
         if self.name in latest.progress:
-            return latest
-        # Not a single file has arrived yet; an empty batch creates the stream's tables.
-        return self._apply(store.spark.createDataFrame([], self.rows.schema), -1, store)
+            if more_to_come or self._buffer not in latest or latest[self._buffer].isEmpty():
+                return latest
+            store = latest
+        # An empty batch drains the buffer or, before any file has arrived, creates the tables.
+        nothing = store.spark.createDataFrame([], self.rows.schema)
+        number = store.progress.get(self.name, -1)
+        return replace(self, delay=None)._apply(nothing, number, self.prepare(store))
+
+    @property
+    def _buffer(self) -> str:
+        return f"{self.name}_held"
 
     def _apply(self, batch: DataFrame, number: int, store: Snapshot) -> Snapshot:
-        ledger = f"{self.name}_seen"
+        ledger, changes = f"{self.name}_seen", {}
         with temporary_results(store.spark):
             # The source is read once, and the step is planned with the batch's true size.
             rows = materialize(batch.distinct() if self.drop_redelivered else batch, store.spark)
+            if self.delay or self._buffer in store:
+                rows, changes[self._buffer] = hold_back(store, self._buffer, rows, self.delay)
             if ledger in store:
                 rows = materialize(unseen(rows, store[ledger]))
-            changes = self.step(rows, store)
+            changes |= self.step(rows, store)
             if self.drop_redelivered:
                 changes[ledger] = Append(rows.select(*EVENT_ORDER))
-            return store.publish(changes, **{self.name: number})
+            return self.finish(stage_with_index(store, changes)).publish({}, **{self.name: number})
 
 
 def read_stream(

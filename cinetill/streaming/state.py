@@ -4,6 +4,8 @@ Stored tables are narrowed to a batch's keys with ``with_keys`` before any outer
 reads only the row groups that can hold them, and never shuffles a whole table for a batch.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +32,23 @@ def not_before(stored: DataFrame, events: DataFrame) -> DataFrame:
     return stored.where(F.col("ts") >= F.lit(oldest).cast("timestamp_ntz"))
 
 
+def hold_back(
+    store: Snapshot, buffer: str, events: DataFrame, delay: timedelta | None
+) -> tuple[DataFrame, Upsert]:
+    """Give the new and the buffered events that are now due, and the change to the buffer.
+
+    An event is due once it is more than ``delay`` older than the newest of the batch; without a
+    delay, all are. Unlike a watermark this drops nothing: an event that is too late is due at once.
+    """
+    is_due = F.lit(True)
+    if delay:
+        newest = F.lit(events.agg(F.max("ts").cast("string")).first()[0]).cast("timestamp_ntz")
+        is_due = F.col("ts") < newest - F.lit(delay)
+    released = materialize(store[buffer].where(is_due)) if buffer in store else events.limit(0)
+    due = materialize(events.where(is_due).unionByName(released).distinct())
+    return due, Upsert(events.where(~is_due).unionByName(released), "event_id", remove_when=is_due)
+
+
 def added_to(store: Snapshot, name: str, rows: DataFrame, key: Keys, *counters: str) -> Upsert:
     """Upsert rows, one per key, whose ``counters`` add to the stored ones instead of replacing."""
     if name not in store:

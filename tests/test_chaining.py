@@ -43,6 +43,11 @@ def test_a_payers_new_cart_never_inherits_stray_lines(spark, make_shop, tables,
     assert len({path.parent for path in scratch_files(spark) - before}) <= 1
 
 
+@pytest.mark.parametrize("job", [carts.open_new_carts, streams.stream_new_carts])
+def test_a_new_customers_cart_never_inherits_stray_lines(spark, make_shop, tables, job):
+    assert bag(job(spark, make_shop(**tables)), "customerid", "orderid") == bag([(2, 3)])
+
+
 def test_migrating_editing_settling_and_streaming_on_one_store(spark, make_shop, tables, out_dir):
     migration.migrate_store(spark, make_shop(**tables), out_dir)
     opening = load_tables(spark, out_dir)["customers"].where("customerid = 1").first().balance

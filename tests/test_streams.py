@@ -1,5 +1,8 @@
 """Streams end with the batch result however their input is split, repeated or interrupted."""
 
+from datetime import timedelta
+from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,11 +10,12 @@ import pytest
 from pyspark.errors import AnalysisException, StreamingQueryException
 
 from cinetill.jobs import checkout, expected_sql, orders, streams
+from cinetill.sources.cart_index import CARTS
 from cinetill.sources.store import Snapshot, load_tables
-from cinetill.streaming.carts import guest_carts
+from cinetill.streaming.carts import OPENING_CARTS, guest_carts
 from cinetill.streaming.runner import read_stream
 from tests.messy_shop import messy_tables
-from tests.support import add_file, bag, feed, run_sql
+from tests.support import add_file, bag, damage, feed, files_of, minute, run_sql
 
 
 @pytest.fixture
@@ -67,6 +71,12 @@ def test_stream_ends_with_the_rows_of_its_sql(run_with_stops, job, table):
             orders.apply_line_changes,
             ["shop_orders", "rejected_line_changes"],
         ),
+        (
+            partial(streams.stream_order_totals, in_state_store=True),
+            "order_changes",
+            orders.apply_line_changes,
+            ["shop_orders", "rejected_line_changes", "order_totals_seen"],
+        ),
         (
             streams.stream_promotions,
             "account_events",
@@ -85,15 +95,21 @@ def test_stream_stores_what_its_batch_job_does(
         assert bag(streamed[name], *batch[name].columns) == bag(batch[name])
 
 
-def test_settling_in_batches_equals_settling_at_once(spark, run_with_stops, out_dir):
-    def in_order(events):
-        return sorted(events, key=lambda event: (event["ts"], event["event_id"]))
+@pytest.mark.parametrize("lateness", [0, 45])
+def test_settling_in_batches_equals_settling_at_once(spark, run_with_stops, out_dir, lateness):
+    def as_arriving(events):
+        def arrival(event):
+            late = timedelta(minutes=event["event_id"] % (lateness + 1))
+            return event["ts"] + late, event["event_id"]
 
-    shop, report = run_with_stops(streams.stream_settlements, "store_requests", in_order)
+        return sorted(events, key=arrival)
+
+    settle = partial(streams.stream_settlements, hold_back_minutes=lateness)
+    shop, report = run_with_stops(settle, "store_requests", as_arriving)
     assert bag(report) == bag(run_sql(shop, expected_sql("stream_settlements")).fetchall())
     checkout.settle_orders(spark, shop, f"{out_dir}-batch")
     streamed, batch = load_tables(spark, out_dir), load_tables(spark, f"{out_dir}-batch")
-    assert streamed["payments"].count() > 1
+    assert streamed["payments"].count() > 1 and streamed["late_checkouts"].isEmpty()
     for name in ("shop_orders", "inventory", "customers", "rejected_checkouts"):
         assert bag(streamed[name]) == bag(batch[name])
 
@@ -147,10 +163,7 @@ def test_small_batches_write_and_read_only_their_part_of_a_large_table(spark, ma
 
     copied = set(Path(out_dir).glob("tables/shop_orders/*/*.parquet"))
     untouched = [path for path in copied if min(pq.read_table(path)["orderid"].to_pylist()) > 21]
-    for path in untouched:
-        # Damaged on purpose for the test: reading any row of such a file fails, its footer works.
-        path.write_bytes(b"PAR1" + bytes(996) + path.read_bytes()[1000:])
-        path.with_name(f".{path.name}.crc").unlink()
+    damage(untouched)
     for change in changes[1:]:
         add_file(folder, "order_changes", [change])
     totals = streams.stream_order_totals(spark, folder, out_dir, files_per_batch=1)
@@ -161,17 +174,103 @@ def test_small_batches_write_and_read_only_their_part_of_a_large_table(spark, ma
     assert sum(pq.read_metadata(path).num_rows for path in written) < 200
 
 
-def test_a_checkout_behind_a_settled_one_is_recorded_as_late(spark, make_shop, out_dir):
+@pytest.fixture
+def overtaken(make_shop):
+    """Two customers want the last unit, and so far only the second one's request has arrived."""
     first, second = feed({"customerid": 1}, {"customerid": 2}, kind="checkout", session_id=1)
-    folder = make_shop(
+    return first, make_shop(
         customers=[{"customerid": n, "balance": 500, "loyalty": 0} for n in (1, 2)],
         shop_orders=[{"orderid": n, "customerid": n, "totalamount": "1.00"} for n in (1, 2)],
         orderdetail=[(1, 7, "1.00", 1), (2, 7, "1.00", 1)],
         inventory=[(7, 1, 0)],
         store_requests=[second],
     )
+
+
+def test_a_checkout_behind_a_settled_one_is_recorded_as_late(spark, overtaken, out_dir):
+    first, folder = overtaken
     streams.stream_settlements(spark, folder, out_dir)
     add_file(folder, "store_requests", [first])
     streams.stream_settlements(spark, folder, out_dir)
     late = load_tables(spark, out_dir)["late_checkouts"]
     assert bag(late, "customerid", "outcome") == bag([(1, "no_stock")])
+
+
+def test_a_held_checkout_waits_for_an_earlier_one_and_is_never_dropped(spark, overtaken, out_dir):
+    first, folder = overtaken
+    settle = partial(streams.stream_settlements, spark, folder, out_dir, hold_back_minutes=5)
+    settle(more_to_come=True)
+    assert bag(load_tables(spark, out_dir)["settlements_held"], "event_id") == bag([(2,)])
+    add_file(folder, "store_requests", [first, first | {"event_id": 3, "ts": minute(7)}])
+    settle(more_to_come=True)
+    assert bag(load_tables(spark, out_dir)["settlements_held"], "event_id") == bag([(2,), (3,)])
+    settle()
+    store = load_tables(spark, out_dir)
+    assert bag(store["payments"], "event_id") == bag([(1,)]) and store["settlements_held"].isEmpty()
+    refusals = bag(store["rejected_checkouts"], "event_id", "reason")
+    assert refusals == bag([(2, "no_stock"), (3, "empty")])
+
+
+def test_a_batch_finds_its_carts_without_reading_other_orders(
+    spark, make_shop, out_dir, many_partitions
+):
+    def arrive(customer: int) -> None:
+        event = {"event_id": customer, "ts": minute(customer), "customerid": customer}
+        add_file(folder, "customers", [{"customerid": customer, "balance": 500, "loyalty": 0}])
+        add_file(folder, "account_events", [event | {"kind": "promo", "promo": 50}])
+        add_file(folder, "store_requests", [event | {"kind": "checkout", "session_id": 1}])
+        streams.stream_new_carts(spark, folder, out_dir)
+        streams.stream_promotions(spark, folder, out_dir)
+        streams.stream_settlements(spark, folder, out_dir)
+
+    # Customers are scattered over the orders, so no file of those can be skipped by customer.
+    owners = {n: n * 7919 % 20_011 for n in range(1, 20_000)} | {20_001: -1, 20_002: -2}
+    folder = make_shop(
+        orderdetail=[(order, 7, "2.00", 1) for order in (20_001, 20_002)],
+        products=[(7, None, "2.00")],
+        inventory=[(7, 5, 0)],
+    )
+    for part in batched(owners.items(), 5001):
+        add_file(folder, "shop_orders", [(n, None, who, "2.00", "0", "2.00") for n, who in part])
+    arrive(-2)
+
+    def beyond(name: str, column: str, wanted: int) -> set[Path]:
+        values = {path: pq.read_table(path)[column].to_pylist() for path in files_of(store[name])}
+        return {path for path, held in values.items() if len(held) > 100 and wanted not in held}
+
+    store = load_tables(spark, out_dir)
+    other_orders = beyond("shop_orders", "orderid", 20_001)
+    other_carts = beyond(CARTS, "customerid", -1) | beyond(OPENING_CARTS, "customerid", -1)
+    assert len(other_orders) >= 2 and len(other_carts) >= 7
+    damage(other_orders | other_carts)
+    arrive(-1)
+
+    store = load_tables(spark, out_dir)
+    assert bag(store["payments"], "customerid", "balance") == bag([(-2, 400), (-1, 400)])
+    assert bag(store[CARTS].where("customerid < 0")) == bag([(-2, 20_003), (-1, 20_004)])
+
+
+def test_the_cart_index_is_made_again_after_another_job_changed_orders(spark, make_shop, out_dir):
+    first, second = feed({"promo": 10}, {"promo": 50}, kind="promo", customerid=1)
+    folder = make_shop(
+        customers=[(1,)],
+        shop_orders=[(1, None, 1, None, "0", None, "Paid")],
+        orderdetail=[(1, 7, "2.00", 1)],
+        products=[(7, None, "2.00")],
+        account_events=[first],
+        order_changes=feed({"kind": "status", "orderid": 1}),
+    )
+    assert streams.stream_promotions(spark, folder, out_dir).isEmpty()
+    orders.set_order_status(spark, out_dir, out_dir)
+    add_file(folder, "account_events", [second])
+    assert bag(streams.stream_promotions(spark, folder, out_dir), "netamount") == bag([("1.00",)])
+
+
+def test_running_sums_never_overwrite_what_another_job_did(spark, make_shop, out_dir):
+    changes = feed({"kind": "insert", "new_price": "1.00"}, {"kind": "status"}, orderid=1)
+    folder = make_shop(shop_orders=[(1, None, 1, "2.00", "0", "2.00")], order_changes=changes)
+    streams.stream_order_totals(spark, folder, out_dir, in_state_store=True)
+    assert any(Path(out_dir).glob("streams/running_order_totals/state/*"))
+    assert orders.apply_line_changes(spark, out_dir, out_dir).isEmpty()
+    with pytest.raises(ValueError, match="Other jobs have changed"):
+        streams.stream_order_totals(spark, folder, out_dir, in_state_store=True)
