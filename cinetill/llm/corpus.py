@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetill.plans.joins import lookup
 from cinetill.plans.lineage import materialize
 
 # The characters that separate words, as the inside of a regular expression's character class.
@@ -56,10 +57,15 @@ def row_key() -> Column:
     return F.struct(unnamed.alias("unnamed"), doc_id(), variant.alias("variant")).alias("key")
 
 
-def keep_rows(documents: DataFrame, keys: DataFrame) -> DataFrame:
-    """Keep one row, with all its columns, for each ``key`` of ``keys``.
+def keep_winners(documents: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Keep one row, with all its columns, for each ``winner``; ``verdicts`` has each row's ``key``.
 
-    Repeated rows are merged before the shuffle, so no key is hot in the join.
+    Only the keys that lose or repeat are joined, so while those are few no text is shuffled.
     """
-    rows = documents.select(row_key(), F.struct("*").alias("row")).dropDuplicates(["key"])
-    return rows.join(keys, "key", "left_semi").select("row.*")
+    keys = verdicts.groupBy("key").agg(F.bool_or(F.col("key") == F.col("winner")), F.count("*"))
+    exceptions = store(keys.toDF("key", "wins", "copies").where("not wins or copies > 1"))
+    rows = documents.select(row_key(), F.struct("*").alias("row"))
+    kept, repeated = lookup(rows, exceptions, "key", "left_anti"), exceptions.where("wins")
+    if not repeated.isEmpty():
+        kept = kept.union(lookup(rows, repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")

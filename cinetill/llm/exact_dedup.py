@@ -26,9 +26,7 @@ def find_copies(
     is not empty. ``salts`` defaults to the number of shuffle partitions, so a text that fills a
     third of the table makes salted groups of a third of a partition.
     """
-    verdicts, members = _combine(documents, salts, digest)
-    rows = members.join(verdicts, _SALTED_GROUP).withColumn("key", F.explode("members"))
-    return rows.select(
+    return _combine(documents, salts, digest).select(
         "key.doc_id",
         F.col("winner.doc_id").alias("keep_id"),
         "group_size",
@@ -39,14 +37,13 @@ def find_copies(
 
 def drop_copies(documents: DataFrame, salts: int | None = None) -> DataFrame:
     """Keep exactly one row of each group of ``find_copies``, unchanged and with all its columns."""
-    verdicts, _ = _combine(documents, salts, F.xxhash64)
-    return corpus.keep_rows(documents, verdicts.select(F.col("winner").alias("key")))
+    return corpus.keep_winners(documents, _combine(documents, salts, F.xxhash64))
 
 
 def _combine(
     documents: DataFrame, salts: int | None, digest: Callable[[Column], Column]
-) -> tuple[DataFrame, DataFrame]:
-    """Give two tables of the salted groups: their overall ``winner``, and their ``members``."""
+) -> DataFrame:
+    """Give every row's ``key`` the ``winner`` of its group, the group's size and its digest."""
     salts = salts or int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     content = corpus.single_spaced(corpus.text())
     # With one salt per partition, the partial aggregate sends each of its texts only once.
@@ -75,4 +72,5 @@ def _combine(
         )
     )
     members = combined.where(~travels).select(*_SALTED_GROUP, "members")
-    return combined.where(travels).drop("members"), members
+    verdicts = combined.where(travels).drop("members")
+    return members.join(verdicts, _SALTED_GROUP).withColumn("key", F.explode("members"))

@@ -6,7 +6,8 @@ sketches are compared; only pairs that pass have their texts fetched and their f
 Buckets are cut into blocks, and their pairs are never listed. First each node is only linked to
 one lower node: the lowest that is surely similar, or else the most similar. That joins a large
 group of near copies in linear work. After that only pairs across components can still matter. All
-of those are swept, in tiles of two blocks, so no candidate is lost to the blocking.
+of those are swept, in tiles of two blocks, so no candidate is lost to the blocking. Most of them fall
+just short, and an exact bound from a second sketch drops those before any text is fetched.
 
 Pages filled into one template also crowd buckets, without being similar enough. Each is *aloof*: it
 has so many shingles of its own that it cannot link with another such page. They need not meet.
@@ -34,6 +35,7 @@ _SHINGLES_PER_PLACE = 4096
 # A sweep is large if it would copy the average member to more tiles than this.
 _LARGE_SWEEP = 4
 _NEARBY = 128
+_PAIRS_AT_ONCE = 4096
 _TILE = ["bucket", "low_block", "high_block"]
 _TILE_FIELDS = "bucket long, low_block long, high_block long"
 
@@ -61,8 +63,7 @@ def drop_near_copies(
     documents: DataFrame, similarity: Similarity = Similarity(), block_size: int = BLOCK_SIZE
 ) -> DataFrame:
     """Keep exactly one row of each group of ``find_near_copies``, with all its columns."""
-    winners = _grouped_rows(documents, similarity, block_size).where("key = winner")
-    return corpus.keep_rows(documents, winners.select("key").distinct())
+    return corpus.keep_winners(documents, _grouped_rows(documents, similarity, block_size))
 
 
 def _grouped_rows(documents: DataFrame, similarity: Similarity, block_size: int) -> DataFrame:
@@ -145,6 +146,7 @@ class _Linker:
         blocks = members.withColumns({"block": block, "low_block": block, "high_block": block})
         offers = self._compare(
             blocks,
+            self._nodes.select("node", "n_shingles", "sketch"),
             _nearest_in_blocks,
             "node long, component long, estimate double, partner long, partner_component long",
         )
@@ -169,14 +171,13 @@ class _Linker:
             {"low_block": F.least("block", "met"), "high_block": F.greatest("block", "met")}
         )
         schema = f"{_TILE_FIELDS}, node long, component long, partners array<long>"
-        return self._confirm(self._compare(tiles, _candidates_in_tiles, schema, "bands"))
+        full = arrays.map_texts(self._similarity.full_sketches, "binary", F.col("text"))
+        swept = matching(self._texts, members, "node").select("node", full.alias("full_sketch"))
+        nodes = self._nodes.select("node", "n_shingles", "sketch", "bands").join(swept, "node")
+        return self._confirm(self._compare(tiles, nodes, _candidates_in_tiles, schema))
 
-    def _compare(self, tiles: DataFrame, compare, schema: str, *details: str) -> DataFrame:
-        sketched = lookup(
-            tiles.select(*_TILE, "block", "node", "component"),
-            self._nodes.select("node", "n_shingles", "sketch", *details),
-            "node",
-        )
+    def _compare(self, tiles: DataFrame, nodes: DataFrame, compare, schema: str) -> DataFrame:
+        sketched = lookup(tiles.select(*_TILE, "block", "node", "component"), nodes, "node")
         return arrays.map_groups(
             sketched, _TILE, partial(compare, self._similarity), schema, order=["block", "node"]
         )
@@ -273,6 +274,7 @@ def _candidates_in_tiles(similarity: Similarity, tiles: pa.RecordBatch) -> pa.Re
     for band, values in enumerate(np.ascontiguousarray(bands.T)):
         owned = (band >= this_band[later]) | (values[later] != values[earlier])
         later, earlier = later[owned], earlier[owned]
+    later, earlier = _within_bound(similarity, tiles, later, earlier)
     order, rows = np.argsort(later), np.union1d(later, earlier)
     bounds = np.append(np.searchsorted(later[order], rows), len(later))
     partners = arrays.lists(bounds, pa.array(nodes[earlier[order]]))
@@ -280,6 +282,18 @@ def _candidates_in_tiles(similarity: Similarity, tiles: pa.RecordBatch) -> pa.Re
     return candidates.append_column("partners", partners)
 
 
+def _within_bound(
+    similarity: Similarity, tiles: pa.RecordBatch, later: np.ndarray, earlier: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    bits = sketches.as_matrix(tiles["full_sketch"], sketches.FULL_SKETCH_BITS)
+    sizes, possible = tiles["n_shingles"].to_numpy(), np.zeros(len(later), bool)
+    for first in range(0, len(later), _PAIRS_AT_ONCE):
+        part = slice(first, first + _PAIRS_AT_ONCE)
+        one, other = later[part], earlier[part]
+        possible[part] = similarity.may_hold(bits[one], bits[other], sizes[one] + sizes[other])
+    return later[possible], earlier[possible]
+
+
 def _confirmed_links(similarity: Similarity, tiles: pa.RecordBatch) -> pa.RecordBatch:
     """Compare the full sets of candidates, skipping those that earlier links have connected."""
     nodes, first = np.unique(tiles["node"].to_numpy(), return_index=True)

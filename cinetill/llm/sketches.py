@@ -19,6 +19,7 @@ from cinetill.llm.words import Words, chain, mix, slide
 SAMPLES = 512
 SKETCH_BITS = 1024
 BANDS = 64
+FULL_SKETCH_BITS = 4096
 SIGNATURE = "n_shingles long, digest binary, sketch binary, bands array<long>"
 
 # A pair right at the threshold shares no band with at most this chance, and its sketches may
@@ -82,6 +83,20 @@ class Similarity:
         sets = self.shingle_sets(strings)
         return Ragged(sets.values.view(np.int64), sets.bounds).to_lists()
 
+    def full_sketches(self, strings: pa.Array) -> pa.Array:
+        """Give each text an odd sketch of all its shingles, not of a sample; see ``may_hold``."""
+        sets = self.shingle_sets(strings)
+        folded = _odd_sketches(Ragged(mix(sets.values), sets.bounds), FULL_SKETCH_BITS)
+        return Ragged.of_matrix(folded).to_binaries()
+
+    def may_hold(self, one: np.ndarray, other: np.ndarray, both_sizes: np.ndarray) -> np.ndarray:
+        """Rule out, with certainty, pairs of full sketches that differ in too many bits.
+
+        Every differing bit stands for at least one shingle that only one of the two sets has.
+        """
+        unshared = np.bitwise_count(one ^ other).sum(axis=1, dtype=np.int64)
+        return 100 * (both_sizes - unshared) >= self.percent * (both_sizes + unshared)
+
     def signatures(self, strings: pa.Array) -> pa.Array:
         """Describe each text's set as a ``SIGNATURE``; equal sets have equal digests."""
         sets = self.shingle_sets(strings)
@@ -90,14 +105,14 @@ class Similarity:
         return arrays.structs(
             n_shingles=sets.lengths,
             digest=pa.array([blake2b(shingles, digest_size=16).digest() for shingles in sets]),
-            sketch=pa.array([sketch.tobytes() for sketch in _odd_sketches(samples)]),
+            sketch=Ragged.of_matrix(_odd_sketches(Ragged.of_matrix(samples))).to_binaries(),
             bands=Ragged.of_matrix(banded.sum(axis=2).view(np.int64)).to_lists(),
         )
 
 
-def as_matrix(sketches: pa.Array) -> np.ndarray:
+def as_matrix(sketches: pa.Array, bits: int = SKETCH_BITS) -> np.ndarray:
     """View stored sketches as rows of 64-bit words."""
-    return Ragged.of_texts(sketches).values.view(np.uint64).reshape(-1, SKETCH_BITS // 64)
+    return Ragged.of_texts(sketches).values.view(np.uint64).reshape(-1, bits // 64)
 
 
 def estimate(one: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -122,7 +137,9 @@ def _minhash_samples(sets: Ragged) -> np.ndarray:
     return mix(np.ascontiguousarray(minima.T) | numbers << 32)
 
 
-def _odd_sketches(samples: np.ndarray) -> np.ndarray:
-    bits = (samples % SKETCH_BITS).view(np.int64) + SKETCH_BITS * np.arange(len(samples))[:, None]
-    hits = np.bincount(bits.ravel(), minlength=SKETCH_BITS * len(samples))
-    return np.packbits(hits.reshape(-1, SKETCH_BITS) % 2 == 1, axis=1)
+def _odd_sketches(hashes: Ragged, bits: int = SKETCH_BITS) -> np.ndarray:
+    """Flip one bit per hash, and give each row's bits as 64-bit words."""
+    words = np.zeros((len(hashes), bits // 64), np.uint64)
+    places = bits // 64 * hashes.owners() + (hashes.values % bits >> 6).view(np.int64)
+    np.bitwise_xor.at(words.ravel(), places, np.uint64(1) << (hashes.values & 63))
+    return words

@@ -86,6 +86,23 @@ def test_pages_of_one_template_are_not_compared_with_each_other(documents, confi
     assert sum(confirmations) < 7000
 
 
+def test_pages_made_of_shared_paragraphs_are_confirmed_in_step_with_their_links(
+    documents, confirmations
+):
+    def page() -> str:
+        chosen = sorted(draw.sample(range(1, 41), 8))
+        paragraphs = (numbered_words(1000 * n, 1000 * n + 30) for n in chosen)
+        return " ".join([numbered_words(0, 400), *paragraphs])
+
+    draw = Random(3)
+    rows = [(n, page()) for n in range(300)]
+    assert bag(find_near_copies(documents(rows))) == bag(brute_force(rows))
+    sets = [set(map(hash, shingles(text))) for _, text in rows]
+    overlaps = [len(one & other) / (len(one) + len(other)) for one, other in combinations(sets, 2)]
+    links, close = (sum(o >= bar / (1 + bar) for o in overlaps) for bar in (0.75, 0.62))
+    assert links and sum(confirmations) < len(rows) + 5 * links < close / 4
+
+
 def test_dropping_leaves_one_unchanged_row_per_group(documents):
     text = numbered_words(0, 60)
     table = documents(
