@@ -6,8 +6,8 @@ sketches are compared; only pairs that pass have their texts fetched and their f
 Buckets are cut into blocks, and their pairs are never listed. First each node is only linked to
 one lower node: the lowest that is surely similar, or else the most similar. That joins a large
 group of near copies in linear work. After that only pairs across components can still matter. All
-of those are swept, in tiles of two blocks, so no candidate is lost to the blocking. Most of them fall
-just short, and an exact bound from a second sketch drops those before any text is fetched.
+of those are swept, in tiles of two blocks, so no candidate is lost to the blocking. Most fall just
+short, and an exact bound from a second sketch drops those before any text is fetched.
 
 Pages filled into one template also crowd buckets, without being similar enough. Each is *aloof*: it
 has so many shingles of its own that it cannot link with another such page. They need not meet.
