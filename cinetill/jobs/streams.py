@@ -34,10 +34,9 @@ def stream_order_totals(
     """
     shop = load_tables(spark, data_dir)
     store, changes = shop.resume(out_dir), read_stream(shop, "order_changes", files_per_batch)
-    if not in_state_store:
-        return orders.order_totals(changes).catch_up(store)["order_totals"]
-    store = store if store.version else store.publish({})
-    return orders.running_order_totals(changes, store).catch_up(store)["order_totals"]
+    if in_state_store:
+        return orders.running_order_totals(changes, store).catch_up(store)["order_totals"]
+    return orders.order_totals(changes).catch_up(store)["order_totals"]
 
 
 def stream_promotions(

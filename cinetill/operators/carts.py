@@ -65,11 +65,13 @@ def orderids(*tables: DataFrame) -> DataFrame:
 def last_orderid(orders: DataFrame, lines: DataFrame, known: int | None = None) -> int:
     """Find the id after which a new cart is sure to be empty, since lines may name unknown orders.
 
-    Files whose ids are all below ``known``, an id that is in use, are not read.
+    Files whose ids are all at most ``known``, an id that was in use before, are not read.
     """
     in_use = orderids(orders, lines)
-    recent = in_use if known is None else in_use.where(F.col("orderid") >= known)
-    return greatest_id(recent, "orderid")
+    if known is None:
+        return greatest_id(in_use, "orderid")
+    later = in_use.where(F.col("orderid") > known)
+    return later.agg(F.coalesce(F.max("orderid"), F.lit(known))).first()[0]
 
 
 def empty_carts(owners: DataFrame, opened: Column) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streams that keep carts current: guests' lines, new customers' carts, and checkouts."""
 
+from dataclasses import replace
 from datetime import date, timedelta
 from functools import partial
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.functions.events import EVENT_ORDER, turn
-from cinetill.operators.carts import last_orderid, open_new_carts, orderids
+from cinetill.operators.carts import last_orderid, open_new_carts
 from cinetill.operators.checkout import settle_orders
 from cinetill.operators.guest_carts import (
     CART_EDIT_KINDS,
@@ -59,20 +60,18 @@ def new_carts(
     Carts are dated ``as_of``, or else the day on which their batch runs. If the stream may
     name customers who have been removed since, ``current`` lists those who still exist.
     """
-    last_id = None
+    ids = _OrderIds()
 
     def step(batch: DataFrame, store: Snapshot):
-        nonlocal last_id
-        orders, lines = store.read("shop_orders", "orderdetail")
-        # Ids only rise, so after the first batch the files of older orders are skipped unread.
-        last_id = last_orderid(orders, lines, known=last_id)
-        newest = orderids(orders, lines).where(F.col("orderid") == last_id)
+        last_id = ids.last(store)
+        newest = store.spark.range(last_id, last_id + 1, numPartitions=1).toDF("orderid")
         arrived = KeyFilter(batch, "customerid")
         owners = batch if current is None else arrived(current)
         carts = open_new_carts(owners, arrived(store[CARTS]), newest, as_of or date.today())
         return {"shop_orders": Append(carts), "new_carts": Append(carts)}
 
-    return StoreStream("new_carts", customers.select("customerid"), step, prepare=with_cart_index)
+    arrivals = customers.select("customerid")
+    return StoreStream("new_carts", arrivals, step, prepare=with_cart_index, finish=ids.noted)
 
 
 def settlements(
@@ -85,10 +84,9 @@ def settlements(
     paid gets the stock that is left by then. Such requests are also listed in ``late_checkouts``,
     since in their turn they might have fared otherwise.
     """
-    last_id = None
+    ids = _OrderIds()
 
     def step(batch: DataFrame, store: Snapshot):
-        nonlocal last_id
         asking = KeyFilter(batch, "customerid")
         of_carts = carts_of(store, asking, OPENING_CARTS)
         orders = materialize(of_carts(store["shop_orders"]))
@@ -101,8 +99,7 @@ def settlements(
         counts, late = settled.inventory.select("prod_id", "paid_orders"), F.lit(False)
         if "payments" in store:
             late = _before_the_last(not_before(store["payments"], batch))
-        last_id = last_orderid(*store.read("shop_orders", "orderdetail"), known=last_id)
-        return settled.changes(orders, last_id) | {
+        return settled.changes(orders, ids.last(store)) | {
             "late_checkouts": Append(settled.outcomes.where(late)),
             "payments": Append(settled.payments),
             "product_payments": added_to(
@@ -119,9 +116,22 @@ def settlements(
         drop_redelivered=True,
         delay=delay,
         prepare=partial(with_cart_index, name=OPENING_CARTS, of=opening),
+        finish=ids.noted,
     )
 
 
+class _OrderIds:
+    """Notes the last order id in the store, so that no later batch reads older orders for it."""
+
+    def last(self, store: Snapshot) -> int:
+        known = store.progress.get("last_orderid")
+        self._last = last_orderid(*store.read("shop_orders", "orderdetail"), known)
+        return self._last
+
+    def noted(self, draft: Snapshot) -> Snapshot:
+        return replace(draft, progress={**draft.progress, "last_orderid": self._last})
+
+
 def _before_the_last(events: DataFrame) -> Column:
     last = events.agg(F.max(turn()).alias("last")).selectExpr("string(last.ts)", "last.event_id")
     ts, event_id = map(F.lit, last.first())

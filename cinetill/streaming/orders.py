@@ -1,5 +1,7 @@
 """Streams that keep order amounts, promotions and sales figures current."""
 
+from dataclasses import asdict, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from cinetill.plans.narrowing import KeyFilter, with_keys
 from cinetill.sources.cart_index import carts_of, with_cart_index
 from cinetill.sources.changes import Append, Update, Upsert
 from cinetill.sources.origins import is_from, origin, version_of, with_origin
-from cinetill.sources.store import Snapshot, open_store
+from cinetill.sources.store import Snapshot, TableFiles
 from cinetill.streaming.runner import StoreStream
 from cinetill.streaming.state import added_to
 
@@ -44,13 +46,11 @@ def running_order_totals(changes: DataFrame, store: Snapshot) -> StoreStream:
     it touched with their opening amounts plus the running sums. In return the state grows with all
     events, every batch joins the whole opening tables, and nothing else may change the orders of
     the ``store`` meanwhile. That suits a shop whose batches touch a good part of its orders.
-
-    The store must have a published version, so that a restart finds the same opening amounts.
     """
     if "order_totals_seen" not in store:
-        opening = store
+        files = {name: asdict(store.tables[name]) for name in ("shop_orders", "inventory")}
     elif is_from(store, "order_totals", version_of(store, "shop_orders")):
-        opening = open_store(store.spark, store.root, origin(store, "order_totals")["opening"])
+        files = origin(store, "order_totals")["opening"]
     else:
         raise ValueError(f"Other jobs have changed the orders of {store.root}; use stored totals.")
 
@@ -64,9 +64,9 @@ def running_order_totals(changes: DataFrame, store: Snapshot) -> StoreStream:
         }
 
     def finish(draft: Snapshot) -> Snapshot:
-        written = version_of(draft, "shop_orders")
-        return with_origin(draft, "order_totals", written, opening=opening.version)
+        return with_origin(draft, "order_totals", version_of(draft, "shop_orders"), opening=files)
 
+    opening = replace(store, tables={name: TableFiles(**table) for name, table in files.items()})
     checked = check_line_changes(changes, opening["inventory"])
     parts = {"total": apply_line_changes(checked, opening["shop_orders"]), "change": checked}
     rows = union_all((part.select(F.struct("*").alias(name)) for name, part in parts.items()), True)
