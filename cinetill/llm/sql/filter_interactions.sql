@@ -21,7 +21,7 @@ WITH RECURSIVE orders(filter_order) AS (
                CASE WHEN 100 * len(regexp_extract_all(body, '[A-Z]')) > 2 * length(body) THEN 'C' END,
                CASE WHEN regexp_matches(body, '[#$%&*|]') THEN 'D' END,
                CASE WHEN doc_id > min(doc_id) OVER (PARTITION BY body) THEN 'E' END
-           ], letter -> letter IS NOT NULL) AS failed,
+           ], lambda letter: letter IS NOT NULL) AS failed,
            doc_id IN (SELECT doc_id FROM labels WHERE quality = 1) AS good,
            doc_id IN (SELECT doc_id FROM labels WHERE toxic = 1) AS toxic
     FROM docs

@@ -72,6 +72,12 @@ def test_a_unigram_model_with_a_character_map(byte_fallback):
     assert_like_the_original(model, texts)
 
 
+def test_a_wrong_cut_between_words_fails_the_parity_check(monkeypatch):
+    backend = Backend(tokenizer_file("piece_bpe_32k.model").read_bytes())
+    monkeypatch.setattr("cinetill.llm.tokenizing.word_starts", lambda texts: [2])
+    assert backend.verified(pa.array(["the"]))["parity"].to_pylist() == [False]
+
+
 def test_a_wrongly_rebuilt_model_fails_the_parity_check(monkeypatch):
     monkeypatch.setattr(PieceModel, "_merges", lambda _: [])
     checked = Backend(tokenizer_file(MODEL).read_bytes()).verified(pa.array(["the cat", ""]))

@@ -121,3 +121,12 @@ def test_deep_shallow_sorting_equals_plain_sorting(parts, depth):
     expected = sorted(text[start:end] for start, end in zip(starts, ends))
     assert sorted(order) == list(starts) and [text[i : ends[i]] for i in order] == expected
     assert list(shared) == [0, *(len(os.path.commonprefix(pair)) for pair in pairwise(expected))]
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_windows, remove_repeated_bytes])
+def test_a_text_of_several_chunks_repeats_a_passage_at_its_two_ends(documents, remove):
+    passage = " ".join(f"p{n}" for n in range(120))
+    middle = " ".join(f"{n:x}" for n in range(10**6, 17 * 10**5))
+    (row,) = remove(documents([(1, f"{passage}\t{middle}\n{passage}")])).collect()
+    assert len(middle) > 4 << 20 and len(row.spans) == 2
+    assert row[-1] in (middle, f"\t{middle}\n".encode())

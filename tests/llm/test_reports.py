@@ -1,47 +1,176 @@
-"""The reports equal their SQL, and each stage of the pipeline does its part."""
+"""The reports equal their SQL or plain Python, and each stage of the pipeline does its part."""
 
+import os
 import subprocess
 import sys
+from itertools import accumulate
+from pathlib import Path
 from random import Random
+from struct import pack
+from zlib import crc32
 
 import duckdb
 import pyarrow.parquet as pq
 import pytest
-from pyspark import cloudpickle
+from pyspark.sql import Row
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
-from cinetill.llm import queries, suffix_dedup
-from tests.llm.corpora import SCHEMA, edited, odd_documents, prose
+from cinetill.llm import queries
+from cinetill.llm.tokenizing import tokenizer_file
+from tests.llm.corpora import SCHEMA, edited, hex_digest, odd_documents, prose
 from tests.llm.test_classifiers import LABELS, labelled_corpus
 from tests.llm.test_packing import sequences_of
+from tests.llm.test_quality_rules import BASE, base_counts
+from tests.llm.test_repeats import by_bytes
 from tests.llm.test_tokenizing import plain_ids
 from tests.support import arrow_table, bag, spark_schema
 
+WITH_SQL = """
+    exact_copies near_copies repeated_word_windows source_divergences filter_interactions
+""".split()
+WITHOUT_SQL = """
+    toxicity_scores quality_scores quality_verdicts repeated_byte_strings packed_pieces
+    stored_token_ids sentence_pieces url_verdicts
+""".split()
 
-@pytest.mark.parametrize("name", ["exact_copies", "near_copies", "repeated_word_windows"])
+# Only this program itself can import the library; its Python workers cannot.
+_RUN_REPORTS = """
+import sys
+from concurrent.futures import ThreadPoolExecutor
+
+_, library, folder, *names = sys.argv
+sys.path.insert(0, library)
+import corpus_pipeline
+from cinetill import build_session
+from cinetill.llm import queries
+
+settings = {"spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": f"{folder}/scratch"}
+spark = build_session("local[4]", settings)
+reports = {"pipeline": corpus_pipeline.run} | {name: getattr(queries, name) for name in names}
+with ThreadPoolExecutor(4) as pool:
+    list(pool.map(lambda n: reports[n](spark, folder).write.parquet(f"{folder}/{n}"), reports))
+"""
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
 def test_report_matches_its_sql(spark, sample_shop, name):
     database = duckdb.connect()
-    database.read_parquet(f"{sample_shop}/documents.parquet").create_view("documents")
+    for table in ("documents", "labels"):
+        database.read_parquet(f"{sample_shop}/{table}.parquet").create_view(table)
     expected = database.sql(queries.expected_sql(name))
     report = getattr(queries, name)(spark, sample_shop)
     assert report.schema.simpleString() == spark_schema(expected).simpleString()
     assert bag(report) == bag(expected.fetchall())
 
 
+def write_folder(folder: Path, further: list[tuple]) -> list[tuple]:
+    """Write a data folder with labelled documents and some further rows, and return all rows."""
+    rows, marks = labelled_corpus()
+    sourced = [(*row, "en", f"source {n % 2}") for n, row in enumerate(further + rows)]
+    tables = {
+        "documents": (f"{SCHEMA}, source string", sourced),
+        "labels": (LABELS, [(doc_id, *mark.values()) for doc_id, mark in marks.items()]),
+        "pages": ("page_id bigint, url string, html string", [(1, "http://example.net/es/")]),
+    }
+    for name, table in tables.items():
+        pq.write_table(arrow_table(*table), folder / f"{name}.parquet")
+    return further + rows
+
+
 @pytest.fixture
 def write_corpus(spark, tmp_path):
-    """Write a data folder with labelled documents and some further rows."""
-
     def write(further: list[tuple]) -> str:
-        rows, marks = labelled_corpus()
-        labels = [(doc_id, *mark.values()) for doc_id, mark in marks.items()]
-        pq.write_table(arrow_table(SCHEMA, rows + further), tmp_path / "documents.parquet")
-        pq.write_table(arrow_table(LABELS, labels), tmp_path / "labels.parquet")
+        write_folder(tmp_path, further)
         return str(tmp_path)
 
     return write
 
 
+@pytest.fixture(scope="module")
+def reported(spark, tmp_path_factory):
+    """The documents, and a reader of the reports that ran on workers without the library."""
+    draw, folder = Random(6), tmp_path_factory.mktemp("reports")
+    long, short = prose(draw, 110), prose(draw, 55)
+    texts = [None, "", prose(draw, 2500), f"{long} {prose(draw, 9)} {short}", f"a {long}", short]
+    rows = write_folder(folder, list(enumerate(texts)))
+    library = Path(corpus_pipeline.__file__).parent
+    subprocess.run(
+        [sys.executable, "-c", _RUN_REPORTS, library, folder, *WITHOUT_SQL, *WITH_SQL],
+        env={name: value for name, value in os.environ.items() if name != "PYTHONPATH"},
+        cwd=folder,
+        check=True,
+    )
+    return rows, lambda name: [Row(**row) for row in pq.read_table(folder / name).to_pylist()]
+
+
+def checksum(ids: list[int]) -> int:
+    return crc32(pack(f"<{len(ids)}I", *ids))
+
+
+def test_all_reports_run_where_the_library_is_not_installed(reported):
+    assert all(map(reported[1], ["pipeline", *WITH_SQL, *WITHOUT_SQL]))
+
+
+@pytest.mark.parametrize(
+    ("name", "modulus", "remainder"), [("toxicity_scores", 5, 0), ("quality_scores", 3, 1)]
+)
+def test_a_score_report_holds_out_its_share_of_the_ids(reported, name, modulus, remainder):
+    rows, report = reported
+    assert report(name)[0].__fields__ == ["doc_id", "held_out", "score", "predicted"]
+    assert bag(row[:2] for row in report(name)) == bag(
+        (doc_id, crc32(str(doc_id).encode()) % modulus == remainder) for doc_id, _ in rows
+    )
+
+
+def test_the_quality_report_has_the_base_counts(reported):
+    rows, report = reported
+    verdicts = report("quality_verdicts")
+    assert verdicts[0].__fields__[:8] == ["doc_id", *BASE, "kept"]
+    assert bag(row[:7] for row in verdicts) == bag((n, *base_counts(t or "")) for n, t in rows)
+    assert not any(row.kept and row.base_failed for row in verdicts)
+
+
+def test_the_byte_string_report_has_both_lengths(reported):
+    rows, report = reported
+    assert bag(report("repeated_byte_strings")) == bag(
+        (*a[:3], len(a[3]), hex_digest(a[4]), b[2], len(b[3]), hex_digest(b[4]))
+        for a, b in zip(by_bytes(rows, 400), by_bytes(rows, 200))
+    )
+    (both,) = (row for row in report("repeated_byte_strings") if row.doc_id == 3)
+    assert (both.n_spans, both.passage_n_spans) == (1, 2)
+
+
+def test_the_token_file_report_has_the_starts_and_checksums(reported):
+    rows, report = reported
+    encoded = [ids + [1] for ids in plain_ids("word_bpe_49k.json", [t or "" for _, t in rows])]
+    starts = accumulate(map(len, encoded), initial=0)
+    assert bag(report("stored_token_ids")) == bag(
+        (row[0], start, len(ids), checksum(ids)) for row, start, ids in zip(rows, starts, encoded)
+    )
+
+
+def test_the_packing_report_covers_every_token_once(reported):
+    rows, report = reported
+    encoded = plain_ids("byte_bpe_50k.json", [text or "" for _, text in rows])
+    left = {row[0]: ids + [0] for row, ids in zip(rows, encoded)}
+    sequences_of(report("packed_pieces"), 2048)
+    for piece in sorted(report("packed_pieces"), key=lambda piece: piece.piece):
+        ids = left[piece.doc_id]
+        assert piece.ids_crc32 == checksum(ids[: piece.length])
+        left[piece.doc_id] = ids[piece.length :]
+    assert piece.piece > 0 and not any(left.values())
+
+
+def test_the_sentence_piece_report_has_the_original_librarys_ids(reported):
+    rows, report = reported
+    original = SentencePieceProcessor(str(tokenizer_file("piece_bpe_32k.model")))
+    encoded = original.encode([text or "" for _, text in rows])
+    assert bag(report("sentence_pieces")) == bag(
+        (row[0], len(ids), ids, True, True) for row, ids in zip(rows, encoded)
+    )
+
+
 def test_the_pipeline_packs_what_all_stages_leave(spark, write_corpus):
     draw = Random(5)
     original, passage, start = prose(draw, 150), prose(draw, 100), prose(draw, 60)
@@ -70,7 +199,13 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, documents, write_corpus,
         assert all(row.n_chars == len(row.text) for row in rows if row.text is not None)
 
 
-def test_task_code_runs_where_the_library_is_not_installed(tmp_path):
-    task = cloudpickle.dumps([suffix_dedup._repeated_ranges, suffix_dedup._remove_bytes])
-    load = "import pickle, sys; sys.modules['cinetill'] = None; pickle.load(sys.stdin.buffer)"
-    subprocess.run([sys.executable, "-c", load], input=task, cwd=tmp_path, check=True)
+def test_the_pipeline_cuts_every_passage_of_over_fifty_words(spark, documents):
+    draw = Random(7)
+    passages = [prose(draw, words) for words in range(51, 61)]
+    rows = [(n, f"{prose(draw, 40)} {passages[n % 10]}\n{prose(draw, 40)}") for n in range(20)]
+    clean = [(n, f"{prose(draw, 80)} All rights reserved.") for n in range(20, 40)]
+    table = documents(rows + clean).selectExpr("*", "'many' as n_chars")
+    trimmed = corpus_pipeline.cut_repeated_passages(spark, table, "")
+    texts = dict(trimmed.where("n_chars = 'many'").select("doc_id", "text").collect())
+    assert all(0 <= len(text) - len(passages[n % 10]) - len(texts[n]) < 20 for n, text in rows)
+    assert all(texts[n] == text for n, text in clean)
