@@ -97,12 +97,15 @@ def meet_by_subset(sets: DataFrame, plan: Mapping[int, list[dict]], n: int) -> D
     remaining genres. The exclusion keeps sets with all its genres from crowding out those with
     only some, and whatever else comes first is itself a better neighbour.
     """
-    sizes = _by_width(plan, "array<struct<size: int, total: bigint, asked: boolean>>")
+    planned = _by_width(plan, "array<struct<size: int, total: bigint, asked: boolean>>")
     subsets = (
-        sets.select("*", F.inline(sizes))
+        sets.select("*", F.inline(planned))
         .withColumn("rank", F.expr("explode(sequence(0L, total - 1))"))
         .withColumn("subset", F.expr(_SUBSET))
     )
+    # The subsets are read several times, and only a few per set are cheaper to list than to store.
+    if any(sum(size["total"] for size in sizes) > _FIRST_BUDGET for sizes in plan.values()):
+        subsets = materialize(subsets)
     question = ["subset", "excluded"]
     asked = subsets.where("asks and asked").selectExpr(
         "genres", "subset", "slice(array_except(genres, subset), 1, 1) as excluded"

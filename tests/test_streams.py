@@ -216,7 +216,7 @@ def test_a_batch_finds_its_carts_without_reading_other_orders(
 ):
     def arrive(customer: int) -> None:
         event = {"event_id": customer, "ts": minute(customer), "customerid": customer}
-        add_file(folder, "customers", [{"customerid": customer, "balance": 500, "loyalty": 0}])
+        add_file(folder, "customers", [{"customerid": customer - 2}])
         add_file(folder, "account_events", [event | {"kind": "promo", "promo": 50}])
         add_file(folder, "store_requests", [event | {"kind": "checkout", "session_id": 1}])
         streams.stream_new_carts(spark, folder, out_dir)
@@ -226,6 +226,7 @@ def test_a_batch_finds_its_carts_without_reading_other_orders(
     # Customers are scattered over the orders, so no file of those can be skipped by customer.
     owners = {n: n * 7919 % 20_011 for n in range(1, 20_000)} | {20_001: -1, 20_002: -2}
     folder = make_shop(
+        customers=[{"customerid": n, "balance": 500, "loyalty": 0} for n in (-1, -2)],
         orderdetail=[(order, 7, "2.00", 1) for order in (20_001, 20_002)],
         products=[(7, None, "2.00")],
         inventory=[(7, 5, 0)],
@@ -247,7 +248,8 @@ def test_a_batch_finds_its_carts_without_reading_other_orders(
 
     store = load_tables(spark, out_dir)
     assert bag(store["payments"], "customerid", "balance") == bag([(-2, 400), (-1, 400)])
-    assert bag(store[CARTS].where("customerid < 0")) == bag([(-2, 20_003), (-1, 20_004)])
+    indexed = dict(store[CARTS].where("customerid < 0").collect())
+    assert indexed == {-4: 20_003, -2: 20_004, -3: 20_005, -1: 20_006}
 
 
 def test_the_cart_index_is_made_again_after_another_job_changed_orders(spark, make_shop, out_dir):
