@@ -13,7 +13,7 @@ Sets have the columns ``set_id``, ``age`` and ``genres``, a sorted list without
 """
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping
 from itertools import accumulate
 from math import comb
 from typing import Any
@@ -29,6 +29,9 @@ from cinetill.plans.ranking import top_k
 # given columns as well as plain numbers, and must hold for one unbroken range of overlaps.
 Overlap = Callable[[Any, Any], Any]
 
+# For each width of sets, some sizes of overlap, from the highest down.
+_Levels = dict[int, list[int]]
+
 # A set asks for as many levels of overlap in one pass as this many subsets cover, and for _GROWTH
 # times as many in the next.
 _FIRST_BUDGET = 64
@@ -38,46 +41,36 @@ _GROWTH = 4
 _ALWAYS_LISTED = 256
 _COUNTLESS = 2**62
 
-# The subset with the number `rank` among all `total` of some `size`. Of the subsets that are still
-# possible, those with the next genre come first.
-_WITH_IT = "(s.total * (size - size(s.chosen)) div s.ahead)"
-_SUBSET = f"""
-    aggregate(
-        genres,
-        struct(slice(genres, 1, 0) as chosen, total, rank, size(genres) as ahead),
-        (s, genre) -> if(
-            s.rank < {_WITH_IT},
-            struct(array_append(s.chosen, genre) as chosen, {_WITH_IT} as total,
-                   s.rank as rank, s.ahead - 1 as ahead),
-            struct(s.chosen as chosen, s.total - {_WITH_IT} as total,
-                   s.rank - {_WITH_IT} as rank, s.ahead - 1 as ahead)
-        )
-    ).chosen
-"""
+# A subset goes by 128 bits, the XOR of its genres' hashes, so it never has to be written out.
+_DIGEST = ("low", "high")
+_PAIR = ("own_id", "genres", "size(array_except(genres, other)) as lacking", "age", "set_id")
 
 
 def nearest_sets(sets: DataFrame, n: int, related: Overlap) -> DataFrame:
-    """Give each set's ``genres`` its ``n`` best related sets with all its genres, and ``n`` others.
+    """Give each set its ``n`` best related sets that have all its genres, and ``n`` that do not.
 
-    A row names the other by ``set_id`` and ``age``, and counts the genres that it is ``lacking``.
-    Sets that lack fewer come first, then younger ones.
+    A row has the set's ``own_id`` and ``genres``, the other's ``set_id`` and ``age``, and how many
+    genres the other is ``lacking``. Sets that lack fewer come first, then younger ones.
     """
     sets = sets.withColumns({"asks": F.lit(True), "wide": F.lit(False)})
     widths = _listed_widths(sets)
     levels = {w: [shared for shared in range(w, 0, -1) if related(shared, w)] for w in widths}
-    found = sets.limit(0).selectExpr("genres", "0 as lacking", "age", "set_id")
+    found = sets.limit(0).selectExpr("set_id as own_id", "genres", "0 as lacking", "age", "set_id")
     budget, postings = _FIRST_BUDGET, None
-    while asking := [w for w, asks in widths.items() if asks and levels[w]]:
-        asked = {w: _affordable(w, levels[w], budget) for w in asking}
-        plan = _plan(widths, asked)
-        costs = {w: min(sum(size["total"] for size in plan[w]), _COUNTLESS) for w in widths}
+    while asked := _next_levels(widths, levels, budget):
+        sizes = {size for some in asked.values() for size in some}
+        costs = {w: min(sum(comb(w, size) for size in sizes), _COUNTLESS) for w in widths}
         if max(costs.values()) > _ALWAYS_LISTED:
             if postings is None:
                 postings = rare_genre_postings(sets, related)
                 sets = sets.join(_meetings(postings), "set_id")
             dearer = _by_width(costs, "bigint") > F.greatest("meetings", F.lit(_ALWAYS_LISTED))
             sets = supersede(sets.withColumn("wide", F.col("wide") | dearer), sets)
-        met = _best(found.unionByName(meet_by_subset(sets.where("not wide"), plan, n)), n)
+            widths = _listed_widths(sets)
+            if not (asked := _next_levels(widths, levels, budget)):
+                break
+        subsets = _subsets(sets.where("not wide"), widths, asked)
+        met = _best(found.unionByName(meet_by_subset(subsets, n)), n)
         levels |= {w: levels[w][len(asked[w]) :] for w in asked}
         if not any(levels[w] for w in asked):
             found = met
@@ -90,32 +83,20 @@ def nearest_sets(sets: DataFrame, n: int, related: Overlap) -> DataFrame:
     return _best(found.unionByName(_meet_by_rare_genre(sets, postings, related)), n)
 
 
-def meet_by_subset(sets: DataFrame, plan: Mapping[int, list[dict]], n: int) -> DataFrame:
-    """Give each set that ``asks`` a few others, among them its ``n`` best at the planned overlaps.
+def meet_by_subset(subsets: DataFrame, n: int) -> DataFrame:
+    """Give each set that ``asks`` a few others, among them its ``n`` best at the listed overlaps.
 
     For each of its subsets, a set asks for the newest sets that hold the subset but not one of its
     remaining genres. The exclusion keeps sets with all its genres from crowding out those with
     only some, and whatever else comes first is itself a better neighbour.
     """
-    planned = _by_width(plan, "array<struct<size: int, total: bigint, asked: boolean>>")
-    subsets = (
-        sets.select("*", F.inline(planned))
-        .withColumn("rank", F.expr("explode(sequence(0L, total - 1))"))
-        .withColumn("subset", F.expr(_SUBSET))
-    )
-    # The subsets are read several times, and only a few per set are cheaper to list than to store.
-    if any(sum(size["total"] for size in sizes) > _FIRST_BUDGET for sizes in plan.values()):
-        subsets = materialize(subsets)
-    question = ["subset", "excluded"]
-    asked = subsets.where("asks and asked").selectExpr(
-        "genres", "subset", "slice(array_except(genres, subset), 1, 1) as excluded"
-    )
-    offers = subsets.selectExpr("subset", "genres as other", "age", "set_id")
-    answers = salted_join(offers, asked.select(question).distinct(), "subset")
+    question = [*_DIGEST, "excluded"]
+    asked = subsets.where("asks").selectExpr(*question, "set_id as own_id", "genres")
+    offers = subsets.selectExpr(*_DIGEST, "genres as other", "age", "set_id")
+    answers = salted_join(offers, asked.select(question).distinct(), _DIGEST)
     answers = answers.where("not arrays_overlap(other, excluded)")
     best = top_k(answers, question, ["age", "set_id"], n)
-    lacking = "size(array_except(genres, other)) as lacking"
-    return lookup(asked, best, question).selectExpr("genres", lacking, "age", "set_id")
+    return lookup(asked, best, question).selectExpr(*_PAIR)
 
 
 def rare_genre_postings(sets: DataFrame, related: Overlap) -> DataFrame:
@@ -154,21 +135,47 @@ def _listed_widths(sets: DataFrame) -> dict[int, bool]:
     return dict(sets.where("not wide").groupBy(F.size("genres")).agg(F.bool_or("asks")).collect())
 
 
-def _affordable(width: int, levels: Sequence[int], budget: int) -> Sequence[int]:
-    """Take as many of the next levels as the budget covers, but at least one."""
-    covered = sum(cost <= budget for cost in accumulate(comb(width, size) for size in levels))
-    return levels[: max(covered, 1)]
+def _next_levels(widths: Mapping[int, bool], levels: _Levels, budget: int) -> _Levels:
+    """Give each asking width as many of its next levels as the budget covers, but at least one."""
+
+    def affordable(width: int) -> int:
+        costs = accumulate(comb(width, size) for size in levels[width])
+        return max(sum(cost <= budget for cost in costs), 1)
 
+    return {w: levels[w][: affordable(w)] for w, asks in widths.items() if asks and levels[w]}
 
-def _plan(widths: Mapping[int, bool], asked: Mapping[int, Sequence[int]]) -> dict[int, list[dict]]:
-    """List the subsets that each width offers: those of every size that any set asks for."""
-    sizes = sorted({size for levels in asked.values() for size in levels})
 
-    def subsets(width: int, size: int) -> dict:
-        total = min(comb(width, size), _COUNTLESS)
-        return {"size": size, "total": total, "asked": size in asked.get(width, ())}
+def _subsets(sets: DataFrame, widths: Iterable[int], asked: _Levels) -> DataFrame:
+    """List the subsets of every size that any set asks for, each with one ``excluded`` genre.
 
-    return {width: [subsets(width, size) for size in sizes if size <= width] for width in widths}
+    A subset is a rising sequence of places in the set: those of its genres or, if they are fewer,
+    of the genres that it drops. Each place is one ``explode``, so no list of subsets is ever built.
+    """
+    sizes = sorted({size for some in asked.values() for size in some})
+    plan = {
+        w: [
+            {"picks": min(size, w - size), "drops": 2 * size > w, "asked": size in asked.get(w, ())}
+            for size in sizes
+            if size <= w
+        ]
+        for w in widths
+    }
+    planned = F.inline(_by_width(plan, "array<struct<picks: int, drops: boolean, asked: boolean>>"))
+    whole = (f"aggregate(genres, 0L, (x, g) -> x ^ xxhash64('{h}', g)) as {h}" for h in _DIGEST)
+    rows = sets.selectExpr("*", "0 as place_0", *whole).select("*", planned)
+    steps = range(1, max(1, *(size["picks"] for some in plan.values() for size in some)) + 1)
+    for n in steps:
+        later = f"sequence(place_{n - 1} + 1, size(genres) - picks + {n})"
+        rows = rows.selectExpr("*", f"explode_outer(if(picks >= {n}, {later}, null)) as place_{n}")
+
+    def digest(half: str) -> str:
+        picked = (f"nvl2(place_{n}, xxhash64('{half}', genres[place_{n} - 1]), 0)" for n in steps)
+        return f"if(drops, {half}, 0) ^ {' ^ '.join(picked)} as {half}"
+
+    first_gap = " + ".join(["1", *(f"int(place_{n} <=> {n})" for n in steps)])
+    excluded = f"slice(genres, if(drops, nvl(place_1, size(genres) + 1), {first_gap}), 1)"
+    own = ("asks and asked as asks", "genres", "age", "set_id")
+    return rows.selectExpr(*map(digest, _DIGEST), f"{excluded} as excluded", *own)
 
 
 def _by_width(values: Mapping[int, Any], kind: str) -> Column:
@@ -178,14 +185,14 @@ def _by_width(values: Mapping[int, Any], kind: str) -> Column:
 
 def _best(pairs: DataFrame, n: int) -> DataFrame:
     pairs = pairs.distinct().withColumn("has_all", F.col("lacking") == 0)
-    best = top_k(pairs, ["genres", "has_all"], ["lacking", "age", "set_id"], n)
+    best = top_k(pairs, ["own_id", "has_all"], ["lacking", "age", "set_id"], n)
     return best.drop("has_all", "place")
 
 
 def _retired(sets: DataFrame, found: DataFrame, n: int) -> DataFrame:
-    neighbours = found.where("lacking > 0").groupBy("genres").count()
+    neighbours = found.where("lacking > 0").groupBy(F.col("own_id").alias("set_id")).count()
     asks = F.coalesce("count", F.lit(0)) < n
-    return sets.join(neighbours, "genres", "left").withColumn("asks", asks).drop("count")
+    return sets.join(neighbours, "set_id", "left").withColumn("asks", asks).drop("count")
 
 
 def _meetings(postings: DataFrame) -> DataFrame:
@@ -199,6 +206,5 @@ def _meet_by_rare_genre(sets: DataFrame, postings: DataFrame, related: Overlap)
     candidates = wide_candidates(lookup(postings, sets.select("set_id", "wide"), "set_id"))
     own = lookup(candidates, sets.selectExpr("set_id as own_id", "genres"), "own_id")
     pairs = lookup(own, sets.withColumnRenamed("genres", "other"), "set_id")
-    shared, size = F.size(F.array_intersect("genres", "other")), F.size("genres")
-    lacking = (size - shared).alias("lacking")
-    return pairs.where(related(shared, size)).select("genres", lacking, "age", "set_id")
+    shared = F.size(F.array_intersect("genres", "other"))
+    return pairs.where(related(shared, F.size("genres"))).selectExpr(*_PAIR)
