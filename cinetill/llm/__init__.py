@@ -1,7 +1,7 @@
 """Operators that turn a table of raw documents into training data for language models.
 
-Every operator takes a DataFrame with ``doc_id`` and ``text`` and reads whole texts. Unless its
-own docstring says more, odd input is treated like this:
+The URL filters take pages. Every other operator takes a DataFrame with ``doc_id`` and ``text`` and
+reads whole texts. Unless its own docstring says more, odd input is treated like this:
 
 * A null text is an empty text. A text may have any length that fits in a task.
 * Every input row counts, also if its ``doc_id`` is null or repeated, or the whole row repeats.

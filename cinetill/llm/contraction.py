@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.plans.joins import lookup
-from cinetill.plans.lineage import materialize, sized_like, supersede, temporary_results
+from cinetill.plans.lineage import materialize, supersede, temporary_results
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -21,8 +21,8 @@ def components(links: DataFrame) -> DataFrame:
     with temporary_results(links.sparkSession) as keep:
         links, merges = materialize(_both_ways(links)), []
         while not links.isEmpty():
-            merges.append(materialize(sized_like(_leaders(links, seed=len(merges)), links)))
-            links = supersede(sized_like(_contracted(links, merges[-1]), links), links)
+            merges.append(materialize(_leaders(links, seed=len(merges))))
+            links = supersede(_contracted(links, merges[-1]), links)
 
         # No link is left, so this starts as an empty table; the passes are then undone in turn.
         named = links

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cinetill.llm import urls
 from cinetill.llm.contraction import components
 from cinetill.plans.joins import lookup
-from cinetill.plans.lineage import materialize, sized_like
+from cinetill.plans.lineage import materialize
 
 ALLOW, BLOCK = "allow", "block"
 
@@ -69,7 +69,8 @@ def judge_pages(
     # The plain address is judged too, so that a port or a ".." cannot lead around a rule.
     named = crawled.select(url).union(aliases.select(F.explode(F.array("url", "target"))))
     spellings = named.select(F.explode(F.array(url, urls.address(url))).alias("url"))
-    ruled = materialize(sized_like(fitting_rules(spellings, rules), named))
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    ruled = materialize(fitting_rules(spellings, rules).coalesce(cores))
     blocked = grouped(ruled.where(F.col("verdict") == BLOCK)).groupBy("alias_group")
     blocked = blocked.agg(F.min(url).alias("blocked_by"))
 
