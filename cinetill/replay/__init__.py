@@ -5,7 +5,7 @@ against a guess of when stock ran low, and those for whom the resulting sales co
 are replayed again. A decision depends only on earlier sales, so every pass settles a longer
 stretch of time, and a pass without contradictions is the true history.
 
-``timeline`` orders the events and cuts them into periods, ``period`` replays one period, ``edits``
-folds cart edits into runs, ``till`` holds the rules for a single customer, and ``booking`` turns
-the outcome into table changes.
+``timeline`` orders the events and cuts them into periods, ``period`` replays one period, ``funds``
+and ``edits`` fold all that lies between a customer's checkouts, ``till`` holds the rules for a
+single customer, and ``booking`` turns the outcome into table changes.
 """

@@ -16,7 +16,7 @@ from cinetill.operators.promotions import discounted_price
 from cinetill.plans.joins import lookup, matching, union_all, without
 from cinetill.plans.lineage import materialize, supersede
 from cinetill.plans.ordering import BlockWindow
-from cinetill.replay import edits, till
+from cinetill.replay import edits, funds, till
 from cinetill.sources.store import Tables
 
 # The till travels with its tasks, so executors need no copy of the library.
@@ -37,6 +37,7 @@ class ReplayedPeriod:
 
 def replay_period(steps: DataFrame, shop: Tables) -> ReplayedPeriod:
     """Replay steps that all have a ``customerid`` and a ``turn`` against the shop's tables."""
+    steps, absorbed = funds.fold_account_steps(steps)
     steps = materialize(
         lookup(steps, offers(shop["products"], shop["inventory"]), "prod_id", "left")
     )
@@ -75,7 +76,7 @@ def replay_period(steps: DataFrame, shop: Tables) -> ReplayedPeriod:
 
     outcomes = edits.edit_outcomes(edits.with_stock_news(cart_edits, believed), records)
     outcomes = outcomes.union(records.where("record = 'step'").select(outcomes.columns))
-    return ReplayedPeriod(records, outcomes, sales)
+    return ReplayedPeriod(records, funds.with_absorbed(outcomes, absorbed), sales)
 
 
 def _compared(news: DataFrame, believed: DataFrame | None) -> DataFrame:

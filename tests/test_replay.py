@@ -1,5 +1,6 @@
 """The distributed replay leaves exactly the tables that taking events one at a time does."""
 
+from itertools import cycle
 from random import Random
 
 import pytest
@@ -78,7 +79,7 @@ def test_periods_cover_all_steps_in_order(spark, sample_shop):
     assert [step.turn for part in cut for step in part] == list(range(1, steps.count() + 1))
 
 
-def test_a_customer_with_most_edits_reaches_the_till_as_a_few_runs(
+def test_a_customer_with_most_events_reaches_the_till_as_a_few_runs(
     spark, busy_shop, out_dir, monkeypatch
 ):
     entries, run_tills = [], period._run_tills
@@ -102,6 +103,11 @@ def test_a_customer_with_most_edits_reaches_the_till_as_a_few_runs(
         for number in range(20_000)
     ]
     add_file(busy_shop, "store_requests", edits)
+    account_events = [
+        edit | {"kind": draw.choice(["top_up", "promo"]), "amount": number % 9 - 3, "promo": number}
+        for number, edit in zip(cycle(range(-5, 96)), edits[:5000])
+    ]
+    add_file(busy_shop, "account_events", account_events)
     replay_storefront(spark, busy_shop, out_dir)
     assert_same_as_serial(spark, busy_shop, out_dir)
     assert max(entries) < 1000
