@@ -31,6 +31,8 @@ def with_cart_index(store: Snapshot, name: str = CARTS, of: Snapshot | None = No
     version = version_of(shop, "shop_orders")
     if is_from(store, name, version):
         return store
+    if name != CARTS and version == version_of(store, "shop_orders"):
+        store = with_cart_index(store)
     if is_from(store, CARTS, version):
         store = replace(store, tables={**store.tables, name: store.tables[CARTS]})
     else:
