@@ -46,7 +46,7 @@ from cinetill import build_session
 from cinetill.llm import queries
 
 settings = {"spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": f"{folder}/scratch"}
-spark = build_session("local[4]", settings)
+spark = build_session("local[4]", settings | {"spark.driver.memory": "3g"})
 reports = {"pipeline": corpus_pipeline.run} | {name: getattr(queries, name) for name in names}
 with ThreadPoolExecutor(4) as pool:
     list(pool.map(lambda n: reports[n](spark, folder).write.parquet(f"{folder}/{n}"), reports))
