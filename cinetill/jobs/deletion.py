@@ -133,6 +133,8 @@ def delete_from_catalogue(
     that links still name in vain; those links are stored as ``orphans_<bridge>_<column>``.
     """
     store = load_tables(spark, store_dir)
+    if not dimensions.is_normalized(store):
+        raise ValueError(f"{store.root} has no bridges; run normalize_attributes first.")
     movies = movieids if isinstance(movieids, DataFrame) else F.col("movieid").isin(list(movieids))
     values = {"genre": genres, "language": languages, "country": countries}
     with temporary_results(spark):

@@ -66,17 +66,12 @@ def counter_changes(store: Snapshot, journal: str, events: DataFrame, key: Keys)
 
     Events are as for ``fold_counters`` and may be late. Only the journal's events since the oldest
     new one are read: an overwrite among those decides the value, and any earlier one is already
-    part of the stored value. ``event_count`` counts the new events; ``last_ts`` is the latest.
+    part of the stored value.
     """
     both, is_new = events.withColumn("is_new", F.lit(True)), F.col("is_new")
     if journal in store:
         recent = with_keys(not_before(store[journal], events), events, key)
         both = both.unionByName(recent.withColumn("is_new", F.lit(False)))
-    folded = fold_counters(
-        both,
-        key_list(key),
-        F.sum(F.when(is_new, F.col("increase"))).alias("by"),
-        F.count_if(is_new).alias("event_count"),
-        F.max("ts").alias("last_ts"),
-    )
+    by = F.sum(F.when(is_new, F.col("increase"))).alias("by")
+    folded = fold_counters(both, key_list(key), by)
     return folded.withColumn("to", F.col("overwrite") + F.col("increase"))
