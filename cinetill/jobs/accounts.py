@@ -12,7 +12,7 @@ from cinetill.plans.lineage import temporary_results
 from cinetill.sources import copies
 from cinetill.sources.changes import Update
 from cinetill.sources.store import Snapshot, load_tables
-from cinetill.streaming.accounts import LEDGER, STANDINGS, account_balances, book_events
+from cinetill.streaming.accounts import BOOKS, LEDGER, account_balances, book_events
 from cinetill.streaming.runner import read_stream
 
 
@@ -114,6 +114,6 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _book_top_ups(shop: Snapshot, out_dir: str | None) -> Snapshot:
-    store = shop.resume(out_dir, LEDGER, STANDINGS)
+    store = shop.resume(out_dir, *BOOKS)
     with temporary_results(shop.spark):
         return store.publish(book_events(shop["account_events"].where("kind = 'top_up'"), store))

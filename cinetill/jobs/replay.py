@@ -12,6 +12,7 @@ from cinetill.replay.booking import book_period
 from cinetill.replay.timeline import STEP_KEY, periods, storefront_steps
 from cinetill.schemas import REPLAY_LOG
 from cinetill.sources.store import Snapshot, load_tables
+from cinetill.streaming.accounts import LEDGER, STANDINGS
 
 
 def replay_storefront(
@@ -30,12 +31,15 @@ def replay_storefront(
     lacks, so it resumes after a stop or after ``until``. The result shows how every account stands.
     """
     shop = load_tables(spark, data_dir)
-    state = shop.resume(out_dir)
+    state = shop.resume(out_dir, LEDGER, STANDINGS)
     steps = storefront_steps(*shop.read("store_requests", "account_events", "inventory"))
     if until is not None:
         steps = steps.where(F.col("ts") < F.lit(until.isoformat()).cast("timestamp_ntz"))
     if REPLAY_LOG in state:
         steps = without(steps, state[REPLAY_LOG], STEP_KEY)
+    if LEDGER in state:
+        booked = state[LEDGER].selectExpr("'account_events' as feed", "event_id")
+        steps = without(steps, booked, booked.columns)
     with temporary_results(spark):
         for period in periods(steps, days_per_period):
             with temporary_results(spark):

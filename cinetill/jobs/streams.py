@@ -125,7 +125,7 @@ def stream_account_balances(
     """
     shop = load_tables(spark, data_dir)
     stream = accounts.account_balances(read_stream(shop, "account_events", files_per_batch))
-    store = shop.resume(out_dir, accounts.LEDGER, accounts.STANDINGS)
+    store = shop.resume(out_dir, *accounts.BOOKS)
     return stream.catch_up(store)[accounts.STANDINGS]
 
 

@@ -8,6 +8,7 @@ from cinetill.operators.accounts import balance_events
 from cinetill.operators.ledger import book
 from cinetill.plans.lineage import materialize
 from cinetill.plans.narrowing import KeyFilter
+from cinetill.schemas import REPLAY_LOG
 from cinetill.sources.changes import Change, Update, Upsert
 from cinetill.sources.store import Snapshot
 from cinetill.streaming.runner import StoreStream
@@ -16,6 +17,9 @@ from cinetill.streaming.state import not_before, unseen
 # The stored entries, and how each account stood after its last booking.
 LEDGER, STANDINGS = "balance_ledger", "account_balances"
 
+# The tables that tell what a shop has credited, and so go along into a new store.
+BOOKS = (LEDGER, STANDINGS, REPLAY_LOG)
+
 
 def account_balances(events: DataFrame) -> StoreStream:
     """Keep the ledger and the customers' balances current; events may arrive in any order."""
@@ -27,11 +31,14 @@ def account_balances(events: DataFrame) -> StoreStream:
 def book_events(events: DataFrame, store: Snapshot) -> dict[str, Change]:
     """State as changes what the events do that the store's ledger does not hold yet.
 
-    Every route to a balance goes through here, so an event counts once whichever brings it.
+    Batches and streams both go through here, so an event counts once whichever brings it. Top-ups
+    that a replay has credited are part of the balance already, and get no entry.
     """
     movements = materialize(balance_events(events))
     if LEDGER in store:
         movements = materialize(unseen(movements, store[LEDGER]))
+    if REPLAY_LOG in store:
+        movements = materialize(unseen(movements, store[REPLAY_LOG].where("kind = 'top_up'")))
     moved = KeyFilter(movements, "customerid")
     accounts = moved(store["customers"]).selectExpr("customerid", "balance", "0L as event_count")
     recent = None

@@ -4,7 +4,7 @@ from random import Random
 
 import pytest
 
-from cinetill.jobs import accounts, expected_sql, streams
+from cinetill.jobs import accounts, expected_sql, replay, streams
 from cinetill.sources.changes import Update
 from cinetill.sources.store import load_tables
 from tests.support import add_file, bag, feed, run_sql
@@ -29,6 +29,15 @@ def test_a_top_up_that_comes_by_both_routes_counts_once(spark, make_shop, out_di
     assert bag(store["customers"], "balance") == bag([(500,)])
 
 
+@pytest.mark.parametrize("replay_first", [True, False])
+def test_a_replay_and_the_ledger_credit_a_top_up_once(spark, make_shop, out_dir, replay_first):
+    top_up = feed({"kind": "top_up", "customerid": 1, "amount": 500})
+    shop = make_shop(customers=customers(0), account_events=top_up)
+    jobs = [replay.replay_storefront, accounts.top_up_balances]
+    for job in jobs if replay_first else jobs[::-1]:
+        assert bag(job(spark, shop, out_dir), "balance") == bag([(500,)])
+
+
 def test_late_events_renumber_entries_and_a_debit_between_them_stays(
     spark, make_shop, out_dir, frame
 ):
