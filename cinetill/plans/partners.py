@@ -4,15 +4,21 @@ Members of small groups are paired directly. Items that are in exactly the same
 interchangeable there, so they merge into a class, of which only the few lowest ids can win a place.
 Counted in classes the large groups shrink, and the step repeats with a higher size limit until no
 group is left. Any number of giant groups with the same members thus become one class.
+
+Giant groups that overlap only in part leave nearly as many classes as items. As soon as the groups
+that remain have fewer combinations than pairs of classes, each becomes one bit of a mask, and
+``plans.masks`` finds the best partners at a cost that stops growing with the number of items.
 """
 
 from dataclasses import dataclass
+from math import comb
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.plans.joins import lookup
 from cinetill.plans.lineage import materialize
+from cinetill.plans.masks import MAX_WIDTH, best_by_shared_bits
 from cinetill.plans.pairs import TILE_SIZE, meetings
 from cinetill.plans.ranking import top_k
 
@@ -21,27 +27,52 @@ _GROWTH = 8
 
 
 @dataclass(frozen=True)
-class _Level:
+class _PairedLevel:
     """The classes of the level below, their ``lowest`` ids, and the groups that they share."""
 
     classes: DataFrame
     lowest: DataFrame
     counts: DataFrame
 
+    def with_more(self, pairs: DataFrame) -> DataFrame:
+        """Add how many ``more`` groups the classes ``a <= b`` share on this level."""
+        return lookup(pairs, self.counts.toDF("a", "b", "more"), ["a", "b"], "left")
+
+    def offers(self, higher_levels: list["_Level"]) -> DataFrame:
+        """Offer each class the lowest ids of the classes that it meets."""
+        met = _both_ways(_with_totals(self.counts, higher_levels))
+        offers = lookup(met, self.lowest.toDF("partner", "id"), "partner")
+        return offers.selectExpr("item", "id as partner", "shared")
+
+
+@dataclass(frozen=True)
+class _MaskedLevel:
+    """A last level, whose classes are bit masks of its groups, and the ``best`` ids for each."""
+
+    classes: DataFrame
+    best: DataFrame
+
+    def with_more(self, pairs: DataFrame) -> DataFrame:
+        return pairs.withColumn("more", F.expr("bit_count(a & b)"))
+
+    def offers(self, higher_levels: list["_Level"]) -> DataFrame:
+        return self.best.selectExpr("mask as item", "id as partner", "shared")
+
+
+_Level = _PairedLevel | _MaskedLevel
+
 
 def closest_partners(memberships: DataFrame, k: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """Rank each item's ``k`` best partners by ``shared`` groups, ties going to the lower id.
 
-    ``memberships`` are distinct, non-null ``(group, item)`` rows.
+    ``memberships`` are distinct, non-null ``(group, item)`` rows, and items are bigints.
     """
     pairs, larger = _pair_small_groups(memberships, tile_size, tile_size)
     # One more than k is kept for classes, since an item turns up among its own class's partners.
     levels = _levels(larger, k + 1, tile_size)
     inherited = None
     for height, level in reversed(list(enumerate(levels))):
-        met = _both_ways(_with_totals(level.counts, levels[height + 1 :]))
-        offers = lookup(met, level.lowest.toDF("partner", "id"), "partner")
-        best = _best(offers.selectExpr("item", "id as partner", "shared"), inherited, k + 1)
+        best = _best(level.offers(levels[height + 1 :]), inherited, k + 1)
         inherited = lookup(level.classes, best.withColumnRenamed("item", "class"), "class")
     others = inherited.where("item != partner") if levels else None
     return _best(_both_ways(_with_totals(pairs.where("a != b"), levels)), others, k)
@@ -54,15 +85,37 @@ def _levels(memberships: DataFrame, n: int, tile_size: int) -> list[_Level]:
         # A class goes by a 128-bit hash of its set of groups, which needs no list of them.
         halves = (F.bit_xor(F.xxhash64(F.lit(half), "group")).alias(half) for half in "xy")
         classes = materialize(memberships.groupBy("item").agg(F.struct(*halves).alias("class")))
-        ids = lookup(lowest, classes, "item").selectExpr("class as item", "id")
-        lowest = top_k(ids, "item", ["id"], n).drop("place")
         merged = lookup(memberships, classes, "item").selectExpr("group", "class as item")
-        limit *= _GROWTH
-        counts, memberships = _pair_small_groups(materialize(merged.distinct()), limit, tile_size)
-        levels.append(_Level(classes, lowest, materialize(counts)))
+        merged = materialize(merged.distinct())
+        if groups := _groups_to_mask(merged, tile_size):
+            return [*levels, _masked_level(memberships, groups, lowest, n)]
+        lowest, limit = _lowest_per_class(lowest, classes, n), limit * _GROWTH
+        counts, memberships = _pair_small_groups(merged, limit, tile_size)
+        levels.append(_PairedLevel(classes, lowest, materialize(counts)))
     return levels
 
 
+def _lowest_per_class(lowest: DataFrame, classes: DataFrame, n: int) -> DataFrame:
+    ids = lookup(lowest, classes, "item").selectExpr("class as item", "id")
+    return top_k(ids, "item", ["id"], n).drop("place")
+
+
+def _groups_to_mask(memberships: DataFrame, tile_size: int) -> list:
+    """List all the groups if one exceeds a tile and they have fewer combinations than pairs."""
+    sizes = dict(memberships.groupBy("group").count().take(MAX_WIDTH + 1))
+    pairs = sum(comb(size, 2) for size in sizes.values())
+    cheaper = max(sizes.values()) > tile_size and 2 ** len(sizes) <= min(pairs, 2**MAX_WIDTH)
+    return sorted(sizes) if cheaper else []
+
+
+def _masked_level(memberships: DataFrame, groups: list, lowest: DataFrame, n: int) -> _MaskedLevel:
+    position = F.array_position(F.lit(groups), F.col("group")).cast("int") - 1
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+    classes = materialize(memberships.groupBy("item").agg(F.bit_or(bit).alias("class")))
+    holders = _lowest_per_class(lowest, classes, n).toDF("mask", "id")
+    return _MaskedLevel(classes, best_by_shared_bits(holders, len(groups), n))
+
+
 def _pair_small_groups(
     memberships: DataFrame, limit: int, tile_size: int
 ) -> tuple[DataFrame, DataFrame]:
@@ -87,7 +140,7 @@ def _with_totals(pairs: DataFrame, higher_levels: list[_Level]) -> DataFrame:
         both = F.col("class_a").isNotNull() & F.col("class_b").isNotNull()
         ends = {"a": F.least("class_a", "class_b"), "b": F.greatest("class_a", "class_b")}
         pairs = pairs.select("pair", "shared", *(F.when(both, ends[s]).alias(s) for s in "ab"))
-        pairs = lookup(pairs, level.counts.toDF("a", "b", "more"), ["a", "b"], "left")
+        pairs = level.with_more(pairs)
         pairs = pairs.selectExpr("pair", "a", "b", "shared + nvl(more, 0) as shared")
     return pairs.select("pair.*", "shared")
 
