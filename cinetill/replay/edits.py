@@ -16,10 +16,10 @@ from cinetill.plans.lineage import materialize
 from cinetill.plans.ordering import BlockWindow
 
 EDIT_KINDS = ("add", "set", "login")
+LINE = ["customerid", "prod_id"]
 
-_LINE = ["customerid", "prod_id"]
-_RUN = [*_LINE, "since"]
-_EDIT = [*_RUN, "turn", "kind", "quantity", "stock", "listed", "amount"]
+_RUN = [*LINE, "since"]
+_EDIT = [*_RUN, "turn", "kind", "quantity", "stock", "listed", "amount", "buys"]
 
 
 def edits_in_runs(steps: DataFrame) -> DataFrame:
@@ -45,8 +45,8 @@ def edits_in_runs(steps: DataFrame) -> DataFrame:
 
 def with_stock_news(edits: DataFrame, news: DataFrame) -> DataFrame:
     """Start a new run, with a lower stock, wherever a customer learns of a sale."""
-    line = BlockWindow(_LINE, ["turn", "quantity"])
-    sales = news.where("prod_id is not null").select(*_LINE, "turn", "kind", "quantity")
+    line = BlockWindow(LINE, ["turn", "quantity"])
+    sales = news.where("prod_id is not null").select(*LINE, "turn", "kind", "quantity")
     both = union_all([edits.where("listed"), sales], fill_missing=True)
     last_sale = F.when(F.col("kind") == "stock", F.struct("turn", "quantity"))
     informed = line.preceding(line.cut(both), maxima={"sale": last_sale}).withColumns(
@@ -87,10 +87,14 @@ def edit_outcomes(edits: DataFrame, records: DataFrame) -> DataFrame:
     """Give each edit's ``turn`` its ``outcome``, from how the tills found the runs."""
     runs = records.where("record = 'run'").selectExpr(*_RUN, "outcome", "quantity as saved")
     decided = decide_edits(lookup(edits, runs, _RUN), BlockWindow(_RUN, ["turn"]))
-    effect = F.when(F.col("written"), "applied").otherwise("ignored")
-    outcome = F.coalesce("outcome", "reason", effect).alias("outcome")
+    outcome = F.coalesce("outcome", decided_outcome()).alias("outcome")
     return decided.select("turn", "customerid", outcome)
 
 
+def decided_outcome() -> Column:
+    """Name the outcome of an edit that ``decide_edits`` has judged."""
+    return F.coalesce("reason", F.when(F.col("written"), "applied").otherwise("ignored"))
+
+
 def _in_stock(units: Column) -> Column:
     return F.col("stock").isNull() | (units <= F.col("stock"))

@@ -1,4 +1,4 @@
-"""Replaying one period: every customer's till, run again until all agree about the stock."""
+"""Replaying one period: every buyer's till, run again until all agree about the stock."""
 
 from dataclasses import dataclass
 
@@ -17,6 +17,7 @@ from cinetill.plans.joins import lookup, matching, union_all, without
 from cinetill.plans.lineage import materialize, supersede
 from cinetill.plans.ordering import BlockWindow
 from cinetill.replay import edits, funds, till
+from cinetill.replay.browsing import replay_browsers
 from cinetill.sources.store import Tables
 
 # The till travels with its tasks, so executors need no copy of the library.
@@ -36,12 +37,17 @@ class ReplayedPeriod:
 
 
 def replay_period(steps: DataFrame, shop: Tables) -> ReplayedPeriod:
-    """Replay steps that all have a ``customerid`` and a ``turn`` against the shop's tables."""
+    """Replay steps that all have a ``customerid`` and a ``turn`` against the shop's tables.
+
+    Only a customer who ``buys``, by asking for at least one checkout, passes through a till.
+    """
+    buyers = steps.where("kind = 'checkout'").selectExpr("customerid", "true as buys").distinct()
     steps, absorbed = funds.fold_account_steps(steps)
+    steps = lookup(steps, buyers, "customerid", "left").fillna({"buys": False})
     steps = materialize(
         lookup(steps, offers(shop["products"], shop["inventory"]), "prod_id", "left")
     )
-    visitors = steps.groupBy("customerid").agg(
+    visitors = steps.groupBy("customerid", "buys").agg(
         F.collect_set(F.when(F.col("kind") == "promo", F.col("promo"))).alias("promos"),
         F.count_if(F.col("kind") == "checkout").alias("checkouts"),
         F.max("turn").alias("last_turn"),
@@ -49,21 +55,21 @@ def replay_period(steps: DataFrame, shop: Tables) -> ReplayedPeriod:
     carts = materialize(_reachable_carts(shop["shop_orders"], visitors))
     edited = _edited_products(steps)
     claims = materialize(_claims(carts, edited, visitors, shop))
+    opening = _opening_entries(
+        visitors.where("buys"), carts.where("buys"), edited, claims.where("buys"), shop
+    )
     entries = materialize(
-        union_all(
-            [*_opening_entries(visitors, carts, edited, claims, shop), _step_entries(steps)],
-            fill_missing=True,
-        )
+        union_all([*opening, _step_entries(steps.where("buys"))], fill_missing=True)
     )
     cart_edits = edits.edits_in_runs(steps)
 
-    first = materialize(_run_tills(entries, edits.folded_runs(cart_edits)))
+    first = materialize(_run_tills(entries, edits.folded_runs(cart_edits.where("buys"))))
     records, revised, believed = first, first.limit(0), None
     while True:
         sales = _sales(records, claims)
         news = materialize(_compared(_stock_news(sales, claims, shop["inventory"]), believed))
         believed = news.where("holds").drop("holds", "was_believed")
-        mistaken = news.where("holds != was_believed")
+        mistaken = news.where("buys and holds != was_believed")
         if mistaken.isEmpty():
             break
         own_entries, own_news, own_edits = (
@@ -74,7 +80,10 @@ def replay_period(steps: DataFrame, shop: Tables) -> ReplayedPeriod:
         revised = supersede(without(revised, mistaken, "customerid").union(replayed), revised)
         records = without(first, revised, "customerid").union(revised)
 
-    outcomes = edits.edit_outcomes(edits.with_stock_news(cart_edits, believed), records)
+    cart_edits = edits.with_stock_news(cart_edits, believed)
+    outcomes = edits.edit_outcomes(cart_edits.where("buys"), records)
+    of_browsers = (rows.where("not buys") for rows in (steps, cart_edits, carts))
+    records = union_all([records, replay_browsers(*of_browsers, shop)], fill_missing=True)
     outcomes = outcomes.union(records.where("record = 'step'").select(outcomes.columns))
     return ReplayedPeriod(records, funds.with_absorbed(outcomes, absorbed), sales)
 
@@ -120,7 +129,7 @@ def _claims(carts: DataFrame, edited: DataFrame, visitors: DataFrame, shop: Tabl
         .agg(F.max(F.col("quantity") + asked).alias("quantity"))
     )
     stocked = lookup(wanted, shop["inventory"].select("prod_id", "stock"), "prod_id")
-    return lookup(stocked, visitors.select("customerid", "last_turn"), "customerid")
+    return lookup(stocked, visitors.select("customerid", "buys", "last_turn"), "customerid")
 
 
 def _opening_entries(
@@ -223,6 +232,7 @@ def _stock_news(sales: DataFrame, claims: DataFrame, inventory: DataFrame) -> Da
         .where((F.col("left") < F.col("quantity")) & (F.col("turn") < F.col("last_turn")))
         .groupBy(
             "customerid",
+            "buys",
             "orderid",
             F.when(~is_rest, F.col("prod_id")).alias("prod_id"),
             F.when(is_rest, 0).otherwise(F.col("left")).alias("quantity"),

@@ -12,7 +12,7 @@ from cinetill.replay.timeline import periods, storefront_steps
 from cinetill.sources.store import Snapshot, load_tables
 from tests.messy_shop import messy_tables
 from tests.serial_shop import SerialShop
-from tests.support import add_file, bag, minute
+from tests.support import add_file, bag, feed, minute
 
 
 def assert_same_as_serial(spark, data_dir: str, out_dir: str) -> None:
@@ -38,8 +38,7 @@ def test_a_month_of_events_replays_like_one_event_at_a_time(spark, sample_shop,
     assert bag(accounts, *funds) == bag(load_tables(spark, out_dir)["customers"], *funds)
 
 
-@pytest.fixture
-def busy_shop(make_shop) -> str:
+def busy_tables() -> dict[str, list]:
     """A messy shop with stock and money enough for second carts, and lines of unknown orders."""
     tables = messy_tables(seed=11)
     tables["inventory"] = [
@@ -47,7 +46,12 @@ def busy_shop(make_shop) -> str:
     ]
     tables["customers"] = [c | {"balance": c["balance"] + 9000} for c in tables["customers"]]
     tables["orderdetail"] += [(orderid, 1, "5.00", 1) for orderid in range(130, 140)]
-    return make_shop(**tables)
+    return tables
+
+
+@pytest.fixture
+def busy_shop(make_shop) -> str:
+    return make_shop(**busy_tables())
 
 
 def test_a_replay_resumes_after_a_stop_and_repeats_nothing(spark, busy_shop, out_dir, monkeypatch):
@@ -113,5 +117,66 @@ def test_a_customer_with_most_events_reaches_the_till_as_a_few_runs(
     assert max(entries) < 1000
 
 
+def test_customers_without_a_checkout_never_reach_a_till(spark, make_shop, out_dir, monkeypatch):
+    served, run_tills = set(), period._run_tills
+
+    def watched(*parts):
+        served.update(row.customerid for part in parts for row in part.collect())
+        return run_tills(*parts)
+
+    monkeypatch.setattr(period, "_run_tills", watched)
+    tables = busy_tables()
+    tables["store_requests"] = [
+        request
+        for request in tables["store_requests"]
+        if request["kind"] != "checkout" or (request["customerid"] or 0) % 2
+    ]
+    shop = make_shop(**tables)
+    replay_storefront(spark, shop, out_dir)
+    assert_same_as_serial(spark, shop, out_dir)
+    assert served and all(customerid % 2 for customerid in served)
+
+
+def test_browsers_see_falling_stock_and_their_own_sign_up(spark, make_shop, out_dir):
+    # The sign-up form is made up for this test.
+    form = {"kind": "signup", "email": "a@b.cd", "address1": "Nowhere 1", "creditcard": "0" * 16}
+    form |= {"username": "newcomer", "password": "made-up", "confirmation": "made-up"}
+    script = [
+        ({"customerid": 2, "kind": "add", "prod_id": 7}, "applied"),
+        ({"customerid": 2, "kind": "add", "prod_id": 7}, "applied"),
+        ({"customerid": 1, "kind": "checkout"}, "paid"),
+        ({"customerid": 2, "kind": "add", "prod_id": 7}, "no_stock"),
+        ({"customerid": 2, "kind": "promo", "promo": 25}, "applied"),
+        ({"customerid": 2, "kind": "add", "prod_id": 99}, "unknown_product"),
+        ({"customerid": 3, "kind": "top_up", "amount": 5}, "unknown_customer"),
+        ({"customerid": 3, "kind": "add", "prod_id": 7}, "no_cart"),
+        (form, "applied"),
+        ({"customerid": 3, "kind": "set", "prod_id": 7, "quantity": 1}, "ignored"),
+        ({"customerid": 3, "kind": "promo", "promo": 50}, "applied"),
+        ({"customerid": 3, "kind": "add", "prod_id": 7}, "applied"),
+        ({"customerid": 3, "kind": "top_up", "amount": 7}, "applied"),
+        ({"customerid": 4, "kind": "promo", "promo": 10}, "unknown_customer"),
+    ]
+    events = feed(*(event for event, _ in script), session_id=1)
+    cart = {"tax": "0.00", "netamount": "0.00", "totalamount": "0.00"}
+    shop = make_shop(
+        customers=[{"customerid": key, "balance": 0, "loyalty": 0} for key in (1, 2)],
+        shop_orders=[cart | {"orderid": key, "customerid": key} for key in (1, 2)],
+        orderdetail=[(1, 7, "0.00", 2)],
+        products=[{"prod_id": 7, "price": "1.01"}],
+        inventory=[{"prod_id": 7, "stock": 3, "units_sold": 0}],
+        store_requests=[e for e in events if e["kind"] in ("add", "set", "checkout")],
+        account_events=[e for e in events if e["kind"] in ("signup", "top_up", "promo")],
+    )
+    replay_storefront(spark, shop, out_dir)
+    stored = load_tables(spark, out_dir)
+    outcomes = enumerate((outcome for _, outcome in script), start=1)
+    assert bag(stored["replay_log"], "event_id", "outcome") == bag(outcomes)
+    lines = bag(stored["orderdetail"], "orderid", "price", "quantity")
+    # The payment has opened cart 3, so the newcomer's is 4.
+    assert lines == bag([(1, "0.00", 2), (2, "1.52", 2), (4, "1.01", 1)])
+    assert_same_as_serial(spark, shop, out_dir)
+
+
 def test_a_shop_without_events_or_accounts_replays_to_nothing(spark, empty_shop):
     assert replay_storefront(spark, empty_shop).isEmpty()
