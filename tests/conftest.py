@@ -19,6 +19,8 @@ def spark(tmp_path_factory) -> SparkSession:
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
+            # Tests that count files need scans to be split alike on any number of cores.
+            "spark.sql.files.minPartitionNum": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
