@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cinetill.models.scores import log_score
 from cinetill.operators.sales import sold_movies
-from cinetill.plans.joins import lookup, union_all
+from cinetill.plans.joins import lookup, shuffled, union_all
 from cinetill.plans.lineage import materialize
 from cinetill.plans.ordering import BlockWindow, number_rows
 from cinetill.plans.ranking import top_k
@@ -48,8 +48,9 @@ def recommend_movies(
 
     # Someone who bought n movies finds k others within the first n + k ranks of their chart.
     members = members.withColumn("depth", F.col("bought") + k)
-    tried = lookup(_ranks(members), _charts(purchases, members, overall), ["segment", "rank"])
-    unbought = tried.join(purchases, ["customerid", "movieid"], "left_anti")
+    charts = _charts(purchases, members, overall)
+    tried = lookup(_ranks(members), shuffled(charts), ["segment", "rank"])
+    unbought = tried.join(shuffled(purchases), ["customerid", "movieid"], "left_anti")
     size = F.lit(_smoothed_sizes(members, segments))[F.col("segment") - 1]
     return top_k(unbought, "customerid", ["rank"], k).select(
         "customerid", "place", "movieid", (F.col("weight") / size).alias("score")
@@ -78,7 +79,7 @@ def _smoothed_sizes(members: DataFrame, segments: int) -> list[float]:
 
 def _reassign(purchases: DataFrame, members: DataFrame, segments: int) -> DataFrame:
     """Move each customer to the segment whose other members make their purchases likeliest."""
-    assigned = lookup(purchases, members.select("customerid", "segment"), "customerid")
+    assigned = lookup(purchases, shuffled(members.select("customerid", "segment")), "customerid")
     own, prior = F.col("segment") - 1, F.col("prior")
     tastes = (
         assigned.groupBy("movieid")
@@ -112,14 +113,14 @@ def _reassign(purchases: DataFrame, members: DataFrame, segments: int) -> DataFr
 
 def _charts(purchases: DataFrame, members: DataFrame, overall: DataFrame) -> DataFrame:
     """Rank each segment's movies: those it bought, and the overall best to the depth it needs."""
-    bought = lookup(purchases, members, "customerid").withColumn("buyers", F.lit(1))
+    bought = lookup(purchases, shuffled(members), "customerid").withColumn("buyers", F.lit(1))
     depths = members.groupBy("segment").agg(F.max("depth").alias("depth"))
-    popular = _ranks(depths).join(overall, "rank").withColumn("buyers", F.lit(0))
+    popular = _ranks(depths).join(shuffled(overall), "rank").withColumn("buyers", F.lit(0))
     weighted = (
         union_all(part.select("segment", "movieid", "buyers") for part in (bought, popular))
         .groupBy("segment", "movieid")
         .agg(F.sum("buyers").alias("buyers"))
-        .join(overall, "movieid")
+        .join(shuffled(overall), "movieid")
         .select("segment", "movieid", (F.col("buyers") + F.col("prior")).alias("weight"))
     )
     by_weight = BlockWindow(["segment"], [F.desc("weight"), "movieid"])

@@ -1,6 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-None of them forces a broadcast: Spark broadcasts a side only after measuring that it is small.
+None of them forces a broadcast: Spark broadcasts a side only if it takes it to be small.
 """
 
 from collections.abc import Iterable, Sequence
@@ -32,6 +32,15 @@ def lookup(facts: DataFrame, keyed: DataFrame, on: Keys, how: str = "inner") ->
     return facts.join(keyed.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
 
 
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Keep both sides of the next join from being broadcast; hot keys are still split.
+
+    Before the first shuffle Spark judges a side by the size of its files, and so takes rows that
+    were exploded or gathered into lists from a well compressed table for far smaller than they are.
+    """
+    return rows.hint("merge")
+
+
 def matching(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
     """Keep the rows whose key occurs in ``others``; both sides may repeat keys."""
     keys = others.select(key_list(on)).distinct()

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import io
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
@@ -105,6 +106,17 @@ def plan_of(table: DataFrame) -> str:
     return text.getvalue()
 
 
+def broadcast_steps(table: DataFrame) -> set[str]:
+    """Name the steps of a DataFrame's plan whose rows end up in a broadcast."""
+    steps, inside = set(), None
+    for indent, step in re.findall(r"^([ :+*-]*)(\w+).* \(\d+\)$", plan_of(table), re.MULTILINE):
+        if inside is not None and len(indent) > inside:
+            steps.add(step)
+        else:
+            inside = len(indent) if step == "BroadcastExchange" else None
+    return steps
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cinetill.jobs import predictions
 from cinetill.models.recommendations import recommend_movies
 from cinetill.sources.store import load_tables
-from tests.support import bag, run_sql
+from tests.support import bag, broadcast_steps, run_sql
 
 
 @pytest.fixture
@@ -68,6 +68,11 @@ def test_a_customer_gets_all_candidates_when_there_are_few(frame):
     assert {row.movieid for row in rows if row.customerid == 2} == {11, 12, 13, 20}
 
 
+def test_the_ranks_that_customers_try_are_not_broadcast(frame):
+    purchases = frame("customerid bigint, movieid bigint", [(n % 9, n) for n in range(2000)])
+    assert "Generate" not in broadcast_steps(recommend_movies(purchases, segments=3, passes=0))
+
+
 def test_the_forecast_errs_less_than_repeating_the_last_quarter(spark, sample_shop, altered):
     truth = run_sql(
         sample_shop,
