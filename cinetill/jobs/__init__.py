@@ -21,10 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from cinetill.operators.deletion import Deletion, cascade_delete
 from cinetill.plans.joins import without
 from cinetill.plans.lineage import temporary_results
+from cinetill.plans.sizing import tasks_sized_for
 from cinetill.schemas import SCHEMAS
 from cinetill.sources.changes import Replace
 from cinetill.sources.copies import COPIES
-from cinetill.sources.store import Snapshot
+from cinetill.sources.store import Snapshot, load_tables
 
 # The day up to which the shop's tables are complete, and the default of jobs that need a date.
 BOOKS_DATE = date(2021, 12, 1)
@@ -41,6 +42,18 @@ def leaves_no_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return run
 
 
+def sized_by_order_lines(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job that shuffles all order lines in tasks of bounded size; it leaves no scratch."""
+    stored = leaves_no_scratch(job)
+
+    @wraps(job)
+    def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
+        with tasks_sized_for(load_tables(spark, data_dir)["orderdetail"]):
+            return stored(spark, data_dir, *args, **kwargs)
+
+    return run
+
+
 def pending(shop: Snapshot, feed: str, ledger: str) -> DataFrame:
     """Read the events of a feed that the shop's ledger, if it has one, does not list as applied."""
     return without(shop[feed], shop[ledger], "event_id") if ledger in shop else shop[feed]

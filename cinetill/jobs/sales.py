@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cinetill.jobs import sized_by_order_lines
 from cinetill.operators import cities, orders, sales
 from cinetill.operators.dimensions import movie_attributes
 from cinetill.operators.pages import AccountPages
@@ -36,6 +37,7 @@ def genre_best_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.genre_best_sellers(yearly, movie_attributes(shop))
 
 
+@sized_by_order_lines
 def bought_together(spark: SparkSession, data_dir: str, *, k: int = 10) -> DataFrame:
     """Suggest for every movie the titles that are most often in the same order."""
     shop = load_tables(spark, data_dir)
