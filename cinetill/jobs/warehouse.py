@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cinetill.operators import mart, status_history
 from cinetill.operators.dimensions import movie_attributes
 from cinetill.plans.lineage import temporary_results
+from cinetill.plans.sizing import tasks_sized_for
 from cinetill.sources.changes import Replace
 from cinetill.sources.store import load_tables
 
@@ -23,9 +24,10 @@ def build_sales_mart(spark: SparkSession, data_dir: str, out_dir: str | None = N
     shop = load_tables(spark, data_dir)
     tables = shop.read("orderdetail", "shop_orders", "customers", "products")
     sales = mart.sales(*tables, movie_attributes(shop))
-    draft = shop.branch(out_dir, "build_sales_mart").stage({SALES: sales})
-    summaries = mart.summaries(draft[SALES])
-    stored = draft.publish({SUMMARIES: Replace(summaries, partition_by=["grain"])})
+    with tasks_sized_for(shop["orderdetail"]):
+        draft = shop.branch(out_dir, "build_sales_mart").stage({SALES: sales})
+        summaries = mart.summaries(draft[SALES])
+        stored = draft.publish({SUMMARIES: Replace(summaries, partition_by=["grain"])})
     return stored[SUMMARIES].select(summaries.columns)
 
 

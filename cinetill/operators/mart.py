@@ -1,18 +1,19 @@
 """The sales mart: every sale with its month, country and genres, and all their subtotals."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.functions.dates import year_month
 from cinetill.functions.money import MONEY_SUM
 from cinetill.operators.catalogue import genre_sets
 from cinetill.operators.sales import placed_orders
-from cinetill.plans.joins import lookup
+from cinetill.plans.joins import lookup, union_all
 
 # The mart's dimensions, each with the letter that stands for it in a grain.
 DIMENSIONS = {"order_month": "m", "country": "c", "genre": "g"}
 
-_ADDITIVE = ("line_count", "unpriced_lines", "units", "revenue", "order_count")
+_CELL = ("grain", *DIMENSIONS)
+_MEASURES = ("line_count", "unpriced_lines", "units", "revenue", "order_count", "buyers")
 
 
 def sales(
@@ -31,9 +32,10 @@ def sales(
         "orderid", "customerid", year_month(F.col("orderdate")).alias("order_month"), "country"
     )
     editions = lookup(products, genre_sets(attributes), "movieid").select("prod_id", "genres")
-    sold = lookup(lines.where("quantity > 0"), located, "orderid")
+    sold = lookup(lines.where("quantity > 0"), editions, "prod_id", "left")
     genres = F.coalesce("genres", F.array()).alias("genres")
-    described = lookup(sold, editions, "prod_id", "left")
+    # Joining the orders last keeps an order's sales together, so they merge before a shuffle.
+    described = lookup(sold, located, "orderid")
     return described.select(*located.columns, "prod_id", genres, "quantity", "price")
 
 
@@ -43,37 +45,55 @@ def summaries(sales: DataFrame) -> DataFrame:
     The ``grain`` has "-" for each dimension that is summed over, whose column is then null. A sale
     counts under each of its genres, or under null without any, but once where genre is summed over.
 
-    A plain cube with two distinct counts would copy each sale and genre 24 times. But an order has
-    one month and a customer one country, so the rows are merged per order before they are doubled
-    for the months' total, and per customer before they are doubled for the countries' total.
+    A plain cube with two distinct counts would shuffle each sale and genre 24 times. Here an order,
+    a customer's month and a customer each travel as one row with a list of genres, which is only
+    exploded straight into the sums of the cells. An order has one month and a customer one country,
+    so the remaining totals are sums of those cells.
     """
-    cell = ["grain", *DIMENSIONS]
-    sums = [F.sum(name).alias(name) for name in _ADDITIVE]
-    by_genre = _with_total(sales.withColumn("grain", F.lit("mcg")), "genres", DIMENSIONS["genre"])
-    orders = (
-        by_genre.withColumn("genre", F.explode_outer("genres"))
-        .groupBy("orderid", "customerid", *cell)
-        .agg(
-            F.count("*").alias("line_count"),
-            F.count_if(F.col("price").isNull()).alias("unpriced_lines"),
-            F.sum("quantity").alias("units"),
-            F.sum("price").alias("revenue"),
-            F.lit(1).alias("order_count"),
-        )
-    )
-    buyers = (
-        _with_total(orders, "order_month", DIMENSIONS["order_month"])
-        .groupBy("customerid", *cell)
-        .agg(*sums)
+    listed = F.when(F.size("genres") > 0, F.col("genres")).otherwise(F.array(F.lit(None)))
+    sales = sales.withColumn("genres", listed)
+    orders = _genres_per(sales, "orderid", "customerid", "order_month", "country")
+    monthly_buyers = _genres_per(orders, "customerid", "order_month", "country")
+    all_buyers = _genres_per(monthly_buyers, "customerid", "country")
+
+    line_sums = _cells(
+        sales,
+        "mcg",
+        line_count=F.count("*"),
+        unpriced_lines=F.count_if(F.col("price").isNull()),
+        units=F.sum("quantity"),
+        revenue=F.sum("price"),
     )
+    order_counts = _cells(orders, "mcg", order_count=F.count("*"))
+    additive = union_all([line_sums, order_counts], fill_missing=True)
+    buyers = F.count("customerid")
+    parts = [
+        _with_total(additive, "order_month", DIMENSIONS["order_month"]),
+        _cells(monthly_buyers, "mcg", buyers=buyers),
+        _cells(all_buyers.withColumn("order_month", F.lit(None)), "-cg", buyers=buyers),
+    ]
     return (
-        _with_total(buyers, "country", DIMENSIONS["country"])
-        .groupBy(*cell)
-        .agg(*sums, F.count("customerid").alias("buyers"))
+        _with_total(union_all(parts, fill_missing=True), "country", DIMENSIONS["country"])
+        .groupBy(*_CELL)
+        .agg(*(F.sum(name).alias(name) for name in _MEASURES))
         .withColumn("revenue", F.coalesce("revenue", F.lit(0)).cast(MONEY_SUM))
     )
 
 
+def _genres_per(rows: DataFrame, *keys: str) -> DataFrame:
+    """Merge the ``genres`` of each key's rows into one list without repeats."""
+    return rows.groupBy(*keys).agg(
+        F.array_distinct(F.flatten(F.collect_set("genres"))).alias("genres")
+    )
+
+
+def _cells(rows: DataFrame, grain: str, **measures: Column) -> DataFrame:
+    """Aggregate rows by month and country: under each of their genres, and once over all genres."""
+    doubled = _with_total(rows.withColumn("grain", F.lit(grain)), "genres", DIMENSIONS["genre"])
+    by_cell = doubled.withColumn("genre", F.explode_outer("genres")).groupBy(*_CELL)
+    return by_cell.agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
 def _with_total(rows: DataFrame, column: str, letter: str) -> DataFrame:
     """Give each row once as it is, and once for the total over a column."""
     in_total = F.col("in_total")

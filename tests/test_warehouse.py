@@ -1,10 +1,12 @@
 """The sales mart and the status history, on cases worked out by hand."""
 
+import re
 from datetime import date, datetime
 from itertools import groupby
 from random import Random
 
 from cinetill.jobs import warehouse
+from cinetill.operators import mart
 from cinetill.sources.store import load_tables
 from tests.support import bag, feed, minute, plan_of, settings
 
@@ -39,6 +41,20 @@ def test_a_sale_counts_under_each_genre_but_once_in_their_total(spark, make_shop
     assert any("PartitionFilters" in line and "-cg" in line for line in plan_of(genres).split("\n"))
 
 
+def test_orders_and_buyers_are_not_shuffled_once_per_genre(frame):
+    sales = frame(
+        "orderid long, customerid long, order_month string, country string, "
+        "genres array<string>, quantity int, price decimal(18,2)",
+        [(1, 1, "201604", None, genres, 1) for genres in (["Drama", "War"], ["War"], [])]
+        + [(2, 1, "201605", None, ["War"], 1)],
+    )
+    summaries = mart.summaries(sales)
+    shuffle_keys = re.findall(r"hashpartitioning\(.*", plan_of(summaries))
+    assert not [keys for keys in shuffle_keys if "customerid" in keys and "genre" in keys]
+    by_genre = bag(summaries.where("grain = '--g'"), "genre", "line_count", "order_count", "buyers")
+    assert by_genre == bag([("Drama", 1, 1, 1), ("War", 3, 2, 1), (None, 1, 1, 1)])
+
+
 def test_spells_ignore_repeats_and_clock_changes(spark, make_shop, out_dir):
     # In Madrid the clocks went forward between these two moments.
     paid, shipped = datetime(2021, 3, 28, 1, 59, 59, 900_000), datetime(2021, 3, 28, 2, 30)
