@@ -61,7 +61,8 @@ def quarterly_sales(orders: DataFrame, lines: DataFrame, start: date) -> DataFra
 
 def forecast_demand(history: DataFrame, products: DataFrame) -> DataFrame:
     """Give every product its ``last_units`` and a ``forecast`` from its ``quarterly_sales``."""
-    history = materialize(history.join(products, "prod_id", "left_semi"))
+    # With a product's quarters in one file, only one task holds its sums for all the candidates.
+    history = materialize(history.join(products, "prod_id", "left_semi").repartition("prod_id"))
     sums = [F.sum(measure).alias(measure) for measure in ("units", "lines")]
     totals = {row["quarter"]: row for row in history.groupBy("quarter").agg(*sums).collect()}
     model = _best_model(history, totals)

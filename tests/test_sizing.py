@@ -47,3 +47,7 @@ def test_sizing_respects_given_settings_and_leaves_none_behind(spark):
 
 def test_baskets_are_paired_in_as_many_tasks_as_the_lines_need(shuffles):
     assert shuffles("bought_together", "item") == {TASKS}
+
+
+def test_demand_is_summed_in_as_many_tasks_as_the_lines_need(shuffles):
+    assert shuffles("forecast_product_demand", "prod_id") == {TASKS}
