@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.functions.titles import bare_title, end_year, start_year
-from cinetill.plans.joins import lookup
+from cinetill.plans.joins import lookup, shuffled
 from cinetill.plans.ordering import number_rows
 from cinetill.plans.ranking import top_k
 
@@ -16,9 +16,9 @@ def attribute_values(attributes: DataFrame, kind: str) -> DataFrame:
 
 
 def genre_sets(attributes: DataFrame) -> DataFrame:
-    """Gather the sorted, distinct ``genres`` of each movie that has any."""
+    """Gather the sorted, distinct ``genres`` of each movie that has any, for a shuffled join."""
     genres = attributes.where(F.col("kind") == "genre").groupBy("movieid")
-    return genres.agg(F.sort_array(F.collect_set("attr_value")).alias("genres"))
+    return shuffled(genres.agg(F.sort_array(F.collect_set("attr_value")).alias("genres")))
 
 
 def movies_by_year(movies: DataFrame, year: str) -> DataFrame:

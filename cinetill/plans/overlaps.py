@@ -21,7 +21,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinetill.plans.joins import lookup, salted_join
+from cinetill.plans.joins import lookup, salted_join, shuffled
 from cinetill.plans.lineage import materialize, supersede
 from cinetill.plans.ranking import top_k
 
@@ -96,7 +96,7 @@ def meet_by_subset(subsets: DataFrame, n: int) -> DataFrame:
     answers = salted_join(offers, asked.select(question).distinct(), _DIGEST)
     answers = answers.where("not arrays_overlap(other, excluded)")
     best = top_k(answers, question, ["age", "set_id"], n)
-    return lookup(asked, best, question).selectExpr(*_PAIR)
+    return lookup(asked, shuffled(best), question).selectExpr(*_PAIR)
 
 
 def rare_genre_postings(sets: DataFrame, related: Overlap) -> DataFrame:

@@ -12,7 +12,7 @@ from cinetill.plans.lineage import materialize
 from cinetill.schemas import SCHEMAS
 from cinetill.sources.store import load_tables
 from cinetill.sql_functions import register_sql_functions
-from tests.support import bag, plan_of
+from tests.support import bag, broadcast_steps, plan_of
 
 GENRE_SETS = "movieid bigint, year smallint, genres array<string>"
 
@@ -206,3 +206,8 @@ def test_an_actor_filter_needs_every_name_and_at_least_one(frame):
 def test_json_rows_keep_their_nulls(frame):
     rows = documents.to_json_rows(frame("a int, b string", [(1, None)]))
     assert rows.first().json == '{"a":1,"b":null}'
+
+
+def test_the_genre_lists_of_all_movies_are_not_broadcast(spark, sample_shop):
+    movies, attributes = load_tables(spark, sample_shop).read("movies", "movie_attributes")
+    assert not broadcast_steps(movies.join(catalogue.genre_sets(attributes), "movieid"))
