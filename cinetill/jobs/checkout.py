@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from cinetill.functions.events import EVENT_ORDER
-from cinetill.jobs import leaves_no_scratch, pending
+from cinetill.jobs import pending, sized_by_order_lines
 from cinetill.operators import checkout
 from cinetill.operators.carts import last_orderid
 from cinetill.operators.orders import paid_orders
@@ -14,13 +14,14 @@ from cinetill.sources.store import load_tables
 CHECKOUT_TABLES = ("store_requests", "customers", "shop_orders", "orderdetail", "inventory")
 
 
+@sized_by_order_lines
 def authorize_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each checkout request whether the customer can pay, and what would remain."""
     verdicts = checkout.authorize_checkouts(*load_tables(spark, data_dir).read(*CHECKOUT_TABLES))
     return verdicts.select("event_id", "orderid", "approved", "reason", "cost", "remaining")
 
 
-@leaves_no_scratch
+@sized_by_order_lines
 def settle_orders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run all checkouts not yet settled, and publish orders, stock, alerts and funds together."""
     shop = load_tables(spark, data_dir)

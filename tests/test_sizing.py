@@ -51,3 +51,7 @@ def test_baskets_are_paired_in_as_many_tasks_as_the_lines_need(shuffles):
 
 def test_demand_is_summed_in_as_many_tasks_as_the_lines_need(shuffles):
     assert shuffles("forecast_product_demand", "prod_id") == {TASKS}
+
+
+def test_checkouts_meet_their_lines_in_as_many_tasks_as_the_lines_need(shuffles):
+    assert shuffles("authorize_checkouts", "orderid") == {TASKS}
