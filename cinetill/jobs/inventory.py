@@ -5,7 +5,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinetill.jobs import BOOKS_DATE, leaves_no_scratch
+from cinetill.jobs import BOOKS_DATE, sized_by_order_lines
 from cinetill.operators import inventory
 from cinetill.operators.orders import paid_orders
 from cinetill.operators.pages import MoviePages
@@ -37,11 +37,13 @@ def alerted_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.alerted_products(*load_tables(spark, data_dir).read("products", "inventory"))
 
 
+@sized_by_order_lines
 def stock_shortfalls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the lines of open carts that ask for more than is in stock."""
     return inventory.stock_shortfalls(*load_tables(spark, data_dir).read(*DEMAND_TABLES))
 
 
+@sized_by_order_lines
 def oversold_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find products whose stock cannot cover all open carts, and how many units to reorder."""
     return inventory.oversold_products(*load_tables(spark, data_dir).read(*DEMAND_TABLES))
@@ -56,7 +58,7 @@ def consume_inventory(spark: SparkSession, data_dir: str, out_dir: str | None =
     return booked.select("prod_id", "consumed", "stock", "units_sold")
 
 
-@leaves_no_scratch
+@sized_by_order_lines
 def stockout_alerts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, as_of: date = BOOKS_DATE
 ) -> DataFrame:

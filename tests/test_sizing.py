@@ -55,3 +55,8 @@ def test_demand_is_summed_in_as_many_tasks_as_the_lines_need(shuffles):
 
 def test_checkouts_meet_their_lines_in_as_many_tasks_as_the_lines_need(shuffles):
     assert shuffles("authorize_checkouts", "orderid") == {TASKS}
+
+
+@pytest.mark.parametrize("job", ["stock_shortfalls", "oversold_products"])
+def test_carts_meet_their_lines_in_as_many_tasks_as_the_lines_need(shuffles, job):
+    assert shuffles(job, "orderid") == {TASKS}
