@@ -20,7 +20,7 @@ from cinetill.llm.arrays import Ragged
 from cinetill.llm.piece_model import MARKER, Kind, PieceModel
 from cinetill.llm.tokenizing import TOKEN, Encoder, WordMemo, once_per_worker
 
-# A worker holds two memos of words, so it takes smaller chunks than a plain encoder.
+# A worker also decodes each chunk, so it takes smaller ones than a plain encoder.
 _CHUNK_BYTES = 3 << 20
 
 
@@ -82,6 +82,7 @@ class Backend:
         self._encoder = Encoder(self._tokenizer, model.splits_words, threads)
         self._decoder = WordMemo(self._decode_words)
         self._starts_word = np.array([piece.text.startswith(MARKER) for piece in model.pieces])
+        self._is_byte = np.array([piece.kind == Kind.BYTE for piece in model.pieces])
         self._is_visible = np.array([piece.kind != Kind.CONTROL for piece in model.pieces])
         self._original = SentencePieceProcessor(model_proto=file)
 
@@ -90,13 +91,17 @@ class Backend:
         return self._encoder(pa.array(normalised, pa.string()))
 
     def decode(self, ids: Ragged) -> pa.Array:
-        """Decode word by word, then drop the space that the dummy prefix put before the first."""
-        word_starts = np.flatnonzero(self._starts_word[ids.values])
-        texts = self._decoder(ids, word_starts).to_binaries()
+        """Decode piece by piece, then drop the space that the dummy prefix put before the first.
+
+        Only byte pieces depend on their neighbours, so each run of them is decoded as a whole.
+        """
+        is_byte = self._is_byte[ids.values]
+        cuts = np.flatnonzero(~(is_byte[:-1] & is_byte[1:])) + 1
+        texts = self._decoder(ids, cuts).to_binaries()
         if self._model.dummy_prefix:
             visible = np.append(np.flatnonzero(self._is_visible[ids.values]), len(ids.values))
             firsts = visible[np.searchsorted(visible, ids.bounds[:-1])]
-            prefixed = np.isin(firsts, word_starts, kind="table")
+            prefixed = np.append(self._starts_word[ids.values], False)[firsts]
             texts = pc.if_else(prefixed, pc.binary_replace_slice(texts, 0, 1, b""), texts)
         return texts.view(pa.string())
 

@@ -22,7 +22,9 @@ from cinetill.llm.arrays import Ragged
 TOKEN = np.dtype("<u4")
 CHUNK_BYTES = 4 << 20
 
-_MEMO_BYTES = 80 << 20
+_MEMO_BYTES = 16 << 20
+# Besides its bytes, a remembered word takes two offsets and a count.
+_ENTRY_BYTES = 12
 _WORDS_PER_CALL = 8192
 _WORDS_PER_INPUT = 256
 
@@ -40,11 +42,12 @@ _PROBE = "It's one of the  best, in the end : 1 000 2.5\n e.g.\nand « New-York
 
 
 class WordMemo:
-    """Applies a function of byte strings to words, remembering a bounded amount of results."""
+    """Applies a function of byte strings to words, remembering the results of the common ones."""
 
     def __init__(self, translate: Callable[[pa.Array], pa.Array]):
         self._translate = translate
         self._words = self._results = pa.array([], pa.binary())
+        self._uses = np.zeros(0, np.int32)
 
     def __call__(self, rows: Ragged, cuts: np.ndarray) -> Ragged:
         """Cut rows into words at the positions ``cuts``, and join the results of each row."""
@@ -56,8 +59,8 @@ class WordMemo:
         return Ragged(results.values, results.bounds[np.searchsorted(edges, rows.bounds)])
 
     def _look_up(self, words: pa.Array) -> pa.Array:
-        if self._words.nbytes + self._results.nbytes > _MEMO_BYTES:
-            self._words = self._results = pa.array([], pa.binary())
+        if self._words.nbytes + self._results.nbytes + self._uses.nbytes > _MEMO_BYTES:
+            self._forget_rare_words()
         asked = pc.index_in(self._words, value_set=words)
         entries = np.full(len(words), -1)
         entries[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
@@ -67,8 +70,18 @@ class WordMemo:
             entries[new] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, unknown])
             self._results = pa.concat_arrays([self._results, *results])
+            self._uses = np.append(self._uses, np.zeros(len(new), np.int32))
+        self._uses[entries] += 1
         return self._results.take(entries)
 
+    def _forget_rare_words(self) -> None:
+        """Free half of the memo. Halving the counts lets words go that are no longer common."""
+        sizes = pc.add(pc.binary_length(self._words), pc.binary_length(self._results)).to_numpy()
+        ranked = np.argsort(-self._uses, kind="stable")
+        kept = ranked[: np.searchsorted(np.cumsum(sizes[ranked] + _ENTRY_BYTES), _MEMO_BYTES // 2)]
+        self._words, self._results = self._words.take(kept), self._results.take(kept)
+        self._uses = self._uses[kept] // 2
+
 
 class Encoder:
     """Gives the ids that ``tokenizer`` gives for whole texts, without added special tokens.

@@ -108,3 +108,12 @@ def test_null_ids_and_an_empty_table(spark, frame, documents):
     ids = frame("ids array<int>", [(None,), ([None, 272],)])
     assert bag(ids.select(codec.decode(F.col("ids")).alias("text"))) == bag([("",), ("the",)])
     assert codec.verified(documents([])).collect() == []
+
+
+def test_decoding_remembers_pieces_and_not_every_word():
+    draw = Random(5)
+    texts = [" ".join("".join(draw.choices("abcd", k=12)) for _ in range(100)) for _ in range(50)]
+    backend = Backend(tokenizer_file(MODEL).read_bytes())
+    ids = backend.encode(pa.array(texts))
+    assert backend.decode(ids).to_pylist() == texts
+    assert len(backend._decoder._words) == len(np.unique(ids.values))

@@ -2,12 +2,14 @@
 
 from random import Random
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer, normalizers
 
 from cinetill.llm import tokenizing
-from cinetill.llm.tokenizing import Encoder, tokenizer_file
+from cinetill.llm.arrays import Ragged
+from cinetill.llm.tokenizing import Encoder, WordMemo, tokenizer_file
 
 _SPACES = "     \n\n\n\t\r\x1c\x85\xa0\u2003\u2028\u3000▁"
 _PARTS = [*_SPACES, *"\u0301\0aáéÁΣİ東🎬7.,-'", "'s", "the", "<|endoftext|>"]
@@ -34,6 +36,23 @@ def test_words_give_the_ids_of_whole_texts_also_when_the_memo_fills(vocabulary,
         assert [ids.tolist() for ids in encoder(pa.array(texts))] == plain_ids(vocabulary, texts)
 
 
+def test_a_full_memo_forgets_rare_words_and_keeps_common_ones(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_MEMO_BYTES", 20_000)
+    translated = []
+
+    def translate(words: pa.Array) -> pa.Array:
+        translated.extend(words.to_pylist())
+        return words
+
+    memo = WordMemo(translate)
+    for batch in range(50):
+        words = [*(f"rare-{batch}-{n}" for n in range(100)), "common"]
+        found = memo(Ragged.of_texts(pa.array(words)), np.zeros(0, int))
+        assert found.to_binaries().to_pylist() == [word.encode() for word in words]
+        assert memo._words.nbytes + memo._results.nbytes < 25_000
+    assert translated.count(b"common") == 1
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     tokenizer = Tokenizer.from_file(str(tokenizer_file("byte_bpe_50k.json")))
     tokenizer.normalizer = normalizers.Strip()
