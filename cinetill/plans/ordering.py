@@ -14,8 +14,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinetill.plans.lineage import materialize, sized_like
+from cinetill.plans.sizing import ROWS_PER_TASK
 
 BLOCK = "_block"
+# The block of the groups that are left whole.
+_UNCUT = -1
 
 # monotonically_increasing_id() counts a partition's rows in its lower 33 bits.
 _POSITION_MASK = (1 << 33) - 1
@@ -26,13 +29,26 @@ class BlockWindow:
     """A window over the rows before the current one, by groups ``within`` and in ``order``.
 
     ``within`` must name at least one column without nulls, and ``order`` must have no ties.
+
+    ``crowded``, if known, lists the values of the first such column whose groups may be too large
+    for a task; see ``crowded_keys``. Only those are then cut, and all others take a plain window.
     """
 
     within: Sequence[str]
     order: Sequence[Column | str]
+    crowded: Sequence[int] | None = None
 
     def cut(self, rows: DataFrame) -> DataFrame:
-        """Assign rows to blocks. The result is stored, because block bounds are sampled."""
+        """Assign rows to blocks. Rows that are cut are stored, because block bounds are sampled."""
+        if self.crowded is None:
+            return self._stored_blocks(rows)
+        whole = rows.withColumn(BLOCK, F.lit(_UNCUT))
+        if not self.crowded:
+            return whole
+        is_crowded = F.col(self.within[0]).isin(*self.crowded)
+        return whole.where(~is_crowded).unionByName(self._stored_blocks(rows.where(is_crowded)))
+
+    def _stored_blocks(self, rows: DataFrame) -> DataFrame:
         ranged = rows.repartitionByRange(*self.within, *self.order)
         blocks = materialize(ranged.withColumn(BLOCK, F.spark_partition_id()))
         return blocks.withMetadata(BLOCK, {"files": len(blocks.inputFiles())})
@@ -50,8 +66,9 @@ class BlockWindow:
         measures = [(name, F.sum, value) for name, value in (sums or {}).items()]
         measures += [(name, F.max, value) for name, value in (maxima or {}).items()]
         block_key = [*self.within, BLOCK]
+        uncut = self.crowded is not None and not self.crowded
         earlier_blocks = _earlier(self.within, [BLOCK])
-        earlier_rows = _earlier(block_key, self.order)
+        earlier_rows = _earlier(self.within if uncut else block_key, self.order)
 
         def combined(gather, value, before):
             inside = gather(value).over(earlier_rows)
@@ -60,10 +77,11 @@ class BlockWindow:
             return F.coalesce(inside, F.lit(0)) + F.coalesce(before, F.lit(0))
 
         # Nothing can be carried into a block that is the only one.
-        if blocks.schema[BLOCK].metadata.get("files") == 1:
+        if uncut or blocks.schema[BLOCK].metadata.get("files") == 1:
             return blocks.withColumns({n: combined(*how, F.lit(None)) for n, *how in measures})
+        in_pieces = blocks.where(F.col(BLOCK) != _UNCUT) if self.crowded else blocks
         carried = (
-            blocks.groupBy(block_key)
+            in_pieces.groupBy(block_key)
             .agg(*(gather(value).alias(name) for name, gather, value in measures))
             .select(
                 *block_key,
@@ -89,6 +107,12 @@ class BlockWindow:
         return totals.withColumn(name, F.col(name) + value).drop(BLOCK)
 
 
+def crowded_keys(rows: DataFrame, key: str) -> list[int]:
+    """List the values of a key that have more rows than a task should; there can only be a few."""
+    sizes = rows.groupBy(key).count()
+    return [row[key] for row in sizes.where(F.col("count") > ROWS_PER_TASK).collect()]
+
+
 def number_rows(
     rows: DataFrame, order: Sequence[Column | str], name: str, like: DataFrame | None = None
 ) -> DataFrame:

@@ -7,6 +7,6 @@ stretch of time, and a pass without contradictions is the true history.
 
 ``timeline`` orders the events and cuts them into periods, ``period`` replays one period, ``funds``
 and ``edits`` fold all that lies between a customer's checkouts, ``till`` holds the rules for a
-customer who checks out, ``browsing`` replays all others without one, and ``booking`` turns the
-outcome into table changes.
+customer who checks out, ``stock`` tells them of each other's sales, ``browsing`` replays all others
+without a till, and ``booking`` turns the outcome into table changes.
 """

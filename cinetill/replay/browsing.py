@@ -5,6 +5,8 @@ are replayed once, when the sales of all other customers are certain. The result
 a till's records.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from cinetill.sources.store import Tables
 
 
 def replay_browsers(
-    steps: DataFrame, edits: DataFrame, carts: DataFrame, shop: Tables
+    steps: DataFrame, edits: DataFrame, carts: DataFrame, shop: Tables, crowded: Sequence[int]
 ) -> DataFrame:
     """Give the "step", "cart", "line" and "account" records of customers without a checkout.
 
@@ -30,16 +32,12 @@ def replay_browsers(
     has_cart = F.col("orderid").isNotNull() | (F.col("turn") > F.col("opened"))
     obstacle = F.when(has_cart, F.when(~F.col("listed"), "unknown_product")).otherwise("no_cart")
     in_use = browsers.select("customerid", "orderid", "opened", "promotion")
-    edits = lookup(edits, in_use, "customerid").withColumn("outcome", obstacle)
-    decided = materialize(_decided(edits.where("outcome is null"), carts, shop["orderdetail"]))
+    edits = lookup(edits, in_use, "customerid").withColumn("obstacle", obstacle)
+    decided = materialize(_decided(edits, carts, shop["orderdetail"], crowded))
 
     account_steps = lookup(steps.where(~F.col("kind").isin(*EDIT_KINDS)), browsers, "customerid")
     known = F.when(F.col("turn") >= F.col("member_since"), "applied").otherwise("unknown_customer")
-    taken = [
-        account_steps.withColumn("outcome", known),
-        edits.where("outcome is not null"),
-        decided.withColumn("outcome", decided_outcome()),
-    ]
+    taken = [account_steps.withColumn("outcome", known), decided]
     records = {
         "step": union_all(rows.select("customerid", "turn", "outcome") for rows in taken),
         "cart": browsers.selectExpr("customerid", "opened", "opened as turn").dropna(),
@@ -84,27 +82,37 @@ def _browsers(steps: DataFrame, carts: DataFrame, customers: DataFrame) -> DataF
     )
 
 
-def _decided(edits: DataFrame, carts: DataFrame, lines: DataFrame) -> DataFrame:
+def _decided(
+    edits: DataFrame, carts: DataFrame, lines: DataFrame, crowded: Sequence[int]
+) -> DataFrame:
     """Decide all the edits of a line as one history, although its stock may fall on the way.
 
     Stock never rises, so once an add is refused, so are all others until the next overwrite.
     Whether an edit is written, and the quantity after one that is, thus follow from its own stock.
+    Edits that meet an ``obstacle`` have a history of their own, which writes nothing.
     """
     saved = ordered_quantities(carts, lines, "customerid").selectExpr(*LINE, "quantity as saved")
     edits = lookup(edits, saved, LINE, "left").fillna({"saved": 0})
-    return decide_edits(edits, BlockWindow(LINE, ["turn"]))
+    edits = edits.withColumn("possible", F.col("obstacle").isNull())
+    return decide_edits(edits, BlockWindow([*LINE, "possible"], ["turn"], crowded)).select(
+        *LINE,
+        *("turn", "orderid", "opened", "amount", "promotion", "after"),
+        (F.col("possible") & F.col("written")).alias("written"),
+        F.coalesce("obstacle", decided_outcome()).alias("outcome"),
+    )
 
 
 def _written_lines(decided: DataFrame) -> DataFrame:
     """Price each line as last written, less the promotion if that came later."""
     lines = decided.where("written").groupBy(*LINE, "orderid", "opened", "amount", "promotion")
-    cents = F.col("amount") * F.col("last.after")
+    cents = F.col("amount") * F.col("quantity")
     discounted = in_cents(percent_of(from_cents(cents), 100 - F.col("promotion.promo").cast("int")))
-    price = F.when(F.col("last.turn") < F.col("promotion.turn"), discounted).otherwise(cents)
-    return lines.agg(F.max(F.struct("turn", "after")).alias("last")).select(
+    price = F.when(F.col("turn") < F.col("promotion.turn"), discounted).otherwise(cents)
+    last = lines.agg(F.max("turn").alias("turn"), F.max_by("after", "turn").alias("quantity"))
+    return last.select(
         *LINE,
         "orderid",
         F.when(F.col("orderid").isNull(), F.col("opened")).alias("opened"),
-        F.col("last.after").alias("quantity"),
+        "quantity",
         price.alias("price"),
     )

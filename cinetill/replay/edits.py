@@ -6,13 +6,14 @@ aggregates tell a till what they do to any opening quantity. The till reports th
 the outcome of each single edit follows from it.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinetill.functions.money import in_cents
 from cinetill.operators.cart_edits import decide_edits
 from cinetill.plans.joins import lookup, union_all
-from cinetill.plans.lineage import materialize
 from cinetill.plans.ordering import BlockWindow
 
 EDIT_KINDS = ("add", "set", "login")
@@ -22,40 +23,44 @@ _RUN = [*LINE, "since"]
 _EDIT = [*_RUN, "turn", "kind", "quantity", "stock", "listed", "amount", "buys"]
 
 
+def with_stretches(steps: DataFrame, crowded: Sequence[int]) -> DataFrame:
+    """Give each step the turn ``since`` its customer's last sign-up, promotion or checkout."""
+    bound = F.when(~F.col("kind").isin(*EDIT_KINDS, "top_up"), F.col("turn"))
+    customer = BlockWindow(["customerid"], ["turn"], crowded)
+    marked = customer.preceding(customer.cut(steps), maxima={"since": bound})
+    return marked.select(*steps.columns, "since").fillna({"since": 0})
+
+
 def edits_in_runs(steps: DataFrame) -> DataFrame:
-    """Give each edit the turn ``since`` which its run lasts, as long as no stock changes.
+    """Select the edits. Each one's run lasts ``since`` its stretch began, if no stock changes.
 
     Edits of unknown products change nothing, so they share runs that count turns below zero.
     """
-    is_edit, listed = F.col("kind").isin(*EDIT_KINDS), F.col("listed").isNotNull()
-    customer = BlockWindow(["customerid"], ["turn"])
-    marked = customer.preceding(
-        customer.cut(steps.where("kind != 'top_up'")),
-        maxima={"since": F.when(~is_edit, F.col("turn"))},
-    )
-    since = F.coalesce("since", F.lit(0))
+    listed, since = F.col("listed").isNotNull(), F.col("since")
     described = {
         "since": F.when(listed, since).otherwise(-1 - since),
         "prod_id": F.when(listed, F.col("prod_id")).otherwise(0),
         "listed": listed,
         "amount": in_cents(F.col("list_price")),
     }
-    return materialize(marked.where(is_edit).withColumns(described).select(_EDIT))
+    return steps.where(F.col("kind").isin(*EDIT_KINDS)).withColumns(described).select(_EDIT)
 
 
-def with_stock_news(edits: DataFrame, news: DataFrame) -> DataFrame:
+def with_stock_news(edits: DataFrame, news: DataFrame, crowded: Sequence[int]) -> DataFrame:
     """Start a new run, with a lower stock, wherever a customer learns of a sale."""
-    line = BlockWindow(LINE, ["turn", "quantity"])
+    line = BlockWindow(LINE, ["turn", "kind"], crowded)
     sales = news.where("prod_id is not null").select(*LINE, "turn", "kind", "quantity")
-    both = union_all([edits.where("listed"), sales], fill_missing=True)
-    last_sale = F.when(F.col("kind") == "stock", F.struct("turn", "quantity"))
+    both = union_all([edits, sales], fill_missing=True)
+    is_news = F.col("kind") == "stock"
+    last_sale = F.when(is_news, F.struct("turn", "quantity"))
+    sale = F.when(F.col("listed"), F.col("sale"))
     informed = line.preceding(line.cut(both), maxima={"sale": last_sale}).withColumns(
-        {"since": F.greatest("since", "sale.turn"), "stock": F.coalesce("sale.quantity", "stock")}
+        {"since": F.greatest("since", sale["turn"]), "stock": F.coalesce(sale["quantity"], "stock")}
     )
-    return materialize(informed.where("listed").select(_EDIT).union(edits.where("not listed")))
+    return informed.where(~is_news).select(_EDIT)
 
 
-def folded_runs(edits: DataFrame) -> DataFrame:
+def folded_runs(edits: DataFrame, crowded: Sequence[int]) -> DataFrame:
     """Sum up each run as one entry for a till, at the turn of its last edit.
 
     Only the last reset (a removal, or a login's quantity) and the last set after it matter, with
@@ -64,29 +69,34 @@ def folded_runs(edits: DataFrame) -> DataFrame:
     turn, quantity = F.col("turn"), F.col("quantity")
     is_add, is_set, is_login = (F.col("kind") == kind for kind in EDIT_KINDS)
     resets = (is_login & _in_stock(quantity)) | (is_set & (quantity == 0))
-    sets = is_set & (quantity > 0) & _in_stock(quantity)
-    overwrites = edits.where(resets | sets).groupBy(_RUN).agg(
-        F.max(F.when(resets, F.struct(turn, quantity))).alias("reset"),
-        F.max(F.struct(turn, quantity)).alias("last"),
-    )
-    reset_turn, last_turn = (F.coalesce(f"{name}.turn", F.lit(0)) for name in ("reset", "last"))
+    overwrites = resets | (is_set & (quantity > 0) & _in_stock(quantity))
     enters = (is_login & _in_stock(quantity)) | (is_add & _in_stock(F.lit(1)))
-    runs = lookup(edits, overwrites, _RUN, "left").groupBy(*_RUN, "listed", "amount")
-    return runs.agg(
+
+    def at_last(chosen: Column, value: str) -> Column:
+        return F.max_by(value, F.when(chosen, turn))
+
+    reset_turn, last_turn, adds_to_reset, adds_to_last = (
+        F.coalesce(F.max(F.when(chosen, F.col(value))), F.lit(0))
+        for value in ("turn", "adds")
+        for chosen in (resets, overwrites)
+    )
+    run = BlockWindow(_RUN, ["turn"], crowded)
+    counted = run.preceding(run.cut(edits), sums={"adds": is_add.cast("int")})
+    return counted.groupBy(*_RUN, "listed", "amount").agg(
         F.lit("edits").alias("kind"),
         F.max(turn).alias("turn"),
-        F.max("reset.quantity").alias("reset_to"),
-        F.count_if(is_add & turn.between(reset_turn, last_turn)).alias("adds_before"),
-        F.max(F.when(last_turn > reset_turn, F.col("last.quantity"))).alias("quantity"),
-        F.count_if(is_add & (turn > last_turn)).alias("adds_after"),
+        at_last(resets, "quantity").alias("reset_to"),
+        (adds_to_last - adds_to_reset).alias("adds_before"),
+        F.when(last_turn > reset_turn, at_last(overwrites, "quantity")).alias("quantity"),
+        (F.count_if(is_add) - adds_to_last).alias("adds_after"),
         F.bool_or(enters).alias("enters"),
     )
 
 
-def edit_outcomes(edits: DataFrame, records: DataFrame) -> DataFrame:
+def edit_outcomes(edits: DataFrame, records: DataFrame, crowded: Sequence[int]) -> DataFrame:
     """Give each edit's ``turn`` its ``outcome``, from how the tills found the runs."""
     runs = records.where("record = 'run'").selectExpr(*_RUN, "outcome", "quantity as saved")
-    decided = decide_edits(lookup(edits, runs, _RUN), BlockWindow(_RUN, ["turn"]))
+    decided = decide_edits(lookup(edits, runs, _RUN), BlockWindow(_RUN, ["turn"], crowded))
     outcome = F.coalesce("outcome", decided_outcome()).alias("outcome")
     return decided.select("turn", "customerid", outcome)
 

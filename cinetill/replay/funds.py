@@ -4,6 +4,8 @@ Nothing reads a balance or a cart's total but a checkout. Between two checkouts,
 act as one, and each promotion undoes the one before it, since discounts never compound.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,18 +15,19 @@ from cinetill.plans.ordering import BlockWindow
 
 _FOLDED, _BOUNDS = ("top_up", "promo"), ("signup", "checkout")
 _STRETCH = ["customerid", "kind", "since"]
+_MARKED = [*_STRETCH, "turn", "amount", "promo"]
 
 
-def fold_account_steps(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
+def fold_account_steps(steps: DataFrame, crowded: Sequence[int]) -> tuple[DataFrame, DataFrame]:
     """Keep one top-up and one promotion between each two of a customer's sign-ups and checkouts.
 
     Returns the remaining steps, and the ``turn`` of each other one with the turn it is ``part_of``.
     """
     folds, turn = F.col("kind").isin(*_FOLDED), F.col("turn")
-    customer = BlockWindow(["customerid"], ["turn"])
+    customer = BlockWindow(["customerid"], ["turn"], crowded)
     ordered = customer.cut(steps.where(F.col("kind").isin(*_FOLDED, *_BOUNDS)))
     marked = customer.preceding(ordered, maxima={"since": F.when(~folds, turn)})
-    marked = materialize(marked.where(folds).fillna({"since": 0}))
+    marked = materialize(marked.where(folds).fillna({"since": 0}).select(_MARKED))
     merged = marked.groupBy(_STRETCH).agg(
         F.max(turn).alias("turn"),
         F.sum(F.greatest("amount", F.lit(0))).alias("amount"),
@@ -32,7 +35,7 @@ def fold_account_steps(steps: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
     parts = lookup(marked, merged.select(*_STRETCH, turn.alias("part_of")), _STRETCH)
     absorbed = parts.where("turn < part_of").select("turn", "part_of")
-    return union_all([steps.where(~folds), merged], fill_missing=True), absorbed
+    return union_all([steps.where(~folds), merged.drop("since")], fill_missing=True), absorbed
 
 
 def with_absorbed(outcomes: DataFrame, absorbed: DataFrame) -> DataFrame:

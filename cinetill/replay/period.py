@@ -1,5 +1,6 @@
 """Replaying one period: every buyer's till, run again until all agree about the stock."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import cloudpickle
@@ -13,10 +14,11 @@ from cinetill.operators.checkout import uses_points
 from cinetill.operators.inventory import ordered_quantities
 from cinetill.operators.pricing import list_prices
 from cinetill.operators.promotions import discounted_price
-from cinetill.plans.joins import lookup, matching, union_all, without
+from cinetill.plans.joins import lookup, matching, union_all
 from cinetill.plans.lineage import materialize, supersede
-from cinetill.plans.ordering import BlockWindow
-from cinetill.replay import edits, funds, till
+from cinetill.plans.ordering import BlockWindow, crowded_keys
+from cinetill.plans.sizing import ROWS_PER_TASK
+from cinetill.replay import edits, funds, stock, till
 from cinetill.replay.browsing import replay_browsers
 from cinetill.sources.store import Tables
 
@@ -25,6 +27,10 @@ cloudpickle.register_pickle_by_value(till)
 
 # What a till keeps apart in a cart: each product that the customer edits, and all the rest as one.
 _ITEM = ("customerid", "orderid", "prod_id")
+_STEP = ("customerid", "turn", "kind", "prod_id", "quantity", "amount", "promo", "pay_method")
+
+# Each pass stores only its own records. A long series of passes is merged now and then.
+_MOST_PASSES_APART = 16
 
 
 @dataclass(frozen=True)
@@ -41,53 +47,104 @@ def replay_period(steps: DataFrame, shop: Tables) -> ReplayedPeriod:
 
     Only a customer who ``buys``, by asking for at least one checkout, passes through a till.
     """
+    crowded = crowded_keys(steps, "customerid")
     buyers = steps.where("kind = 'checkout'").selectExpr("customerid", "true as buys").distinct()
-    steps, absorbed = funds.fold_account_steps(steps)
+    steps, absorbed = funds.fold_account_steps(steps.select(*_STEP), crowded)
+    steps = lookup(steps, offers(shop["products"], shop["inventory"]), "prod_id", "left")
     steps = lookup(steps, buyers, "customerid", "left").fillna({"buys": False})
-    steps = materialize(
-        lookup(steps, offers(shop["products"], shop["inventory"]), "prod_id", "left")
-    )
-    visitors = steps.groupBy("customerid", "buys").agg(
-        F.collect_set(F.when(F.col("kind") == "promo", F.col("promo"))).alias("promos"),
-        F.count_if(F.col("kind") == "checkout").alias("checkouts"),
-        F.max("turn").alias("last_turn"),
-    )
+    steps = materialize(edits.with_stretches(steps, crowded))
+    visitors = materialize(_visitors(steps))
     carts = materialize(_reachable_carts(shop["shop_orders"], visitors))
-    edited = _edited_products(steps)
-    claims = materialize(_claims(carts, edited, visitors, shop))
+    edited = materialize(_edited_products(steps))
+    claims = materialize(_claims(carts, edited, shop))
     opening = _opening_entries(
-        visitors.where("buys"), carts.where("buys"), edited, claims.where("buys"), shop
+        *(rows.where("buys") for rows in (visitors, carts, edited, claims)), shop
     )
     entries = materialize(
         union_all([*opening, _step_entries(steps.where("buys"))], fill_missing=True)
     )
     cart_edits = edits.edits_in_runs(steps)
 
-    first = materialize(_run_tills(entries, edits.folded_runs(cart_edits.where("buys"))))
-    records, revised, believed = first, first.limit(0), None
-    while True:
-        sales = _sales(records, claims)
-        news = materialize(_compared(_stock_news(sales, claims, shop["inventory"]), believed))
-        believed = news.where("holds").drop("holds", "was_believed")
-        mistaken = news.where("buys and holds != was_believed")
-        if mistaken.isEmpty():
-            break
-        own_entries, own_news, own_edits = (
-            matching(rows, mistaken, "customerid") for rows in (entries, believed, cart_edits)
-        )
-        runs = edits.folded_runs(edits.with_stock_news(own_edits, own_news))
-        replayed = _run_tills(own_entries, own_news, runs)
-        revised = supersede(without(revised, mistaken, "customerid").union(replayed), revised)
-        records = without(first, revised, "customerid").union(revised)
+    contested = materialize(stock.contested_products(claims))
+    checkouts = visitors.where("buys").select("customerid", "checkouts")
+    at_risk = lookup(matching(claims, contested, "prod_id"), checkouts, "customerid", "left")
+    records, news = _settle(
+        entries, cart_edits.where("buys"), materialize(at_risk), contested, crowded
+    )
+    sales = stock.sales_of(records, claims.where("buys"))
 
-    cart_edits = edits.with_stock_news(cart_edits, believed)
-    outcomes = edits.edit_outcomes(cart_edits.where("buys"), records)
+    cart_edits = materialize(edits.with_stock_news(cart_edits, news, crowded))
+    outcomes = edits.edit_outcomes(cart_edits.where("buys"), records, crowded)
     of_browsers = (rows.where("not buys") for rows in (steps, cart_edits, carts))
-    records = union_all([records, replay_browsers(*of_browsers, shop)], fill_missing=True)
+    records = union_all([records, replay_browsers(*of_browsers, shop, crowded)], fill_missing=True)
     outcomes = outcomes.union(records.where("record = 'step'").select(outcomes.columns))
     return ReplayedPeriod(records, funds.with_absorbed(outcomes, absorbed), sales)
 
 
+def _settle(
+    entries: DataFrame,
+    cart_edits: DataFrame,
+    claims: DataFrame,
+    contested: DataFrame,
+    crowded: Sequence[int],
+) -> tuple[DataFrame, DataFrame]:
+    """Run the tills until they agree. Return their records, and the stock news of all customers.
+
+    After the first pass, only the ``claims`` on ``contested`` products and their sales are gone
+    over again, and only the customers whose news has changed are replayed. The last pass rests on
+    the sales alone, without any guess.
+    """
+    best_sellers = [row.prod_id for row in contested.where(f"sales > {ROWS_PER_TASK}").collect()]
+    of_buyers = claims.where("buys")
+    first = materialize(_run_tills(entries, edits.folded_runs(cart_edits, crowded)))
+    sales = materialize(stock.contested_sales(first, of_buyers, contested))
+    passes, news, believed, sell_outs = [first], None, None, stock.SellOuts(contested)
+    while True:
+        guessed = sell_outs.guess(sales)
+        levels = stock.with_sell_outs(stock.stock_levels(sales, best_sellers), guessed)
+        news = supersede(_compared(stock.stock_news(levels, of_buyers), believed), news)
+        believed = news.where("holds").drop("holds", "was_believed")
+        # Stored, so that Spark knows beforehand when they are few and shuffles nothing else.
+        mistaken = materialize(news.where("holds != was_believed").select("customerid").distinct())
+        if mistaken.isEmpty():
+            if not guessed:
+                break
+            sell_outs.give_up()
+            continue
+        own_entries, own_news, own_edits, own_claims = (
+            lookup(rows, mistaken, "customerid", "left_semi")
+            for rows in (entries, believed, cart_edits, of_buyers)
+        )
+        runs = edits.folded_runs(edits.with_stock_news(own_edits, own_news, crowded), crowded)
+        passes.append(materialize(_run_tills(own_entries, own_news, runs)))
+        own_sales = stock.contested_sales(passes[-1], own_claims, contested)
+        others = lookup(sales, mistaken, "customerid", "left_anti")
+        sales = supersede(others.unionByName(own_sales), sales, mistaken)
+        if len(passes) > _MOST_PASSES_APART:
+            passes = [first, _newest(passes[1:])]
+    of_browsers = stock.stock_news(levels, claims.where("not buys"))
+    return _newest(passes), believed.unionByName(of_browsers)
+
+
+def _newest(passes: Sequence[DataFrame]) -> DataFrame:
+    """Merge stored passes, keeping each customer's records from the last one that has any."""
+    if len(passes) == 1:
+        return passes[0]
+    rows = union_all(records.withColumn("number", F.lit(n)) for n, records in enumerate(passes))
+    again = rows.where("number > 0").groupBy("customerid").agg(F.max("number").alias("last"))
+    newest = lookup(rows, again, "customerid", "left").where("number = coalesce(last, 0)")
+    return supersede(newest.select(passes[0].columns), *passes)
+
+
+def _visitors(steps: DataFrame) -> DataFrame:
+    """Give each customer their ``promos`` and ``checkouts``."""
+    kind = F.col("kind")
+    return steps.groupBy("customerid", "buys").agg(
+        F.collect_set(F.when(kind == "promo", F.col("promo"))).alias("promos"),
+        stock.looks(F.when(kind == "checkout", F.col("turn"))).alias("checkouts"),
+    )
+
+
 def _compared(news: DataFrame, believed: DataFrame | None) -> DataFrame:
     """Mark whether each piece of news ``holds`` now, and whether it ``was_believed`` before."""
     both = news.withColumn("is_new", F.lit(True))
@@ -100,36 +157,49 @@ def _compared(news: DataFrame, believed: DataFrame | None) -> DataFrame:
 
 def _reachable_carts(orders: DataFrame, visitors: DataFrame) -> DataFrame:
     """Select the open carts that come into use if all of a customer's checkouts are paid."""
-    own = lookup(orders.where(F.col("status").isNull()), visitors, "customerid")
-    queued = BlockWindow(["customerid"], ["orderid"]).running_total(own, F.lit(1), "position")
-    return queued.where("position <= checkouts + 1")
+    orders = orders.where(F.col("status").isNull())
+    queue = BlockWindow(["customerid"], ["orderid"], crowded_keys(orders, "customerid"))
+    queued = queue.running_total(lookup(orders, visitors, "customerid"), F.lit(1), "position")
+    return queued.where("position <= checkouts.looks + 1")
 
 
 def _edited_products(steps: DataFrame) -> DataFrame:
-    """Find the products that each customer edits, and the most units that the edits can reach."""
+    """Find the products that each customer edits, and the most units that the edits can reach.
+
+    That is ``asked`` in any one cart, and ``asked_in_all`` in all carts together.
+    """
     attainable = F.when(F.expr("stock is null or quantity <= stock"), F.col("quantity"))
-    asked = F.greatest(F.max(attainable), F.lit(0)) + F.count_if(F.col("kind") == "add")
+    units, adds = F.greatest(attainable, F.lit(0)), F.count_if(F.col("kind") == "add")
     edits = steps.where("listed and kind in ('add', 'set', 'login')")
-    return edits.groupBy("customerid", "prod_id").agg(asked.alias("asked"))
+    return edits.groupBy("customerid", "prod_id", "buys").agg(
+        (F.max(units) + adds).alias("asked"),
+        (F.sum(units) + adds).alias("asked_in_all"),
+        stock.looks(F.col("turn")).alias("edits"),
+    )
 
 
-def _claims(carts: DataFrame, edited: DataFrame, visitors: DataFrame, shop: Tables) -> DataFrame:
+def _claims(carts: DataFrame, edited: DataFrame, shop: Tables) -> DataFrame:
     """Bound the ``quantity`` that a customer may want of each product with a stock record.
 
     The claim of an unedited line is exact and names its cart; an edited product has no ``orderid``.
+    Over all checkouts, a claim takes at most ``in_all`` units, in at most so many ``sales``.
     """
-    saved = ordered_quantities(carts, shop["orderdetail"], "customerid")
-    asked = F.col("asked")
+    saved = ordered_quantities(carts, shop["orderdetail"], "customerid", "buys")
+    is_edited = edited.select(*edits.LINE, F.lit(True).alias("is_edited"))
+    saved = lookup(saved, is_edited, edits.LINE, "left").where("buys or is_edited")
+    units, asked = F.coalesce("quantity", F.lit(0)), F.coalesce(F.max("asked"), F.lit(0))
     wanted = (
-        lookup(saved, edited, ["customerid", "prod_id"], "left")
+        saved.withColumn("orderid", F.when(F.col("is_edited").isNull(), F.col("orderid")))
         .unionByName(edited, allowMissingColumns=True)
-        .withColumn("orderid", F.when(asked.isNull(), F.col("orderid")))
-        .fillna({"quantity": 0, "asked": 0})
-        .groupBy(*_ITEM)
-        .agg(F.max(F.col("quantity") + asked).alias("quantity"))
+        .groupBy(*_ITEM, "buys")
+        .agg(
+            (F.max(units) + asked).alias("quantity"),
+            F.sum(F.coalesce("asked_in_all", units)).alias("in_all"),
+            F.sum(F.coalesce("edits.looks", F.lit(1))).alias("sales"),
+            F.struct(*(F.max(f"edits.{name}").alias(name) for name in stock.LOOKS)).alias("edits"),
+        )
     )
-    stocked = lookup(wanted, shop["inventory"].select("prod_id", "stock"), "prod_id")
-    return lookup(stocked, visitors.select("customerid", "buys", "last_turn"), "customerid")
+    return lookup(wanted, shop["inventory"].select("prod_id", "stock"), "prod_id")
 
 
 def _opening_entries(
@@ -137,7 +207,7 @@ def _opening_entries(
 ) -> list[DataFrame]:
     """Describe accounts, carts, saved lines and stock as they stand before the first turn."""
     accounts = visitors.join(shop["customers"], "customerid", "left").select(
-        "customerid", F.col("balance").alias("amount"), "loyalty", "promos"
+        "customerid", F.col("balance").alias("amount"), "loyalty"
     )
     headers = carts.select(
         "customerid",
@@ -148,7 +218,7 @@ def _opening_entries(
     # The rest of a cart counts as one unit of one item, in stock while all its lines are.
     is_rest = F.col("orderid").isNotNull()
     covered = F.expr("stock is null or quantity <= stock").cast("int")
-    stock = (
+    in_stock = (
         claims.withColumn("prod_id", F.when(~is_rest, F.col("prod_id")))
         .groupBy(*_ITEM)
         .agg(F.min(F.when(is_rest, covered).otherwise(F.col("stock"))).alias("quantity"))
@@ -157,7 +227,7 @@ def _opening_entries(
         "account": accounts,
         "cart": headers,
         "saved": _saved_items(carts, edited, shop),
-        "stock": stock,
+        "stock": in_stock,
     }
     return [rows.withColumns({"kind": F.lit(k), "turn": F.lit(0)}) for k, rows in kinds.items()]
 
@@ -174,7 +244,7 @@ def _saved_items(carts: DataFrame, edited: DataFrame, shop: Tables) -> DataFrame
     under_promo = F.when(~stored & F.col("cents").isNotNull(), F.struct(promo, "cents"))
     quantity = F.when(F.col("prod_id").isNull(), 1).otherwise(F.max("quantity"))
     return (
-        lookup(lines, edited, ["customerid", "prod_id"], "left")
+        lookup(lines, edited.select(*edits.LINE, "asked"), edits.LINE, "left")
         .withColumn("prod_id", F.when(F.col("asked").isNotNull(), F.col("prod_id")))
         .withColumn("promo", F.explode(F.array_append("promos", F.lit(None))))
         .groupBy(*_ITEM, "promo")
@@ -204,39 +274,3 @@ def _run_tills(*parts: DataFrame) -> DataFrame:
     by_customer = entries.select(*till.Entry._fields).repartition("customerid")
     in_order = by_customer.sortWithinPartitions(order)
     return in_order.mapInArrow(till.run_tills, from_arrow_schema(till.RECORD_SCHEMA))
-
-
-def _sales(records: DataFrame, claims: DataFrame) -> DataFrame:
-    """List what each payment took: the edited products, and the unedited lines of its cart."""
-    sale = ["turn", "prod_id", "quantity"]
-    payments = records.where("record = 'payment'").select("orderid", "turn")
-    unedited = lookup(claims, payments, "orderid")
-    return records.where("record = 'sale'").select(sale).union(unedited.select(sale))
-
-
-def _stock_news(sales: DataFrame, claims: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Tell each customer of the sales that leave less of a product than they may want."""
-    tracked = lookup(sales, inventory.where("stock > 0").select("prod_id", "stock"), "prod_id")
-    left = F.greatest(F.col("stock") - F.col("sold"), F.lit(0))
-    levels = (
-        BlockWindow(["prod_id"], ["turn"])
-        .running_total(tracked, F.col("quantity"), "sold")
-        .where("sold - quantity < stock")
-        .select("prod_id", "turn", left.alias("left"), F.length(F.bin(left)).alias("digits"))
-    )
-    # Joining by order of magnitude keeps a best seller's many sales away from its many buyers.
-    magnitudes = F.explode(F.sequence(F.lit(1), F.length(F.bin("quantity"))))
-    is_rest = F.col("orderid").isNotNull()
-    return (
-        lookup(claims.withColumn("digits", magnitudes), levels, ["prod_id", "digits"])
-        .where((F.col("left") < F.col("quantity")) & (F.col("turn") < F.col("last_turn")))
-        .groupBy(
-            "customerid",
-            "buys",
-            "orderid",
-            F.when(~is_rest, F.col("prod_id")).alias("prod_id"),
-            F.when(is_rest, 0).otherwise(F.col("left")).alias("quantity"),
-        )
-        .agg(F.min("turn").alias("turn"))
-        .withColumn("kind", F.lit("stock"))
-    )

@@ -4,7 +4,7 @@ This is the one part of a replay that cannot be a join: whether a checkout is pa
 cart the next edit goes to. All amounts are whole cents.
 """
 
-from collections import Counter, deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import batched, groupby
 from operator import attrgetter
@@ -54,7 +54,6 @@ class Entry(NamedTuple):
     loyalty: int | None
     tax: int | None
     promo: int | None
-    promos: Sequence[int] | None
     discounted: Sequence[tuple[int, int]] | None
     listed: bool | None
     use_points: bool | None
@@ -66,11 +65,14 @@ class Entry(NamedTuple):
 
 
 class Line(NamedTuple):
-    """A cart line with its price when written, at ``turn``, and its price under each promotion."""
+    """A cart line with its price when written, at ``turn``.
+
+    A saved line brings its price under each promotion; one that a till writes is at list price.
+    """
 
     quantity: int
     price: int | None
-    discounted: dict[int, int]
+    discounted: dict[int, int] | None
     turn: int = 0
 
 
@@ -83,26 +85,44 @@ class Cart:
         self.written: set[int] = set()
         self.promo: int | None = None
         self.promo_turn = 0
-        # Per promotion, the sum of the lines' prices and the number of lines that have one.
-        self.cents, self.priced = Counter(), Counter()
+        # Per promotion, the sum of the saved lines' prices and the number of those that have one.
+        self.cents, self.priced = defaultdict(int), defaultdict(int)
+        # The same for lines at list price. Only the odd cents of a price round under a discount,
+        # so lines are counted by those, and an edit costs the same however many promotions follow.
+        self.list_hundreds, self.list_odd_cents, self.list_priced = 0, defaultdict(int), 0
 
     def price_of(self, line: Line) -> int | None:
-        return line.discounted.get(self.promo) if line.turn < self.promo_turn else line.price
+        if line.turn >= self.promo_turn:
+            return line.price
+        if line.discounted is not None:
+            return line.discounted.get(self.promo)
+        return None if line.price is None else _divided(line.price * (100 - self.promo), 100)
 
     def put(self, item: Item, line: Line | None) -> None:
         """Replace an item's line, or with None remove it."""
-        for sign, counted in ((-1, self.lines.pop(item, None)), (1, line)):
-            prices = {**counted.discounted, _CURRENT: self.price_of(counted)} if counted else {}
-            for promo, price in prices.items():
-                self.cents[promo] += sign * (price or 0)
-                self.priced[promo] += sign * (price is not None)
+        if replaced := self.lines.pop(item, None):
+            self._count(replaced, -1)
         if line:
+            self._count(line, 1)
             self.lines[item] = line
 
+    def _count(self, line: Line, sign: int) -> None:
+        for promo, price in ((_CURRENT, self.price_of(line)), *(line.discounted or {}).items()):
+            self.cents[promo] += sign * (price or 0)
+            self.priced[promo] += sign * (price is not None)
+        if line.discounted is None and line.price is not None:
+            hundreds, odd_cents = divmod(abs(line.price), 100)
+            times = sign if line.price >= 0 else -sign
+            self.list_hundreds += times * hundreds
+            self.list_odd_cents[odd_cents] += times
+            self.list_priced += sign
+
     def promote(self, promo: int | None, turn: int) -> None:
         if promo is not None and self.lines:
-            self.promo, self.promo_turn = promo, turn
-            self.cents[_CURRENT], self.priced[_CURRENT] = self.cents[promo], self.priced[promo]
+            self.promo, self.promo_turn, share = promo, turn, 100 - promo
+            odd = sum(n * _divided(cents * share, 100) for cents, n in self.list_odd_cents.items())
+            self.cents[_CURRENT] = self.cents[promo] + self.list_hundreds * share + odd
+            self.priced[_CURRENT] = self.priced[promo] + self.list_priced
             self.retotal()
 
     def retotal(self) -> None:
@@ -126,7 +146,6 @@ class Till:
     def __init__(self):
         # Funds are None for an id that has no account, or none yet.
         self.balance = self.loyalty = self.last_promo = None
-        self.promos: list[int] = []
         self.carts: deque[Cart] = deque()
         self.stock_left: dict[Item, int | None] = {}
         self.records: list[dict] = []
@@ -146,7 +165,6 @@ class Till:
 
     def account(self, entry: Entry) -> None:
         self.balance, self.loyalty = entry.amount, entry.loyalty
-        self.promos = [int(promo) for promo in entry.promos]
 
     def cart(self, entry: Entry) -> None:
         self.carts.append(Cart({"orderid": entry.orderid}, entry.tax, entry.amount))
@@ -214,8 +232,7 @@ class Till:
 
     def _write(self, cart: Cart, run: Entry, quantity: int) -> None:
         price = None if run.amount is None else run.amount * quantity
-        discounted = {p: _divided(price * (100 - p), 100) for p in self.promos if price is not None}
-        cart.put(run.prod_id, Line(quantity, price, discounted, run.turn) if quantity else None)
+        cart.put(run.prod_id, Line(quantity, price, None, run.turn) if quantity else None)
         cart.written.add(run.prod_id)
         cart.retotal()
 

@@ -12,7 +12,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
-from cinetill.plans import allocation, pairs
+from cinetill.plans import allocation, ordering, pairs
 from cinetill.plans.allocation import refused_orders
 from cinetill.plans.graphs import connected_components, distances
 from cinetill.plans.joins import lookup, matching, salted_join, without
@@ -53,6 +53,23 @@ def test_a_hot_group_spans_blocks_and_its_running_figures_carry_over(frame):
     assert bag(result, "position", "total", "peak") == bag(expected(k, n) for k, n, _ in rows)
 
 
+def test_only_crowded_groups_are_cut_into_blocks(frame, monkeypatch):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 100)
+    draw = Random(2)
+    rows = [(draw.choice([0, 5, 5, 5, 5, 9]), n, draw.randrange(-3, 9)) for n in range(400)]
+    table = frame("key int, position int, value int", rows)
+    expected = bag((n, sum(v for k, _, v in rows[: n + 1] if k == key)) for key, n, _ in rows)
+
+    crowded = ordering.crowded_keys(table, "key")
+    assert crowded == [5]
+    blocks = BlockWindow(["key"], ["position"], crowded).cut(table).select("key", BLOCK).distinct()
+    assert blocks.where("key = 5").count() >= 4 and blocks.where("key != 5").count() == 2
+    for known in (crowded, []):
+        window = BlockWindow(["key"], ["position"], known)
+        totals = window.running_total(table, F.col("value"), "total")
+        assert bag(totals, "position", "total") == expected
+
+
 def test_running_totals_follow_a_descending_order_with_nulls_last(frame):
     rows = [(1, None if n % 10 == 0 else n % 17, n) for n in range(100)]
     window = BlockWindow(["key"], [F.desc_nulls_last("day"), "id"])

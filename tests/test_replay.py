@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinetill.jobs.replay import replay_storefront
+from cinetill.plans import ordering
 from cinetill.replay import period
 from cinetill.replay.timeline import periods, storefront_steps
 from cinetill.sources.store import Snapshot, load_tables
@@ -178,5 +179,63 @@ def test_browsers_see_falling_stock_and_their_own_sign_up(spark, make_shop, out_
     assert_same_as_serial(spark, shop, out_dir)
 
 
+def watch_tills(monkeypatch) -> list[set[int]]:
+    """Note the customers that each pass replays."""
+    passes, run_tills = [], period._run_tills
+
+    def watched(entries, *parts):
+        passes.append({row.customerid for row in entries.select("customerid").collect()})
+        return run_tills(entries, *parts)
+
+    monkeypatch.setattr(period, "_run_tills", watched)
+    return passes
+
+
+def queue_at_the_till(make_shop, carts: list[list[int]], stocks: dict[int, int]) -> str:
+    """A shop in which customer n is the n-th to check out, with a unit of each of some products."""
+    keys = range(1, len(carts) + 1)
+    cart = {"tax": "0.00", "netamount": "0.00", "totalamount": "0.00"}
+    return make_shop(
+        customers=[{"customerid": key, "balance": 0, "loyalty": 0} for key in keys],
+        shop_orders=[cart | {"orderid": key, "customerid": key} for key in keys],
+        orderdetail=[(key, product, "0.00", 1) for key in keys for product in carts[key - 1]],
+        products=[{"prod_id": product, "price": "0.00"} for product in stocks],
+        inventory=[{"prod_id": p, "stock": stock, "units_sold": 0} for p, stock in stocks.items()],
+        store_requests=feed(*({"customerid": k, "kind": "checkout"} for k in keys), session_id=1),
+    )
+
+
+def test_a_sell_out_that_moves_does_not_replay_all_later_buyers(
+    spark, make_shop, out_dir, monkeypatch
+):
+    # Product 2 fails the second buyer, so product 1 lasts for one buyer more than it first seems.
+    carts = [[2], [1, 2], *[[1]] * 398]
+    shop = queue_at_the_till(make_shop, carts, stocks={1: 100, 2: 1})
+    passes = watch_tills(monkeypatch)
+    replay_storefront(spark, shop, out_dir)
+    assert_same_as_serial(spark, shop, out_dir)
+    assert [400 in customers for customers in passes].count(True) == 2
+    assert max(map(len, passes[2:])) < 40
+
+
+def test_a_guessed_sell_out_that_never_comes_refuses_nobody(spark, make_shop, out_dir):
+    # All but the last of the later buyers of product 1 fail for product 2.
+    carts = [[2], [1, 2], *[[1]] * 99, *[[1, 2]] * 298, [1]]
+    shop = queue_at_the_till(make_shop, carts, stocks={1: 100, 2: 1})
+    replay_storefront(spark, shop, out_dir)
+    assert_same_as_serial(spark, shop, out_dir)
+    assert load_tables(spark, out_dir)["shop_orders"].where("orderid = 400").first().status
+
+
+def test_customers_too_busy_for_one_task_replay_alike(
+    spark, busy_shop, out_dir, monkeypatch, many_partitions
+):
+    monkeypatch.setattr(ordering, "ROWS_PER_TASK", 8)
+    monkeypatch.setattr(period, "ROWS_PER_TASK", 8)
+    monkeypatch.setattr(period, "_MOST_PASSES_APART", 2)
+    replay_storefront(spark, busy_shop, out_dir)
+    assert_same_as_serial(spark, busy_shop, out_dir)
+
+
 def test_a_shop_without_events_or_accounts_replays_to_nothing(spark, empty_shop):
     assert replay_storefront(spark, empty_shop).isEmpty()
